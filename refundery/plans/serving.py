@@ -1,0 +1,62 @@
+"""Upkeep of the serving table, which plain appends fill with repeats and outdated rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from refundery.operators.groups import skew_join
+from refundery.plans.claims import current_claims
+from refundery.schemas import CLAIM_ATTRIBUTES, GOLD_COLUMNS
+from refundery.sources.id_lists import listed_ids
+from refundery.storage.scratch import materialize
+from refundery.storage.versioned import VersionedTable
+
+
+def merged_claims(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Upsert `source` into `target`, both holding one gold row per claim; add `merge_action`.
+
+    A source row replaces the target's whole, nulls included, unless it was loaded earlier.
+    """
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("numero_perdcomp", F.struct(*GOLD_COLUMNS[1:]).alias(name))
+
+    old, new = F.col("old"), F.col("new")
+    action = (
+        F.when(old.isNull(), "inserted")
+        .when(new["data_processamento"] >= old["data_processamento"], "updated")
+        .otherwise("kept")
+    )
+    both = packed(target, "old").join(packed(source, "new"), "numero_perdcomp", "full")
+    chosen = both.withColumns({"merge_action": action, "row": F.when(action == "kept", old).otherwise(new)})
+    return chosen.select("numero_perdcomp", "row.*", "merge_action")
+
+
+def unserved_rows(gold: DataFrame, served: DataFrame) -> DataFrame:
+    """One row, under its first load date, per content that `gold` has and `served` lacks.
+
+    Content is every column but the load date, with null equal to null. Grouping both sides
+    together takes one shuffle, in which copies of a row have already been folded.
+    """
+    both = gold.withColumn("served", F.lit(False)).unionByName(served.withColumn("served", F.lit(True)))
+    contents = both.groupBy("numero_perdcomp", *CLAIM_ATTRIBUTES).agg(
+        F.min("data_processamento").alias("data_processamento"), F.bool_or("served").alias("served")
+    )
+    return contents.where(~F.col("served")).drop("served")
+
+
+def deduplicated(served: DataFrame) -> DataFrame:
+    """Each claim's current row, with the number of its `copies` and the day it was `first_loaded`."""
+    return current_claims(served, F.count("*").alias("copies"), F.min("data_processamento").alias("first_loaded"))
+
+
+def purge_unlisted(serving: VersionedTable, id_files: DataFrame) -> None:
+    """Delete the rows of taxpayers that no id file lists. Rows without a taxpayer stay.
+
+    The taxpayers to delete are found first, from one column. They are usually few, in which case
+    Spark broadcasts them and the table is rewritten without a shuffle.
+    """
+    listed = listed_ids(id_files).select(F.col("tax_id").try_cast("bigint").alias("cnpj")).distinct()
+    taxpayers = serving.read().select("cnpj").dropna().distinct()
+    unlisted = materialize(taxpayers.join(listed, "cnpj", "left_anti"))
+    if not unlisted.isEmpty():
+        serving.rewrite(lambda rows: skew_join(rows, unlisted, ["cnpj"], "left_anti").select(*rows.columns))

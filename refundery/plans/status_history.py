@@ -1,0 +1,65 @@
+"""The history of each claim's status, as periods in which it did not change.
+
+A period keeps the days it was seen on in `seen_on`. That lets a sighting that arrives late split
+the period it falls into, so the history does not depend on the order of merges.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from refundery.functions.ids import digits, has_digits
+from refundery.storage.versioned import VersionedTable
+
+
+def status_sightings(rows: DataFrame, day_column: str) -> DataFrame:
+    """`(numero_perdcomp, day, situacao)` of bronze or gold rows, numbers reduced to their digits."""
+    return rows.where(has_digits("numero_perdcomp")).select(
+        digits("numero_perdcomp").alias("numero_perdcomp"), F.col(day_column).alias("day"), "situacao"
+    )
+
+
+def daily_statuses(sightings: DataFrame) -> DataFrame:
+    """A claim's greatest status on each day it has one, with `changed` since its previous day.
+
+    One row per day is left before the window, so the calendar bounds even the commonest claim.
+    """
+    daily = sightings.dropna(subset="situacao").groupBy("numero_perdcomp", "day").agg(F.max("situacao").alias("situacao"))
+    earlier = F.lag("situacao").over(Window.partitionBy("numero_perdcomp").orderBy("day"))
+    return daily.withColumn("changed", ~F.col("situacao").eqNullSafe(earlier))
+
+
+def status_periods(sightings: DataFrame) -> DataFrame:
+    """One row per claim and longest stretch of sighting days with the same status."""
+    per_claim = Window.partitionBy("numero_perdcomp")
+    period_no = F.count_if("changed").over(per_claim.orderBy("day")).cast("int")
+    periods = (
+        daily_statuses(sightings)
+        .withColumn("period_no", period_no)
+        .groupBy("numero_perdcomp", "period_no", "situacao")
+        .agg(F.sort_array(F.collect_list("day")).alias("seen_on"))
+    )
+    return periods.select(
+        "numero_perdcomp",
+        "period_no",
+        "situacao",
+        F.array_min("seen_on").alias("valid_from"),
+        F.lead(F.array_min("seen_on")).over(per_claim.orderBy("period_no")).alias("valid_to"),
+        F.array_max("seen_on").alias("last_seen"),
+        "seen_on",
+    )
+
+
+def merge_sightings(history: VersionedTable, sightings: DataFrame) -> None:
+    """Bring the stored periods up to date. Only the claims in `sightings` are worked out again."""
+    if not history.exists():
+        history.create(status_periods(sightings))
+        return
+    touched = sightings.select("numero_perdcomp").distinct()
+
+    def merged(periods: DataFrame) -> DataFrame:
+        reopened = periods.join(touched, "numero_perdcomp", "left_semi")
+        earlier = reopened.select("numero_perdcomp", F.explode("seen_on").alias("day"), "situacao")
+        untouched = periods.join(touched, "numero_perdcomp", "left_anti")
+        return untouched.unionByName(status_periods(earlier.unionByName(sightings)))
+
+    history.rewrite(merged)
