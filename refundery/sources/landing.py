@@ -1,5 +1,7 @@
 """Responses as JSON-lines files, the form in which crawlers outside Spark land them."""
 
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from refundery.functions.payload import parse_exactly
 from refundery.schemas import RESPONSES
 
+_ALWAYS_FILLED = ("response_id", "run_id", "tax_id", "fetched_at", "landed_at")
 _LINE_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -26,7 +29,10 @@ def response_line() -> Column:
 def read_response_lines(spark: SparkSession, folder: str) -> LandedLines:
     """Read a landing folder. A line that is not one whole response gives no row, not even a part."""
     lines = spark.read.text(folder, lineSep="\n")
-    response = parse_exactly(F.col("value"), RESPONSES)
-    # Unpacking a list of at most one response parses each line once; a filter would do it twice.
-    responses = lines.select(F.inline(F.array_compact(F.array(response))))
-    return LandedLines(responses, lines.where(response.isNull()))
+    # Unpacking a list of at most one response parses each line once; a row filter would do it twice.
+    found = F.filter(F.array(parse_exactly(F.col("value"), RESPONSES)), _is_complete)
+    return LandedLines(lines.select(F.inline(found)), lines.where(F.size(found) == 0))
+
+
+def _is_complete(response: Column) -> Column:
+    return reduce(and_, (response[name].isNotNull() for name in _ALWAYS_FILLED))

@@ -7,10 +7,15 @@ and may use the definitions in `shared.sql`.
 from importlib.resources import files
 
 
+def with_shared(select: str) -> str:
+    """A complete statement made of the shared definitions and a query that uses them."""
+    shared = (files(__name__) / "shared.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{select})"
+
+
 def statements(package: str) -> dict[str, str]:
     """The complete statements of a package's jobs, by job name."""
-    shared = (files(__name__) / "shared.sql").read_text(encoding="utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+        file.name.removesuffix(".sql"): with_shared(file.read_text(encoding="utf-8"))
         for file in sorted((files(package) / "sql").iterdir(), key=lambda file: file.name)
     }

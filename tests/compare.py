@@ -1,10 +1,14 @@
-"""Comparing Spark results with DuckDB's over the same Parquet tables."""
+"""Getting results out of Spark, and comparing them with DuckDB's over the same tables."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from refundery.sources.tables import SCHEMAS
 
@@ -42,3 +46,17 @@ def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return found == wanted
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, data_type: str = "string") -> list:
+    """What a column function gives for each of `values`."""
+    schema = to_arrow_schema(StructType.fromDDL(f"position int, value {data_type}"))
+    inputs = spark.createDataFrame(pa.table([range(len(values)), values], schema=schema), from_arrow_schema(schema, True))
+    results = inputs.repartition(1).select("position", function(inputs["value"]).alias("result")).toArrow()
+    return results.sort_by("position")["result"].to_pylist()
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution settled on."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
