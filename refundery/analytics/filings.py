@@ -46,7 +46,7 @@ def stratified_sample(served: DataFrame, status_codes: DataFrame, per_stratum: i
     repeated rows affect the draw.
     """
     strata = ["tipo_credito", "phase"]
-    claims = with_phase(current_claims(served), status_codes).select("numero_perdcomp", *strata)
+    claims = with_phase(current_claims(served, "tipo_credito", "situacao"), status_codes)
     draw_order = [F.xxhash64(F.lit(seed), "numero_perdcomp"), "numero_perdcomp"]
     drawn = top_per_key(claims, strata, draw_order, per_stratum, F.count("*").alias("stratum_claims"))
     weight = F.col("stratum_claims") / F.least("stratum_claims", F.lit(per_stratum))

@@ -1,4 +1,8 @@
-"""Jobs that report on claims and taxpayers."""
+"""Jobs that report on claims and taxpayers.
+
+A claim is seen many times. Unless a report is about its history, it counts once, by its latest row.
+Its phase is that of its status in `status_codes`: open, granted, denied, withdrawn, or unknown.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,89 +12,145 @@ from refundery.storage.lake import Lake
 
 
 def taxpayer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each taxpayer's claims by current phase, its filing span and its grant rate."""
+    """Show where each taxpayer's served claims stand.
+
+    Returns per `cnpj` its claims in each phase, its first and last filing date, and the share of
+    its decided claims that were granted.
+    """
     inputs = Inputs(spark, data_dir)
     return taxpayers.claims_per_taxpayer(inputs["served_claims"], inputs["status_codes"])
 
 
 def provider_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each provider how many of its companies have served claims, and how many are open."""
+    """Show each provider what its id list has yielded.
+
+    Returns per id file its listed ids, those with served claims, their claims and open claims, and
+    the day of their last load.
+    """
     inputs = Inputs(spark, data_dir)
     return taxpayers.claims_per_provider(inputs["id_files"], inputs["served_claims"], inputs["status_codes"])
 
 
 def taxpayer_directory(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Store a table of taxpayers with one current name each, chosen from their many spellings."""
+    """Store `serving/taxpayers`, which gives each taxpayer one name out of its many spellings.
+
+    The name is the one most used in the taxpayer's last load that has any. Returns that table.
+    """
     return Lake(spark, root).save("serving/taxpayers", taxpayers.directory(Inputs(spark, data_dir)["served_claims"]))
 
 
 def similar_taxpayer_names(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
-    """Find nearly equal company names, to link misspellings and rows whose taxpayer id was lost."""
+    """Find nearly equal company names, to link misspellings and rows whose taxpayer id was lost.
+
+    Case, accents and punctuation are ignored. Returns every pair of names that share at least
+    `threshold` of their three-character substrings.
+    """
     return taxpayers.similar_names(Inputs(spark, data_dir)["served_claims"], threshold)
 
 
 def top_company_groups(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
-    """Rank the company groups that claim the most credit of each type, adding up their branches."""
+    """Rank the company groups that claim the most credit of each type, adding up their branches.
+
+    Withdrawn claims are left out. Returns each type's first `limit` groups with their share of it.
+    """
     inputs = Inputs(spark, data_dir)
     return taxpayers.leading_groups(inputs["bronze_claims"], inputs["status_codes"], limit)
 
 
 def taxpayer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group taxpayers tied, directly or not, as branches of a company or by using others' credits."""
+    """Group taxpayers that are branches of one company or use each other's credits, at any remove.
+
+    Returns per tax id its network, named after the least id in it, and the network's size.
+    """
     return taxpayers.networks(Inputs(spark, data_dir)["bronze_claims"])
 
 
 def monthly_filings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count claims and taxpayers by month, credit type and document type, with subtotals."""
+    """Count claims and filing taxpayers by month, credit type and document type.
+
+    Subtotals per credit type and per month and a grand total are included; `level_name` tells which.
+    """
     return filings.filings_by_month(Inputs(spark, data_dir)["served_claims"])
 
 
 def offset_debits_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the debts that claims offset, by revenue code and claim phase."""
+    """Total the debts that claims offset, which bronze keeps as lists and gold leaves out.
+
+    Returns per revenue code and claim phase the debits, their claims, their sum and the largest.
+    """
     inputs = Inputs(spark, data_dir)
     return filings.debits_by_code(inputs["bronze_claims"], inputs["status_codes"])
 
 
 def audit_sample(spark: SparkSession, data_dir: str, *, per_stratum: int = 25, seed: int = 0) -> DataFrame:
-    """Draw a repeatable random sample of claims of every credit type and phase to check by hand."""
+    """Draw a repeatable random sample of claims of every credit type and phase, to check by hand.
+
+    Returns the drawn claims, each with the `weight` that scales findings up to all claims.
+    """
     inputs = Inputs(spark, data_dir)
     return filings.stratified_sample(inputs["served_claims"], inputs["status_codes"], per_stratum, seed)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how claims move from one status to the next, and how long they stayed before moving."""
+    """Show the paths that claims take from one status to the next.
+
+    Returns per pair of statuses the moves, their share of all moves out of the first, and the mean
+    days spent in it before.
+    """
     return lifecycle.transitions(Inputs(spark, data_dir)["served_claims"])
 
 
 def month_end_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct how many claims stood in each phase at every month end, as known at that time."""
+    """Reconstruct how many claims stood in each phase at every month end, as known at that time.
+
+    `entered` counts those that were new to the phase in that month.
+    """
     inputs = Inputs(spark, data_dir)
     return lifecycle.backlog(inputs["served_claims"], inputs["status_codes"])
 
 
 def decision_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per credit type the share of claims still undecided after 30 to 365 days."""
+    """Estimate per credit type the share of claims still undecided after 30 to 365 days.
+
+    Claims that are still open count for as long as they were watched (Kaplan-Meier), so slow
+    decisions are not understated.
+    """
     inputs = Inputs(spark, data_dir)
     return lifecycle.undecided_shares(inputs["served_claims"], inputs["status_codes"])
 
 
 def amendment_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every claim back through its amendments to the original filing, however long the chain."""
+    """Trace every claim back through its amendments to the original filing, however long the chain.
+
+    Returns per claim that root and the hops to it. `chain_state` is 'complete', 'broken' if the
+    root amends a claim that is absent, or 'loop' if the chain never ends.
+    """
     return amendments.chains(Inputs(spark, data_dir)["bronze_claims"])
 
 
 def claims_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each filing with its amendments and cancellations, and find the document that counts."""
+    """Find the one document that counts for each filing, so that no credit is summed twice.
+
+    Returns a row per family of a filing with its amendments and cancellations: the document filed
+    last, and its credit, which is 0 if that document is a cancellation.
+    """
     return amendments.families(Inputs(spark, data_dir)["bronze_claims"])
 
 
 def approx_distinct_claims(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Estimate the distinct claims and taxpayers loaded in and up to each month, from sketches."""
+    """Estimate the distinct claims and taxpayers loaded in each month and up to it, to about 1%.
+
+    A small sketch per month is kept in `reports/monthly_sketches`, so a later run needs only the
+    rows of the months that it adds.
+    """
     stored = Lake(spark, root).table("reports/monthly_sketches")
     sketches.store_months(stored, Inputs(spark, data_dir)["served_claims"])
     return sketches.distinct_estimates(stored.read())
 
 
 def heavy_taxpayers(spark: SparkSession, data_dir: str, *, min_share: float = 0.015) -> DataFrame:
-    """Find the taxpayers that dominate each batch: by default all above 2% and none below 1%."""
+    """Find the taxpayers that dominate each batch, without counting every taxpayer.
+
+    Returns those estimated to hold `min_share` of a batch. Estimates are off by under 0.1% of it.
+    """
     return sketches.dominant_taxpayers(Inputs(spark, data_dir)["bronze_claims"], min_share)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refundery.plans.claims import DECIDED_PHASES, with_phase
-from refundery.plans.status_history import daily_statuses
+from refundery.serving.status_history import daily_statuses
 
 HORIZON_DAYS = (30, 60, 90, 180, 365)
 

@@ -30,7 +30,7 @@ def claims_per_provider(id_files: DataFrame, served: DataFrame, status_codes: Da
 
     Claims are counted per taxpayer before the join, so one that many files list costs a row each.
     """
-    taxpayers = with_phase(current_claims(served), status_codes).groupBy("cnpj").agg(
+    taxpayers = with_phase(current_claims(served, "situacao", "cnpj"), status_codes).groupBy("cnpj").agg(
         F.count("*").alias("claims"),
         F.count_if(F.col("phase") == "open").alias("open_claims"),
         F.max("data_processamento").alias("last_loaded"),

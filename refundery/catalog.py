@@ -10,11 +10,12 @@ from refundery.crawl import jobs as crawl
 from refundery.models import jobs as models
 from refundery.plans import jobs as plans
 from refundery.quality import jobs as quality
+from refundery.serving import jobs as serving
 from refundery.streaming import jobs as streaming
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in (crawl, plans, quality, analytics, streaming, models)
+    for module in (crawl, plans, serving, quality, analytics, streaming, models)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

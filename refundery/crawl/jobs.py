@@ -1,7 +1,7 @@
 """Jobs that prepare, make and review the crawler's calls.
 
 Jobs on id lists read the `id_files` table, unless they are given text files in `id_paths` or
-single ids in `ids`.
+single ids in `ids`. A call has failed if it brought no answer, an error status, or no valid JSON.
 """
 
 from collections.abc import Sequence
@@ -10,32 +10,42 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refundery.crawl import coverage, runs, service_load, worklists
+from refundery.crawl import coverage, crawler, runs, service_load, worklists
 from refundery.functions.dates import batch_window, history_window
 from refundery.functions.ids import PLACEHOLDER_ID, id_verdict
 from refundery.operators.similarity import similar_pairs
+from refundery.plans import loads
+from refundery.plans.layers import serving_table
 from refundery.sources.id_lists import find_id_files, id_lines, listed_ids
 from refundery.sources.landing import read_response_lines
-from refundery.sources.service import Service, fetch
+from refundery.sources.service import Service
 from refundery.sources.tables import Inputs
 from refundery.storage.formats import TEXT_LINES
 from refundery.storage.lake import Lake
-from refundery.storage.table import LoadId
+from refundery.storage.scratch import materialize
+from refundery.storage.table import Table
 
 
 def id_list_scan(
     spark: SparkSession, data_dir: str, *, id_paths: Sequence[str] = (), ids: Sequence[str] = ()
 ) -> DataFrame:
-    """List the stripped, non-blank lines of the id files, each tagged with its provider."""
+    """List the lines of the id files as providers wrote them, each tagged with its provider.
+
+    Lines are stripped of white space and blank ones are dropped. Nothing else is cleaned.
+    """
     return id_lines(find_id_files(Inputs(spark, data_dir), id_paths, ids))
 
 
 def tax_id_validation(
     spark: SparkSession, data_dir: str, *, root: str | None = None, id_paths: Sequence[str] = ()
 ) -> DataFrame:
-    """Check each listed id's length and check digits before calls are spent; store the rejects."""
+    """Check every listed id before calls are spent on it.
+
+    Returns per file and id a `verdict`: 'too_long', 'placeholder', 'bad_check_digits' or 'valid'.
+    The rejects are stored as `quarantine/listed_ids`, to be sent back to their providers.
+    """
     listed = listed_ids(find_id_files(Inputs(spark, data_dir), id_paths))
-    judged = listed.withColumn("verdict", id_verdict(F.col("tax_id")))
+    judged = materialize(listed.withColumn("verdict", id_verdict(F.col("tax_id"))))
     Lake(spark, root).table("quarantine/listed_ids").overwrite(judged.where(F.col("verdict") != "valid"))
     return judged
 
@@ -43,7 +53,10 @@ def tax_id_validation(
 def id_file_overlap(
     spark: SparkSession, data_dir: str, *, id_paths: Sequence[str] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Find pairs of providers whose id lists are so alike that their crawls could be shared."""
+    """Find pairs of providers whose id lists are so alike that their crawls could be shared.
+
+    Returns every pair of files whose shared ids make up at least `threshold` of all their ids.
+    """
     listed = listed_ids(find_id_files(Inputs(spark, data_dir), id_paths)).where(F.col("tax_id") != PLACEHOLDER_ID)
     pairs = similar_pairs(listed.select("file_name", "tax_id").toDF("id", "token"), threshold)
     return pairs.toDF("file_a", "file_b", "shared_ids", "union_ids", "similarity")
@@ -59,9 +72,13 @@ def request_worklist(
     batch_date: date | None = None,
     full_history: bool = False,
 ) -> DataFrame:
-    """Store the calls of a batch, by default the next one due: each listed id once, with its window."""
+    """Store the calls of a batch, by default the next one due, as `worklists/requests`.
+
+    Returns each normalised id once, however many lines and files list it, with the dates to ask
+    for: the batch's two days or, with `full_history`, everything since 2010.
+    """
     inputs = Inputs(spark, data_dir)
-    day = F.lit(batch_date) if batch_date else worklists.next_batch_date(inputs["crawl_runs"])
+    day = F.lit(batch_date or worklists.next_batch_date(inputs["crawl_runs"])).cast("date")
     window = history_window(day) if full_history else batch_window(day)
     requests = worklists.requests_for(find_id_files(inputs, id_paths, ids), *window)
     return Lake(spark, root).save("worklists/requests", requests)
@@ -72,99 +89,190 @@ def service_fetch(
     data_dir: str,
     *,
     service: Service,
-    run_id: int,
     root: str | None = None,
     id_paths: Sequence[str] = (),
     ids: Sequence[str] = (),
     batch_date: date | None = None,
-    full_history: bool = False,
+    since: date | None = None,
+    run_id: int | None = None,
 ) -> DataFrame:
-    """Call the service for each request of a batch and land every answer or failure, once per run."""
-    requests = request_worklist(
-        spark, data_dir, root=root, id_paths=id_paths, ids=ids, batch_date=batch_date, full_history=full_history
-    )
-    if not requests.where(F.col("data_final").isNull()).isEmpty():
-        raise ValueError("no batch has been scheduled yet, so batch_date must be given")
-    landed, load = Lake(spark, root).table("landing/responses"), LoadId(f"run-{run_id}")
-    landed.append(fetch(requests, service, run_id), load)
-    return landed.read_added(landed.version_of(load))
+    """Call the service once for every listed id, and land each answer or failure under `landing`.
+
+    The calls ask for the two days up to `batch_date`, by default the next batch due, or for
+    everything from `since` to then. Naming the `run_id` of a stopped crawl resumes it. Returns the
+    run's responses.
+    """
+    inputs, landing = Inputs(spark, data_dir), Inputs(spark, Lake(spark, root).path("landing"))
+    id_files, batch_date = find_id_files(inputs, id_paths, ids), batch_date or _next_batch(inputs)
+    run = crawler.open_run(landing, id_files, service, batch_date=batch_date, since=since, run_id=run_id)
+    return crawler.crawl(landing, id_files, service, run)
+
+
+def crawl_and_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    service: Service,
+    root: str | None = None,
+    id_paths: Sequence[str] = (),
+    ids: Sequence[str] = (),
+    batch_date: date | None = None,
+    since: date | None = None,
+    run_id: int | None = None,
+    target: Table | None = None,
+    mode: str = "append",
+) -> DataFrame:
+    """Do the whole chain in one go: crawl like `service_fetch`, build the layers, and publish.
+
+    `mode` is 'append' for a scheduled batch and usually 'replace' for a crawl of the whole history.
+    Run again with the same `run_id`, it repeats no call and no row. Returns the serving table.
+    """
+    inputs, lake = Inputs(spark, data_dir), Lake(spark, root)
+    id_files, batch_date = find_id_files(inputs, id_paths, ids), batch_date or _next_batch(inputs)
+    landing = Inputs(spark, lake.path("landing"))
+    run = crawler.open_run(landing, id_files, service, batch_date=batch_date, since=since, run_id=run_id)
+    load = loads.single_run(landing["crawl_runs"], run, mode)
+    responses = crawler.crawl(landing, id_files, service, run)
+    return loads.run_load(load, responses, lake, target or serving_table(inputs, lake))["serving"]
 
 
 def landing_scan(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Read the responses in a folder of JSON-lines files, setting torn lines aside unchanged."""
+    """Read responses from `data_dir`, a folder of JSON-lines files left by an outside crawler.
+
+    A torn line gives no row, not even a partial one. It is kept as it is in `quarantine/torn_lines`.
+    """
     lines = read_response_lines(spark, data_dir)
     Lake(spark, root).table("quarantine/torn_lines", TEXT_LINES).overwrite(lines.torn)
     return lines.responses
 
 
 def request_outcomes(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Store what happened to every listed id in every run, including ids that got no answer."""
+    """Store what happened to every listed id in every run as `reports/request_outcomes`.
+
+    The run's last call for the id decides. Its `detail` is 'transport_error' (also for ids never
+    called), 'precondition_failed', 'http_error', 'not_json', 'empty' or 'with_data'.
+    """
     inputs = Inputs(spark, data_dir)
     outcomes = runs.outcomes_per_id(inputs["id_files"], inputs["crawl_runs"], inputs["responses"])
     return Lake(spark, root).save("reports/request_outcomes", outcomes)
 
 
+def outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per batch how its requests ended: the one-page view of `request_outcomes`.
+
+    Returns per run type, batch and `detail` the requests, their distinct ids and their share.
+    """
+    inputs = Inputs(spark, data_dir)
+    outcomes = runs.outcomes_per_id(inputs["id_files"], inputs["crawl_runs"], inputs["responses"])
+    return runs.outcomes_per_batch(outcomes, inputs["crawl_runs"])
+
+
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every run: calls, failures, duration, and listed ids that it never reached."""
+    """Summarise every logged run, to spot those that failed a lot or stopped midway.
+
+    Returns per run its calls, failures and duration, and how many listed ids it never reached.
+    """
     inputs = Inputs(spark, data_dir)
     return runs.health_per_run(inputs["id_files"], inputs["crawl_runs"], inputs["responses"])
 
 
 def redundant_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the calls and time that each batch spent on requests already answered."""
+    """Measure what each batch spent on asking for an id and window that had already been answered.
+
+    Returns per run type and batch the `redundant` calls and their `wasted_ms`, pauses included.
+    """
     inputs = Inputs(spark, data_dir)
     return runs.waste_per_batch(inputs["crawl_runs"], inputs["responses"])
 
 
 def app_version_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track per day which app versions the service refuses, to spot an outdated version header."""
+    """Track which app versions the service refuses with status 412, to spot an outdated one.
+
+    Returns per day and version the refused calls, and the runs that had most of theirs refused.
+    """
     inputs = Inputs(spark, data_dir)
     return runs.refusals_per_version(inputs["crawl_runs"], inputs["responses"])
 
 
 def retry_worklist(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Store the requests to repeat: ids and windows for which every call so far has failed."""
+    """Store the requests to repeat as `worklists/retries`.
+
+    Returns each id and window for which every call so far has failed, with the last call's status.
+    """
     inputs = Inputs(spark, data_dir)
     failed = worklists.failed_requests(inputs["crawl_runs"], inputs["responses"])
     return Lake(spark, root).save("worklists/retries", failed)
 
 
 def missed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the scheduled batches that never ran for a provider, with the window to catch up on."""
+    """List the batches that were due for a provider but never ran, with the window to catch up on.
+
+    A batch is due on every odd day of the month, from the provider's first batch on.
+    """
     return worklists.skipped_batches(Inputs(spark, data_dir)["crawl_runs"])
 
 
 def stale_open_claims(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Store the taxpayers and windows to crawl again because open claims have gone unchecked."""
+    """Store the taxpayers whose open claims need another look as `worklists/stale_claims`.
+
+    The rolling window sees a claim only just after it is filed, so later decisions go unnoticed.
+    Returns per taxpayer its open claims not loaded for over 30 days, and a window that covers them.
+    """
     inputs = Inputs(spark, data_dir)
     stale = worklists.stale_taxpayers(inputs["served_claims"], inputs["status_codes"], as_of)
     return Lake(spark, root).save("worklists/stale_claims", stale)
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each taxpayer's ranges of filing dates that no successful call has covered."""
+    """Find the filing dates for which a taxpayer's claims may be missing.
+
+    Returns each longest range of days, from the taxpayer's first scheduled window to the last
+    batch, that no successful call has asked for.
+    """
     inputs = Inputs(spark, data_dir)
     return coverage.uncovered_days(inputs["crawl_runs"], inputs["responses"])
 
 
 def claims_missed_by_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find claims that only full crawls returned, although a rolling window covered their date."""
+    """Find claims that only full crawls returned, a sign that the rolling window is too short.
+
+    Returns each such claim and taxpayer with the successful scheduled calls that covered its
+    filing date and still did not bring it.
+    """
     inputs = Inputs(spark, data_dir)
     return coverage.claims_only_in_full_crawls(inputs["crawl_runs"], inputs["responses"])
 
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which the service was down for most callers."""
+    """Find the periods in which the service was down, to tell its faults from the crawler's.
+
+    Returns a row per sequence of ten-minute slots in which at least half of all calls met a server
+    error or got no answer.
+    """
     return service_load.outages(Inputs(spark, data_dir)["responses"])
 
 
 def peak_call_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each hour's greatest number of simultaneous calls, to keep the crawlers polite."""
+    """Report how hard all crawlers together pressed the service, to keep them polite.
+
+    Returns per clock hour the most calls in flight at once, and the first instant with that many.
+    """
     return service_load.hourly_peaks(Inputs(spark, data_dir)["responses"])
 
 
 def approx_call_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily percentiles of the service's answer time, to tune timeouts and pauses."""
+    """Estimate how long the service takes to answer, to tune timeouts and pauses.
+
+    Returns per day and class of status the exact calls and timeouts, and the 50th, 95th and 99th
+    percentile in milliseconds, each within 0.05% of its true rank.
+    """
     return service_load.daily_latency(Inputs(spark, data_dir)["responses"])
+
+
+def _next_batch(inputs: Inputs) -> date:
+    batch_date = worklists.next_batch_date(inputs.so_far("crawl_runs"))
+    if batch_date is None:
+        raise ValueError("no batch has been scheduled yet, so batch_date must be given")
+    return batch_date

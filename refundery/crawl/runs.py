@@ -2,7 +2,7 @@
 
 from statistics import mean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refundery.crawl.worklists import REQUEST
@@ -29,6 +29,15 @@ def outcomes_per_id(id_files: DataFrame, runs: DataFrame, responses: DataFrame)
     )
 
 
+def outcomes_per_batch(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per batch and `detail` of `outcomes_per_id`: the requests, their ids, and their share."""
+    batch = ["run_type", "batch_date"]
+    counts = with_run(outcomes, runs, *batch).groupBy(*batch, "outcome", "detail").agg(
+        F.count("*").alias("requests"), F.count_distinct("tax_id").alias("tax_ids")
+    )
+    return counts.withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy(*batch)))
+
+
 def health_per_run(id_files: DataFrame, runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per logged run: its calls, failures, duration, and the listed ids that it never reached.
 

@@ -16,9 +16,9 @@ REQUEST = ("tax_id", "data_inicial", "data_final")
 STALE_AFTER_DAYS = 30
 
 
-def next_batch_date(runs: DataFrame) -> Column:
-    """The first due day after the last scheduled batch, null if there has been none."""
-    return runs_of_type(runs, SCHEDULED).select(next_due_day(F.max("batch_date"))).scalar()
+def next_batch_date(runs: DataFrame) -> date | None:
+    """The first due day after the last scheduled batch, `None` if there has been none."""
+    return runs_of_type(runs, SCHEDULED).select(next_due_day(F.max("batch_date"))).first()[0]
 
 
 def requests_for(id_files: DataFrame, first_day: Column, last_day: Column) -> DataFrame:

@@ -48,7 +48,8 @@ def plain_integer(text: Column | str) -> Column:
 
 def id_verdict(tax_id: Column) -> Column:
     """'too_long', 'placeholder', 'bad_check_digits' or 'valid' for a normalised id."""
-    checks_out = _check_digit_holds(tax_id, ID_WIDTH - 1) & _check_digit_holds(tax_id, ID_WIDTH)
+    number = tax_id.try_cast("bigint")
+    checks_out = _check_digit_holds(number, place=1) & _check_digit_holds(number, place=0)
     return (
         F.when(F.length(tax_id) > ID_WIDTH, "too_long")
         .when(tax_id == F.repeat(tax_id.substr(1, 1), ID_WIDTH), "placeholder")
@@ -57,12 +58,11 @@ def id_verdict(tax_id: Column) -> Column:
     )
 
 
-def _check_digit_holds(tax_id: Column, position: int) -> Column:
-    """Modulus 11 over the digits before `position`, weighted 2 to 9 from the right, repeating."""
+def _check_digit_holds(number: Column, place: int) -> Column:
+    """Modulus 11 over the digits left of a decimal `place`, weighted 2 to 9 from the right, repeating."""
 
     def digit(at: int) -> Column:
-        return tax_id.substr(at, 1).cast("int")
+        return F.call_function("div", number, F.lit(10**at)) % 10
 
-    earlier = range(position - 1, 0, -1)
-    remainder = sum(digit(at) * (2 + offset % 8) for offset, at in enumerate(earlier)) % 11
-    return digit(position) == F.when(remainder < 2, 0).otherwise(11 - remainder)
+    remainder = sum(digit(at) * (2 + offset % 8) for offset, at in enumerate(range(place + 1, ID_WIDTH))) % 11
+    return digit(place) == F.when(remainder < 2, 0).otherwise(11 - remainder)

@@ -5,6 +5,7 @@ when one element has the wrong shape. These expressions accept exactly the JSON
 only the value that does not fit.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,10 +14,12 @@ from pyspark.sql import types as T
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Parsed after the text under test. It is reached only if the text was one complete value.
-_END = "end-of-text-7f3a"
+# Parsed after the text under test, and reached only if that was complete. No body can guess it.
+_END = f"end_{uuid.uuid4().hex}"
 
 _GAP = r"[ \t\r\n]*+"
+_OPENS_ARRAY = rf"\A{_GAP}\["
+_OPENS_OBJECT = rf"\A{_GAP}\{{"
 _ZERO = r"-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?"
 _EMPTY = rf'\A{_GAP}(?:\[{_GAP}\]|\{{{_GAP}\}}|""|null|false|{_ZERO}){_GAP}\z'
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
@@ -25,8 +28,10 @@ _MARKED_STRING_LITERAL = r'"~((?:[^"\\]++|\\.)*+)"'
 
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one valid JSON value. False for null."""
+    # A list of objects, the usual case, can be checked without building any value inside them.
+    is_object_list = text.startswith("[{") & parse_exactly(text, T.ArrayType(T.StructType())).isNotNull()
     items = F.from_json(_between("[", text, f',"{_END}"]'), "array<string>", _STRICT)
-    return F.slice(items, 2, 2).eqNullSafe(F.array(F.lit(_END)))
+    return F.when(is_object_list, True).otherwise(F.slice(items, 2, 2).eqNullSafe(F.array(F.lit(_END))))
 
 
 def is_empty_json(text: Column) -> Column:
@@ -34,33 +39,26 @@ def is_empty_json(text: Column) -> Column:
     return (text == "[]") | text.rlike(_EMPTY)
 
 
-def as_json_array(body: Column) -> Column:
-    """A valid array as it is, a valid object as an array of one, and null for any other text."""
-    listed = F.when(body.rlike(rf"\A{_GAP}\["), body).when(
-        body.rlike(rf"\A{_GAP}\{{"), _between("[", body, "]")
-    )
-    return F.when(is_json(body), listed)
-
-
 def parse_exactly(text: Column, data_type: T.DataType) -> Column:
     """The value of a text that is one JSON value fitting `data_type` throughout, else null."""
-    envelope = (
-        T.StructType()
-        .add("items", T.ArrayType(data_type))
-        .add(_END, T.BooleanType())
-        .add("rejected", T.StringType())
-    )
+    envelope = T.StructType().add("items", T.ArrayType(data_type)).add(_END, "boolean").add("rejected", "string")
     parsed = F.from_json(
         _between('{"items":[', text, f'],"{_END}":true}}'),
         envelope,
         {**_STRICT, "columnNameOfCorruptRecord": "rejected"},
     )
-    return _once(
-        parsed,
-        lambda found: F.when(
-            found["rejected"].isNull() & found[_END] & (F.size(found["items"]) == 1), found["items"][0]
-        ),
-    )
+
+    def only_item(found: Column) -> Column:
+        return F.when(found["rejected"].isNull() & found[_END] & (F.size(found["items"]) == 1), found["items"][0])
+
+    return _once(parsed, only_item)
+
+
+def parse_elements(body: Column) -> Column:
+    """The elements of a valid array, or a valid object by itself, as variants of whatever shape."""
+    elements = parse_exactly(body, T.ArrayType(T.VariantType()))
+    lone_object = F.array(parse_exactly(body, T.VariantType()))
+    return F.when(body.rlike(_OPENS_ARRAY), elements).when(body.rlike(_OPENS_OBJECT), lone_object)
 
 
 def parse_records(body: Column, record_type: T.StructType) -> Column:
@@ -82,13 +80,19 @@ def parse_records(body: Column, record_type: T.StructType) -> Column:
         return F.when(is_record, numbered(_decode(element, record_type), index))
 
     well_shaped = F.when(body.startswith("["), parse_exactly(body, T.ArrayType(record_type)))
-    elements = F.from_json(_mark_strings(as_json_array(body)), "array<string>")
+    elements = F.from_json(_mark_strings(_as_json_array(body)), "array<string>")
     return F.coalesce(
         F.transform(well_shaped, numbered),
         F.filter(F.transform(elements, numbered_if_record), lambda record: record.isNotNull()),
     )
 
 
+def _as_json_array(body: Column) -> Column:
+    """A valid array as it is, a valid object as an array of one, and null for any other text."""
+    listed = F.when(body.rlike(_OPENS_ARRAY), body).when(body.rlike(_OPENS_OBJECT), _between("[", body, "]"))
+    return F.when(is_json(body), listed)
+
+
 def _mark_strings(json_text: Column) -> Column:
     """Start every string with `~`, so that once unquoted `"12"` still differs from `12`."""
     return F.regexp_replace(json_text, _STRING_LITERAL, '"~$1"')

@@ -22,6 +22,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_content(text: Column | str) -> Column:
+    """Whether `strip` would leave anything of a text."""
+    return F.rlike(text, F.lit(r"\P{IsWhite_Space}"))
+
+
 def is_blank(text: Column | str) -> Column:
     """Whether a text is empty or holds only plain spaces."""
     return F.trim(text) == ""

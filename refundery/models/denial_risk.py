@@ -21,7 +21,7 @@ def denial_probabilities(bronze: DataFrame, status_codes: DataFrame, lake: Lake)
     features = {
         "tipo_credito": F.col("tipo_credito"),
         "tipo_documento": F.col("tipo_documento"),
-        "log_cents": F.log10(F.greatest("credito_valor_centavos", F.lit(1))),
+        "log_cents": F.round(F.log10(F.greatest("credito_valor_centavos", F.lit(1))), 1),
         "log_debits": F.log1p(F.greatest(F.size("debitos"), F.lit(0))),
         "amends": digits_or_null("numero_retificado").isNotNull(),
         "borrows_credit": digits_or_null("credito_detentor_ni").isNotNull(),

@@ -13,19 +13,31 @@ from refundery.storage.lake import Lake
 
 
 def denial_risk_model(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Learn from decided claims how likely each open claim is to be denied."""
+    """Learn from decided claims how likely each open claim is to be denied.
+
+    Only what was known at filing is used. Returns the `denial_probability` of open claims and of
+    the decided ones that were held out to measure the model.
+    """
     inputs = Inputs(spark, data_dir)
     return denial_probabilities(inputs["bronze_claims"], inputs["status_codes"], Lake(spark, root))
 
 
 def decision_time_model(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Predict how many days after filing a claim will first be seen decided."""
+    """Predict how many days after filing a claim will first be seen decided.
+
+    Returns the `predicted_days` of undecided claims, and of the decided ones that were held out to
+    measure the model, next to their `actual_days`.
+    """
     inputs = Inputs(spark, data_dir)
     return predicted_days(inputs["served_claims"], inputs["status_codes"], Lake(spark, root))
 
 
 def call_yield_model(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Predict which ids will return data in a scheduled batch, so that those can be called first."""
+    """Predict which ids will return data in a scheduled batch, so that those can be called first.
+
+    Returns per id and batch of the last four the `data_probability`, which rests on earlier batches
+    only, next to whether the id `had_data`.
+    """
     inputs = Inputs(spark, data_dir)
     return data_probabilities(inputs["crawl_runs"], inputs["responses"], Lake(spark, root))
 
@@ -33,16 +45,28 @@ def call_yield_model(spark: SparkSession, data_dir: str, *, root: str | None = N
 def taxpayer_segments(
     spark: SparkSession, data_dir: str, *, root: str | None = None, segments: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Cluster taxpayers by the mix of credit types that they claim."""
+    """Cluster taxpayers by the mix of credit types that they claim, to give each its peers.
+
+    Returns every taxpayer with at least five claims, its `segment`, and its `distance` from the
+    segment's mean mix.
+    """
     return segment_taxpayers(Inputs(spark, data_dir)["served_claims"], Lake(spark, root), segments, seed)
 
 
 def filing_forecast(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Forecast four weeks of daily filings per credit type, to plan crawl and load capacity."""
+    """Forecast four weeks of daily filings per credit type, to plan crawl and load capacity.
+
+    The forecast is made for the last four weeks on record from what was filed before them. Returns
+    per type and day the predicted claims next to the actual ones.
+    """
     return forecast_filings(Inputs(spark, data_dir)["served_claims"], Lake(spark, root))
 
 
 def unusual_filers(spark: SparkSession, data_dir: str, *, review_score: float = REVIEW_SCORE) -> DataFrame:
-    """Score taxpayers by how far their volume, amounts, amendments or denials exceed their peers'."""
+    """Score taxpayers by how far their volume, amounts, amendments or denials exceed their peers'.
+
+    Returns per taxpayer the four signals in standard deviations, the greatest as its `score` and
+    `reason`, and `needs_review` from `review_score` up.
+    """
     inputs = Inputs(spark, data_dir)
     return score_filers(inputs["bronze_claims"], inputs["status_codes"], review_score)

@@ -42,7 +42,7 @@ def segment_taxpayers(served: DataFrame, lake: Lake, segments: int, seed: int) -
 
 def _shares(served: DataFrame) -> DataFrame:
     """Per taxpayer with enough `claims` and credit type that it claims: the type's `share`."""
-    typed = current_claims(served).where(F.col("cnpj").isNotNull() & (F.col("tipo_credito") != ""))
+    typed = current_claims(served, "tipo_credito", "cnpj").dropna(subset="cnpj").where(F.col("tipo_credito") != "")
     counts = typed.groupBy("cnpj", "tipo_credito").count()
     counts = counts.withColumn("claims", F.sum("count").over(Window.partitionBy("cnpj")))
     share = (F.col("count") / F.col("claims")).alias("share")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from refundery.storage.formats import JSON_LINES
 from refundery.storage.lake import Lake
+from refundery.storage.scratch import materialize
 
 # Hashing fixes the size of a model, however many different values a feature takes.
 _HASHED_FEATURES = 2**13
@@ -31,19 +32,23 @@ def fit_and_score(
 ) -> DataFrame:
     """Fit a logistic regression of `label`, save it, and add the saved model's `estimate` to rows.
 
-    Every fit gets a new folder under `models/<name>`, and the folders sort by age. The penalty is
-    that of a standard normal prior on the weights, so it fades as examples grow.
+    Examples with equal features are counted first. The solver's many passes then go over that
+    small table of weights, so features should take few values. The penalty is that of a standard
+    normal prior on the coefficients, and fades as examples grow.
+
+    Every fit gets a new folder under `models/<name>`, and the folders sort by age.
     """
-    examples = training.count()
+    cells = materialize(training.groupBy(*features, "label").agg(F.count("*").alias("weight")))
+    examples = cells.agg(F.sum("weight")).first()[0]
     if not examples:
         _log.warning("%s has nothing to learn from and estimates even odds", name)
         return to_score.withColumn("estimate", F.lit(0.5))
-    stages = [
-        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(family="binomial", regParam=1 / examples, standardization=False, tol=1e-4),
-    ]
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    regression = LogisticRegression(
+        family="binomial", weightCol="weight", regParam=1 / examples, standardization=False, tol=1e-4
+    )
     path = lake.path(f"models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
-    Pipeline(stages=stages).fit(training).save(path)
+    Pipeline(stages=[hasher, regression]).fit(cells).save(path)
     scored = PipelineModel.load(path).transform(to_score)
     return scored.select(*to_score.columns, vector_to_array("probability")[1].alias("estimate"))
 

@@ -65,10 +65,10 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return routed.join(other.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
 
 
-def within_span_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` lies between its least and greatest value in `wanted`.
+def span_of(rows: DataFrame, column: str) -> Column:
+    """The condition that `column` lies between the least and the greatest value it has in `rows`.
 
-    Put before a join on an id that grows with time, this lets the scan skip all older files.
+    Applied before a join on an id that grows with time, it lets the scan skip all older files.
     """
-    least, greatest = wanted.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(F.lit(least), F.lit(greatest)))
+    least, greatest = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(least), F.lit(greatest))

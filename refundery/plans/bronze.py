@@ -31,10 +31,8 @@ def bronze_records(
     the same for redelivered responses pass `once=False`, and save the only shuffle.
     """
     wanted = record_type if columns is None else fields_behind(record_type, columns)
-    answers = responses.where(may_hold_records())
-    records = parse_records(F.col("body"), wanted)
+    answers = responses.where(may_hold_records()).select("response_id", *keep, "body")
     if once:
-        answers = answers.select("response_id", *keep, records.alias("records")).dropDuplicates(["response_id"])
-        records = F.col("records")
-    exploded = answers.select("response_id", *keep, F.inline(records))
-    return flatten(exploded.select("response_id", *keep, "record_no", "record.*"))
+        answers = answers.dropDuplicates(["response_id"])
+    records = answers.select("response_id", *keep, F.inline(parse_records(F.col("body"), wanted)))
+    return flatten(records.select("response_id", *keep, "record_no", "record.*"))

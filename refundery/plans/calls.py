@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refundery.operators.groups import skew_join, within_span_of
+from refundery.operators.groups import skew_join, span_of
 
 SCHEDULED = "scheduled"
 FULL = "full"
@@ -35,4 +35,4 @@ def with_run(rows: DataFrame, runs: DataFrame, *columns: str, how: str = "inner"
 def responses_to(responses: DataFrame, wanted: DataFrame) -> DataFrame:
     """The responses that match `wanted` on `run_id` and any other column that both have."""
     keys = [name for name in wanted.columns if name in responses.columns]
-    return skew_join(within_span_of(responses, wanted, "run_id"), wanted, keys)
+    return skew_join(responses.where(span_of(wanted, "run_id")), wanted, keys)

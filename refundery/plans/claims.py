@@ -1,12 +1,14 @@
 """From many sightings of a claim to the one row that counts, and to its phase."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refundery.functions.ids import digits, has_digits
 from refundery.operators.groups import greatest_per_key, skew_join
 from refundery.plans.gold import refine
-from refundery.schemas import GOLD_COLUMNS
+from refundery.schemas import CLAIM_ATTRIBUTES
 
 UNKNOWN_PHASE = "unknown"
 PHASES = ("open", "granted", "denied", "withdrawn", UNKNOWN_PHASE)
@@ -16,9 +18,15 @@ DECIDED_PHASES = ("granted", "denied")
 _MAX_INLINE_CODES = 64
 
 
-def current_claims(served: DataFrame, *totals: Column) -> DataFrame:
-    """Each served claim's row of its last load. Rows of one load compare by value, left to right."""
-    return greatest_per_key(served.select(*GOLD_COLUMNS), ["numero_perdcomp"], ["data_processamento"], *totals)
+def current_claims(served: DataFrame, *needed: str, totals: Sequence[Column] = ()) -> DataFrame:
+    """Each served claim's row of its last load, with any aggregates `totals` over all its rows.
+
+    Rows of one load compare by value, left to right. So if only some columns are `needed`, those
+    to the right of them decide nothing and are not read.
+    """
+    last = max(map(CLAIM_ATTRIBUTES.index, needed or CLAIM_ATTRIBUTES))
+    rows = served.select("numero_perdcomp", *CLAIM_ATTRIBUTES[: last + 1], "data_processamento")
+    return greatest_per_key(rows, ["numero_perdcomp"], ["data_processamento"], *totals)
 
 
 def latest_records(bronze: DataFrame, *columns: Column | str) -> DataFrame:

@@ -2,30 +2,52 @@
 
 A leaf is a value inside a record that is neither null nor an object; arrays are kept whole. Its
 source path is its keys joined by dots.
+
+Records with the same keys and types have the same leaves. So all records are first counted by
+shape, and only one example of each shape is taken apart.
 """
 
+import logging
 import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refundery.functions.payload import as_json_array
+from refundery.functions.payload import parse_elements, parse_exactly
 from refundery.functions.text import snake_case_value
-from refundery.operators.flatten import flatten
+from refundery.operators.flatten import Path, flatten
 from refundery.plans.bronze import may_hold_records
 from refundery.schemas import SERVICE_RECORD
-from refundery.session import temporary_setting
+from refundery.session import temporary_settings
 from refundery.storage.scratch import materialize
 from refundery.storage.table import Table
 
 # More paths than this mean that keys carry data, and a column for each would make no table.
 MAX_COLUMNS = 10_000
 
-_FIRST_DEPTH = 4
-_MEMBERS = "map<string,variant>"
+# The case of keys matters, a repeated key's last value counts, and storing a variant keeps its types.
+_JSON_AS_SENT = {
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.variant.writeShredding.enabled": "false",
+}
+
+# The level limit lies above the deepest nesting that Spark's JSON parser accepts.
+_ALL_MEMBERS = """
+    WITH RECURSIVE members MAX RECURSION LEVEL 1024 AS (
+        SELECT shape, records, first_day, last_day, CAST(array() AS ARRAY<STRING>) AS keys, example AS value
+        FROM {shapes}
+        UNION ALL
+        SELECT shape, records, first_day, last_day, array_append(keys, member_key), member_value
+        FROM members LATERAL VIEW explode(TRY_CAST(value AS MAP<STRING, VARIANT>)) AS member_key, member_value
+    )
+    SELECT * FROM members LIMIT ALL
+"""
+
+_log = logging.getLogger(__name__)
 
 
 def build_inferred_bronze(responses: DataFrame, bronze: Table) -> DataFrame:
@@ -34,31 +56,16 @@ def build_inferred_bronze(responses: DataFrame, bronze: Table) -> DataFrame:
     A path of mixed types is stored as text. If paths collide on a column name, `bronze` is left
     as it was, and the list marks them in `collides`.
     """
-
-    def per_path(records: DataFrame) -> DataFrame:
-        leaves = records.select(F.explode(F.map_from_entries("leaves")).alias("source_path", "value"))
-        return leaves.groupBy("source_path").agg(
-            F.count("*").alias("filled_rows"),
-            F.schema_of_variant_agg("value").alias("value_type"),
-            F.bool_or(F.col("value").try_cast(_MEMBERS).isNotNull()).alias("unopened"),
-        )
-
-    with _last_key_wins(responses.sparkSession):
-        records, paths = _open_fully(responses, per_path)
-        name = snake_case_value(F.translate("source_path", ".", "_"))
-        columns = paths.withColumn("column_name", name).withColumn(
-            "collides", F.count("*").over(Window.partitionBy("column_name")) > 1
-        )
+    with temporary_settings(responses.sparkSession, _JSON_AS_SENT):
+        bodies = _bodies(responses)
+        columns = materialize(_columns(_leaves_by_shape(bodies)))
         layout = columns.orderBy("source_path").take(MAX_COLUMNS + 1)
         if len(layout) > MAX_COLUMNS:
             raise ValueError(f"the records have more than {MAX_COLUMNS} fields; declare a schema instead")
-        if not any(column.collides for column in layout):
-            values = [
-                F.col("leaves")[column.source_path].try_cast(_column_type(column.value_type)).alias(column.column_name)
-                for column in layout
-            ]
-            by_path = records.select(F.map_from_entries("leaves").alias("leaves"))
-            bronze.overwrite(by_path.select(*values) if values else _declared_nulls(records))
+        if colliding := [column.source_path for column in layout if column.collides]:
+            _log.error("bronze was left as it was, because these paths share column names: %s", colliding)
+        else:
+            bronze.overwrite(_flat_records(bodies, layout))
     return columns.select("source_path", "column_name", "filled_rows", "collides")
 
 
@@ -67,62 +74,106 @@ def field_history(responses: DataFrame) -> DataFrame:
 
     One more row, with a null path, gives the same for all records, even those without any field.
     """
-
-    def typed(leaf: Column) -> Column:
-        return F.struct(leaf["key"].alias("source_path"), _json_type(leaf["value"]).alias("json_type"))
-
-    def per_path_and_type(records: DataFrame) -> DataFrame:
-        day = F.col("fetched_at").cast("date").alias("day")
-        own_fields = F.array_distinct(F.transform("leaves", typed))
-        leaves = records.select(day, F.inline(F.array_append(own_fields, F.lit(None))))
-        fields = leaves.groupBy("source_path", "json_type").agg(
-            F.count("*").alias("records"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    with temporary_settings(responses.sparkSession, _JSON_AS_SENT):
+        leaves = _leaves_by_shape(_bodies(responses))
+    typed = leaves.withColumn("json_type", _json_type(F.col("value"))).drop("keys", "value").distinct()
+    return materialize(
+        typed.groupBy("source_path", "json_type").agg(
+            F.sum("records").alias("records"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
         )
-        return fields.withColumn("unopened", F.col("json_type") == "object")
-
-    with _last_key_wins(responses.sparkSession):
-        _, fields = _open_fully(responses, per_path_and_type)
-    return fields.drop("unopened")
+    )
 
 
-def _open_fully(responses: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Records with all their `leaves`, and their stored summary.
+def _bodies(responses: DataFrame) -> DataFrame:
+    answers = responses.where(may_hold_records()).select("response_id", "fetched_at", "body")
+    return answers.dropDuplicates(["response_id"])
 
-    An expression opens objects only to a fixed depth. While the summary shows `unopened` ones,
-    which is rare, the depth is doubled and the pass repeated.
-    """
-    bodies = responses.where(may_hold_records() & F.col("body").contains("{")).dropDuplicates(["response_id"])
-    objects = F.parse_json(as_json_array(F.col("body"))).try_cast(f"array<{_MEMBERS}>")
-    members = bodies.select("fetched_at", F.explode(F.array_compact(objects)).alias("members"))
-    depth = _FIRST_DEPTH
-    while True:
-        leaves = F.filter(_leaves(F.col("members"), depth), lambda leaf: ~F.is_variant_null(leaf["value"]))
-        records = members.select("fetched_at", leaves.alias("leaves"))
-        summary = materialize(summarize(records))
-        if summary.where("unopened").isEmpty():
-            return records, summary
-        depth *= 2
-
-
-def _leaves(members: Column, depth: int) -> Column:
-    """The `(key, value)` entries of an object, those of nested objects under dotted keys."""
-    if depth == 1:
-        return F.map_entries(members)
 
-    def opened(member: Column) -> Column:
-        def prefixed(leaf: Column) -> Column:
-            return leaf.withField("key", F.concat_ws(".", member["key"], leaf["key"]))
+def _leaves_by_shape(bodies: DataFrame) -> DataFrame:
+    """A row per leaf of each shape, and one with a null path for the shape itself.
 
-        nested = _leaves(member["value"].try_cast(_MEMBERS), depth - 1)
-        return F.coalesce(F.transform(nested, prefixed), F.array(member))
-
-    return F.flatten(F.transform(F.map_entries(members), opened))
+    Each has an example `value`, and the number and days of the `records` of that shape.
+    """
+    day, element = F.col("fetched_at").cast("date"), F.explode(parse_elements(F.col("body")))
+    records = bodies.select(day.alias("day"), element.alias("record")).where(_is_object(F.col("record")))
+    shapes = records.groupBy(F.schema_of_variant("record").alias("shape")).agg(
+        F.count("*").alias("records"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.any_value("record").alias("example"),
+    )
+    stored = materialize(shapes.withColumn("shape", F.sha2("shape", 256)))
+    members = records.sparkSession.sql(_ALL_MEMBERS, shapes=stored)
+    is_record, value = F.size("keys") == 0, F.col("value")
+    leaves = members.where(is_record | ~(_is_object(value) | F.is_variant_null(value)))
+    return leaves.withColumn("source_path", F.when(~is_record, F.array_join("keys", ".")))
+
+
+def _columns(leaves: DataFrame) -> DataFrame:
+    """Per source path: its column's name and type, and the lists of keys that spell the path.
+
+    A key with a dot in it spells the same path as nested keys do. A record having both counts once.
+    """
+    is_first_spelling = F.row_number().over(Window.partitionBy("source_path", "shape").orderBy("keys")) == 1
+    counted = leaves.dropna(subset="source_path").withColumn("records", F.when(is_first_spelling, F.col("records")))
+    paths = counted.groupBy("source_path").agg(
+        snake_case_value(F.translate("source_path", ".", "_")).alias("column_name"),
+        F.sum("records").alias("filled_rows"),
+        F.schema_of_variant_agg("value").alias("value_type"),
+        F.sort_array(F.collect_set("keys")).alias("spellings"),
+    )
+    return paths.withColumn("collides", F.count("*").over(Window.partitionBy("column_name")) > 1)
+
+
+def _flat_records(bodies: DataFrame, layout: Sequence[Row]) -> DataFrame:
+    """Parse the bodies again, now with a schema that fits every record, into the `layout`'s columns."""
+    leaf_types = {tuple(keys): _column_type(column.value_type) for column in layout for keys in column.spellings}
+    record_type, body = _type_holding(leaf_types), F.col("body")
+    as_list = T.ArrayType(record_type)
+    # Going through variants is slower, and needed only for bodies that are not a plain list of objects.
+    plain_list = F.when(body.startswith("["), parse_exactly(body, as_list))
+    parsed = F.coalesce(plain_list, parse_elements(body).try_cast(as_list))
+    records = bodies.select(F.explode(parsed).alias("record")).dropna()
+    if not layout:
+        # A table needs columns, so records without any field get the declared ones.
+        return flatten(records.select(F.lit(None).cast(SERVICE_RECORD).alias("record")).select("record.*"))
+
+    def value_of(column: Row) -> Column:
+        values = (_leaf(F.col("record"), record_type, keys, leaf_types[tuple(keys)]) for keys in column.spellings)
+        return F.coalesce(*values).alias(column.column_name)
+
+    return records.select(*map(value_of, layout))
+
+
+def _type_holding(leaf_types: Mapping[Path, T.DataType]) -> T.DataType:
+    """Nested structs with these leaves; a variant where a value is now a leaf and now an object."""
+    if () in leaf_types:
+        return leaf_types[()] if len(leaf_types) == 1 else T.VariantType()
+    members = defaultdict(dict)
+    for keys, leaf_type in leaf_types.items():
+        members[keys[0]][keys[1:]] = leaf_type
+    return T.StructType([T.StructField(key, _type_holding(leaves)) for key, leaves in members.items()])
+
+
+def _leaf(value: Column, value_type: T.DataType, keys: Sequence[str], leaf_type: T.DataType) -> Column:
+    """The leaf under `keys` in a value of a type from `_type_holding`."""
+    if isinstance(value_type, T.VariantType):
+        if not keys:
+            return F.when(~_is_object(value), value.try_cast(leaf_type))
+        value_type = T.StructType().add(keys[0], value_type)
+        value = value.try_cast(value_type)
+    return _leaf(value[keys[0]], value_type[keys[0]].dataType, keys[1:], leaf_type) if keys else value
+
+
+def _is_object(variant: Column) -> Column:
+    return variant.try_cast(T.StructType()).isNotNull()
 
 
 def _json_type(value: Column) -> Column:
-    names = {"STR": "string", "BOO": "boolean", "ARR": "array", "OBJ": "object"}
-    by_prefix = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.coalesce(by_prefix[F.substring(F.schema_of_variant(value), 1, 3)], F.lit("number"))
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind)).otherwise("number")
 
 
 def _column_type(variant_schema: str) -> T.DataType:
@@ -139,17 +190,3 @@ def _storable(data_type: T.DataType) -> T.DataType:
             return T.StringType()
         return T.StructType([T.StructField(field.name, _storable(field.dataType)) for field in data_type])
     return T.StringType() if isinstance(data_type, T.VariantType | T.NullType) else data_type
-
-
-def _declared_nulls(records: DataFrame) -> DataFrame:
-    """Stands in for records without any field, since a table needs at least one column."""
-    return flatten(records.select(F.lit(None).cast(SERVICE_RECORD).alias("record")).select("record.*"))
-
-
-@contextmanager
-def _last_key_wins(spark: SparkSession) -> Iterator[None]:
-    with (
-        temporary_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"),
-        temporary_setting(spark, "spark.sql.mapKeyDedupPolicy", "LAST_WIN"),
-    ):
-        yield

@@ -3,86 +3,82 @@
 import logging
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from refundery.functions.dates import batch_window
-from refundery.operators.groups import greatest_per_key, skew_join, within_span_of
+from refundery.operators.groups import greatest_per_key, skew_join
 from refundery.plans.bronze import bronze_records
-from refundery.plans.calls import FULL, SCHEDULED, responses_to, runs_of_type, with_closed_windows, with_run
-from refundery.plans.gold import SILVER_COLUMNS, refine
-from refundery.plans.publish import publish
-from refundery.plans.reports import outcome_report
-from refundery.sources.id_lists import listed_ids, provider
+from refundery.plans.calls import FULL, SCHEDULED, responses_to, runs_of_type, with_closed_windows
+from refundery.plans.gold import refine
+from refundery.plans.publish import publish, require_mode
+from refundery.plans.reports import outcome_report, with_data_flag
+from refundery.sources.id_lists import listed_ids
 from refundery.storage.formats import JSON_LINES
-from refundery.storage.lake import Lake, Layer
+from refundery.storage.lake import Lake
 from refundery.storage.scratch import materialize
 from refundery.storage.table import LoadId, Table
-from refundery.storage.versioned import VersionedTable
 
-_CALLS_PER_REPORT_PAGE = 100_000
-
-_log = logging.getLogger(__name__)
+STAGES = ("bronze", "silver", "gold", "serving")
 
+_CALLS_PER_REPORT_PAGE = 100_000
 
-class LoadedLayers(NamedTuple):
-    """The stored rows that one load committed to each layer."""
+# How each layer is made from the stored rows of the one before it, and bronze from the answers.
+_LAYER_BUILDS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "bronze": lambda answers: bronze_records(answers, keep=["batch_date"]),
+    "silver": lambda bronze: bronze,
+    "gold": lambda silver: refine(silver, F.col("batch_date")),
+}
 
-    bronze: DataFrame
-    silver: DataFrame
-    gold: DataFrame
+_log = logging.getLogger(__name__)
 
 
-def run_load(answers: DataFrame, lake: Lake, target: Table, *, mode: str, load: LoadId) -> LoadedLayers:
-    """Take `answers`, responses with their `batch_date`, through all layers into `target`.
+@dataclass(frozen=True)
+class Load:
+    """What to load, and how it changes the serving table.
 
-    Every stage reads what the one before it committed. A stage that fails is tried once more, and
-    then its error ends the load. Each commit records `load` along with the rows, so running the
-    same load again skips the finished stages and never publishes a row twice.
+    `wanted` picks responses by `run_id`, and by `tax_id` if it has that column too. Its `batch_date`
+    becomes the processing date of their records.
     """
 
-    def stage(name: str, table: Layer, rows: DataFrame) -> DataFrame:
-        _with_one_retry(name, lambda: table.overwrite(rows, load))
-        return table.read(table.version_of(load))
+    wanted: DataFrame
+    mode: str
+    id: LoadId
 
-    stage("report", lake.table("reports/load_outcomes", JSON_LINES), outcome_report(answers, _CALLS_PER_REPORT_PAGE))
-    bronze = stage("bronze", lake.layer("bronze"), bronze_records(answers, keep=["batch_date"]))
-    silver = stage("silver", lake.layer("silver"), bronze)
-    gold = stage("gold", lake.layer("gold"), refine(silver, F.col("batch_date")))
-    _with_one_retry("serving", lambda: publish(gold, target, mode, load))
-    return LoadedLayers(bronze, silver, gold)
+    def __post_init__(self) -> None:
+        require_mode(self.mode)
 
 
-def load_full_history(
-    *, id_files: DataFrame, runs: DataFrame, responses: DataFrame, lake: Lake, target: Table
-) -> LoadedLayers:
-    """Replace `target` by what each id file's latest full crawl brought for the ids it lists."""
+def full_history(id_files: DataFrame, runs: DataFrame) -> Load:
+    """Replace everything by what each id file's latest full crawl brought for the ids it lists."""
     full_runs = runs_of_type(runs, FULL).select("file_name", "started_at", "run_id", "batch_date")
     latest = greatest_per_key(full_runs, ["file_name"], ["started_at", "run_id"])
     wanted = skew_join(listed_ids(id_files), latest, ["file_name"]).select("run_id", "tax_id", "batch_date")
-    answers = responses_to(responses, materialize(wanted))
-    return run_load(answers, lake, target, mode="replace", load=LoadId(f"full-{uuid.uuid4().hex}"))
+    return Load(materialize(wanted), "replace", LoadId(f"full-{uuid.uuid4().hex}"))
 
 
-def load_window(
-    *, batch_date: date | None, runs: DataFrame, responses: DataFrame, lake: Lake, target: Table
-) -> LoadedLayers:
-    """Append to `target` the answers of the scheduled runs that asked for a batch's window."""
+def scheduled_window(runs: DataFrame, batch_date: date | None) -> Load:
+    """Append the answers of the scheduled runs that asked for exactly a batch's window."""
     first_day, last_day = batch_window(F.lit(batch_date).cast("date"))
     scheduled = with_closed_windows(runs_of_type(runs, SCHEDULED))
-    chosen = scheduled.where((F.col("data_inicial") == first_day) & (F.col("data_final") == last_day))
-    return _append_batch(batch_date, chosen, responses, lake, target)
+    asked_for_window = (F.col("data_inicial") == first_day) & (F.col("data_final") == last_day)
+    return _scheduled(scheduled.where(asked_for_window), batch_date)
 
 
-def load_batch(
-    *, batch_date: date | None, runs: DataFrame, responses: DataFrame, lake: Lake, target: Table
-) -> LoadedLayers:
-    """Append to `target` the answers of a batch's scheduled runs, whatever dates they asked for."""
-    chosen = runs_of_type(runs, SCHEDULED).where(F.col("batch_date") == F.lit(batch_date))
-    return _append_batch(batch_date, chosen, responses, lake, target)
+def scheduled_batch(runs: DataFrame, batch_date: date | None) -> Load:
+    """Append the answers of a batch's scheduled runs, whatever dates they asked for."""
+    return _scheduled(runs_of_type(runs, SCHEDULED).where(F.col("batch_date") == F.lit(batch_date)), batch_date)
+
+
+def single_run(runs: DataFrame, run: Row, mode: str) -> Load:
+    """Publish the answers of one of the logged `runs`."""
+    wanted = runs.where(F.col("run_id") == run.run_id).select("run_id", "batch_date")
+    # The start tells runs of one number apart if several logs feed the same serving table.
+    return Load(wanted, mode, LoadId(f"run-{run.run_id}-{run.started_at.isoformat()}"))
 
 
 def last_scheduled_batch(runs: DataFrame) -> date | None:
@@ -90,59 +86,42 @@ def last_scheduled_batch(runs: DataFrame) -> date | None:
     return runs_of_type(runs, SCHEDULED).agg(F.max("batch_date")).first()[0]
 
 
-def backfill(
-    *,
-    runs: DataFrame,
-    responses: DataFrame,
-    history: VersionedTable,
-    first_batch: date = date.min,
-    last_batch: date = date.max,
-) -> None:
-    """Rebuild the scheduled batches of a range of dates in one pass. Other batches stay untouched."""
-    chosen = scheduled_between(runs, first_batch, last_batch)
-    history.replace_parts(
-        gold_of_runs(responses, chosen),
-        part=F.col("data_processamento"),
-        is_replaced=lambda batch: first_batch <= date.fromisoformat(batch) <= last_batch,
-    )
-
-
-def scheduled_between(runs: DataFrame, first_batch: date, last_batch: date) -> DataFrame:
-    """The scheduled runs of a range of batch dates, bounds included."""
-    bounds = (F.lit(day.isoformat()).cast("date") for day in (first_batch, last_batch))
-    return runs_of_type(runs, SCHEDULED).where(F.col("batch_date").between(*bounds))
-
-
-def gold_of_runs(responses: DataFrame, runs: DataFrame, *keep: str) -> DataFrame:
-    """The gold rows that `runs` brought, stamped with their batch, plus the run columns `keep`."""
-    records = bronze_records(within_span_of(responses, runs, "run_id"), SILVER_COLUMNS, keep=["run_id"])
-    return refine(with_run(records, runs, "batch_date", *keep), F.col("batch_date"), *keep)
-
-
-def provider_gold(id_files: DataFrame, runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """The gold rows of all runs of `id_files`, each tagged with its `file_name` and `provider`."""
-    chosen = skew_join(runs, id_files.select("file_name"), ["file_name"], "left_semi")
-    return gold_of_runs(responses, chosen, "file_name").select("*", provider())
-
-
-def provider_totals(id_files: DataFrame, runs: DataFrame, gold: DataFrame) -> DataFrame:
-    """Per id file: its runs, and the rows, claims and taxpayers that `provider_gold` holds of it."""
-    run_counts = runs.groupBy("file_name").agg(F.count("*").alias("runs"))
-    gold_counts = gold.groupBy("file_name").agg(
-        F.count("*").alias("gold_rows"),
-        F.count_distinct("numero_perdcomp").alias("claims"),
-        F.count_distinct("cnpj").alias("taxpayers"),
-    )
-    files = id_files.select("file_name", provider())
-    return files.join(run_counts, "file_name", "left").join(gold_counts, "file_name", "left").fillna(0)
-
-
-def _append_batch(
-    batch_date: date | None, runs: DataFrame, responses: DataFrame, lake: Lake, target: Table
-) -> LoadedLayers:
-    wanted = runs.select("run_id", F.lit(batch_date).cast("date").alias("batch_date"))
-    load = LoadId(f"scheduled-{batch_date}")
-    return run_load(responses_to(responses, wanted), lake, target, mode="append", load=load)
+def run_load(
+    load: Load, responses: DataFrame, lake: Lake, target: Table, until: str = "serving"
+) -> dict[str, DataFrame]:
+    """Report on a load's responses and take them through the `STAGES` up to and including `until`.
+
+    Every stage reads what the one before it committed. A stage that fails is tried once more, and
+    then its error ends the load. Each commit records the load's id along with the rows, so running
+    the same load again skips the finished stages and never publishes a row twice.
+
+    Returns the stored rows of each stage reached.
+    """
+    if until not in STAGES:
+        raise ValueError(f"until must be one of {STAGES}, got {until!r}")
+    rows = responses_to(with_data_flag(responses), load.wanted)
+    reports = lake.table("reports/load_outcomes", JSON_LINES)
+    _with_one_retry("report", partial(reports.overwrite, outcome_report(rows, _CALLS_PER_REPORT_PAGE), load.id))
+
+    stored = {}
+    for stage, build in _LAYER_BUILDS.items():
+        layer = lake.layer(stage)
+        if layer.version_of(load.id) is None:
+            _with_one_retry(stage, partial(layer.overwrite, build(rows), load.id))
+        else:
+            _log.info("stage %s of %s was finished earlier", stage, load.id.name)
+        rows = stored[stage] = layer.read(layer.version_of(load.id))
+        if stage == until:
+            return stored
+
+    _with_one_retry("serving", partial(publish, rows, target, load.mode, load.id))
+    return {**stored, "serving": target.read()}
+
+
+def _scheduled(runs: DataFrame, batch_date: date | None) -> Load:
+    # Stored, because Spark would take one batch's runs to be as many as the whole log holds.
+    wanted = materialize(runs.select("run_id", F.lit(batch_date).cast("date").alias("batch_date")))
+    return Load(wanted, "append", LoadId(f"scheduled-{batch_date}"))
 
 
 def _with_one_retry(stage: str, action: Callable[[], object]) -> None:

@@ -1,4 +1,11 @@
-"""Jobs that inspect the layers and check their content."""
+"""Jobs that inspect the layers and check their content.
+
+A job that looks at a layer reads it from the storage `root` if it has been built there. Otherwise
+the input `bronze_claims` stands for bronze and silver, and `served_claims` for gold.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +13,7 @@ from pyspark.sql import functions as F
 from refundery.operators.flatten import column_at
 from refundery.operators.profile import describe, invalid_keys, preview, profile_text
 from refundery.plans.gold import SILVER_COLUMNS
-from refundery.plans.layers import read_layer
+from refundery.plans.layers import read_layer, snapshot_counts
 from refundery.quality import claims, responses, silver
 from refundery.sources.tables import Inputs
 from refundery.storage.lake import Lake
@@ -14,42 +21,72 @@ from refundery.storage.lake import Lake
 _LOAD_DATES = ("data_processamento", "batch_date")
 
 
-def layer_inspect(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Describe the stored silver and gold layers: their columns, types and row counts."""
+def layer_inspect(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, layers: Sequence[str] = ("silver", "gold")
+) -> DataFrame:
+    """Describe stored layers, as a quick look at whether a load did what it should.
+
+    Returns a row per layer and column, with the column's position and type and the layer's rows.
+    """
 
     def described(layer: str) -> DataFrame:
         return describe(_layer(spark, data_dir, root, layer)).select(F.lit(layer).alias("layer_name"), "*")
 
-    return described("silver").unionByName(described("gold"))
+    return reduce(DataFrame.unionByName, map(described, layers))
 
 
 def layer_preview(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, layer: str = "gold", limit: int = 20, width: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    layer: str = "gold",
+    limit: int = 20,
+    width: int = 20,
 ) -> DataFrame:
-    """Show a layer's most recently loaded rows, with text cut to `width` unless that is 0."""
+    """Show the most recently loaded rows of bronze, silver or gold, always in the same order.
+
+    Returns the first `limit` rows, numbered in `row_no`, with text cut to `width` unless that is 0.
+    """
     rows = _layer(spark, data_dir, root, layer)
     newest_first = [F.desc(name) for name in rows.columns if name in _LOAD_DATES]
     by_value = [column_at(name) for name in rows.columns if name not in _LOAD_DATES]
     return preview(rows, newest_first + by_value, limit, width)
 
 
+def gold_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the current version of gold with the one it replaced. `data_dir` is a storage root.
+
+    Returns the rows and claims per load date of the 'current' and of the 'previous' snapshot.
+    Files of other versions, or of a write that never finished, are not seen.
+    """
+    return snapshot_counts(Lake(spark, data_dir).layer("gold"))
+
+
 def silver_distinct_numbers(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """List every distinct claim number in silver, as it was received."""
+    """List every distinct claim number in silver as it was received, to see how it gets spelled."""
     return _layer(spark, data_dir, root, "silver").select("numero_perdcomp").distinct()
 
 
 def silver_invalid_numbers(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """List the distinct claim numbers in silver that are null, blank or the text 'null'."""
+    """List the distinct claim numbers in silver that are null, only spaces, or the text 'null'."""
     return invalid_keys(_layer(spark, data_dir, root, "silver"), "numero_perdcomp")
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Profile the silver columns that gold needs: nulls, blanks, distinct and commonest values."""
+    """Profile the eight silver columns that gold is made from.
+
+    Returns per column its nulls, blanks, exact distinct values, lengths and commonest value.
+    """
     return profile_text(_layer(spark, data_dir, root, "silver"), SILVER_COLUMNS)
 
 
 def gold_quarantine(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Set aside, with reasons, the silver records that gold drops or whose values it loses."""
+    """Keep the records that gold drops or silently misreads, whole, in `quarantine/silver`.
+
+    Returns a row per record and `reason` ('no_number', 'cnpj_lost', 'date_lost' or
+    'date_in_future'), with the offending value as it was received.
+    """
     damaged = silver.damaged_records(Inputs(spark, data_dir)["bronze_claims"])
     problems = Lake(spark, root).save("quarantine/silver", damaged).select("*", F.inline("problems"))
     return problems.select("record_id", "reason", "batch_date", "raw_value")
@@ -58,7 +95,11 @@ def gold_quarantine(spark: SparkSession, data_dir: str, *, root: str | None = No
 def batch_quality_gate(
     spark: SparkSession, data_dir: str, *, root: str | None = None, tolerance: float = silver.BAD_SHARE_TOLERANCE
 ) -> DataFrame:
-    """Promote sound batches to silver, and hold back those with unusually many unreadable values."""
+    """Promote sound batches to silver, and hold the others back in `quarantine/batches`.
+
+    A batch fails if its share of unreadable numbers, taxpayer ids or dates exceeds that of the
+    median batch by more than `tolerance`. Returns the verdict per batch and check.
+    """
     bronze, lake = Inputs(spark, data_dir)["bronze_claims"], Lake(spark, root)
     verdicts = lake.save("reports/batch_quality", silver.batch_verdicts(bronze, tolerance))
     passed, held = silver.split_by_verdict(bronze, verdicts)
@@ -68,33 +109,54 @@ def batch_quality_gate(
 
 
 def claim_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find claim numbers that stand for several taxpayers or filing dates, and so are unsafe keys."""
+    """Find claim numbers that are unsafe as a key, since they have several taxpayers or filing dates.
+
+    Returns each such cleaned number with its counts of records, spellings, taxpayers and dates.
+    """
     return claims.conflicting_numbers(Inputs(spark, data_dir)["bronze_claims"])
 
 
 def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, field by field, what the unpublished batches would change in claims already served."""
+    """Show what the unpublished batches would change in claims that are already served.
+
+    Returns a row per claim and column that differs, with the old and the new value as text.
+    """
     inputs = Inputs(spark, data_dir)
     return claims.pending_changes(inputs["served_claims"], inputs["bronze_claims"])
 
 
 def duplicate_filings(spark: SparkSession, data_dir: str, *, within_days: int = claims.REFILING_DAYS) -> DataFrame:
-    """Flag claims that seem to file the same credit again under a new number."""
+    """Flag claims that seem to ask for the same credit again under a new number.
+
+    Returns each claim that amends nothing and follows another of the same taxpayer, credit type
+    and amount by at most `within_days`, with that earlier claim.
+    """
     return claims.refiled_credits(Inputs(spark, data_dir)["bronze_claims"], within_days)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each run's rows from landing to gold, showing where they are lost or repeated."""
+    """Account for each run's rows on their way to gold, showing where they are lost or repeated.
+
+    Returns per run its landed rows, calls, bronze rows, dropped rows, gold rows and distinct claims.
+    """
     return responses.row_accounts(Inputs(spark, data_dir)["responses"])
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when fields of the service's records appeared, vanished or changed type."""
+    """Show when the service's fields came, went or changed type, before that breaks a load.
+
+    Returns per field and JSON type its records and its first and last day, with the flags
+    `appeared`, `vanished` and `mixed`.
+    """
     return responses.field_drift(Inputs(spark, data_dir)["responses"])
 
 
 def response_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find returned records that belong to another taxpayer or lie outside the dates asked for."""
+    """Find records that the service returned although they were not asked for.
+
+    Returns a row per record and `problem`, 'other_taxpayer' or 'outside_window', with the id or
+    date that was found.
+    """
     inputs = Inputs(spark, data_dir)
     return responses.out_of_scope_records(inputs["responses"], inputs["crawl_runs"])
 

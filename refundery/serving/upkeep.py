@@ -1,5 +1,7 @@
 """Upkeep of the serving table, which plain appends fill with repeats and outdated rows."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from refundery.plans.claims import current_claims
 from refundery.schemas import CLAIM_ATTRIBUTES, GOLD_COLUMNS
 from refundery.sources.id_lists import listed_ids
 from refundery.storage.scratch import materialize
+from refundery.storage.table import LoadId
 from refundery.storage.versioned import VersionedTable
 
 
@@ -31,6 +34,15 @@ def merged_claims(target: DataFrame, source: DataFrame) -> DataFrame:
     return chosen.select("numero_perdcomp", "row.*", "merge_action")
 
 
+def append_unserved(serving: VersionedTable, gold: DataFrame) -> DataFrame:
+    """Append the `unserved_rows` of `gold` and return them, once sure that none is left over."""
+    load = LoadId(f"new-only-{uuid.uuid4().hex}")
+    serving.append(unserved_rows(gold, serving.read()), load)
+    if not unserved_rows(gold, serving.read()).isEmpty():
+        raise RuntimeError(f"a second run would append to {serving.path} again; did another job change it?")
+    return serving.read_load(load)
+
+
 def unserved_rows(gold: DataFrame, served: DataFrame) -> DataFrame:
     """One row, under its first load date, per content that `gold` has and `served` lacks.
 
@@ -46,7 +58,8 @@ def unserved_rows(gold: DataFrame, served: DataFrame) -> DataFrame:
 
 def deduplicated(served: DataFrame) -> DataFrame:
     """Each claim's current row, with the number of its `copies` and the day it was `first_loaded`."""
-    return current_claims(served, F.count("*").alias("copies"), F.min("data_processamento").alias("first_loaded"))
+    totals = [F.count("*").alias("copies"), F.min("data_processamento").alias("first_loaded")]
+    return current_claims(served, totals=totals)
 
 
 def purge_unlisted(serving: VersionedTable, id_files: DataFrame) -> None:

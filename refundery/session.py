@@ -3,7 +3,8 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _DELTA_EXTENSION = "io.delta.sql.DeltaSparkSessionExtension"
 _DELTA_CATALOG = "org.apache.spark.sql.delta.catalog.DeltaCatalog"
@@ -44,15 +45,19 @@ def has_delta(spark: SparkSession) -> bool:
     return _DELTA_EXTENSION in (spark.conf.get("spark.sql.extensions", None) or "")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimiser knows to be empty, so joins and unions with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @contextmanager
-def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a SQL setting to the actions run inside the block, then restore the caller's."""
-    earlier = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to what is planned and run inside the block, then restore the caller's."""
+    earlier = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        if earlier is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, earlier)
+        for key, value in earlier.items():
+            spark.conf.set(key, value)

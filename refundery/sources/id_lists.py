@@ -1,7 +1,7 @@
 """Providers' lists of company ids: text files with one id per line.
 
 Lists from a folder, from the `id_files` table and from the caller all take the form
-`(file_name, content)`, so everything downstream treats them alike.
+`(file_name, content)`, so everything downstream treats them alike. A file may span several rows.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundery.functions.ids import normalize_id
-from refundery.functions.text import strip
+from refundery.functions.text import has_content, strip
 from refundery.schemas import ID_FILES
 from refundery.sources.tables import Inputs
 
+# A longer file is read line by line, by as many tasks as its size calls for.
+_WHOLE_FILE_BYTES = 16 * 2**20
+
 
 def find_id_files(inputs: Inputs, id_paths: Sequence[str] = (), ids: Sequence[str] = ()) -> DataFrame:
     """The text files at `id_paths` and the list `ids`; the `id_files` table if neither is given."""
@@ -27,11 +30,18 @@ def find_id_files(inputs: Inputs, id_paths: Sequence[str] = (), ids: Sequence[st
 
 
 def read_id_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Id lists from UTF-8 files, folders or patterns on any file system."""
-    files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
+    """Id lists from UTF-8 files, folders or patterns on any file system.
+
+    Spark's line reader drops a file's byte order mark. Files of ordinary size are read whole, so
+    that their first line arrives as it was written.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    is_long = F.col("_metadata.file_size") > _WHOLE_FILE_BYTES
     # Spark reports the name percent-encoded, but leaves a plus sign as it is.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(file_name.alias("file_name"), F.col("value").alias("content"))
+    columns = file_name.alias("file_name"), F.col("value").alias("content")
+    whole = spark.read.text(paths, wholetext=True).where(~is_long).select(*columns)
+    return whole.unionByName(spark.read.text(paths, lineSep="\n").where(is_long).select(*columns))
 
 
 def id_file_of(spark: SparkSession, ids: Iterable[str], file_name: str = "caller") -> DataFrame:
@@ -46,11 +56,14 @@ def provider() -> Column:
 
 def id_lines(id_files: DataFrame) -> DataFrame:
     """`(file_name, provider, raw_id)` for each line that is not blank, stripped but not cleaned."""
-    lines = id_files.select("file_name", provider(), F.explode(F.split("content", "\n")).alias("raw_id"))
-    return lines.withColumn("raw_id", strip("raw_id")).where(F.col("raw_id") != "")
+    return _filled_lines(id_files).select("file_name", provider(), strip("line").alias("raw_id"))
 
 
 def listed_ids(id_files: DataFrame) -> DataFrame:
     """`(file_name, tax_id, listings)`: each file's distinct normalised ids and their line counts."""
-    by_id = id_lines(id_files).groupBy("file_name", normalize_id("raw_id").alias("tax_id"))
+    by_id = _filled_lines(id_files).groupBy("file_name", normalize_id("line").alias("tax_id"))
     return by_id.agg(F.count("*").alias("listings"))
+
+
+def _filled_lines(id_files: DataFrame) -> DataFrame:
+    return id_files.select("file_name", F.explode(F.split("content", "\n")).alias("line")).where(has_content("line"))

@@ -9,8 +9,9 @@ import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from http.client import HTTPException
+from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
@@ -18,9 +19,7 @@ from urllib.request import Request, urlopen
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.taskcontext import TaskContext
 
 from refundery.schemas import RESPONSES
 
@@ -28,8 +27,7 @@ from refundery.schemas import RESPONSES
 TIMEOUT_SECONDS = 20
 PAUSE_SECONDS = (1, 3)
 
-# A response id is its run id followed by this many bits that number the run's calls.
-_CALL_BITS = 32
+# Few enough that a batch of the longest answers fits in memory.
 _ANSWERS_PER_BATCH = 64
 
 # Takes a URL, headers and a timeout. Returns status and body, or raises OSError without an answer.
@@ -48,16 +46,21 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int,
 
 @dataclass(frozen=True)
 class Service:
-    """How to reach the service. The id asked for is appended to `url` as a last path segment."""
+    """How to reach the service. The id asked for is appended to `url` as a last path segment.
+
+    `callers` calls are in flight at once. Each caller makes about `calls_per_shift` calls before
+    its answers land, which is the most that a failure makes it repeat.
+    """
 
     url: str
     app_version: str
     callers: int = 1
+    calls_per_shift: int = 500
     timeout_seconds: float = TIMEOUT_SECONDS
     pause_seconds: tuple[float, float] = PAUSE_SECONDS
     transport: Transport = http_get
 
-    def ask(self, tax_id: str, first_day: str, last_day: str) -> tuple[int | None, str | None]:
+    def ask(self, tax_id: str, first_day: date, last_day: date) -> tuple[int | None, str | None]:
         """Status and body of one call, both `None` if no answer came."""
         query = urlencode({"dataInicial": first_day, "dataFinal": last_day})
         url = f"{self.url.rstrip('/')}/{quote(tax_id, safe='')}?{query}"
@@ -67,43 +70,29 @@ class Service:
             return None, None
 
 
-def fetch(requests: DataFrame, service: Service, run_id: int) -> DataFrame:
-    """One response per `(tax_id, data_inicial, data_final)` row of `requests`.
+def fetch(requests: DataFrame, service: Service) -> DataFrame:
+    """The response to each request: `(response_id, run_id, tax_id, data_inicial, data_final)`.
 
     Every action on the result calls the service again, so write it once and read what was written.
-    A repeated task gives its calls the same response ids, and only one attempt is ever committed.
     """
-    if not 0 <= run_id < 2 ** (63 - _CALL_BITS):
-        raise ValueError(f"run_id must fit {63 - _CALL_BITS} bits, got {run_id}")
     arrow_schema = to_arrow_schema(RESPONSES)
 
     def call_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        response_id = (run_id << _CALL_BITS) + TaskContext.get().partitionId()
         for batch in batches:
             for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                answers = []
-                for request in batch.slice(start, _ANSWERS_PER_BATCH).to_pylist():
-                    answers.append({"response_id": response_id, "run_id": run_id, **_timed_call(service, request)})
-                    response_id += service.callers
-                    time.sleep(random.uniform(*service.pause_seconds))
+                answers = [_call(service, request) for request in batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()]
                 yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
     # The tasks carry this module with them, so executors need not have the library installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    key = ["tax_id", "data_inicial", "data_final"]
-    queues = requests.select(*(F.col(name).cast("string") for name in key)).repartition(service.callers, *key)
-    return queues.sortWithinPartitions(*key).mapInArrow(call_in_turn, RESPONSES)
+    return requests.repartition(service.callers).mapInArrow(call_in_turn, RESPONSES)
 
 
-def _timed_call(service: Service, request: Mapping[str, str]) -> dict[str, object]:
+def _call(service: Service, request: Mapping[str, Any]) -> dict[str, Any]:
+    """Make one call, and the pause after it."""
     began = time.monotonic()
     status, body = service.ask(request["tax_id"], request["data_inicial"], request["data_final"])
+    elapsed_ms = int((time.monotonic() - began) * 1000)
     now = datetime.now(UTC).replace(tzinfo=None)
-    return {
-        "tax_id": request["tax_id"],
-        "status": status,
-        "body": body,
-        "fetched_at": now,
-        "landed_at": now,
-        "elapsed_ms": int((time.monotonic() - began) * 1000),
-    }
+    time.sleep(random.uniform(*service.pause_seconds))
+    return {**request, "status": status, "body": body, "fetched_at": now, "landed_at": now, "elapsed_ms": elapsed_ms}

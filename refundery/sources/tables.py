@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from refundery import schemas
+from refundery.session import no_rows
 from refundery.storage.files import Location
 from refundery.storage.table import MissingTableError
 
@@ -35,9 +36,20 @@ class Inputs:
         """A table with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def __contains__(self, name: str) -> bool:
+        return Location(self.spark, self.path(name)).exists()
+
+    def so_far(self, name: str) -> DataFrame:
+        """A table with its declared schema, empty if nothing has landed in it yet."""
+        return self[name] if name in self else no_rows(self.spark, SCHEMAS[name])
+
+    def land(self, name: str, rows: DataFrame) -> None:
+        """Add files with `rows` to a table."""
+        rows.select(*SCHEMAS[name].names).write.mode("append").parquet(self.path(name))
+
     def as_stored(self, name: str) -> DataFrame:
         """A table with whatever columns its files have."""
-        if not Location(self.spark, self.path(name)).exists():
+        if name not in self:
             raise MissingTableError(self.path(name))
         return self.spark.read.parquet(self.path(name))
 

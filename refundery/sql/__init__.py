@@ -4,8 +4,11 @@ A job's statement is `sql/<job name>.sql` in the job's package. It reads the inp
 and may use the definitions in `shared.sql`.
 """
 
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
 
 def with_shared(select: str) -> str:
     """A complete statement made of the shared definitions and a query that uses them."""
@@ -13,9 +16,7 @@ def with_shared(select: str) -> str:
     return f"{shared}SELECT * FROM (\n{select})"
 
 
-def statements(package: str) -> dict[str, str]:
-    """The complete statements of a package's jobs, by job name."""
-    return {
-        file.name.removesuffix(".sql"): with_shared(file.read_text(encoding="utf-8"))
-        for file in sorted((files(package) / "sql").iterdir(), key=lambda file: file.name)
-    }
+def statement_of(job: Callable[..., DataFrame]) -> str | None:
+    """The complete statement of a job, `None` if SQL cannot state what it returns."""
+    file = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    return with_shared(file.read_text(encoding="utf-8")) if file.is_file() else None

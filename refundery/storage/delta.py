@@ -20,12 +20,11 @@ class DeltaTable:
     def version(self) -> int:
         return self._history().agg(F.max("version")).first()[0]
 
-    def version_of(self, load: LoadId) -> int:
-        """The version that a load's latest committed step made."""
-        version = self._find(load)
-        if version is None:
-            raise MissingTableError(f"{self.path} has no commit of {load}")
-        return version
+    def version_of(self, load: LoadId) -> int | None:
+        """The version that a load's latest step made, `None` if `load` has not been committed."""
+        if not self.exists():
+            return None
+        return self._history().where(F.col("userMetadata") == load.name).agg(F.max("version")).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame:
         if not self.exists():
@@ -36,7 +35,7 @@ class DeltaTable:
     def create(self, rows: DataFrame, load: LoadId | None = None) -> None:
         if not self.exists():
             self._write(rows, "errorifexists", load)
-        elif load is None or self._find(load) is None:
+        elif load is None or self.version_of(load) is None:
             raise TableExistsError(self.path)
 
     def append(self, rows: DataFrame, load: LoadId | None = None) -> None:
@@ -50,8 +49,5 @@ class DeltaTable:
             options.update(txnAppId=load.name, txnVersion=str(load.step), userMetadata=load.name)
         rows.write.format("delta").mode(mode).options(**options).save(self.path)
 
-    def _find(self, load: LoadId) -> int | None:
-        return self._history().where(F.col("userMetadata") == load.name).agg(F.max("version")).first()[0]
-
     def _history(self) -> DataFrame:
         return self.spark.sql(f"DESCRIBE HISTORY delta.`{self.path.replace('`', '``')}`")

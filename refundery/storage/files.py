@@ -54,8 +54,8 @@ class Location:
 class OwnFolder(Location):
     """A new folder under a random name. It is the only kind of folder the library ever removes."""
 
-    def __init__(self, parent: Location):
-        self.name = uuid.uuid4().hex
+    def __init__(self, parent: Location, prefix: str = ""):
+        self.name = prefix + uuid.uuid4().hex
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
     def remove(self) -> None:

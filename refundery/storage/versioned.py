@@ -6,6 +6,7 @@ leftovers of earlier versions or of writes that stopped midway.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -57,19 +58,22 @@ class VersionedTable:
         self._data = Location(spark, f"{path}/data")
 
     def version(self) -> int:
-        """The current version, 0 before the first commit."""
-        numbers = (name.removesuffix(".json") for name in self._commits.names())
-        return max((int(number) for number in numbers if number.isdigit()), default=0)
+        """The current version, 0 before the first commit.
+
+        Versions have no gaps, so a binary search finds the last without listing a long history.
+        """
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda version: not self._has_version(version))
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return self._has_version(1)
 
-    def version_of(self, load: LoadId) -> int:
-        """The version that a load's latest committed step made."""
+    def version_of(self, load: LoadId) -> int | None:
+        """The version that a load's latest step made, `None` if `load` has not been committed."""
         head = self._head()
-        if not head.covers(load):
-            raise MissingTableError(f"{self.path} has no commit of {load}")
-        return head.loads[load.name][1]
+        return head.loads[load.name][1] if head.covers(load) else None
 
     def folders(self) -> list[str]:
         """The folders that hold the current version, for tools that read the files directly."""
@@ -87,8 +91,11 @@ class VersionedTable:
         commit = self._commit_at(self.version() if version is None else version)
         return self._scan(commit, commit.folders)
 
-    def read_added(self, version: int) -> DataFrame:
-        """The rows that were written to make `version`."""
+    def read_load(self, load: LoadId) -> DataFrame:
+        """Only the rows that a load's latest step wrote."""
+        version = self.version_of(load)
+        if version is None:
+            raise MissingTableError(f"{self.path} has no commit of {load}")
         commit = self._commit_at(version)
         earlier = set(self._commit_at(version - 1).folders) if version > 1 else set()
         return self._scan(commit, [folder for folder in commit.folders if folder not in earlier])
@@ -130,7 +137,11 @@ class VersionedTable:
 
     def write_files(self, rows: DataFrame, folder: OwnFolder, part: Column | None = None) -> list[str]:
         """The first half of every write. No reader sees these files until a commit names them."""
-        writer = rows.write if part is None else rows.withColumn(_PART, part).write.partitionBy(_PART)
+        if part is None:
+            writer = rows.write
+        else:
+            # Rebalancing splits a large part, and keeps each task from writing a sliver of every part.
+            writer = rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART)
         writer.format(self._format.name).options(**self._format.write_options).save(folder.path)
         if part is None:
             return [folder.name]
@@ -152,7 +163,7 @@ class VersionedTable:
                 raise ValueError(f"{self.path} holds {stored} and cannot take {offered}")
         version = head.version + 1
         loads = {**head.loads, load.name: (load.step, version)} if load else head.loads
-        folder = OwnFolder(self._data)
+        folder = OwnFolder(self._data, prefix=f"v{version}-")
         try:
             written = self.write_files(rows, folder, part)
         except BaseException:
@@ -167,7 +178,7 @@ class VersionedTable:
 
     def _publish(self, commit: _Commit) -> None:
         try:
-            self._commits.create_file(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
+            self._commits.create_file(_commit_file(commit.version), json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} already has a version {commit.version}") from error
 
@@ -175,8 +186,11 @@ class VersionedTable:
         version = self.version()
         return self._commit_at(version) if version else _Commit()
 
+    def _has_version(self, version: int) -> bool:
+        return (self._commits / _commit_file(version)).exists()
+
     def _commit_at(self, version: int) -> _Commit:
-        file = self._commits / f"{version:010d}.json"
+        file = self._commits / _commit_file(version)
         if not file.exists():
             raise MissingTableError(f"{self.path} has no committed version {version or 'at all'}")
         return _Commit(**json.loads(file.read_text()))
@@ -188,3 +202,7 @@ class VersionedTable:
 
     def _resolve(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self._data.path}/{folder}"
+
+
+def _commit_file(version: int) -> str:
+    return f"{version:010d}.json"

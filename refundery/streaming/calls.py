@@ -3,114 +3,92 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refundery.functions.outcomes import is_error, is_refused
-from refundery.functions.payload import is_empty_json, is_json
+from refundery.functions.outcomes import call_detail, is_error, is_refused
 from refundery.operators.groups import skew_join
 from refundery.storage.lake import Lake
 from refundery.storage.table import LoadId
-from refundery.streaming.micro_batches import FoldingTable, RevisedTable, append_unseen, matching, run_stream
+from refundery.streaming.micro_batches import RevisedGroups, run_stream, stored_rows, unseen_responses
 
 LATE_AFTER = "1 hour"
 TIMELY_WITHIN = "15 minutes"
 BURST_GAP = "30 seconds"
 MIN_BURST_ERRORS = 3
 
-_OUTCOMES = ("data_calls", "empty_calls", "failed_calls", "late_calls")
-_HOURLY = "hour_start timestamp_ntz, " + ", ".join(f"{outcome} bigint" for outcome in _OUTCOMES)
-_PROGRESS = (
-    "run_id bigint, file_name string, timely_calls bigint, timely_errors bigint, "
-    "first_landed_at timestamp_ntz, stalled boolean"
-)
-_BURST = "run_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, errors bigint, refused bigint"
-
 
 def count_outcomes(responses: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
-    """Count calls per clock hour and outcome. Late responses are counted apart and kept whole."""
-    is_late = F.col("landed_at") > F.col("fetched_at") + F.expr(f"INTERVAL {LATE_AFTER}")
-    outcome = (
-        F.when(is_late, "late_calls")
-        .when(is_error(), "failed_calls")
-        .when(is_empty_json(F.col("body")), "empty_calls")
-        .when(is_json(F.col("body")), "data_calls")
-        .otherwise("failed_calls")
-    )
-    calls = responses.select(
-        "response_id",
-        F.window("fetched_at", "1 hour")["start"].alias("hour_start"),
-        outcome.alias("outcome"),
-        F.when(is_late, F.struct(*responses.columns)).alias("late"),
-    )
-
-    def summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _OUTCOMES))
+    """Count calls per clock hour and outcome. Late responses are counted apart and kept whole.
 
+    The hourly table has a row per hour, however many calls there are, so it is simply rewritten.
+    """
     counted = lake.table("streams/outcome_windows/calls")
     late = lake.table("quarantine/late_responses")
-    hourly = FoldingTable(lake.table("reports/hourly_outcomes"), _HOURLY, summed)
+    hourly = lake.table("reports/hourly_outcomes")
+    hourly_schema = _per_hour(_judged(responses)).schema
 
     def apply(batch: DataFrame, load: LoadId) -> None:
-        append_unseen(late, batch.dropna(subset="late").select("late.*"), ["response_id"], load)
-        fresh = append_unseen(counted, batch.drop("late"), ["response_id"], load)
-        ones = ((F.col("outcome") == name).cast("bigint").alias(name) for name in _OUTCOMES)
-        hourly.add(fresh.select("hour_start", *ones), load)
+        counted.append(unseen_responses(_judged(batch), counted), load)
+        calls = counted.read_load(load)
+        late.append(calls.dropna(subset="late").select("late.*"), load)
+        counts = stored_rows(hourly, hourly_schema).unionByName(_per_hour(calls))
+        hourly.overwrite(counts.groupBy("hour_start").sum().toDF(*counts.columns), load)
 
-    run_stream(calls, lake.path("streams/outcome_windows/progress"), apply, every)
-    return hourly.read()
+    run_stream(responses, lake.path("streams/outcome_windows/progress"), apply, every)
+    return stored_rows(hourly, hourly_schema)
 
 
 def track_runs(runs: DataFrame, responses: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Keep each started run's timely responses up to date, whichever of the two arrives first."""
     starts = runs.select("run_id", "file_name", "started_at")
     calls = responses.select("response_id", "run_id", "landed_at", is_error().alias("error"))
-    started = lake.table("streams/run_progress/runs")
-    landed = lake.table("streams/run_progress/calls")
-    progress = RevisedTable(lake.table("reports/run_progress"), _PROGRESS, group="run_id")
-
-    def apply(batch: DataFrame, load: LoadId) -> None:
-        append_unseen(started, batch.dropna(subset="started_at").select(*starts.columns), ["run_id"], load)
-        append_unseen(landed, batch.dropna(subset="response_id").select(*calls.columns), ["response_id"], load)
-        touched = (matching(table.read(), batch, "run_id") for table in (started, landed))
-        progress.replace_groups(batch, run_progress(*touched), load)
-
     events = starts.unionByName(calls, allowMissingColumns=True)
-    run_stream(events, lake.path("streams/run_progress/progress"), apply, every)
+    progress = RevisedGroups(
+        events=lake.table("streams/run_progress/events"),
+        log=lake.table("reports/run_progress"),
+        event_schema=events.schema,
+        group="run_id",
+        derive=run_progress,
+    )
+    run_stream(events, lake.path("streams/run_progress/progress"), progress.add, every)
     return progress.read()
 
 
-def run_progress(starts: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per run: the calls that landed soon after its start, and whether it `stalled` without any."""
+def detect_bursts(responses: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
+    """Keep a table of each run's bursts of errors, which a late error may extend or join."""
+    errors = responses.where(is_error()).select("response_id", "run_id", "fetched_at", is_refused().alias("refused"))
+    bursts = RevisedGroups(
+        events=lake.table("streams/failure_bursts/errors"),
+        log=lake.table("alerts/failure_bursts"),
+        event_schema=errors.schema,
+        group="run_id",
+        derive=error_bursts,
+    )
+    run_stream(errors, lake.path("streams/failure_bursts/progress"), bursts.add, every)
+    return bursts.read()
+
+
+def run_progress(events: DataFrame) -> DataFrame:
+    """Per run start: the calls that landed soon after it, and whether it `stalled` without any."""
+    starts = events.select("run_id", "file_name", "started_at").where(F.col("started_at").isNotNull())
+    calls = events.select("run_id", "response_id", "landed_at", "error").where(F.col("response_id").isNotNull())
     start = F.col("started_at")
-    timely = F.col("landed_at").between(start, start + F.expr(f"INTERVAL {TIMELY_WITHIN}"))
-    counts = skew_join(calls, starts, ["run_id"]).where(timely).groupBy("run_id").agg(
+    is_timely = F.col("landed_at").between(start, start + F.expr(f"INTERVAL {TIMELY_WITHIN}"))
+    timely = skew_join(calls, starts, ["run_id"]).where(is_timely).select(*calls.columns).distinct()
+    counts = timely.groupBy("run_id").agg(
         F.count("*").alias("timely_calls"),
         F.count_if("error").alias("timely_errors"),
         F.min("landed_at").alias("first_landed_at"),
     )
-    progress = starts.select("run_id", "file_name").join(counts, "run_id", "left").fillna(0)
+    progress = starts.drop("started_at").join(counts, "run_id", "left").fillna(0)
     return progress.withColumn("stalled", F.col("timely_calls") == 0)
 
 
-def detect_bursts(responses: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
-    """Keep a table of each run's bursts of errors, which a late error may extend or join."""
-    errors = responses.where(is_error()).select("response_id", "run_id", "fetched_at", is_refused().alias("refused"))
-    seen = lake.table("streams/failure_bursts/errors")
-    bursts = RevisedTable(lake.table("alerts/failure_bursts"), _BURST, group="run_id")
-
-    def apply(batch: DataFrame, load: LoadId) -> None:
-        append_unseen(seen, batch, ["response_id"], load)
-        bursts.replace_groups(batch, error_bursts(matching(seen.read(), batch, "run_id")), load)
-
-    run_stream(errors, lake.path("streams/failure_bursts/progress"), apply, every)
-    return bursts.read()
-
-
 def error_bursts(errors: DataFrame) -> DataFrame:
     """Each run's longest sequences of errors that follow one another closely.
 
     Errors in a time slot as long as the allowed gap belong together, so slots are counted first
     and only they are put in order. A run's length then bounds the window, not its number of errors.
     """
-    slots = errors.groupBy("run_id", F.window("fetched_at", BURST_GAP)).agg(
+    slots = errors.distinct().groupBy("run_id", F.window("fetched_at", BURST_GAP)).agg(
         F.min("fetched_at").alias("burst_start"),
         F.max("fetched_at").alias("burst_end"),
         F.count("*").alias("errors"),
@@ -126,3 +104,20 @@ def error_bursts(errors: DataFrame) -> DataFrame:
         F.sum("refused").alias("refused"),
     )
     return bursts.where(F.col("errors") >= MIN_BURST_ERRORS).drop("burst")
+
+
+def _judged(responses: DataFrame) -> DataFrame:
+    """What counting needs of a response. Only a `late` one is carried along whole."""
+    is_late = F.col("landed_at") > F.col("fetched_at") + F.expr(f"INTERVAL {LATE_AFTER}")
+    late = F.when(is_late, F.struct(*responses.columns)).alias("late")
+    return responses.select("response_id", "fetched_at", call_detail().alias("detail"), late)
+
+
+def _per_hour(calls: DataFrame) -> DataFrame:
+    detail = F.when(F.col("late").isNull(), F.col("detail"))
+    return calls.groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start")).agg(
+        F.count_if(detail == "with_data").alias("data_calls"),
+        F.count_if(detail == "empty").alias("empty_calls"),
+        F.count_if(~detail.isin("with_data", "empty")).alias("failed_calls"),
+        F.count("late").alias("late_calls"),
+    )

@@ -9,10 +9,10 @@ from refundery.operators.groups import skew_join, with_previous
 from refundery.plans.bronze import bronze_records
 from refundery.storage.lake import Lake
 from refundery.storage.table import LoadId
-from refundery.streaming.micro_batches import FoldingTable, RevisedTable, append_unseen, matching, run_stream
+from refundery.streaming.micro_batches import RevisedGroups, RunningTotals, run_stream, stored_rows, touched_by
 
 _NUMBER = "numero_perdcomp"
-_CHANGE = "numero_perdcomp string, changed_at timestamp_ntz, from_status string, to_status string"
+_ALERT_KEY = [_NUMBER, "tax_id"]
 _TEN_MINUTES = 600_000_000
 
 
@@ -22,20 +22,20 @@ def alert_new_claims(responses: DataFrame, known: DataFrame, lake: Lake, every:
     The alert table only ever grows. The result is kept beside it, and moves a claim's
     `first_fetched_at` back when an earlier response lands late.
     """
-    key = [_NUMBER, "tax_id"]
     sightings = _sightings(responses).withColumnRenamed("fetched_at", "first_fetched_at")
     known_numbers = known.select(digits(_NUMBER).alias(_NUMBER))
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(F.min("first_fetched_at").alias("first_fetched_at"))
-
     alerts = lake.table("alerts/new_claims")
-    first_seen = FoldingTable(lake.table("streams/new_claims/first_seen"), sightings.schema, earliest)
+    first_seen = RunningTotals(lake.table("streams/new_claims/first_seen"), sightings.schema, _earliest)
 
     def apply(batch: DataFrame, load: LoadId) -> None:
-        familiar = matching(known_numbers, batch, _NUMBER).distinct()
-        unknown = first_seen.add(skew_join(batch, familiar, [_NUMBER], "left_anti"), load)
-        append_unseen(alerts, unknown, key, load)
+        batch.persist()
+        try:
+            familiar = touched_by(batch, _NUMBER)(known_numbers).distinct()
+            unknown = first_seen.add(skew_join(batch, familiar, [_NUMBER], "left_anti"), load)
+        finally:
+            batch.unpersist()
+        announced = touched_by(unknown, _NUMBER)(stored_rows(alerts, sightings.schema))
+        alerts.append(unknown.join(announced, _ALERT_KEY, "left_anti"), load)
 
     run_stream(sightings, lake.path("streams/new_claims/progress"), apply, every)
     return first_seen.read()
@@ -44,21 +44,22 @@ def alert_new_claims(responses: DataFrame, known: DataFrame, lake: Lake, every:
 def log_status_changes(responses: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Keep a log of each claim's changes of status, corrected when a response lands out of order."""
     sightings = _sightings(responses, "situacao").drop("tax_id").dropna(subset="situacao")
-    history = lake.table("streams/status_changes/sightings")
-    log = RevisedTable(lake.table("alerts/status_changes"), _CHANGE, group=_NUMBER)
-
-    def apply(batch: DataFrame, load: LoadId) -> None:
-        history.append(_status_per_instant(batch), load)
-        log.replace_groups(batch, status_changes(matching(history.read(), batch, _NUMBER)), load)
-
-    run_stream(sightings, lake.path("streams/status_changes/progress"), apply, every)
-    return log.read()
+    changes = RevisedGroups(
+        events=lake.table("streams/status_changes/sightings"),
+        log=lake.table("alerts/status_changes"),
+        event_schema=sightings.schema,
+        group=_NUMBER,
+        derive=status_changes,
+    )
+    run_stream(sightings, lake.path("streams/status_changes/progress"), changes.add, every)
+    return changes.read()
 
 
 def status_changes(sightings: DataFrame) -> DataFrame:
     """The instants at which a claim's status differs from that of its previous instant."""
     block = floor_div(to_micros(F.col("fetched_at")), _TEN_MINUTES)
-    linked = with_previous(_status_per_instant(sightings), [_NUMBER], ["fetched_at"], block, ["situacao"])
+    instants = sightings.groupBy(_NUMBER, "fetched_at").agg(F.max("situacao").alias("situacao"))
+    linked = with_previous(instants, [_NUMBER], ["fetched_at"], block, ["situacao"])
     return linked.where(F.col("previous.situacao") != F.col("situacao")).select(
         _NUMBER,
         F.col("fetched_at").alias("changed_at"),
@@ -67,8 +68,8 @@ def status_changes(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _status_per_instant(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(_NUMBER, "fetched_at").agg(F.max("situacao").alias("situacao"))
+def _earliest(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_ALERT_KEY).agg(F.min("first_fetched_at").alias("first_fetched_at"))
 
 
 def _sightings(responses: DataFrame, *fields: str) -> DataFrame:

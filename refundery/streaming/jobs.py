@@ -14,14 +14,21 @@ from refundery.streaming import calls, claims, layers
 def stream_bronze_ingest(
     spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Flatten responses into bronze as they land, each once across redeliveries and restarts."""
+    """Flatten responses into `bronze/streamed` as they land.
+
+    Each response is taken once, however late it or its copies arrive, and across restarts.
+    """
     return layers.ingest_bronze(Inputs(spark, data_dir).stream("responses"), Lake(spark, root), every)
 
 
 def stream_gold_upsert(
     spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Promote arriving bronze records to silver, and keep each claim's latest state in gold."""
+    """Append arriving bronze records to `silver/streamed`, and upsert them into `gold/streamed`.
+
+    Returns a row per claim from its latest record, with the number of its `sightings`. An older
+    record that arrives late is counted, but overwrites nothing.
+    """
     return layers.upsert_gold(Inputs(spark, data_dir).stream("bronze_claims"), Lake(spark, root), every)
 
 
@@ -33,9 +40,10 @@ def stream_new_claim_alerts(
     every: str | None = None,
     known_dir: str | None = None,
 ) -> DataFrame:
-    """Announce once each arriving claim that is not yet served or in bronze.
+    """Announce once each arriving claim that is not yet served or in bronze, in `alerts/new_claims`.
 
-    Those two tables are read from `known_dir` if they do not lie beside the responses.
+    Those two tables are read from `known_dir` if they do not lie beside the responses. Returns each
+    new claim and taxpayer with the instant at which it was first fetched.
     """
     tables = Inputs(spark, known_dir or data_dir)
     served, bronze = (tables[name].select("numero_perdcomp") for name in ("served_claims", "bronze_claims"))
@@ -46,21 +54,32 @@ def stream_new_claim_alerts(
 def stream_status_changes(
     spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a log of claims' status changes up to date while responses arrive, also out of order."""
+    """Keep `alerts/status_changes`, the log of claims' changes of status, up to date.
+
+    A late response takes its place by the time it was fetched, and corrects what was logged.
+    Returns a row per claim and change.
+    """
     return claims.log_status_changes(Inputs(spark, data_dir).stream("responses"), Lake(spark, root), every)
 
 
 def stream_outcome_windows(
     spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Count call outcomes per hour while responses land, keeping late arrivals apart."""
+    """Keep `reports/hourly_outcomes`, the calls with data, empty and failed per hour, up to date.
+
+    Responses that land over an hour late are counted apart, and kept in `quarantine/late_responses`.
+    """
     return calls.count_outcomes(Inputs(spark, data_dir).stream("responses"), Lake(spark, root), every)
 
 
 def stream_run_progress(
     spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Match started runs with landing responses, to flag runs that deliver nothing in time."""
+    """Match started runs with landing responses, to flag runs that deliver nothing in time.
+
+    Returns per run the calls and errors that landed in its first 15 minutes; without any it is
+    `stalled`.
+    """
     inputs = Inputs(spark, data_dir)
     return calls.track_runs(inputs.stream("crawl_runs"), inputs.stream("responses"), Lake(spark, root), every)
 
@@ -68,5 +87,8 @@ def stream_run_progress(
 def stream_failure_bursts(
     spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Detect bursts of failing calls within a run while its responses arrive."""
+    """Detect bursts of failing calls within a run while its responses arrive.
+
+    Returns each sequence of at least three errors that follow one another within 30 seconds.
+    """
     return calls.detect_bursts(Inputs(spark, data_dir).stream("responses"), Lake(spark, root), every)

@@ -4,44 +4,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refundery.operators.groups import greatest_per_key
-from refundery.plans.bronze import bronze_records
+from refundery.plans.bronze import bronze_records, may_hold_records
 from refundery.plans.gold import SILVER_COLUMNS, refine
 from refundery.storage.lake import Lake
 from refundery.storage.table import LoadId
-from refundery.streaming.micro_batches import FoldingTable, append_unseen, run_stream, stored_rows
+from refundery.streaming.micro_batches import RunningTotals, run_stream, stored_rows, unseen_responses
 
 
 def ingest_bronze(responses: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Append the records of each response to bronze once, and return that table."""
-    key = ["response_id", "record_no"]
-    records = bronze_records(responses, SILVER_COLUMNS, keep=["fetched_at"], once=False)
-    records = records.select(*key, "fetched_at", *SILVER_COLUMNS)
+    answers = responses.where(may_hold_records()).select("response_id", "fetched_at", "status", "body")
     bronze = lake.table("bronze/streamed")
 
     def apply(batch: DataFrame, load: LoadId) -> None:
-        append_unseen(bronze, batch, key, load)
+        bronze.append(_records(unseen_responses(batch, bronze)), load)
 
-    run_stream(records, lake.path("streams/bronze_ingest/progress"), apply, every)
-    return stored_rows(bronze, records.schema)
+    run_stream(answers, lake.path("streams/bronze_ingest/progress"), apply, every)
+    return stored_rows(bronze, _records(answers).schema)
 
 
 def upsert_gold(bronze: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Append bronze records to silver, keep each claim's latest row in gold, and return gold."""
-
-    def as_gold(records: DataFrame) -> DataFrame:
-        return refine(records, F.col("batch_date"), "record_id", F.lit(1).cast("bigint").alias("sightings"))
-
-    def latest(rows: DataFrame) -> DataFrame:
-        total = F.sum("sightings").alias("total")
-        claims = greatest_per_key(rows, ["numero_perdcomp"], ["data_processamento", "record_id"], total)
-        return claims.withColumn("sightings", F.col("total")).drop("total")
-
     silver = lake.table("silver/streamed")
-    gold = FoldingTable(lake.table("gold/streamed"), as_gold(bronze).schema, latest)
+    gold = RunningTotals(lake.table("gold/streamed"), _as_gold(bronze).schema, _latest_per_claim)
 
     def apply(batch: DataFrame, load: LoadId) -> None:
         silver.append(batch, load)
-        gold.add(as_gold(batch), load)
+        gold.add(_as_gold(silver.read_load(load)), load)
 
     run_stream(bronze, lake.path("streams/gold_upsert/progress"), apply, every)
     return gold.read().drop("record_id")
+
+
+def _records(answers: DataFrame) -> DataFrame:
+    records = bronze_records(answers, SILVER_COLUMNS, keep=["fetched_at"], once=False)
+    return records.select("response_id", "record_no", "fetched_at", *SILVER_COLUMNS)
+
+
+def _as_gold(records: DataFrame) -> DataFrame:
+    return refine(records, F.col("batch_date"), "record_id", F.lit(1).cast("bigint").alias("sightings"))
+
+
+def _latest_per_claim(gold: DataFrame) -> DataFrame:
+    total = F.sum("sightings").alias("total")
+    claims = greatest_per_key(gold, ["numero_perdcomp"], ["data_processamento", "record_id"], total)
+    return claims.withColumn("sightings", F.col("total")).drop("total")

@@ -7,104 +7,117 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refundery.operators.groups import skew_join, within_span_of
+from refundery.operators.groups import skew_join, span_of
+from refundery.session import no_rows
 from refundery.storage.files import Location
 from refundery.storage.table import LoadId
 from refundery.storage.versioned import VersionedTable
 
-# A folding table is written out in folded form once it consists of this many additions.
-_FOLD_AFTER = 32
+# Running totals are written out in combined form once they consist of this many additions.
+_COMBINE_AFTER = 32
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def run_stream(
-    rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, LoadId], object], every: str | None = None
+    rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, LoadId], None], every: str | None = None
 ) -> None:
     """Pass each micro-batch of `rows` to `apply`, with the load id that its writes must carry.
 
     The stream ends when the files landed so far are used up, and the next run goes on from there.
-    With an interval such as '1 minute' in `every`, it keeps running instead.
+    With an interval such as '10 minutes' in `every`, it keeps running instead.
     """
     metadata = Location(rows.sparkSession, f"{checkpoint}/metadata")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        stream_id = json.loads(metadata.read_text())["id"]
-        batch.persist()
-        try:
-            apply(batch, LoadId(stream_id, batch_id))
-        finally:
-            batch.unpersist()
+        apply(batch, LoadId(json.loads(metadata.read_text())["id"], batch_id))
 
     writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.start().awaitTermination()
 
 
-def stored_rows(table: VersionedTable, schema: T.StructType | str) -> DataFrame:
+def stored_rows(table: VersionedTable, schema: T.StructType) -> DataFrame:
     """The table's rows; none, of the given schema, before the first micro-batch."""
-    return table.read() if table.exists() else table.spark.createDataFrame([], schema).limit(0)
+    return table.read() if table.exists() else no_rows(table.spark, schema)
+
 
+def touched_by(batch: DataFrame, key: str) -> Transform:
+    """A filter for the stored rows that share a `key` with the batch. For ids it skips older files."""
+    is_id = isinstance(batch.schema[key].dataType, T.IntegralType)
+    in_reach = span_of(batch, key) if is_id else F.lit(True)
+    keys = batch.select(key).distinct()
+    return lambda stored: skew_join(stored.where(in_reach), keys, [key], "left_semi")
 
-def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows that share a `key` with the batch. For ids, older files are not even read."""
-    if isinstance(batch.schema[key].dataType, T.IntegralType):
-        stored = within_span_of(stored, batch, key)
-    return skew_join(stored, batch.select(key).distinct(), [key], "left_semi")
 
+def unseen_responses(batch: DataFrame, table: VersionedTable) -> DataFrame:
+    """One row for each of the batch's response ids that the table lacks.
 
-def append_unseen(table: VersionedTable, batch: DataFrame, keys: Sequence[str], load: LoadId) -> DataFrame:
-    """Append one row for each of the batch's `keys` that the table lacks, and return those rows."""
-    fresh = batch.dropDuplicates(list(keys))
-    if table.exists():
-        fresh = fresh.join(matching(table.read(), batch, keys[0]), list(keys), "left_anti").select(*batch.columns)
-    table.append(fresh, load)
-    return table.read_added(table.version_of(load))
+    Ids grow with time, so only one column of the table's recent files is read, unless the batch
+    really holds a very late copy.
+    """
+    distinct = batch.dropDuplicates(["response_id"])
+    if not table.exists():
+        return distinct
+    seen = table.read().where(span_of(batch, "response_id")).select("response_id").distinct()
+    return distinct.join(seen, "response_id", "left_anti")
 
 
-class FoldingTable:
-    """A table of running aggregates, updated at the cost of the update rather than of the table.
+class RunningTotals:
+    """A table of aggregates per key, updated at the cost of the update rather than of the table.
 
-    Micro-batches append partial results, and `fold` combines those of a key when the table is
-    read. Folding must give the same however its input was grouped or ordered.
+    Micro-batches append partial results, and `combine` merges those of a key when the table is
+    read. It must give the same however its input was grouped or ordered.
     """
 
-    def __init__(self, table: VersionedTable, schema: T.StructType | str, fold: Callable[[DataFrame], DataFrame]):
+    def __init__(self, table: VersionedTable, schema: T.StructType, combine: Transform):
         self._table = table
         self._schema = schema
-        self._fold = fold
+        self._combine = combine
 
     def add(self, rows: DataFrame, load: LoadId) -> DataFrame:
-        """Merge `rows` into the table, and return them as they were stored: folded among themselves."""
-        if len(self._table.folders()) >= _FOLD_AFTER:
-            self._table.rewrite(self._fold)
-        self._table.append(self._fold(rows), load)
-        return self._table.read_added(self._table.version_of(load))
+        """Merge `rows` into the table, and return them as they were stored: one per key."""
+        if len(self._table.folders()) >= _COMBINE_AFTER:
+            self._table.rewrite(self._combine)
+        self._table.append(self._combine(rows), load)
+        return self._table.read_load(load)
 
     def read(self) -> DataFrame:
-        return self._fold(stored_rows(self._table, self._schema))
+        return self._combine(stored_rows(self._table, self._schema))
 
 
-class RevisedTable:
-    """A table whose rows may be withdrawn again when late data shows them to be wrong.
+class RevisedGroups:
+    """Results that `derive` works out per `group` of events, and that a late event may overturn.
 
-    It stores changes: a row with `weight` 1 when it starts to hold, and with -1 when it stops.
+    All events are kept. A micro-batch derives the groups that it touches again, and logs only the
+    difference: a result with `weight` 1 when it starts to hold, and with -1 when it is withdrawn.
     """
 
-    def __init__(self, table: VersionedTable, schema: str, group: str):
-        self._table = table
+    def __init__(
+        self, *, events: VersionedTable, log: VersionedTable, event_schema: T.StructType, group: str, derive: Transform
+    ):
+        self._events = events
+        self._log = log
         self._group = group
-        self._changes = FoldingTable(table, f"{schema}, weight bigint", _net_changes)
-
-    def replace_groups(self, batch: DataFrame, rows: DataFrame, load: LoadId) -> None:
-        """Make `rows` the whole content of the groups that occur in `batch`."""
-        changes = rows.withColumn("weight", F.lit(1))
-        if self._table.exists():
-            earlier = matching(self._table.read(), batch, self._group)
-            changes = changes.unionByName(earlier.withColumn("weight", -F.col("weight")))
+        self._derive = derive
+        self._changes = RunningTotals(log, self._holding(no_rows(log.spark, event_schema)).schema, _net_changes)
+
+    def add(self, batch: DataFrame, load: LoadId) -> None:
+        """Take in a micro-batch of events. `derive` must cope with events that came before."""
+        self._events.append(batch, load)
+        touched = touched_by(self._events.read_load(load), self._group)
+        changes = self._holding(touched(self._events.read()))
+        if self._log.exists():
+            changes = changes.unionByName(touched(self._log.read()).withColumn("weight", -F.col("weight")))
         self._changes.add(changes, load)
 
     def read(self) -> DataFrame:
+        """The results that hold now."""
         return self._changes.read().drop("weight")
 
+    def _holding(self, events: DataFrame) -> DataFrame:
+        return self._derive(events).withColumn("weight", F.lit(1).cast("bigint"))
+
 
 def _net_changes(changes: DataFrame) -> DataFrame:
     content = [name for name in changes.columns if name != "weight"]

@@ -3,14 +3,10 @@
 import pytest
 
 from refundery.catalog import JOBS
-from refundery.sql import statements
+from refundery.sql import statement_of
 from tests.compare import assert_matches_sql
 
-SQL = {
-    name: sql
-    for package in ("plans", "crawl", "quality", "analytics")
-    for name, sql in statements(f"refundery.{package}").items()
-}
+SQL = {name: sql for name, job in JOBS.items() if (sql := statement_of(job))}
 
 
 @pytest.mark.parametrize("job", SQL)

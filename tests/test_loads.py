@@ -1,6 +1,7 @@
 """What the loads leave in storage, and how they cope with stops, reruns and changing input."""
 
 from datetime import date
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from refundery.plans import jobs
 from refundery.plans.gold import MissingColumnsError
 from refundery.plans.layers import snapshot_counts
-from refundery.plans.status_history import merge_sightings, status_periods, status_sightings
+from refundery.plans.loads import STAGES
 from refundery.quality import jobs as quality
+from refundery.serving.jobs import publish_append
 from refundery.sources.tables import Inputs
 from refundery.storage.formats import JSON_LINES
 from refundery.storage.jdbc import Database, JdbcTable
@@ -89,6 +91,14 @@ def test_a_stopped_load_resumes_without_redoing_or_doubling(spark, two_batches,
     assert lake.layer("gold").unused_folders() == lake.table("serving/claims").unused_folders() == []
 
 
+def test_a_load_can_be_run_stage_by_stage(spark, two_batches, lake):
+    for reached, stage in enumerate(STAGES, start=1):
+        counts = jobs.scheduled_load_resume(spark, two_batches, root=lake.root, until=stage)
+        assert {row.stage_name for row in counts.collect()} == set(STAGES[:reached])
+        assert [lake.layer(layer).version() for layer in LAYERS] == [int(layer in STAGES[:reached]) for layer in LAYERS]
+    assert numbers(lake.table("serving/claims").read()) == ["0", "2"]
+
+
 def test_a_resumed_load_reads_its_own_layers_not_a_later_batch(spark, two_batches, lake, monkeypatch):
     break_writes(monkeypatch, "gold/claims", [SystemExit()])
     with pytest.raises(SystemExit):
@@ -119,7 +129,7 @@ def test_single_stages_chain_through_the_lake(spark, two_batches, lake):
     for day in (FIRST, SECOND):
         jobs.gold_build(spark, two_batches, root=lake.root, processed_on=day)
     assert rows_of(snapshot_counts(lake.layer("gold"))) == [("current", SECOND, 3, 3), ("previous", FIRST, 3, 3)]
-    assert numbers(jobs.publish_append(spark, two_batches, root=lake.root)) == ["0", "1", "2", "3"]
+    assert numbers(publish_append(spark, two_batches, root=lake.root)) == ["0", "1", "2", "3"]
     assert numbers(quality.layer_preview(spark, two_batches, root=lake.root, layer="bronze", limit=2)) == ["1", "2"]
 
 
@@ -160,6 +170,21 @@ def test_inferred_bronze_types_every_path(spark, lake, tmp_path):
     ]
 
 
+def test_inferred_number_types_fit_every_record_of_a_shape(spark, lake, tmp_path):
+    rates = [1, 10**15, 2, 0.5, 123.25]
+    inferred_bronze(spark, lake, tmp_path, [{"rate": rate} for rate in rates])
+    assert sorted(row.rate for row in lake.layer("bronze").read().collect()) == sorted(rates)
+
+
+def test_inferred_bronze_takes_any_key_at_any_depth(spark, lake, tmp_path):
+    deep = reduce(lambda inner, _: {"k": inner}, range(12), "bottom")
+    record = {"aB": 1, "ab": 2, "x.y": 3, "x": {"y": 4}, "q`'\"?": {"": 5}, **deep}
+    columns = inferred_bronze(spark, lake, tmp_path, [record], record)
+    assert [(filled, collides) for _, _, filled, collides in columns] == [(2, False)] * 5
+    expected = {"a_b": 1, "ab": 2, "_".join("k" * 12): "bottom", "q`'\"?_": 5, "x_y": 4}
+    assert lake.layer("bronze").read().toArrow().to_pylist() == [expected] * 2
+
+
 def test_colliding_paths_leave_bronze_unchanged(spark, lake, tmp_path):
     inferred_bronze(spark, lake, tmp_path / "sound", [{"a": 1}])
     columns = inferred_bronze(spark, lake, tmp_path / "colliding", [{"aB": 1, "a": {"b": 2}, "a.b": 3, "c": 4}])
@@ -173,32 +198,6 @@ def test_inferred_and_declared_bronze_agree(spark, sample_dir, lake):
     assert rows_of(lake.layer("bronze").read().select(*declared.columns).dropna(how="all")) == rows_of(declared)
 
 
-@pytest.mark.parametrize("job", [jobs.serving_upsert, jobs.unlisted_taxpayer_purge, jobs.status_history_merge])
-def test_a_second_run_changes_nothing(spark, odd_dir, lake, job):
-    first, second = (rows_of(job(spark, odd_dir, root=lake.root).drop("merge_action")) for _ in range(2))
-    assert first == second
-
-
-def test_new_rows_are_appended_once_beside_the_old(spark, sample_dir, lake):
-    appended = jobs.publish_new_only(spark, sample_dir, root=lake.root)
-    assert jobs.publish_new_only(spark, sample_dir, root=lake.root).isEmpty()
-    expected = Inputs(spark, sample_dir)["served_claims"].unionByName(appended)
-    assert rows_of(lake.table("serving/claims").read()) == rows_of(expected)
-
-
-def test_the_deduplicated_table_keeps_its_columns(spark, odd_dir, lake):
-    report = jobs.serving_dedupe(spark, odd_dir, root=lake.root)
-    assert rows_of(lake.table("serving/claims").read()) == rows_of(report.drop("copies", "first_loaded"))
-
-
-def test_status_history_does_not_depend_on_how_sightings_are_merged(spark, odd_dir, lake):
-    served = Inputs(spark, odd_dir)["served_claims"]
-    history = lake.table("history")
-    for part in served.randomSplit([1.0, 1.0, 1.0], seed=1):
-        merge_sightings(history, status_sightings(part, "data_processamento"))
-    assert rows_of(history.read()) == rows_of(status_periods(status_sightings(served, "data_processamento")))
-
-
 def test_spoiled_batches_are_held_whole(spark, sample_dir, lake):
     verdicts = quality.batch_quality_gate(spark, sample_dir, root=lake.root).collect()
     spoiled = F.col("batch_date").isin([verdict.batch_date for verdict in verdicts if not verdict.passed])

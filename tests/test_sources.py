@@ -9,11 +9,12 @@ from urllib.error import HTTPError
 
 import pytest
 
-from refundery.crawl import jobs
-from refundery.sources import service
+from refundery.crawl import crawler, jobs
+from refundery.plans.jobs import full_history_load
+from refundery.sources import id_lists, service
 from refundery.sources.id_lists import listed_ids
 from refundery.sources.landing import response_line
-from refundery.sources.service import Service, fetch
+from refundery.sources.service import Service
 from refundery.sources.tables import Inputs
 from tests.compare import in_order, rows_of
 
@@ -33,6 +34,15 @@ def test_files_and_given_ids_are_stripped_and_tagged(spark, empty_dir, tmp_path)
     assert rows_of(lines) == in_order(expected)
 
 
+def test_long_files_are_read_by_lines_with_the_same_ids(spark, tmp_path, monkeypatch):
+    (tmp_path / "short.txt").write_bytes(b"1\n2")
+    (tmp_path / "long.txt").write_bytes(b"3\r\n\n4\r5\n" * 10)
+    read_whole = rows_of(listed_ids(id_lists.read_id_files(spark, str(tmp_path))))
+    monkeypatch.setattr(id_lists, "_WHOLE_FILE_BYTES", 10)
+    files = id_lists.read_id_files(spark, str(tmp_path))
+    assert files.count() == 31 and rows_of(listed_ids(files)) == read_whole
+
+
 def test_rejected_ids_are_stored_with_their_verdict(spark, odd_dir, lake):
     judged = rows_of(jobs.tax_id_validation(spark, odd_dir, root=lake.root))
     assert rows_of(lake.table("quarantine/listed_ids").read()) == [row for row in judged if row[-1] != "valid"]
@@ -79,12 +89,44 @@ def test_every_listed_id_is_called_once_and_every_outcome_landed(spark, odd_dir,
     assert sorted(jobs.service_fetch(spark, odd_dir, **options).collect()) == sorted(landed)
 
 
-def test_a_caller_pauses_between_its_calls(spark):
-    requests = spark.createDataFrame([(str(n), "a", "b") for n in range(4)], "tax_id string, data_inicial string, data_final string")
-    ends = sorted(row.fetched_at for row in fetch(requests, echoing_service(pause_seconds=(0.1, 0.2)), 1).collect())
+def test_a_caller_pauses_between_its_calls(spark, empty_dir):
+    slow = echoing_service(pause_seconds=(0.1, 0.2))
+    landed = jobs.service_fetch(spark, empty_dir, service=slow, ids=["1", "2", "3", "7"], batch_date=date(2025, 3, 1))
+    ends = sorted(row.fetched_at for row in landed.collect())
+    assert len(ends) == 4
     assert all((later - earlier).total_seconds() >= 0.1 for earlier, later in zip(ends, ends[1:]))
 
 
+def test_a_stopped_crawl_keeps_its_shifts_and_calls_only_the_rest(spark, tmp_path, lake, monkeypatch):
+    ids = [str(number) for number in range(30)]
+    options = {"service": echoing_service(callers=2, calls_per_shift=5), "ids": ids, "root": lake.root, "run_id": 1}
+    shifts = iter([crawler.fetch])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(crawler, "fetch", lambda *arguments: next(shifts)(*arguments))
+        jobs.service_fetch(spark, str(tmp_path), batch_date=date(2025, 3, 1), **options)
+    first_shift = set(rows_of(Inputs(spark, lake.path("landing"))["responses"]))
+
+    landed = jobs.service_fetch(spark, str(tmp_path), batch_date=date(2030, 1, 1), **options)
+    assert first_shift and first_shift < set(rows_of(landed))
+    assert sorted(int(row.tax_id) for row in landed.collect()) == list(range(30))
+    assert landed.select("response_id").distinct().count() == 30
+    assert all("dataFinal=2025-03-01" in row.body for row in landed.dropna().collect())
+
+
+def test_a_crawl_reaches_the_serving_table_once_and_feeds_the_other_jobs(spark, tmp_path, lake):
+    (tmp_path / "a.txt").write_text("1\n2\n7\n001\n")
+    options = {"service": echoing_service(), "id_paths": [str(tmp_path / "a.txt")], "root": lake.root}
+    options |= {"batch_date": date(2025, 3, 1), "since": date(2010, 1, 1)}
+    served = rows_of(jobs.crawl_and_load(spark, str(tmp_path), **options))
+    assert [(row[0], row[-1]) for row in served] == [(f"{1:014d}2010010120250301", date(2025, 3, 1))]
+    assert rows_of(jobs.crawl_and_load(spark, str(tmp_path), run_id=1, **options)) == served
+    assert rows_of(jobs.crawl_and_load(spark, str(tmp_path), **options)) == served * 2
+
+    landing = lake.path("landing")
+    assert rows_of(full_history_load(spark, landing, id_paths=options["id_paths"])) == served
+    assert [row[0] for row in rows_of(jobs.retry_worklist(spark, landing))] == [f"{n:014d}" for n in (2, 7)]
+
+
 def test_a_first_crawl_needs_a_date(spark, empty_dir):
     with pytest.raises(ValueError, match="batch_date"):
         jobs.service_fetch(spark, empty_dir, service=echoing_service(), run_id=1, ids=["191"])

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from refundery.plans.publish import publish
@@ -88,6 +89,15 @@ def test_versions_ignore_leftover_and_unfinished_files(spark, lake):
         table.read(4)
 
 
+def test_the_current_version_is_found_in_a_history_of_any_length(lake):
+    table = lake.table("numbers")
+    commits = Path(table.path, "_commits")
+    commits.mkdir(parents=True)
+    for version in range(20):
+        assert table.version() == version
+        (commits / f"{version + 1:010d}.json").touch()
+
+
 def test_a_failed_write_leaves_no_files(spark, lake):
     table = lake.table("numbers")
     with pytest.raises(Exception, match="lost"):
@@ -156,6 +166,21 @@ def test_a_miscounted_staging_table_is_dropped_unpublished(spark, monkeypatch):
     assert ids_in(table) == [0, 1] and rows_of(stored) == [("claims",)]
 
 
+def test_rows_doubled_by_a_repeated_task_are_staged_again(spark, monkeypatch):
+    save = DataFrameWriter.save
+    repeats = iter([True])
+
+    def save_with_a_repeat(writer, **options):
+        save(writer, **options)
+        if next(repeats, False):
+            save(writer, mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_with_a_repeat)
+    table = JdbcTable(spark, Database.embedded(spark), "claims")
+    table.create(spark.range(3))
+    assert ids_in(table) == [0, 1, 2]
+
+
 def test_connection_settings_do_not_print_the_password():
     # The credentials are made up for the test.
     database = Database.postgres(host="db.invalid", name="tax", user="loader", password="made-up-secret")

@@ -182,10 +182,10 @@ def test_an_empty_landing_folder_gives_an_empty_table(spark, landing):
     assert changes.isEmpty() and changes.columns == ["numero_perdcomp", "changed_at", "from_status", "to_status"]
 
 
-def test_folding_a_table_keeps_its_totals_and_its_memory_of_loads(spark, lake, monkeypatch):
-    monkeypatch.setattr(micro_batches, "_FOLD_AFTER", 2)
+def test_combining_a_table_keeps_its_totals_and_its_memory_of_loads(spark, lake, monkeypatch):
+    monkeypatch.setattr(micro_batches, "_COMBINE_AFTER", 2)
     table = lake.table("totals")
-    totals = micro_batches.FoldingTable(table, "id bigint", lambda rows: rows.groupBy().sum().toDF("id"))
+    totals = micro_batches.RunningTotals(table, spark.range(0).schema, lambda rows: rows.groupBy().sum().toDF("id"))
     for step in (0, 1, 1, 2, 3, 3):
         assert rows_of(totals.add(spark.range(step + 1), LoadId("stream", step))) == [(sum(range(step + 1)),)]
     assert rows_of(totals.read()) == [(10,)] and len(table.folders()) <= 2
