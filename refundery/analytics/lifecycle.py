@@ -92,7 +92,8 @@ def undecided_shares(served: DataFrame, status_codes: DataFrame, horizons: Seque
     at_risk = F.sum("ended").over(Window.partitionBy("tipo_credito").orderBy(F.desc("days")))
     steps = durations.withColumn("survival", 1 - F.col("decided") / at_risk)
     in_time = F.col("days") <= F.col("horizon_days")
-    return steps.withColumn("horizon_days", F.explode(F.lit(list(horizons)))).groupBy("tipo_credito", "horizon_days").agg(
+    per_horizon = steps.withColumn("horizon_days", F.explode(F.lit(list(horizons))))
+    return per_horizon.groupBy("tipo_credito", "horizon_days").agg(
         F.sum("ended").alias("claims"),
         F.sum(F.when(in_time, F.col("decided")).otherwise(0)).alias("decided"),
         F.product(F.when(in_time, F.col("survival")).otherwise(1.0)).alias("undecided_share"),

@@ -41,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder with the input")
         command.add_argument("--output", help="Parquet folder to add the result to")
         command.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
@@ -68,6 +69,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--service-url", required=True, help="address that ids are appended to")
         command.add_argument("--app-version", required=True, help="version to send along with each call")
         command.add_argument("--callers", type=int, default=Service.callers, help="calls in flight at once")
+        command.add_argument("--calls-per-shift", type=int, default=Service.calls_per_shift)
     elif parameter.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.annotation == Sequence[str]:
@@ -82,7 +84,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def _job_options(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, object]:
     options = {parameter.name: vars(arguments).get(parameter.name) for parameter in _keyword_parameters(arguments.job)}
     if "service" in options:
-        options["service"] = Service(arguments.service_url, arguments.app_version, arguments.callers)
+        options["service"] = Service(
+            arguments.service_url, arguments.app_version, arguments.callers, arguments.calls_per_shift
+        )
     if "target" in options and arguments.jdbc_url:
         credentials = {key: os.environ[variable] for key, variable in _CREDENTIALS.items() if variable in os.environ}
         database = Database(arguments.jdbc_url, credentials, arguments.connections)

@@ -96,13 +96,13 @@ def service_fetch(
     since: date | None = None,
     run_id: int | None = None,
 ) -> DataFrame:
-    """Call the service once for every listed id, and land each answer or failure under `landing`.
+    """Call the service once for every listed id, and land each answer or failure in the root.
 
     The calls ask for the two days up to `batch_date`, by default the next batch due, or for
     everything from `since` to then. Naming the `run_id` of a stopped crawl resumes it. Returns the
     run's responses.
     """
-    inputs, landing = Inputs(spark, data_dir), Inputs(spark, Lake(spark, root).path("landing"))
+    inputs, landing = Inputs(spark, data_dir), Inputs(spark, Lake(spark, root).root)
     id_files, batch_date = find_id_files(inputs, id_paths, ids), batch_date or _next_batch(inputs)
     run = crawler.open_run(landing, id_files, service, batch_date=batch_date, since=since, run_id=run_id)
     return crawler.crawl(landing, id_files, service, run)
@@ -129,7 +129,7 @@ def crawl_and_load(
     """
     inputs, lake = Inputs(spark, data_dir), Lake(spark, root)
     id_files, batch_date = find_id_files(inputs, id_paths, ids), batch_date or _next_batch(inputs)
-    landing = Inputs(spark, lake.path("landing"))
+    landing = Inputs(spark, lake.root)
     run = crawler.open_run(landing, id_files, service, batch_date=batch_date, since=since, run_id=run_id)
     load = loads.single_run(landing["crawl_runs"], run, mode)
     responses = crawler.crawl(landing, id_files, service, run)

@@ -29,6 +29,7 @@ def data_probabilities(runs: DataFrame, responses: DataFrame, lake: Lake) -> Dat
     is_training = F.col("batch_date") < F.lit(min((row.batch_date for row in last_batches), default=date.max))
     overall_rate = examples.where(is_training).agg(F.avg("label")).first()[0] or 0.0
 
+    # An id has one example per batch, so the calendar bounds these windows.
     per_id = Window.partitionBy("tax_id")
     earlier = per_id.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
     hits, misses = (F.count_if(F.col("label") == label).over(earlier) for label in (1, 0))
@@ -39,7 +40,8 @@ def data_probabilities(runs: DataFrame, responses: DataFrame, lake: Lake) -> Dat
         "log_working_days": F.log(F.size(F.filter(window_days, lambda day: F.weekday(day) < 5)) + 0.25),
     }
     training_label = F.when(is_training, F.col("label"))
-    baseline = (F.count_if(training_label == 1).over(per_id) + overall_rate) / (F.count(training_label).over(per_id) + 1)
+    training_hits = F.count_if(training_label == 1).over(per_id)
+    baseline = (training_hits + overall_rate) / (F.count(training_label).over(per_id) + 1)
     described = materialize(examples.withColumns({**features, "baseline": baseline}))
 
     scored = fit_and_score(_NAME, described.where(is_training), described.where(~is_training), list(features), lake)

@@ -43,7 +43,9 @@ def predicted_days(served: DataFrame, status_codes: DataFrame, lake: Lake) -> Da
     )
     scored = _score(claims.where(~is_training), lake.save(f"models/{_NAME}", medians))
     report_errors(_NAME, scored.dropna(subset="label"), "absolute", lake)
-    return scored.select("numero_perdcomp", F.col("label").alias("actual_days"), F.col("estimate").alias("predicted_days"))
+    return scored.select(
+        "numero_perdcomp", F.col("label").alias("actual_days"), F.col("estimate").alias("predicted_days")
+    )
 
 
 def _score(claims: DataFrame, medians: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def forecast_filings(served: DataFrame, lake: Lake) -> DataFrame:
     first_test_day = F.date_sub(F.lit(last_load).cast("date"), TEST_DAYS - 1)
     day = F.col("day")
     claims = current_claims(served).where(F.col("tipo_credito") != "").dropna(subset="data_transmissao")
-    daily = materialize(claims.groupBy("tipo_credito", F.datediff("data_transmissao", first_test_day).alias("day")).count())
+    dated = claims.withColumn("day", F.datediff("data_transmissao", first_test_day))
+    daily = materialize(dated.groupBy("tipo_credito", "day").count())
     history = daily.where(day < 0)
 
     def filed_in_last(days: int) -> Column:
@@ -56,7 +57,7 @@ def forecast_filings(served: DataFrame, lake: Lake) -> DataFrame:
 def _calendar(history: DataFrame, first_test_day: Column) -> DataFrame:
     """Per `day`, counted from the first test day: its filings as a share of the recent period's."""
     day = F.col("day")
-    days = history.sparkSession.range(-_CALENDAR_DAYS, TEST_DAYS, numPartitions=1).select(F.col("id").cast("int").alias("day"))
+    days = history.sparkSession.range(-_CALENDAR_DAYS, TEST_DAYS, numPartitions=1)
     totals = history.groupBy("day").agg(F.sum("count").alias("filed"))
 
     def correction(expected: Column, alike: Column) -> Column:
@@ -66,7 +67,8 @@ def _calendar(history: DataFrame, first_test_day: Column) -> DataFrame:
     level, weekday, factor = F.col("level"), F.col("weekday"), F.col("factor")
     recent_factors = F.sum(F.when(day.between(-_LEVEL_DAYS, -1), factor)).over(Window.partitionBy())
     return (
-        days.join(totals, "day", "left")
+        days.select(F.col("id").cast("int").alias("day"))
+        .join(totals, "day", "left")
         .withColumn("filed", F.when(day < 0, F.coalesce("filed", F.lit(0))))
         .withColumn("filing_day", F.date_add(first_test_day, day))
         .withColumn("level", F.avg("filed").over(Window.partitionBy(F.floor(day / TEST_DAYS))))

@@ -23,6 +23,7 @@ _MIN_VOLUME_SPREAD = 0.5
 _QUARTILE_RANGE_OF_NORMAL = 1.349
 
 _MEASURES = ("amount", "amendment", "denial")
+_SIGNALS = (*_MEASURES, "volume")
 
 
 def score_filers(bronze: DataFrame, status_codes: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
@@ -31,14 +32,12 @@ def score_filers(bronze: DataFrame, status_codes: DataFrame, review_score: float
     Amounts, amendments and denials are compared claim by claim with the claim's credit type.
     Volume is compared with the taxpayers that have the same main type, the `peer_group`.
     """
-    claims = materialize(_measured_claims(bronze, status_codes))
-    norms = claims.groupBy("tipo_credito").agg(
-        *(F.struct(F.avg(name).alias("mean"), F.var_pop(name).alias("variance")).alias(f"usual_{name}") for name in _MEASURES)
-    )
+    totals = materialize(_totals_per_type(_measured_claims(bronze, status_codes)))
+    norms = totals.groupBy("tipo_credito").agg(*map(_norm, _MEASURES))
     taxpayers = materialize(
-        skew_join(claims, norms, ["tipo_credito"]).groupBy("tax_id").agg(
-            F.mode("tipo_credito", deterministic=True).alias("peer_group"),
-            F.count("*").alias("claims"),
+        skew_join(totals, norms, ["tipo_credito"]).groupBy("tax_id").agg(
+            F.min(F.struct(-F.col("claims"), "tipo_credito"))["tipo_credito"].alias("peer_group"),
+            F.sum("claims").alias("claims"),
             *(_excess(name).alias(f"{name}_signal") for name in _MEASURES),
         )
     )
@@ -49,7 +48,7 @@ def score_filers(bronze: DataFrame, status_codes: DataFrame, review_score: float
         *taxpayers.columns, ((volume - quartiles[1]) / spread).alias("volume_signal")
     )
     strongest = F.greatest(
-        *(F.struct(F.col(f"{name}_signal").alias("score"), F.lit(name).alias("reason")) for name in (*_MEASURES, "volume"))
+        *(F.struct(F.col(f"{name}_signal").alias("score"), F.lit(name).alias("reason")) for name in _SIGNALS)
     )
     return signals.withColumns(
         {"score": strongest["score"], "reason": strongest["reason"], "needs_review": strongest["score"] >= review_score}
@@ -67,10 +66,28 @@ def _measured_claims(bronze: DataFrame, status_codes: DataFrame) -> DataFrame:
         "situacao",
     )
     denial = F.when(F.col("phase").isin(*DECIDED_PHASES), (F.col("phase") == "denied").cast("double"))
-    return with_phase(claims.dropna(subset="tax_id"), status_codes).withColumn("denial", denial).drop("situacao", "phase")
+    return with_phase(claims.dropna(subset="tax_id"), status_codes).withColumn("denial", denial)
+
+
+def _totals_per_type(claims: DataFrame) -> DataFrame:
+    """Per taxpayer and credit type, the sums from which any mean or variance of a measure follows."""
+    return claims.groupBy("tax_id", "tipo_credito").agg(
+        F.count("*").alias("claims"),
+        *(F.count(name).alias(f"{name}_count") for name in _MEASURES),
+        *(F.sum(name).alias(f"{name}_sum") for name in _MEASURES),
+        *(F.sum(F.col(name) ** 2).alias(f"{name}_squares") for name in _MEASURES),
+    )
+
+
+def _norm(measure: str) -> Column:
+    count = F.sum(f"{measure}_count")
+    mean = F.try_divide(F.sum(f"{measure}_sum"), count)
+    variance = F.greatest(F.try_divide(F.sum(f"{measure}_squares"), count) - mean**2, F.lit(0.0))
+    return F.struct(mean.alias("mean"), variance.alias("variance")).alias(f"usual_{measure}")
 
 
 def _excess(measure: str) -> Column:
-    value, usual = F.col(measure), F.col(f"usual_{measure}")
-    variance = F.sum(F.when(value.isNotNull(), usual["variance"])) * (1 + _ORDINARY_SPREAD * F.count(value))
-    return F.coalesce(F.try_divide(F.sum(value - usual["mean"]), F.sqrt(variance)), F.lit(0.0))
+    count, usual = F.col(f"{measure}_count"), F.col(f"usual_{measure}")
+    surplus = F.sum(F.col(f"{measure}_sum") - count * usual["mean"])
+    variance = F.sum(count * usual["variance"]) * (1 + _ORDINARY_SPREAD * F.sum(count))
+    return F.coalesce(F.try_divide(surplus, F.sqrt(variance)), F.lit(0.0))

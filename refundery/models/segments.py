@@ -28,10 +28,8 @@ def segment_taxpayers(served: DataFrame, lake: Lake, segments: int, seed: int) -
     placed = materialize(shares.join(_assignments(shares, segments, seed), "cnpj"))
     sizes = placed.groupBy("segment").agg(F.count_distinct("cnpj").alias("taxpayers"))
     totals = placed.groupBy("segment", "tipo_credito").agg(F.sum("share").alias("total")).join(sizes, "segment")
-    means = lake.save(
-        "models/taxpayer_segments",
-        totals.select("segment", "taxpayers", "tipo_credito", (F.col("total") / F.col("taxpayers")).alias("mean_share")),
-    )
+    mean_share = (F.col("total") / F.col("taxpayers")).alias("mean_share")
+    means = lake.save("models/taxpayer_segments", totals.select("segment", "taxpayers", "tipo_credito", mean_share))
     # A type that the taxpayer never claims adds its squared mean, so start from the sum of those.
     mean = F.col("mean_share")
     means = means.withColumn("from_nothing", F.sum(mean**2).over(Window.partitionBy("segment")))

@@ -33,20 +33,17 @@ def top_per_key(
     return top.withColumn("_key", null_safe_key).join(summary, "_key").drop("_key")
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, columns: Sequence[str]
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add `previous`: `columns` of the key's preceding row as a struct, null for its first row.
 
-    `order` must be unique within a key, and `block` must cut it into consecutive ranges, as the
-    hour does for a timestamp. Blocks are sorted apart. Only the first and last row of each block
-    meet those of the key's other blocks, so no task sorts a whole hot key.
+    `order` must be unique within a key. Range partitioning cuts the rows into consecutive blocks of
+    even size, also inside a hot key, and each block is linked by itself. Only a block's first and
+    last row meet those of the key's other blocks, so no task ever sorts a whole hot key.
     """
+    blocks = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
     before = F.lag(F.struct(*columns))
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    marked = rows.withColumn("_block", block).withColumns(
-        {"previous": before.over(in_block), "_followed": F.lead(F.lit(True)).over(in_block)}
-    )
+    marked = blocks.withColumns({"previous": before.over(in_block), "_followed": F.lead(F.lit(True)).over(in_block)})
     inner_block = F.when(F.col("previous").isNotNull() & F.col("_followed"), F.col("_block"))
     across_blocks = Window.partitionBy(*keys, inner_block).orderBy(*order)
     linked = marked.withColumn("previous", F.coalesce("previous", before.over(across_blocks)))

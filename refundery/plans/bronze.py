@@ -36,3 +36,8 @@ def bronze_records(
         answers = answers.dropDuplicates(["response_id"])
     records = answers.select("response_id", *keep, F.inline(parse_records(F.col("body"), wanted)))
     return flatten(records.select("response_id", *keep, "record_no", "record.*"))
+
+
+def with_record_id(records: DataFrame) -> DataFrame:
+    """Add `record_id`, one number that orders records by their response and their place in it."""
+    return records.withColumn("record_id", F.col("response_id").cast("decimal(19,0)") * 10**10 + F.col("record_no"))

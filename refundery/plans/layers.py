@@ -19,7 +19,7 @@ def read_layer(inputs: Inputs, lake: Lake, layer: str) -> DataFrame:
 
 def serving_table(inputs: Inputs, lake: Lake) -> VersionedTable:
     """The lake's serving table. It starts out with the files of `served_claims`, if there are any."""
-    table = lake.table("serving/claims")
+    table = lake.serving()
     if not table.exists() and "served_claims" in inputs:
         table.create_from_files(inputs.path("served_claims"), GOLD)
     return table

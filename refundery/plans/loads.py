@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from refundery.functions.dates import batch_window
 from refundery.operators.groups import greatest_per_key, skew_join
-from refundery.plans.bronze import bronze_records
+from refundery.plans.bronze import bronze_records, with_record_id
 from refundery.plans.calls import FULL, SCHEDULED, responses_to, runs_of_type, with_closed_windows
 from refundery.plans.gold import refine
 from refundery.plans.publish import publish, require_mode
@@ -29,7 +29,7 @@ _CALLS_PER_REPORT_PAGE = 100_000
 
 # How each layer is made from the stored rows of the one before it, and bronze from the answers.
 _LAYER_BUILDS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "bronze": lambda answers: bronze_records(answers, keep=["batch_date"]),
+    "bronze": lambda answers: with_record_id(bronze_records(answers, keep=["batch_date"])),
     "silver": lambda bronze: bronze,
     "gold": lambda silver: refine(silver, F.col("batch_date")),
 }

@@ -32,9 +32,9 @@ def pending_changes(served: DataFrame, bronze: DataFrame) -> DataFrame:
         values = F.array(*(F.col(column).cast("string") for column in CLAIM_ATTRIBUTES))
         return claims.select("numero_perdcomp", values.alias(name))
 
-    both = as_text(current_claims(served), "old_value").join(as_text(latest_gold(bronze), "new_value"), "numero_perdcomp")
+    old, new = as_text(current_claims(served), "old_value"), as_text(latest_gold(bronze), "new_value")
     side_by_side = F.arrays_zip(F.lit(list(CLAIM_ATTRIBUTES)).alias("column_name"), "old_value", "new_value")
-    fields = both.select("numero_perdcomp", F.inline(side_by_side))
+    fields = old.join(new, "numero_perdcomp").select("numero_perdcomp", F.inline(side_by_side))
     return fields.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
@@ -51,8 +51,7 @@ def refiled_credits(bronze: DataFrame, within_days: int = REFILING_DAYS) -> Data
     )
     originals = claims.dropna().where((F.col("credito_valor_centavos") > 0) & ~F.col("amends")).drop("amends")
     order = ["filed", "numero_perdcomp"]
-    block = F.struct("filed", F.substring("numero_perdcomp", 1, 2))
-    filings = with_previous(originals, credit, order, block, columns=order).select(
+    filings = with_previous(originals, credit, order, columns=order).select(
         "numero_perdcomp",
         F.col("previous.numero_perdcomp").alias("earlier_number"),
         "cnpj",

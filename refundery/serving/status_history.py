@@ -23,7 +23,8 @@ def daily_statuses(sightings: DataFrame) -> DataFrame:
 
     One row per day is left before the window, so the calendar bounds even the commonest claim.
     """
-    daily = sightings.dropna(subset="situacao").groupBy("numero_perdcomp", "day").agg(F.max("situacao").alias("situacao"))
+    with_status = sightings.dropna(subset="situacao")
+    daily = with_status.groupBy("numero_perdcomp", "day").agg(F.max("situacao").alias("situacao"))
     earlier = F.lag("situacao").over(Window.partitionBy("numero_perdcomp").orderBy("day"))
     return daily.withColumn("changed", ~F.col("situacao").eqNullSafe(earlier))
 

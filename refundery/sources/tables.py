@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refundery import schemas
 from refundery.session import no_rows
 from refundery.storage.files import Location
+from refundery.storage.lake import Lake
 from refundery.storage.table import MissingTableError
 
 SCHEMAS = {
@@ -24,7 +25,11 @@ _FILES_PER_MICRO_BATCH = 10_000
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each table as `<name>.parquet`, one file or a folder of files."""
+    """A folder that holds each table as `<name>.parquet`, one file or a folder of files.
+
+    A storage root is such a folder too. Crawls land their runs and responses in it, and the bronze
+    layer and serving table that loads build there stand for `bronze_claims` and `served_claims`.
+    """
 
     spark: SparkSession
     folder: str
@@ -33,7 +38,12 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table with its declared schema."""
+        """A table with its declared columns."""
+        lake = Lake(self.spark, self.folder)
+        if name == "bronze_claims" and (bronze := lake.layer("bronze")).exists():
+            return bronze.read()
+        if name == "served_claims" and (serving := lake.serving()).exists():
+            return serving.read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def __contains__(self, name: str) -> bool:

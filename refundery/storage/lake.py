@@ -29,6 +29,10 @@ class Lake:
         kind = DeltaTable if layer != "bronze" and has_delta(self.spark) else VersionedTable
         return kind(self.spark, self.path(f"{layer}/{name}"))
 
+    def serving(self) -> VersionedTable:
+        """The serving table of loads that are given no database."""
+        return self.table("serving/claims")
+
     def table(self, name: str, file_format: FileFormat = PARQUET) -> VersionedTable:
         """The table `<root>/<name>`."""
         return VersionedTable(self.spark, self.path(name), file_format)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refundery.functions.dates import floor_div, to_micros
 from refundery.functions.ids import digits, has_digits
 from refundery.operators.groups import skew_join, with_previous
 from refundery.plans.bronze import bronze_records
@@ -13,7 +12,6 @@ from refundery.streaming.micro_batches import RevisedGroups, RunningTotals, run_
 
 _NUMBER = "numero_perdcomp"
 _ALERT_KEY = [_NUMBER, "tax_id"]
-_TEN_MINUTES = 600_000_000
 
 
 def alert_new_claims(responses: DataFrame, known: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
@@ -23,17 +21,17 @@ def alert_new_claims(responses: DataFrame, known: DataFrame, lake: Lake, every:
     `first_fetched_at` back when an earlier response lands late.
     """
     sightings = _sightings(responses).withColumnRenamed("fetched_at", "first_fetched_at")
-    known_numbers = known.select(digits(_NUMBER).alias(_NUMBER))
+    known_numbers = known.select(digits(_NUMBER).alias(_NUMBER)).distinct()
     alerts = lake.table("alerts/new_claims")
     first_seen = RunningTotals(lake.table("streams/new_claims/first_seen"), sightings.schema, _earliest)
 
     def apply(batch: DataFrame, load: LoadId) -> None:
-        batch.persist()
+        arrived = _earliest(batch).persist()
         try:
-            familiar = touched_by(batch, _NUMBER)(known_numbers).distinct()
-            unknown = first_seen.add(skew_join(batch, familiar, [_NUMBER], "left_anti"), load)
+            familiar = touched_by(arrived, _NUMBER)(known_numbers)
+            unknown = first_seen.add(skew_join(arrived, familiar, [_NUMBER], "left_anti"), load)
         finally:
-            batch.unpersist()
+            arrived.unpersist()
         announced = touched_by(unknown, _NUMBER)(stored_rows(alerts, sightings.schema))
         alerts.append(unknown.join(announced, _ALERT_KEY, "left_anti"), load)
 
@@ -57,9 +55,8 @@ def log_status_changes(responses: DataFrame, lake: Lake, every: str | None = Non
 
 def status_changes(sightings: DataFrame) -> DataFrame:
     """The instants at which a claim's status differs from that of its previous instant."""
-    block = floor_div(to_micros(F.col("fetched_at")), _TEN_MINUTES)
     instants = sightings.groupBy(_NUMBER, "fetched_at").agg(F.max("situacao").alias("situacao"))
-    linked = with_previous(instants, [_NUMBER], ["fetched_at"], block, ["situacao"])
+    linked = with_previous(instants, [_NUMBER], ["fetched_at"], ["situacao"])
     return linked.where(F.col("previous.situacao") != F.col("situacao")).select(
         _NUMBER,
         F.col("fetched_at").alias("changed_at"),

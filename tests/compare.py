@@ -48,10 +48,13 @@ def _same(found, wanted) -> bool:
     return found == wanted
 
 
-def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, data_type: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: list, data_type: str = "string"
+) -> list:
     """What a column function gives for each of `values`."""
     schema = to_arrow_schema(StructType.fromDDL(f"position int, value {data_type}"))
-    inputs = spark.createDataFrame(pa.table([range(len(values)), values], schema=schema), from_arrow_schema(schema, True))
+    table = pa.table([range(len(values)), values], schema=schema)
+    inputs = spark.createDataFrame(table, from_arrow_schema(schema, True))
     results = inputs.repartition(1).select("position", function(inputs["value"]).alias("result")).toArrow()
     return results.sort_by("position")["result"].to_pylist()
 

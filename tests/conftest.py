@@ -5,28 +5,26 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from refundery.session import session_options
 from refundery.storage.lake import Lake
 from tests.tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        # Thousands of tiny queries spend their time being compiled, which these settings shorten.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Clocks in this zone skip an hour on 2025-03-09, which no result may notice.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "America/New_York",
+        # Thousands of tiny queries spend their time being compiled and opening files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.shuffle.sort.bypassMergeThreshold": "2",
+    }
+    session = SparkSession.builder.master("local[*]").config(map=session_options() | settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -45,21 +45,25 @@ def test_a_month_is_added_without_the_earlier_rows(spark, sample_dir, lake):
     december = F.col("data_processamento") >= date(2024, 12, 1)
     for rows in (served.where(~december), served.where(december), served.where(december)):
         sketches.store_months(stored, rows)
-    assert rows_of(sketches.distinct_estimates(stored.read())) == rows_of(jobs.approx_distinct_claims(spark, sample_dir))
+    at_once = jobs.approx_distinct_claims(spark, sample_dir)
+    assert rows_of(sketches.distinct_estimates(stored.read())) == rows_of(at_once)
 
 
 def test_latency_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     groups = exact(
         data_dir,
-        "SELECT fetched_at::DATE, CASE WHEN status IS NULL THEN 'no_answer' WHEN status < 400 THEN 'ok' ELSE 'error' END, "
+        "SELECT fetched_at::DATE, "
+        "CASE WHEN status IS NULL THEN 'no_answer' WHEN status < 400 THEN 'ok' ELSE 'error' END, "
         "list(elapsed_ms ORDER BY elapsed_ms) FROM call_log WHERE elapsed_ms IS NOT NULL GROUP BY ALL ORDER BY 1, 2",
     )
-    for row, (day, status_class, times) in zip(sorted(approx_call_latency(spark, data_dir).collect()), groups, strict=True):
+    found = sorted(approx_call_latency(spark, data_dir).collect())
+    for row, (day, status_class, times) in zip(found, groups, strict=True):
         assert row[:4] == (day, status_class, len(times), sum(time >= 20_000 for time in times))
         slack = 0.005 * len(times) + 1
         for quantile, estimate in zip((0.5, 0.95, 0.99), row[4:]):
             assert estimate in times
-            assert bisect_left(times, estimate) + 1 - slack <= quantile * len(times) <= bisect_right(times, estimate) + slack
+            first_place, last_place = bisect_left(times, estimate) + 1, bisect_right(times, estimate)
+            assert first_place - slack <= quantile * len(times) <= last_place + slack
 
 
 def test_heavy_taxpayers_are_all_above_two_percent_and_none_below_one(spark, data_dir):
@@ -81,7 +85,9 @@ def test_heavy_taxpayers_are_all_above_two_percent_and_none_below_one(spark, dat
 def test_heavy_taxpayers_are_found_among_more_ids_than_the_sketch_has_counters(spark):
     row = F.col("id")
     taxpayer = F.when(row % 50 == 0, 1).when(row % 150 == 1, 2).when(row % 3 == 2, 3).otherwise(row + 10)
-    bronze = spark.range(300_000).select(F.lit(date(2025, 1, 1)).alias("batch_date"), taxpayer.cast("string").alias("contribuinte_ni"))
+    bronze = spark.range(300_000).select(
+        F.lit(date(2025, 1, 1)).alias("batch_date"), taxpayer.cast("string").alias("contribuinte_ni")
+    )
     found = {int(row.tax_id): row.estimated_rows for row in sketches.dominant_taxpayers(bronze, 0.015).collect()}
     assert found == pytest.approx({1: 6_000, 3: 98_000}, abs=3_000)
 

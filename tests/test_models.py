@@ -98,7 +98,7 @@ def test_call_yield_is_as_good_as_each_ids_smoothed_rate(spark, data_dir, lake):
 
 
 def test_segments_are_tight_and_each_taxpayer_is_in_the_nearest(spark, data_dir, lake):
-    claims = exact(data_dir, "SELECT cnpj, tipo_credito FROM current_claims WHERE cnpj IS NOT NULL AND tipo_credito <> ''")
+    claims = exact(data_dir, "SELECT cnpj, tipo_credito FROM current_claims WHERE cnpj NOTNULL AND tipo_credito <> ''")
     counts = pd.crosstab(claims.cnpj, claims.tipo_credito)
     counts = counts[counts.sum(axis=1) >= 5]
     mixes = counts.div(counts.sum(axis=1), axis=0)
@@ -106,7 +106,8 @@ def test_segments_are_tight_and_each_taxpayer_is_in_the_nearest(spark, data_dir,
     found = indexed(jobs.taxpayer_segments(spark, data_dir, root=lake.root), "cnpj")
     means = mixes.groupby(found.segment).mean()
     assert found.claims.to_dict() == counts.sum(axis=1).to_dict()
-    assert list(found.distance) == pytest.approx(np.linalg.norm(mixes.values - means.loc[found.segment].values, axis=1), abs=1e-7)
+    distances = np.linalg.norm(mixes.values - means.loc[found.segment].values, axis=1)
+    assert list(found.distance) == pytest.approx(distances, abs=1e-7)
 
     stored = indexed(lake.table("models/taxpayer_segments").read(), "segment", "tipo_credito")
     assert stored.mean_share.to_dict() == pytest.approx({key: share for key, share in means.stack().items() if share})
@@ -165,9 +166,10 @@ def test_the_future_does_not_leak_into_forecasts(spark, sample_dir, lake):
     runs, responses, served = inputs["crawl_runs"], inputs["responses"], inputs["served_claims"]
     last_runs = [run.run_id for run in runs.where(F.col("batch_date") >= date(2025, 4, 1)).collect()]
     filled = replaced(responses, "body", F.col("run_id").isin(last_runs) & (F.col("body") == "[]"), "[1]")
-    assert_same_estimates(*(data_probabilities(runs, rows, lake) for rows in (responses, filled)), "tax_id", "batch_date")
-    extra = served.where(F.col("data_transmissao") >= date(2024, 12, 4)).withColumn("numero_perdcomp", F.reverse("numero_perdcomp"))
-    surged = served.unionByName(extra)
+    yields = (data_probabilities(runs, rows, lake) for rows in (responses, filled))
+    assert_same_estimates(*yields, "tax_id", "batch_date")
+    test_days = served.where(F.col("data_transmissao") >= date(2024, 12, 4))
+    surged = served.unionByName(test_days.withColumn("numero_perdcomp", F.reverse("numero_perdcomp")))
     assert_same_estimates(*(forecast_filings(rows, lake) for rows in (served, surged)), "tipo_credito", "filing_day")
 
 

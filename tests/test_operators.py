@@ -10,6 +10,7 @@ from refundery.operators.graph import connected_components, trace_parents
 from refundery.operators.groups import greatest_per_key, top_per_key, with_previous
 from refundery.operators.similarity import similar_pairs
 from refundery.schemas import SERVICE_RECORD
+from refundery.session import temporary_settings
 from tests.compare import in_order, rows_of
 
 
@@ -43,12 +44,14 @@ def test_top_rows_carry_totals_of_all_rows_also_for_a_null_key(spark):
     assert rows_of(found) == [("k", 5, 1, 5), (None, 2, 2, 6), (None, 3, 1, 6)]
 
 
-@pytest.mark.parametrize("block_size", [1, 4, 50, 10_000])
-def test_previous_rows_do_not_depend_on_the_blocks(spark, block_size):
+@pytest.mark.parametrize("blocks", [1, 12, 150, 600])
+def test_previous_rows_do_not_depend_on_the_blocks(spark, blocks):
     rows = spark.range(600).select("id", F.nullif(F.pmod(F.hash("id"), F.lit(3)), F.lit(0)).alias("key"))
-    expected = rows.withColumn("previous", F.lag("id").over(Window.partitionBy("key").orderBy("id")))
-    linked = with_previous(rows, ["key"], ["id"], F.floor(F.col("id") / block_size), ["id"])
-    assert rows_of(linked.withColumn("previous", F.col("previous.id"))) == rows_of(expected)
+    expected = rows_of(rows.withColumn("previous", F.lag("id").over(Window.partitionBy("key").orderBy("id"))))
+    settings = {"spark.sql.shuffle.partitions": str(blocks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, settings):
+        linked = with_previous(rows, ["key"], ["id"], ["id"])
+        assert rows_of(linked.withColumn("previous", F.col("previous.id"))) == expected
 
 
 def walked(node: int, parents: dict[int, int | None]) -> tuple:
@@ -72,7 +75,9 @@ def test_parents_are_traced_through_long_chains_and_loops(spark):
         chain = [next(fresh) for _ in range(length)]
         parents |= dict(zip(chain, [*chain[1:], chain[-loop] if loop else None]))
     others = [next(fresh) for _ in range(500)]
-    parents |= {node: draw.choice([None, -1, -2, draw.choice(list(parents)), *draw.choices(others, k=20)]) for node in others}
+    parents |= {
+        node: draw.choice([None, -1, -2, draw.choice(list(parents)), *draw.choices(others, k=20)]) for node in others
+    }
     traced = trace_parents(spark.createDataFrame(parents.items(), "node int, parent int"))
     assert rows_of(traced) == in_order(walked(node, parents) for node in parents)
 

@@ -19,7 +19,8 @@ SCALARS = [
     '"a\\"b\\\\"', '"\\u00e7\\n"', '"{\\"ni\\":\\"1\\"}"', '"[1]"', '"$1"', '":"',
 ]
 NEAR_MISSES = [
-    "", " ", "[", "[]]", "[] []", "1,2", "{},{}", '[],"x":1', "[1,]", '{"a":1,}', "{'a':1}", "{a:1}", "NaN", "[-Infinity]",
+    "", " ", "[", "[]]", "[] []", "1,2", "{},{}", '[],"x":1', "[1,]", '{"a":1,}', "{'a':1}", "{a:1}",
+    "NaN", "[-Infinity]", '[{"a":NaN}]', '[{"a":"\\q"}]', '[{"a":"\t"}]', '[{"a":01}]', "[{}] x", "[{}],[{}]", "[{}]]}",
     "01", "+1", ".5", "0.", "nul", "None", '["\t"]', '["\\q"]', "\N{BOM}[]", "[]\N{NO-BREAK SPACE}", "/**/[]", "[\f]",
 ]
 

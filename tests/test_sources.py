@@ -9,6 +9,7 @@ from urllib.error import HTTPError
 
 import pytest
 
+from refundery.analytics.jobs import amendment_chains, monthly_filings_rollup
 from refundery.crawl import crawler, jobs
 from refundery.plans.jobs import full_history_load
 from refundery.sources import id_lists, service
@@ -104,7 +105,7 @@ def test_a_stopped_crawl_keeps_its_shifts_and_calls_only_the_rest(spark, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
         patch.setattr(crawler, "fetch", lambda *arguments: next(shifts)(*arguments))
         jobs.service_fetch(spark, str(tmp_path), batch_date=date(2025, 3, 1), **options)
-    first_shift = set(rows_of(Inputs(spark, lake.path("landing"))["responses"]))
+    first_shift = set(rows_of(Inputs(spark, lake.root)["responses"]))
 
     landed = jobs.service_fetch(spark, str(tmp_path), batch_date=date(2030, 1, 1), **options)
     assert first_shift and first_shift < set(rows_of(landed))
@@ -122,9 +123,10 @@ def test_a_crawl_reaches_the_serving_table_once_and_feeds_the_other_jobs(spark,
     assert rows_of(jobs.crawl_and_load(spark, str(tmp_path), run_id=1, **options)) == served
     assert rows_of(jobs.crawl_and_load(spark, str(tmp_path), **options)) == served * 2
 
-    landing = lake.path("landing")
-    assert rows_of(full_history_load(spark, landing, id_paths=options["id_paths"])) == served
-    assert [row[0] for row in rows_of(jobs.retry_worklist(spark, landing))] == [f"{n:014d}" for n in (2, 7)]
+    assert rows_of(full_history_load(spark, lake.root, id_paths=options["id_paths"])) == served
+    assert [row[0] for row in rows_of(jobs.retry_worklist(spark, lake.root))] == [f"{n:014d}" for n in (2, 7)]
+    assert [row.claims for row in monthly_filings_rollup(spark, lake.root).collect()] == [1] * 4
+    assert rows_of(amendment_chains(spark, lake.root)) == [(served[0][0], served[0][0], 0, "complete")]
 
 
 def test_a_first_crawl_needs_a_date(spark, empty_dir):

@@ -38,7 +38,8 @@ def ids_in(table) -> list[int]:
 
 
 def failing_midway(spark):
-    return spark.range(0, 40, numPartitions=4).select(F.when(F.col("id") == 39, F.raise_error("lost")).otherwise(F.col("id")).alias("id"))
+    all_but_the_last = F.when(F.col("id") == 39, F.raise_error("lost")).otherwise(F.col("id"))
+    return spark.range(0, 40, numPartitions=4).select(all_but_the_last.alias("id"))
 
 
 def test_modes_append_replace_and_refuse(spark, table):

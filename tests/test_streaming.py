@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -34,6 +35,10 @@ def is_error(call: dict) -> bool:
     return call["status"] is None or call["status"] >= 400
 
 
+def is_refused(call: dict) -> bool:
+    return call["status"] == 412
+
+
 def is_late(call: dict) -> bool:
     return call["landed_at"] - call["fetched_at"] > timedelta(hours=1)
 
@@ -118,7 +123,7 @@ def test_unknown_claims_are_announced_once(run_disturbed, lake, tmp_path):
         if number not in known:
             first.setdefault((number, call["tax_id"]), call["fetched_at"])
     known_dir = write_tables(tmp_path / "known", **TABLES)
-    found = run_disturbed(lambda *arguments, root: jobs.stream_new_claim_alerts(*arguments, root=root, known_dir=known_dir))
+    found = run_disturbed(partial(jobs.stream_new_claim_alerts, known_dir=known_dir))
     assert found == in_order((*key, instant) for key, instant in first.items())
     assert rows_of(lake.table("alerts/new_claims").read().select("numero_perdcomp", "tax_id")) == in_order(first)
 
@@ -155,7 +160,7 @@ def test_bursts_do_not_depend_on_arrival(run_disturbed):
             own.append([])
         own[-1].append(call)
     expected = [
-        (run_id, burst[0]["fetched_at"], burst[-1]["fetched_at"], len(burst), sum(call["status"] == 412 for call in burst))
+        (run_id, burst[0]["fetched_at"], burst[-1]["fetched_at"], len(burst), sum(map(is_refused, burst)))
         for run_id, own in bursts.items()
         for burst in own
         if len(burst) >= 3
