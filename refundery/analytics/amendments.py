@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from refundery.functions.dates import year_first_date
 from refundery.functions.ids import digits_or_null
-from refundery.operators.graph import trace_parents
+from refundery.operators.graph import follow_links, trace_parents
 from refundery.operators.groups import greatest_per_key
 from refundery.plans.claims import latest_records
 from refundery.storage.scratch import materialize
@@ -36,7 +36,7 @@ def families(bronze: DataFrame) -> DataFrame:
             "credito_valor_centavos",
         )
     )
-    amendments = trace_parents(claims.dropna(subset="parent")).select("node", "anchor")
+    amendments = follow_links(claims.dropna(subset="parent")).select("node", "anchor")
     members = claims.join(amendments, "node", "left").withColumn("anchor", F.coalesce("anchor", "node"))
     totals = F.min("node").alias("family_number"), F.count("*").alias("documents")
     return greatest_per_key(members.drop("parent"), ["anchor"], ["filed", "node"], *totals).select(

@@ -6,7 +6,7 @@ Its phase is that of its status in `status_codes`: open, granted, denied, withdr
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refundery.analytics import amendments, filings, lifecycle, sketches, taxpayers
+from refundery.analytics import amendments, credit_use, filings, lifecycle, sketches, taxpayers
 from refundery.sources.tables import Inputs
 from refundery.storage.lake import Lake
 
@@ -82,6 +82,25 @@ def offset_debits_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return filings.debits_by_code(inputs["bronze_claims"], inputs["status_codes"])
 
 
+def overdrawn_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find claims that offset more debt than they have credit, which leaves the rest unpaid.
+
+    Withdrawn claims are left out. Returns each such claim with its credit, debits and excess.
+    """
+    inputs = Inputs(spark, data_dir)
+    return credit_use.overdrawn(inputs["bronze_claims"], inputs["status_codes"])
+
+
+def credit_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whose credit each company group uses: the amounts behind the ties in `taxpayer_networks`.
+
+    Withdrawn claims are left out. Returns per holding and filing group the claims, those denied,
+    and their credit.
+    """
+    inputs = Inputs(spark, data_dir)
+    return credit_use.flows(inputs["bronze_claims"], inputs["status_codes"])
+
+
 def audit_sample(spark: SparkSession, data_dir: str, *, per_stratum: int = 25, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of claims of every credit type and phase, to check by hand.
 

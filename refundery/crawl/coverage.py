@@ -8,9 +8,11 @@ from refundery.functions.ids import digits, has_digits
 from refundery.functions.outcomes import has_failed
 from refundery.operators.groups import skew_join
 from refundery.plans.bronze import bronze_records
-from refundery.plans.calls import FULL, SCHEDULED, distinct_calls, runs_of_type, with_run
+from refundery.plans.calls import FULL, SCHEDULED, runs_of_type, with_run
 from refundery.storage.scratch import materialize
 
+_TAXPAYER_DAY = ("tax_id", "data_transmissao")
+
 
 def uncovered_days(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per taxpayer, the stretches of filing dates that no successful call has covered.
@@ -60,16 +62,20 @@ def claims_only_in_full_crawls(runs: DataFrame, responses: DataFrame) -> DataFra
     )
     candidates = claims.where(~F.col("in_window") & F.col("data_transmissao").isNotNull())
     caught = claims.where("in_window").select("numero_perdcomp").distinct()
-    missed = skew_join(candidates, caught, ["numero_perdcomp"], "left_anti")
-    return skew_join(missed, _covering_calls(runs, responses), ["tax_id", "data_transmissao"]).select(
-        "numero_perdcomp", "tax_id", "data_transmissao", "covering_calls"
-    )
+    missed = materialize(skew_join(candidates, caught, ["numero_perdcomp"], "left_anti").drop("in_window"))
+    covered = skew_join(missed, _covering_calls(runs, responses, missed), _TAXPAYER_DAY)
+    return covered.select(*missed.columns, "covering_calls")
+
 
+def _covering_calls(runs: DataFrame, responses: DataFrame, claims: DataFrame) -> DataFrame:
+    """The successful scheduled calls for each taxpayer and filing date among `claims`.
 
-def _covering_calls(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Successful scheduled calls per taxpayer and day, so that ranges are matched by equality."""
-    scheduled = runs_of_type(runs, SCHEDULED)
-    calls = distinct_calls(responses.where(~has_failed()), "run_id", "tax_id")
-    windows = with_run(calls, scheduled, "data_inicial", "data_final").where("data_inicial <= data_final")
-    days = windows.select("tax_id", F.explode(F.sequence("data_inicial", "data_final")).alias("data_transmissao"))
-    return days.groupBy("tax_id", "data_transmissao").agg(F.count("*").alias("covering_calls"))
+    A call's short window is spelled out day by day, so that ranges are matched by equality.
+    """
+    calls = responses.where(~has_failed()).select("response_id", "run_id", "tax_id")
+    windows = with_run(calls, runs_of_type(runs, SCHEDULED), "data_inicial", "data_final")
+    days = windows.where("data_inicial <= data_final").withColumn(
+        "data_transmissao", F.explode(F.sequence("data_inicial", "data_final"))
+    )
+    covering = skew_join(days, claims.select(*_TAXPAYER_DAY).distinct(), _TAXPAYER_DAY)
+    return covering.groupBy(*_TAXPAYER_DAY).agg(F.count_distinct("response_id").alias("covering_calls"))

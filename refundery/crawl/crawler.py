@@ -28,6 +28,11 @@ _CALL_BITS = 32
 _log = logging.getLogger(__name__)
 
 
+def next_run_id(landing: Inputs) -> int:
+    """The number after that of the last logged run."""
+    return (landing.so_far("crawl_runs").agg(F.max("run_id")).first()[0] or 0) + 1
+
+
 def open_run(
     landing: Inputs,
     id_files: DataFrame,
@@ -41,10 +46,9 @@ def open_run(
 
     The run is a full one if it reaches back to `since`, and otherwise asks for the batch's window.
     """
-    log = landing.so_far("crawl_runs")
     if run_id is None:
-        run_id = (log.agg(F.max("run_id")).first()[0] or 0) + 1
-    elif logged := log.where(F.col("run_id") == run_id).first():
+        run_id = next_run_id(landing)
+    elif logged := landing.so_far("crawl_runs").where(F.col("run_id") == run_id).first():
         return logged
     if not 0 <= run_id < 2 ** (63 - _CALL_BITS):
         raise ValueError(f"run_id must fit {63 - _CALL_BITS} bits, got {run_id}")

@@ -16,6 +16,7 @@ from refundery.functions.ids import PLACEHOLDER_ID, id_verdict
 from refundery.operators.similarity import similar_pairs
 from refundery.plans import loads
 from refundery.plans.layers import serving_table
+from refundery.plans.publish import require_mode
 from refundery.sources.id_lists import find_id_files, id_lines, listed_ids
 from refundery.sources.landing import read_response_lines
 from refundery.sources.service import Service
@@ -92,6 +93,7 @@ def service_fetch(
     root: str | None = None,
     id_paths: Sequence[str] = (),
     ids: Sequence[str] = (),
+    worklist: str | None = None,
     batch_date: date | None = None,
     since: date | None = None,
     run_id: int | None = None,
@@ -99,11 +101,20 @@ def service_fetch(
     """Call the service once for every listed id, and land each answer or failure in the root.
 
     The calls ask for the two days up to `batch_date`, by default the next batch due, or for
-    everything from `since` to then. Naming the `run_id` of a stopped crawl resumes it. Returns the
+    everything from `since` to then. A stored `worklist`, 'retries' or 'catch_up', takes the place
+    of the id files and of `since`. Naming the `run_id` of a stopped crawl resumes it. Returns the
     run's responses.
     """
-    inputs, landing = Inputs(spark, data_dir), Inputs(spark, Lake(spark, root).root)
-    id_files, batch_date = find_id_files(inputs, id_paths, ids), batch_date or _next_batch(inputs)
+    inputs, lake = Inputs(spark, data_dir), Lake(spark, root)
+    batch_date = batch_date or worklists.next_batch_date(inputs.so_far("crawl_runs"))
+    if batch_date is None:
+        raise ValueError("no batch has been scheduled yet, so batch_date must be given")
+    if worklist:
+        id_files, first_day = worklists.as_id_file(lake.table(f"worklists/{worklist}").read(), f"({worklist})")
+        since = since or first_day or batch_date
+    else:
+        id_files = find_id_files(inputs, id_paths, ids)
+    landing = Inputs(spark, lake.root)
     run = crawler.open_run(landing, id_files, service, batch_date=batch_date, since=since, run_id=run_id)
     return crawler.crawl(landing, id_files, service, run)
 
@@ -116,24 +127,36 @@ def crawl_and_load(
     root: str | None = None,
     id_paths: Sequence[str] = (),
     ids: Sequence[str] = (),
+    worklist: str | None = None,
     batch_date: date | None = None,
     since: date | None = None,
     run_id: int | None = None,
     target: Table | None = None,
     mode: str = "append",
 ) -> DataFrame:
-    """Do the whole chain in one go: crawl like `service_fetch`, build the layers, and publish.
+    """Do the whole chain in one go: `service_fetch`, then bronze, silver, gold and publishing.
 
     `mode` is 'append' for a scheduled batch and usually 'replace' for a crawl of the whole history.
     Run again with the same `run_id`, it repeats no call and no row. Returns the serving table.
     """
-    inputs, lake = Inputs(spark, data_dir), Lake(spark, root)
-    id_files, batch_date = find_id_files(inputs, id_paths, ids), batch_date or _next_batch(inputs)
+    require_mode(mode)
+    lake = Lake(spark, root)
     landing = Inputs(spark, lake.root)
-    run = crawler.open_run(landing, id_files, service, batch_date=batch_date, since=since, run_id=run_id)
-    load = loads.single_run(landing["crawl_runs"], run, mode)
-    responses = crawler.crawl(landing, id_files, service, run)
-    return loads.run_load(load, responses, lake, target or serving_table(inputs, lake))["serving"]
+    run_id = crawler.next_run_id(landing) if run_id is None else run_id
+    responses = service_fetch(
+        spark,
+        data_dir,
+        service=service,
+        root=lake.root,
+        id_paths=id_paths,
+        ids=ids,
+        worklist=worklist,
+        batch_date=batch_date,
+        since=since,
+        run_id=run_id,
+    )
+    load = loads.single_run(landing["crawl_runs"], run_id, mode)
+    return loads.run_load(load, responses, lake, target or serving_table(Inputs(spark, data_dir), lake))["serving"]
 
 
 def landing_scan(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -225,6 +248,18 @@ def stale_open_claims(
     return Lake(spark, root).save("worklists/stale_claims", stale)
 
 
+def catch_up_worklist(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Store the fewest calls that close all `coverage_gaps` and recheck all `stale_open_claims`.
+
+    Calls are slow and a wide window is not, so each taxpayer gets one request. Returns
+    `worklists/catch_up`: these requests, with the gaps and claims that each is for.
+    """
+    inputs = Inputs(spark, data_dir)
+    gaps = coverage.uncovered_days(inputs["crawl_runs"], inputs["responses"])
+    stale = worklists.stale_taxpayers(inputs["served_claims"], inputs["status_codes"])
+    return Lake(spark, root).save("worklists/catch_up", worklists.catch_up_requests(gaps, stale))
+
+
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the filing dates for which a taxpayer's claims may be missing.
 
@@ -269,10 +304,3 @@ def approx_call_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     percentile in milliseconds, each within 0.05% of its true rank.
     """
     return service_load.daily_latency(Inputs(spark, data_dir)["responses"])
-
-
-def _next_batch(inputs: Inputs) -> date:
-    batch_date = worklists.next_batch_date(inputs.so_far("crawl_runs"))
-    if batch_date is None:
-        raise ValueError("no batch has been scheduled yet, so batch_date must be given")
-    return batch_date

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refundery.functions.dates import HISTORY_START, batch_window, day_or_latest, is_due_day, next_due_day
+from refundery.functions.ids import normalize_id
 from refundery.functions.outcomes import has_failed
 from refundery.operators.groups import greatest_per_key
 from refundery.plans.calls import SCHEDULED, distinct_calls, runs_of_type, with_run
@@ -67,3 +68,23 @@ def stale_taxpayers(
         F.min(F.coalesce("data_transmissao", F.lit(HISTORY_START))).alias("data_inicial"),
         F.max(F.coalesce("data_transmissao", "as_of")).alias("data_final"),
     )
+
+
+def catch_up_requests(gaps: DataFrame, stale: DataFrame) -> DataFrame:
+    """One request per taxpayer, wide enough for all its uncovered days and its stale claims."""
+    uncovered = gaps.withColumnsRenamed({"gap_start": "data_inicial", "gap_end": "data_final"})
+    unchecked = stale.withColumn("tax_id", normalize_id(F.col("cnpj").cast("string")))
+    requests = uncovered.unionByName(unchecked, allowMissingColumns=True).groupBy("tax_id").agg(
+        F.min("data_inicial").alias("data_inicial"),
+        F.max("data_final").alias("data_final"),
+        F.count("gap_days").alias("gaps"),
+        F.sum("gap_days").alias("gap_days"),
+        F.sum("stale_claims").alias("stale_claims"),
+    )
+    return requests.fillna(0)
+
+
+def as_id_file(requests: DataFrame, file_name: str) -> tuple[DataFrame, date | None]:
+    """A worklist's ids in the form of an id file, and the first day that any request asks for."""
+    first_day = requests.agg(F.min("data_inicial").cast("date")).first()[0]
+    return requests.select(F.lit(file_name).alias("file_name"), F.col("tax_id").alias("content")), first_day

@@ -10,59 +10,68 @@ from refundery.storage.scratch import materialize
 _JUMPS_PER_PASS = 3
 
 
-def trace_parents(links: DataFrame) -> DataFrame:
-    """Follow `parent` from every `node` to the end of its path, by pointer jumping.
+def trace_parents(nodes: DataFrame) -> DataFrame:
+    """Follow `parent`, which may be null, from every `node` to the end of its path.
 
-    `links` has one row per node. The result has, for each node:
+    The result has, for each node:
 
     - `ending`: 'complete' if the last node has no parent, 'broken' if its parent is not a node,
       'loop' if the path never ends
     - `root`, `hops`: the last node and the steps to it, null for a loop
-    - `anchor`: a value that exactly the connected nodes share: the root, the missing parent, or
-      the least node on the loop
+    - `anchor`: as in `follow_links`
+
+    Nodes without a parent, usually most of them, stay out of the passes and are joined once.
     """
-    paths = materialize(
-        links.select(
-            "node",
-            F.col("node").alias("last"),
-            F.col("parent").alias("next"),
-            F.lit(0).alias("hops"),
-            F.col("node").alias("least"),
-            F.when(F.col("parent").isNull(), "complete").alias("ending"),
-        )
+    nodes = materialize(nodes.select("node", "parent"))
+    roots = nodes.where(F.col("parent").isNull()).select(F.col("node").alias("anchor"), F.col("node").alias("root"))
+    paths = skew_join(follow_links(nodes.dropna()), roots, ["anchor"], "left")
+    is_complete, ends = F.col("root").isNotNull(), ~F.col("loops")
+    traced = paths.select(
+        "node",
+        F.when(is_complete, "complete").when(ends, "broken").otherwise("loop").alias("ending"),
+        F.when(ends, F.coalesce("root", "last")).alias("root"),
+        F.when(ends, F.col("hops") + is_complete.cast("int")).alias("hops"),
+        "anchor",
     )
-    ending = F.col("ending")
-    finished, moving = paths.where(ending.isNotNull()), paths.where(ending.isNull())
+    return traced.unionByName(roots.withColumns({"node": F.col("root"), "ending": F.lit("complete"), "hops": F.lit(0)}))
+
+
+def follow_links(links: DataFrame) -> DataFrame:
+    """Follow links `(node, parent)`, at most one per node, as far as they go, by pointer jumping.
+
+    The result has, for each node:
+
+    - `loops`: whether its path never ends
+    - `last`, `hops`: the last node with a link on a path that ends, and the steps to it
+    - `anchor`: a value that exactly the connected nodes share: the parent of `last`, or the least
+      node on the loop
+    """
+    node, loops = F.col("node"), F.col("loops")
+    unknown = F.lit(None).cast("boolean")
+    start = {"last": node, "next": F.col("parent"), "hops": F.lit(0), "least": node, "loops": unknown}
+    moving = materialize(links.withColumns(start).select("node", *start))
+    finished = moving.limit(0)
     while not moving.isEmpty():
-        known = finished.unionByName(moving).select(
-            F.col("node").alias("_target"), F.struct("last", "next", "hops", "least", "ending").alias("ahead")
-        )
+        known = finished.unionByName(moving).select(node.alias("_target"), F.struct(*start).alias("ahead"))
         for _ in range(_JUMPS_PER_PASS):
             moving = _jump(moving, known)
         paths = materialize(moving)
-        finished, moving = finished.unionByName(paths.where(ending.isNotNull())), paths.where(ending.isNull())
-    return finished.select(
-        "node",
-        "ending",
-        F.when(ending != "loop", F.col("last")).alias("root"),
-        F.when(ending != "loop", F.col("hops")).alias("hops"),
-        F.when(ending == "loop", F.col("least")).otherwise(F.coalesce("next", "last")).alias("anchor"),
-    )
+        finished, moving = finished.unionByName(paths.where(loops.isNotNull())), paths.where(loops.isNull())
+    anchor = F.when(loops, F.col("least")).otherwise(F.col("next"))
+    return finished.select("node", "loops", "last", "hops", anchor.alias("anchor"))
 
 
 def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend every unfinished path by the known path of its next node.
+    """Extend every unfinished path, whose `loops` is still null, by the known path of its next node.
 
     If both parts have the same least node, that node was passed twice. Then the path has gone
     all the way around a loop, and that node is the least on it.
     """
-    unfinished, ahead = F.col("ending").isNull(), F.col("ahead")
+    unfinished, ahead = F.col("loops").isNull(), F.col("ahead")
     # Finished paths look up their own node, so they do not pile up under a null key.
     target = F.when(unfinished, F.col("next")).otherwise(F.col("node"))
-    ending_ahead = (
-        F.when(ahead.isNull(), "broken").when(ahead["least"] == F.col("least"), "loop").otherwise(ahead["ending"])
-    )
-    least_ahead = F.when(ahead["ending"] == "loop", ahead["least"]).otherwise(F.least("least", ahead["least"]))
+    loops = F.when(ahead.isNull(), False).when(ahead["least"] == F.col("least"), True).otherwise(ahead["loops"])
+    least = F.when(ahead["loops"], ahead["least"]).otherwise(F.least("least", ahead["least"]))
 
     def extended(name: str, value: Column) -> Column:
         return F.when(unfinished & ahead.isNotNull(), value).otherwise(F.col(name)).alias(name)
@@ -72,8 +81,8 @@ def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:
         extended("last", ahead["last"]),
         extended("next", ahead["next"]),
         extended("hops", F.col("hops") + 1 + ahead["hops"]),
-        extended("least", least_ahead),
-        F.coalesce("ending", ending_ahead).alias("ending"),
+        extended("least", least),
+        F.coalesce("loops", loops).alias("loops"),
     )
 
 
@@ -88,7 +97,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = materialize(_distinct_descending(edges))
     while not remaining.isEmpty():
         hooks = remaining.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        contraction = trace_parents(hooks).select("node", F.col("anchor").alias("component"))
+        contraction = follow_links(hooks).select("node", F.col("anchor").alias("component"))
         contractions.append(contraction)
         contracted = _relabel(_relabel(remaining, "a", contraction), "b", contraction)
         remaining = materialize(_distinct_descending(contracted))

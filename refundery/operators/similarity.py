@@ -50,7 +50,7 @@ def similar_pairs(members: DataFrame, threshold: float, signature_tokens: int =
 
 
 def _rare_tokens_first(members: DataFrame) -> DataFrame:
-    counted = skew_join(members, members.groupBy("token").count(), ["token"])
+    counted = _spread(skew_join(members, members.groupBy("token").count(), ["token"]), "id")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))
     return counted.groupBy("id").agg(by_rarity["token"].alias("tokens"), F.count("*").alias("size"))
 
@@ -58,9 +58,7 @@ def _rare_tokens_first(members: DataFrame) -> DataFrame:
 def _candidates(ordered: DataFrame, ratio: Fraction, signature_tokens: int) -> DataFrame:
     """Pairs that share a signature early enough in both sets to still reach the threshold."""
     size = F.col("size")
-    tasks = int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Signatures and pairs outgrow their input, so the task count is fixed, not sized by that input.
-    ordered = ordered.repartition(tasks, "id")
+    ordered = _spread(ordered, "id")
 
     def signatures(least_overlap: Column, least_partner: Column) -> DataFrame:
         short = _signatures(ordered.where(least_partner <= _COMBINATION_SIZE_LIMIT), least_overlap, signature_tokens)
@@ -75,7 +73,7 @@ def _candidates(ordered: DataFrame, ratio: Fraction, signature_tokens: int) -> D
 
     def in_blocks(signed: DataFrame, block: Column) -> DataFrame:
         placed = skew_join(signed, crowds, ["signature"], "left").withColumn("block", block)
-        return placed.repartition(tasks, "signature", "block")
+        return _spread(placed, "signature", "block")
 
     smaller = in_blocks(smaller, F.pmod(F.xxhash64("id"), blocks)).alias("s")
     larger = in_blocks(larger, F.explode(F.sequence(F.lit(0), blocks - 1))).alias("l")
@@ -108,6 +106,11 @@ def _signatures(ordered: DataFrame, least_overlap: Column, length: int) -> DataF
     return signed.select("id", "size", "signature", (length + F.col("size") - F.col("position")).alias("best_overlap"))
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into a fixed number of tasks, for work that outgrows the bytes Spark would size them by."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _needed_overlap(size_a: Column, size_b: Column, ratio: Fraction) -> Column:
     return _share_of(size_a + size_b, ratio / (1 + ratio))
 

@@ -1,6 +1,7 @@
 """Bronze: the records inside landed bodies, flat and uncleaned, read with a declared schema."""
 
 from collections.abc import Collection, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,16 @@ def bronze_records(
     answers = responses.where(may_hold_records()).select("response_id", *keep, "body")
     if once:
         answers = answers.dropDuplicates(["response_id"])
-    records = answers.select("response_id", *keep, F.inline(parse_records(F.col("body"), wanted)))
+    records = answers.select("response_id", *keep, F.inline(_parsed_body(wanted)))
     return flatten(records.select("response_id", *keep, "record_no", "record.*"))
 
 
 def with_record_id(records: DataFrame) -> DataFrame:
     """Add `record_id`, one number that orders records by their response and their place in it."""
     return records.withColumn("record_id", F.col("response_id").cast("decimal(19,0)") * 10**10 + F.col("record_no"))
+
+
+@cache
+def _parsed_body(record_type: T.StructType) -> Column:
+    """Kept, because building this large expression takes longer than a small batch takes to run."""
+    return parse_records(F.col("body"), record_type)

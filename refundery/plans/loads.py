@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refundery.functions.dates import batch_window
@@ -15,7 +15,7 @@ from refundery.operators.groups import greatest_per_key, skew_join
 from refundery.plans.bronze import bronze_records, with_record_id
 from refundery.plans.calls import FULL, SCHEDULED, responses_to, runs_of_type, with_closed_windows
 from refundery.plans.gold import refine
-from refundery.plans.publish import publish, require_mode
+from refundery.plans.publish import publish
 from refundery.plans.reports import outcome_report, with_data_flag
 from refundery.sources.id_lists import listed_ids
 from refundery.storage.formats import JSON_LINES
@@ -49,9 +49,6 @@ class Load:
     mode: str
     id: LoadId
 
-    def __post_init__(self) -> None:
-        require_mode(self.mode)
-
 
 def full_history(id_files: DataFrame, runs: DataFrame) -> Load:
     """Replace everything by what each id file's latest full crawl brought for the ids it lists."""
@@ -74,11 +71,12 @@ def scheduled_batch(runs: DataFrame, batch_date: date | None) -> Load:
     return _scheduled(runs_of_type(runs, SCHEDULED).where(F.col("batch_date") == F.lit(batch_date)), batch_date)
 
 
-def single_run(runs: DataFrame, run: Row, mode: str) -> Load:
+def single_run(runs: DataFrame, run_id: int, mode: str) -> Load:
     """Publish the answers of one of the logged `runs`."""
-    wanted = runs.where(F.col("run_id") == run.run_id).select("run_id", "batch_date")
+    run = runs.where(F.col("run_id") == run_id)
     # The start tells runs of one number apart if several logs feed the same serving table.
-    return Load(wanted, mode, LoadId(f"run-{run.run_id}-{run.started_at.isoformat()}"))
+    name = f"run-{run_id}-{run.first().started_at.isoformat()}"
+    return Load(run.select("run_id", "batch_date"), mode, LoadId(name))
 
 
 def last_scheduled_batch(runs: DataFrame) -> date | None:

@@ -14,7 +14,8 @@ from refundery.operators.flatten import column_at
 from refundery.operators.profile import describe, invalid_keys, preview, profile_text
 from refundery.plans.gold import SILVER_COLUMNS
 from refundery.plans.layers import read_layer, snapshot_counts
-from refundery.quality import claims, responses, silver
+from refundery.quality import claims, repairs, responses, silver
+from refundery.serving.status_history import status_sightings
 from refundery.sources.tables import Inputs
 from refundery.storage.lake import Lake
 
@@ -134,6 +135,27 @@ def duplicate_filings(spark: SparkSession, data_dir: str, *, within_days: int =
     return claims.refiled_credits(Inputs(spark, data_dir)["bronze_claims"], within_days)
 
 
+def taxpayer_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a taxpayer for served rows that lost theirs, because gold takes only plain integer ids.
+
+    Returns per claim and folded name the `lost_rows`, and the `cnpj` that most other rows of the
+    'same_claim' or else the 'same_name' have. It is null if neither gives a majority.
+    """
+    return repairs.recovered_taxpayers(Inputs(spark, data_dir)["served_claims"])
+
+
+def status_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the statuses that `status_codes` lacks, which put their claims into phase 'unknown'.
+
+    Returns each with its rows and dates. If it differs from a known status only in case, accents,
+    spaces or punctuation, that `likely_status` and its phase are given, ready to be added.
+    """
+    inputs = Inputs(spark, data_dir)
+    served = status_sightings(inputs["served_claims"], "data_processamento")
+    pending = status_sightings(inputs["bronze_claims"], "batch_date")
+    return repairs.unknown_statuses(served.unionByName(pending), inputs["status_codes"])
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each run's rows on their way to gold, showing where they are lost or repeated.
 

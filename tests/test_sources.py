@@ -18,6 +18,7 @@ from refundery.sources.landing import response_line
 from refundery.sources.service import Service
 from refundery.sources.tables import Inputs
 from tests.compare import in_order, rows_of
+from tests.tables import crawl_run, response, write_tables
 
 
 def test_a_folder_of_text_files_reads_like_the_table(spark, odd_dir, tmp_path):
@@ -129,6 +130,17 @@ def test_a_crawl_reaches_the_serving_table_once_and_feeds_the_other_jobs(spark,
     assert rows_of(amendment_chains(spark, lake.root)) == [(served[0][0], served[0][0], 0, "complete")]
 
 
+def test_crawling_the_catch_up_worklist_closes_the_gaps(spark, tmp_path):
+    runs = [crawl_run(1, date(2025, 3, 1)), crawl_run(2, date(2025, 3, 9))]
+    responses = [response(1, status=503), response(2, run_id=2), response(3, run_id=2, tax_id="00000000000005")]
+    root = write_tables(tmp_path, crawl_runs=runs, responses=responses)
+    needed = rows_of(jobs.catch_up_worklist(spark, root, root=root))
+    assert needed == [("00000000000191", date(2025, 2, 27), date(2025, 3, 6), 1, 8, 0)]
+    landed = jobs.service_fetch(spark, root, root=root, service=echoing_service(), worklist="catch_up")
+    assert rows_of(landed.select("run_id", "tax_id")) == [(3, "00000000000191")]
+    assert jobs.catch_up_worklist(spark, root, root=root).isEmpty()
+
+
 def test_a_first_crawl_needs_a_date(spark, empty_dir):
     with pytest.raises(ValueError, match="batch_date"):
         jobs.service_fetch(spark, empty_dir, service=echoing_service(), run_id=1, ids=["191"])
