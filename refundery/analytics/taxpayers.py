@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from refundery.functions.ids import group_root, normalize_id, tax_id_or_null
 from refundery.functions.text import fold_name, trigrams
 from refundery.operators.graph import connected_components
-from refundery.operators.groups import skew_join, top_per_key
+from refundery.operators.groups import top_per_key
+from refundery.operators.joins import skew_join
 from refundery.operators.similarity import similar_pairs
 from refundery.plans.claims import PHASES, current_claims, latest_records, with_phase
 from refundery.sources.id_lists import listed_ids

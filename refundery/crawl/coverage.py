@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from refundery.functions.dates import year_first_date
 from refundery.functions.ids import digits, has_digits
 from refundery.functions.outcomes import has_failed
-from refundery.operators.groups import skew_join
+from refundery.operators.joins import skew_join
 from refundery.plans.bronze import bronze_records
 from refundery.plans.calls import FULL, SCHEDULED, runs_of_type, with_run
 from refundery.storage.scratch import materialize

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from refundery.crawl import coverage, crawler, runs, service_load, worklists
 from refundery.functions.dates import batch_window, history_window
 from refundery.functions.ids import PLACEHOLDER_ID, id_verdict
+from refundery.functions.outcomes import has_failed
 from refundery.operators.similarity import similar_pairs
 from refundery.plans import loads
 from refundery.plans.layers import serving_table
@@ -155,6 +156,8 @@ def crawl_and_load(
         since=since,
         run_id=run_id,
     )
+    if mode == "replace" and responses.where(~has_failed()).isEmpty():
+        raise RuntimeError(f"no call of run {run_id} succeeded, so the serving table was not replaced")
     load = loads.single_run(landing["crawl_runs"], run_id, mode)
     return loads.run_load(load, responses, lake, target or serving_table(Inputs(spark, data_dir), lake))["serving"]
 

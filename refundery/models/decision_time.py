@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from refundery.analytics.lifecycle import followed_claims
 from refundery.models.training import is_held_out, report_errors
-from refundery.operators.groups import skew_join
+from refundery.operators.joins import skew_join
 from refundery.storage.lake import Lake
 from refundery.storage.scratch import materialize
 

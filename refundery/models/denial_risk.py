@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from refundery.functions.ids import digits_or_null
 from refundery.models.training import fit_and_score, is_held_out, report_errors
-from refundery.operators.groups import skew_join
+from refundery.operators.joins import skew_join
 from refundery.plans.claims import DECIDED_PHASES, latest_records, with_phase
 from refundery.storage.lake import Lake
 from refundery.storage.scratch import materialize

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refundery.functions.ids import digits_or_null, tax_id_or_null
-from refundery.operators.groups import skew_join
+from refundery.operators.joins import skew_join
 from refundery.plans.claims import DECIDED_PHASES, latest_records, with_phase
 from refundery.storage.scratch import materialize
 

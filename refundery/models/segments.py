@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refundery.operators.groups import skew_join
+from refundery.operators.joins import skew_join
 from refundery.plans.claims import current_claims
 from refundery.storage.lake import Lake
 from refundery.storage.scratch import materialize

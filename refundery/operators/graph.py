@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refundery.operators.groups import skew_join
+from refundery.operators.joins import skew_join
 from refundery.storage.scratch import materialize
 
 # Each pass joins this often to one stored state, which multiplies the distance covered by four.

@@ -48,24 +48,3 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     across_blocks = Window.partitionBy(*keys, inner_block).orderBy(*order)
     linked = marked.withColumn("previous", F.coalesce("previous", before.over(across_blocks)))
     return linked.drop("_block", "_followed")
-
-
-def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always free to split.
-
-    Spark broadcasts a side that it measures as small, and otherwise splits oversized partitions,
-    but not if the join shares its shuffle with an aggregation on the same keys. Joining on the
-    keys' hash as well matches the same rows and gives the join a shuffle of its own.
-    """
-    route = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    routed = rows.withColumn("_route", route)
-    return routed.join(other.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
-
-
-def span_of(rows: DataFrame, column: str) -> Column:
-    """The condition that `column` lies between the least and the greatest value it has in `rows`.
-
-    Applied before a join on an id that grows with time, it lets the scan skip all older files.
-    """
-    least, greatest = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(least), F.lit(greatest))

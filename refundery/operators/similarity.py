@@ -10,15 +10,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refundery.operators.groups import skew_join
+from refundery.operators.joins import fan_out_join, skew_join, spread
 from refundery.storage.scratch import materialize
 
 # Larger sets are signed by single tokens, since their token combinations would be too many.
 _COMBINATION_SIZE_LIMIT = 96
 
-# A signature that more sets share is cut into blocks of this size, which join in different tasks.
-_BLOCK_SIZE = 256
-
 
 def similar_pairs(members: DataFrame, threshold: float, signature_tokens: int = 1) -> DataFrame:
     """Every pair of sets whose Jaccard similarity is at least `threshold`.
@@ -50,7 +47,7 @@ def similar_pairs(members: DataFrame, threshold: float, signature_tokens: int =
 
 
 def _rare_tokens_first(members: DataFrame) -> DataFrame:
-    counted = _spread(skew_join(members, members.groupBy("token").count(), ["token"]), "id")
+    counted = spread(skew_join(members, members.groupBy("token").count(), ["token"]), "id")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))
     return counted.groupBy("id").agg(by_rarity["token"].alias("tokens"), F.count("*").alias("size"))
 
@@ -58,31 +55,23 @@ def _rare_tokens_first(members: DataFrame) -> DataFrame:
 def _candidates(ordered: DataFrame, ratio: Fraction, signature_tokens: int) -> DataFrame:
     """Pairs that share a signature early enough in both sets to still reach the threshold."""
     size = F.col("size")
-    ordered = _spread(ordered, "id")
+    ordered = spread(ordered, "id")
 
     def signatures(least_overlap: Column, least_partner: Column) -> DataFrame:
         short = _signatures(ordered.where(least_partner <= _COMBINATION_SIZE_LIMIT), least_overlap, signature_tokens)
         return short.unionByName(_signatures(ordered.where(size > _COMBINATION_SIZE_LIMIT), least_overlap, 1))
 
-    smaller = signatures(_needed_overlap(size, size, ratio), size)
-    larger = signatures(_share_of(size, ratio), _share_of(size, ratio))
-
-    crowds = smaller.groupBy("signature").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("blocks"))
-    crowds = materialize(crowds.where(F.col("blocks") > 1))
-    blocks = F.coalesce("blocks", F.lit(1))
-
-    def in_blocks(signed: DataFrame, block: Column) -> DataFrame:
-        placed = skew_join(signed, crowds, ["signature"], "left").withColumn("block", block)
-        return _spread(placed, "signature", "block")
+    def packed(signed: DataFrame, name: str) -> DataFrame:
+        return signed.select("signature", F.struct("size", "id", "best_overlap").alias(name))
 
-    smaller = in_blocks(smaller, F.pmod(F.xxhash64("id"), blocks)).alias("s")
-    larger = in_blocks(larger, F.explode(F.sequence(F.lit(0), blocks - 1))).alias("l")
-    in_size_order = F.struct("s.size", "s.id") < F.struct("l.size", "l.id")
-    needed = _needed_overlap(F.col("s.size"), F.col("l.size"), ratio)
+    smaller = packed(signatures(_needed_overlap(size, size, ratio), size), "small")
+    larger = packed(signatures(_share_of(size, ratio), _share_of(size, ratio)), "large")
+    in_size_order = F.struct("small.size", "small.id") < F.struct("large.size", "large.id")
+    needed = _needed_overlap(F.col("small.size"), F.col("large.size"), ratio)
     return (
-        larger.join(smaller, ["signature", "block"])
-        .where((F.least("s.best_overlap", "l.best_overlap") >= needed) & in_size_order)
-        .select(F.least("s.id", "l.id").alias("id_a"), F.greatest("s.id", "l.id").alias("id_b"))
+        fan_out_join(smaller, larger, "signature", spread_by="small.id")
+        .where((F.least("small.best_overlap", "large.best_overlap") >= needed) & in_size_order)
+        .select(F.least("small.id", "large.id").alias("id_a"), F.greatest("small.id", "large.id").alias("id_b"))
         .distinct()
     )
 
@@ -106,11 +95,6 @@ def _signatures(ordered: DataFrame, least_overlap: Column, length: int) -> DataF
     return signed.select("id", "size", "signature", (length + F.col("size") - F.col("position")).alias("best_overlap"))
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle into a fixed number of tasks, for work that outgrows the bytes Spark would size them by."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def _needed_overlap(size_a: Column, size_b: Column, ratio: Fraction) -> Column:
     return _share_of(size_a + size_b, ratio / (1 + ratio))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refundery.operators.groups import skew_join, span_of
+from refundery.operators.joins import skew_join, span_of
 
 SCHEDULED = "scheduled"
 FULL = "full"

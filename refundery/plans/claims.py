@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refundery.functions.ids import digits, has_digits
-from refundery.operators.groups import greatest_per_key, skew_join
+from refundery.operators.groups import greatest_per_key
+from refundery.operators.joins import skew_join
 from refundery.plans.gold import refine
 from refundery.schemas import CLAIM_ATTRIBUTES
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refundery.functions.dates import batch_window
-from refundery.operators.groups import greatest_per_key, skew_join
+from refundery.operators.groups import greatest_per_key
+from refundery.operators.joins import skew_join
 from refundery.plans.bronze import bronze_records, with_record_id
 from refundery.plans.calls import FULL, SCHEDULED, responses_to, runs_of_type, with_closed_windows
 from refundery.plans.gold import refine

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refundery.operators.groups import skew_join
+from refundery.operators.joins import skew_join
 from refundery.plans.bronze import bronze_records
 from refundery.plans.calls import SCHEDULED, responses_to, runs_of_type
 from refundery.plans.gold import SILVER_COLUMNS, refine

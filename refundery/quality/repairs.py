@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refundery.functions.text import fold_name
-from refundery.operators.groups import greatest_per_key, skew_join
+from refundery.operators.groups import greatest_per_key
+from refundery.operators.joins import skew_join
 
 
 def recovered_taxpayers(served: DataFrame) -> DataFrame:

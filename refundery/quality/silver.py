@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from refundery.functions.arrays import findings
 from refundery.functions.dates import year_first_date
 from refundery.functions.ids import has_digits, plain_integer
-from refundery.operators.groups import skew_join
+from refundery.operators.joins import skew_join
 
 # How far a batch's share of bad records may lie above the usual share.
 BAD_SHARE_TOLERANCE = 0.1

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refundery.operators.groups import skew_join
+from refundery.operators.joins import skew_join
 from refundery.plans.claims import current_claims
 from refundery.schemas import CLAIM_ATTRIBUTES, GOLD_COLUMNS
 from refundery.sources.id_lists import listed_ids

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refundery.functions.outcomes import call_detail, is_error, is_refused
-from refundery.operators.groups import skew_join
+from refundery.operators.joins import skew_join
 from refundery.storage.lake import Lake
 from refundery.storage.table import LoadId
 from refundery.streaming.micro_batches import RevisedGroups, run_stream, stored_rows, unseen_responses

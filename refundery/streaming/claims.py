@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refundery.functions.ids import digits, has_digits
-from refundery.operators.groups import skew_join, with_previous
+from refundery.operators.groups import with_previous
+from refundery.operators.joins import skew_join
 from refundery.plans.bronze import bronze_records
 from refundery.storage.lake import Lake
 from refundery.storage.table import LoadId

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refundery.operators.groups import skew_join, span_of
+from refundery.operators.joins import skew_join, span_of
 from refundery.session import no_rows
 from refundery.storage.files import Location
 from refundery.storage.table import LoadId

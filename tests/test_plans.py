@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refundery.catalog import JOBS
-from refundery.operators.groups import greatest_per_key, skew_join, top_per_key, with_previous
+from refundery.operators.groups import greatest_per_key, top_per_key, with_previous
+from refundery.operators.joins import fan_out_join, skew_join
 from refundery.plans.bronze import bronze_records
 from refundery.plans.calls import responses_to
 from refundery.plans.gold import SILVER_COLUMNS, refine
 from refundery.plans.reports import outcome_report, with_data_flag
 from refundery.session import temporary_settings
 from refundery.sources.tables import Inputs
-from tests.compare import executed_plan
+from tests.compare import executed_plan, rows_of
 
 ROWS = 90_000
 
@@ -108,6 +109,13 @@ def test_a_hot_key_is_split_even_in_a_join_with_its_own_totals(skewed, as_if_lar
     assert largest_share(skew_join(skewed, totals, ["key"])) < 0.05
 
 
+def test_a_key_that_is_common_on_both_sides_is_joined_in_many_tasks(spark, skewed, as_if_large):
+    partners = spark.createDataFrame([(0, "a"), (0, "b"), (0, "c"), (1, "d"), (None, "e")], "key bigint, name string")
+    joined = fan_out_join(skewed, partners, "key", spread_by="id")
+    assert rows_of(joined) == rows_of(partners.join(skewed, "key"))
+    assert largest_share(joined) < 0.1
+
+
 def test_no_task_orders_a_whole_hot_key(skewed, as_if_large):
     assert largest_share(with_previous(skewed, ["key"], ["id"], ["id"])) < 0.2
 

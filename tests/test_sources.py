@@ -141,6 +141,12 @@ def test_crawling_the_catch_up_worklist_closes_the_gaps(spark, tmp_path):
     assert jobs.catch_up_worklist(spark, root, root=root).isEmpty()
 
 
+def test_a_crawl_without_any_answer_does_not_empty_the_serving_table(spark, odd_dir, lake):
+    with pytest.raises(RuntimeError, match="not replaced"):
+        jobs.crawl_and_load(spark, odd_dir, root=lake.root, service=echoing_service(), ids=["2", "7"], mode="replace")
+    assert not lake.serving().exists()
+
+
 def test_a_first_crawl_needs_a_date(spark, empty_dir):
     with pytest.raises(ValueError, match="batch_date"):
         jobs.service_fetch(spark, empty_dir, service=echoing_service(), run_id=1, ids=["191"])
