@@ -5,6 +5,7 @@ when one element has the wrong shape. These expressions accept exactly the JSON
 only the value that does not fit.
 """
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -18,8 +19,6 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = f"end_{uuid.uuid4().hex}"
 
 _GAP = r"[ \t\r\n]*+"
-_OPENS_ARRAY = rf"\A{_GAP}\["
-_OPENS_OBJECT = rf"\A{_GAP}\{{"
 _ZERO = r"-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?"
 _EMPTY = rf'\A{_GAP}(?:\[{_GAP}\]|\{{{_GAP}\}}|""|null|false|{_ZERO}){_GAP}\z'
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
@@ -29,14 +28,14 @@ _MARKED_STRING_LITERAL = r'"~((?:[^"\\]++|\\.)*+)"'
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one valid JSON value. False for null."""
     # A list of objects, the usual case, can be checked without building any value inside them.
-    is_object_list = text.startswith("[{") & parse_exactly(text, T.ArrayType(T.StructType())).isNotNull()
-    items = F.from_json(_between("[", text, f',"{_END}"]'), "array<string>", _STRICT)
-    return F.when(is_object_list, True).otherwise(F.slice(items, 2, 2).eqNullSafe(F.array(F.lit(_END))))
+    is_object_list = text.startswith("[{") & _is_one_value(text, f"array<struct<{_END}:int>>", f'[{{"{_END}":1}}]')
+    return F.when(is_object_list, True).otherwise(_is_one_value(text, "string", f'"{_END}"'))
 
 
 def is_empty_json(text: Column) -> Column:
     """Whether a text is JSON for nothing: `[]`, `{}`, `""`, `null`, `false` or a zero."""
-    return (text == "[]") | text.rlike(_EMPTY)
+    # The two usual answers are told apart first, since a pattern has to decode the whole text.
+    return (text == "[]") | (~text.startswith("[{") & text.rlike(_EMPTY))
 
 
 def parse_exactly(text: Column, data_type: T.DataType) -> Column:
@@ -58,7 +57,7 @@ def parse_elements(body: Column) -> Column:
     """The elements of a valid array, or a valid object by itself, as variants of whatever shape."""
     elements = parse_exactly(body, T.ArrayType(T.VariantType()))
     lone_object = F.array(parse_exactly(body, T.VariantType()))
-    return F.when(body.rlike(_OPENS_ARRAY), elements).when(body.rlike(_OPENS_OBJECT), lone_object)
+    return F.when(_opens_with(body, "["), elements).when(_opens_with(body, "{"), lone_object)
 
 
 def parse_records(body: Column, record_type: T.StructType) -> Column:
@@ -87,9 +86,22 @@ def parse_records(body: Column, record_type: T.StructType) -> Column:
     )
 
 
+def _is_one_value(text: Column, item_type: str, end: str) -> Column:
+    """Whether `[text, end]` parses as a list of `item_type` in which `end` comes second and last."""
+
+    def items(json_list: Column) -> Column:
+        return F.from_json(json_list, f"array<{item_type}>", _STRICT)
+
+    return F.slice(items(_between("[", text, f",{end}]")), 2, 2).eqNullSafe(items(F.lit(f"[{end}]")))
+
+
+def _opens_with(text: Column, bracket: str) -> Column:
+    return text.startswith(bracket) | text.rlike(rf"\A{_GAP}{re.escape(bracket)}")
+
+
 def _as_json_array(body: Column) -> Column:
     """A valid array as it is, a valid object as an array of one, and null for any other text."""
-    listed = F.when(body.rlike(_OPENS_ARRAY), body).when(body.rlike(_OPENS_OBJECT), _between("[", body, "]"))
+    listed = F.when(_opens_with(body, "["), body).when(_opens_with(body, "{"), _between("[", body, "]"))
     return F.when(is_json(body), listed)
 
 

@@ -49,7 +49,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def span_of(rows: DataFrame, column: str) -> Column:
     """The condition that `column` lies between the least and the greatest value it has in `rows`.
 
-    Applied before a join on an id that grows with time, it lets the scan skip all older files.
+    Applied before a join on a date, or an id that grows with time, it lets the scan skip all older files.
     """
     least, greatest = rows.agg(F.min(column), F.max(column)).first()
     return F.col(column).between(F.lit(least), F.lit(greatest))

@@ -1,12 +1,15 @@
 """Checks on silver records and batches, by the same rules that gold is built with."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refundery.functions.arrays import findings
 from refundery.functions.dates import year_first_date
 from refundery.functions.ids import has_digits, plain_integer
-from refundery.operators.joins import skew_join
+from refundery.operators.joins import skew_join, span_of
 
 # How far a batch's share of bad records may lie above the usual share.
 BAD_SHARE_TOLERANCE = 0.1
@@ -15,15 +18,14 @@ BAD_SHARE_TOLERANCE = 0.1
 def damaged_records(silver: DataFrame) -> DataFrame:
     """The records that gold drops or misreads, whole, with a `(reason, raw_value)` list `problems`."""
     number, taxpayer, filed = F.col("numero_perdcomp"), F.col("contribuinte_ni"), F.col("data_transmissao")
-    problems = findings(
-        "reason",
-        "raw_value",
-        no_number=(number.isNull() | ~has_digits(number), number),
-        cnpj_lost=(taxpayer.isNotNull() & plain_integer(taxpayer).isNull(), taxpayer),
-        date_lost=(filed.isNotNull() & year_first_date(filed).isNull(), filed),
-        date_in_future=(year_first_date(filed) > F.col("batch_date"), filed),
-    )
-    return silver.withColumn("problems", problems).where(F.size("problems") > 0)
+    checks = {
+        "no_number": (number.isNull() | ~has_digits(number), number),
+        "cnpj_lost": (taxpayer.isNotNull() & plain_integer(taxpayer).isNull(), taxpayer),
+        "date_lost": (filed.isNotNull() & year_first_date(filed).isNull(), filed),
+        "date_in_future": (year_first_date(filed) > F.col("batch_date"), filed),
+    }
+    is_damaged = reduce(or_, (condition for condition, _ in checks.values()))
+    return silver.where(is_damaged).withColumn("problems", findings("reason", "raw_value", **checks))
 
 
 def batch_verdicts(bronze: DataFrame, tolerance: float = BAD_SHARE_TOLERANCE) -> DataFrame:
@@ -50,5 +52,6 @@ def batch_verdicts(bronze: DataFrame, tolerance: float = BAD_SHARE_TOLERANCE) ->
 def split_by_verdict(bronze: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records of the batches that passed every check, and those of all other batches."""
     failed = verdicts.where(~F.col("passed")).select("batch_date")
-    passed, held = (skew_join(bronze, failed, ["batch_date"], how) for how in ("left_anti", "left_semi"))
+    passed = skew_join(bronze, failed, ["batch_date"], "left_anti")
+    held = skew_join(bronze.where(span_of(failed, "batch_date")), failed, ["batch_date"], "left_semi")
     return passed.select(*bronze.columns), held.select(*bronze.columns)

@@ -20,8 +20,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Clocks in this zone skip an hour on 2025-03-09, which no result may notice.
         "spark.sql.session.timeZone": "America/New_York",
-        # Thousands of tiny queries spend their time being compiled and opening files.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # These only lower the fixed cost of thousands of tiny queries.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.shuffle.sort.bypassMergeThreshold": "2",
     }
     session = SparkSession.builder.master("local[*]").config(map=session_options() | settings).getOrCreate()

@@ -41,14 +41,21 @@ def random_json(draw: random.Random, data_type: T.DataType) -> str:
     return draw.choice(SCALARS if isinstance(data_type, T.StringType) else ["5", "null"])
 
 
+def garble(draw: random.Random, body: str) -> str:
+    """The body with one character dropped, or with a stray one put in."""
+    at = draw.randrange(2, len(body))
+    return body[:at] + draw.choice([body[at + 1 :], draw.choice('[]{}",:\\') + body[at:]])
+
+
 @pytest.fixture(scope="module")
 def bodies() -> list[str | None]:
     draw = random.Random(1)
     shapes = [T.ArrayType(SERVICE_RECORD)] * 3 + [SERVICE_RECORD]
     whole = [draw.choice(["", "", "\n "]) + random_json(draw, draw.choice(shapes)) for _ in range(2000)]
     cut = [body[: draw.randrange(len(body))] for body in whole[:300]]
+    garbled = [garble(draw, body) for body in whole[:1500] if body.startswith("[{")]
     long_string = json.dumps({"situacao": '\\"' * 100_000})
-    return [None, " [ ] ", "{\n}", "0e5", long_string, *SCALARS, *NEAR_MISSES, *whole, *cut]
+    return [None, " [ ] ", "{\n}", "0e5", long_string, *SCALARS, *NEAR_MISSES, *whole, *cut, *garbled]
 
 
 def parsed(body: str | None) -> object:
