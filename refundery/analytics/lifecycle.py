@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refundery.plans.claims import DECIDED_PHASES, with_phase
-from refundery.serving.status_history import daily_statuses
+from refundery.plans.claims import DECIDED_PHASES, daily_statuses, with_phase
 
 HORIZON_DAYS = (30, 60, 90, 180, 365)
 

@@ -1,9 +1,9 @@
-"""How likely a claim is to be denied, judged by what was known when it was filed."""
+"""How likely a claim is to be denied, judged by its filing and by its taxpayer's other claims."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refundery.functions.ids import digits_or_null
+from refundery.functions.ids import digits_or_null, tax_id_or_null
 from refundery.models.training import fit_and_score, is_held_out, report_errors
 from refundery.operators.joins import skew_join
 from refundery.plans.claims import DECIDED_PHASES, latest_records, with_phase
@@ -11,6 +11,10 @@ from refundery.storage.lake import Lake
 from refundery.storage.scratch import materialize
 
 _NAME = "denial_risk"
+_FOLDS = 10
+
+# Ordinary decisions assumed on top of a taxpayer's own, which keeps a short record near the average.
+_PRIOR_DECISIONS = 20
 
 
 def denial_probabilities(bronze: DataFrame, status_codes: DataFrame, lake: Lake) -> DataFrame:
@@ -18,25 +22,46 @@ def denial_probabilities(bronze: DataFrame, status_codes: DataFrame, lake: Lake)
 
     The baseline in the error report is the training denial rate of the claim's credit type.
     """
-    features = {
+    filing = {
         "tipo_credito": F.col("tipo_credito"),
         "tipo_documento": F.col("tipo_documento"),
-        "log_cents": F.round(F.log10(F.greatest("credito_valor_centavos", F.lit(1))), 1),
-        "log_debits": F.log1p(F.greatest(F.size("debitos"), F.lit(0))),
+        "log_cents": F.round(F.log10(F.greatest("credito_valor_centavos", F.lit(1)))),
+        "log_debits": F.round(F.log1p(F.greatest(F.size("debitos"), F.lit(0)))),
         "amends": digits_or_null("numero_retificado").isNotNull(),
         "borrows_credit": digits_or_null("credito_detentor_ni").isNotNull(),
     }
-    latest = latest_records(bronze, "situacao", *(value.alias(name) for name, value in features.items()))
+    tax_id = tax_id_or_null("contribuinte_ni").alias("tax_id")
+    latest = latest_records(bronze, "situacao", tax_id, *(value.alias(name) for name, value in filing.items()))
     decided = F.col("phase").isin(*DECIDED_PHASES)
-    label = F.when(decided, (F.col("phase") == "denied").cast("double"))
-    claims = materialize(with_phase(latest, status_codes).withColumn("label", label).drop("situacao"))
+    roles = {
+        "label": F.when(decided, (F.col("phase") == "denied").cast("double")),
+        "trains": decided & ~is_held_out(),
+        "fold": F.pmod(F.xxhash64("numero_perdcomp"), F.lit(_FOLDS)),
+    }
+    relevant = with_phase(latest, status_codes).where(decided | (F.col("phase") == "open"))
+    claims = materialize(relevant.withColumns(roles).drop("situacao"))
 
-    training = claims.where(decided & ~is_held_out())
-    to_score = claims.where((decided & is_held_out()) | (F.col("phase") == "open"))
-    scored = fit_and_score(_NAME, training, to_score, list(features), lake)
+    overall_rate = claims.where("trains").agg(F.avg("label")).first()[0] or 0.0
+    described = _with_track_record(claims, overall_rate)
+    features = [*filing, "track_record"]
+    scored = fit_and_score(_NAME, described.where("trains"), described.where("NOT trains"), features, lake)
 
-    type_rates = training.groupBy("tipo_credito").agg(F.avg("label").alias("baseline"))
+    type_rates = claims.where("trains").groupBy("tipo_credito").agg(F.avg("label").alias("baseline"))
     compared = skew_join(scored.where(decided), type_rates, ["tipo_credito"], "left")
-    overall_rate = training.select(F.avg("label")).scalar()
-    report_errors(_NAME, compared.withColumn("baseline", F.coalesce("baseline", overall_rate)), "squared", lake)
+    report_errors(_NAME, compared.fillna(overall_rate, "baseline"), "squared", lake)
     return scored.select("numero_perdcomp", "phase", F.col("estimate").alias("denial_probability"))
+
+
+def _with_track_record(claims: DataFrame, overall_rate: float) -> DataFrame:
+    """Add `track_record`: by how many tenths the taxpayer's denial rate lies above the overall one.
+
+    It is taken from the training claims of the other folds, so no outcome is used to predict itself.
+    """
+    outcome = F.when(F.col("trains"), F.col("label"))
+    folds = claims.dropna(subset="tax_id").groupBy("tax_id", "fold").agg(
+        F.count_if(outcome == 1).alias("denied"), F.count(outcome).alias("decided")
+    )
+    denied, decided = (F.sum(name).over(Window.partitionBy("tax_id")) - F.col(name) for name in ("denied", "decided"))
+    excess = (denied - overall_rate * decided) / (decided + _PRIOR_DECISIONS)
+    records = materialize(folds.select("tax_id", "fold", F.round(10 * excess, 1).alias("track_record")))
+    return skew_join(claims, records, ["tax_id", "fold"], "left").fillna(0.0, "track_record")

@@ -15,8 +15,8 @@ from refundery.storage.lake import Lake
 def denial_risk_model(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Learn from decided claims how likely each open claim is to be denied.
 
-    Only what was known at filing is used. Returns the `denial_probability` of open claims and of
-    the decided ones that were held out to measure the model.
+    The model sees the filing and how the taxpayer's other claims fared, never the claim's own status.
+    Returns the `denial_probability` of open claims and of the decided ones held out to measure it.
     """
     inputs = Inputs(spark, data_dir)
     return denial_probabilities(inputs["bronze_claims"], inputs["status_codes"], Lake(spark, root))

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Sequence
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +36,8 @@ def bronze_records(
     answers = responses.where(may_hold_records()).select("response_id", *keep, "body")
     if once:
         answers = answers.dropDuplicates(["response_id"])
-    records = answers.select("response_id", *keep, F.inline(_parsed_body(wanted)))
+    parsed = _parsed_body(responses.sparkSession.sparkContext, wanted)
+    records = answers.select("response_id", *keep, F.inline(parsed))
     return flatten(records.select("response_id", *keep, "record_no", "record.*"))
 
 
@@ -45,6 +47,6 @@ def with_record_id(records: DataFrame) -> DataFrame:
 
 
 @cache
-def _parsed_body(record_type: T.StructType) -> Column:
-    """Kept, because building this large expression takes longer than a small batch takes to run."""
+def _parsed_body(context: SparkContext, record_type: T.StructType) -> Column:
+    """Building this large expression takes longer than a small batch, so each `context` does it once."""
     return parse_records(F.col("body"), record_type)

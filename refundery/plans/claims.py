@@ -1,8 +1,8 @@
-"""From many sightings of a claim to the one row that counts, and to its phase."""
+"""From many sightings of a claim to the one row that counts, its daily status, and its phase."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refundery.functions.ids import digits, has_digits
@@ -45,6 +45,24 @@ def latest_gold(bronze: DataFrame) -> DataFrame:
     return greatest_per_key(gold, ["numero_perdcomp"], ["data_processamento", "record_id"]).drop("record_id")
 
 
+def status_sightings(rows: DataFrame, day_column: str) -> DataFrame:
+    """`(numero_perdcomp, day, situacao)` of bronze or gold rows, numbers reduced to their digits."""
+    return rows.where(has_digits("numero_perdcomp")).select(
+        digits("numero_perdcomp").alias("numero_perdcomp"), F.col(day_column).alias("day"), "situacao"
+    )
+
+
+def daily_statuses(sightings: DataFrame) -> DataFrame:
+    """A claim's greatest status on each day it has one, with `changed` since its previous day.
+
+    One row per day is left before the window, so the calendar bounds even the commonest claim.
+    """
+    with_status = sightings.dropna(subset="situacao")
+    daily = with_status.groupBy("numero_perdcomp", "day").agg(F.max("situacao").alias("situacao"))
+    earlier = F.lag("situacao").over(Window.partitionBy("numero_perdcomp").orderBy("day"))
+    return daily.withColumn("changed", ~F.col("situacao").eqNullSafe(earlier))
+
+
 def with_phase(claims: DataFrame, status_codes: DataFrame) -> DataFrame:
     """Add the `phase` of each row's exact `situacao`, 'unknown' where the codes lack it."""
     codes = status_codes.select("situacao", "phase")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from refundery.operators.flatten import column_at
 from refundery.operators.profile import describe, invalid_keys, preview, profile_text
+from refundery.plans.claims import status_sightings
 from refundery.plans.gold import SILVER_COLUMNS
 from refundery.plans.layers import read_layer, snapshot_counts
 from refundery.quality import claims, repairs, responses, silver
-from refundery.serving.status_history import status_sightings
 from refundery.sources.tables import Inputs
 from refundery.storage.lake import Lake
 

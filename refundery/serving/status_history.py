@@ -7,28 +7,10 @@ the period it falls into, so the history does not depend on the order of merges.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refundery.functions.ids import digits, has_digits
+from refundery.plans.claims import daily_statuses
 from refundery.storage.versioned import VersionedTable
 
 
-def status_sightings(rows: DataFrame, day_column: str) -> DataFrame:
-    """`(numero_perdcomp, day, situacao)` of bronze or gold rows, numbers reduced to their digits."""
-    return rows.where(has_digits("numero_perdcomp")).select(
-        digits("numero_perdcomp").alias("numero_perdcomp"), F.col(day_column).alias("day"), "situacao"
-    )
-
-
-def daily_statuses(sightings: DataFrame) -> DataFrame:
-    """A claim's greatest status on each day it has one, with `changed` since its previous day.
-
-    One row per day is left before the window, so the calendar bounds even the commonest claim.
-    """
-    with_status = sightings.dropna(subset="situacao")
-    daily = with_status.groupBy("numero_perdcomp", "day").agg(F.max("situacao").alias("situacao"))
-    earlier = F.lag("situacao").over(Window.partitionBy("numero_perdcomp").orderBy("day"))
-    return daily.withColumn("changed", ~F.col("situacao").eqNullSafe(earlier))
-
-
 def status_periods(sightings: DataFrame) -> DataFrame:
     """One row per claim and longest stretch of sighting days with the same status."""
     per_claim = Window.partitionBy("numero_perdcomp")

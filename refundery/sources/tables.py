@@ -19,8 +19,12 @@ SCHEMAS = {
     "status_codes": schemas.STATUS_CODES,
 }
 
-# Keeps a stream that starts on a long backlog from taking it in one enormous micro-batch.
-_FILES_PER_MICRO_BATCH = 10_000
+_STREAM_OPTIONS = {
+    # Keeps a stream that starts on a long backlog from taking it in one enormous micro-batch.
+    "maxFilesPerTrigger": "10000",
+    # By default a file is ignored if it was written a week before the newest one seen.
+    "maxFileAge": "36500d",
+}
 
 
 @dataclass(frozen=True)
@@ -69,5 +73,4 @@ class Inputs:
         if Location(self.spark, path).is_file():
             # A file stream takes only folders and patterns, so name the file by a pattern.
             path = f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", _FILES_PER_MICRO_BATCH)
-        return reader.parquet(path)
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**_STREAM_OPTIONS).parquet(path)

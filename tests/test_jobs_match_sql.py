@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from refundery.catalog import JOBS
@@ -10,7 +12,10 @@ SQL = {name: sql for name, job in JOBS.items() if (sql := statement_of(job))}
 
 
 @pytest.mark.parametrize("job", SQL)
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_job_matches_its_statement(spark, request, tables, job):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[job](spark, data_dir), data_dir, SQL[job])
+def test_job_matches_its_statement_on_realistic_odd_and_empty_tables(spark, sample_dir, odd_dir, empty_dir, job):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(JOBS[job](spark.newSession(), data_dir), data_dir, SQL[job])
+
+    # Small jobs mostly wait for their plans, so the three run side by side in sessions of their own.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [sample_dir, odd_dir, empty_dir]))

@@ -2,8 +2,9 @@
 
 import pytest
 
+from refundery.plans.claims import status_sightings
 from refundery.serving import jobs
-from refundery.serving.status_history import merge_sightings, status_periods, status_sightings
+from refundery.serving.status_history import merge_sightings, status_periods
 from refundery.sources.tables import Inputs
 from tests.compare import rows_of
 

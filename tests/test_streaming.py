@@ -1,6 +1,7 @@
 """Streaming jobs against plain Python, with rows landing out of order, twice, and across stops."""
 
 import json
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -176,6 +177,16 @@ def test_a_late_error_joins_two_bursts(spark, lake, landing):
     assert rows_of(joined) == [(1, START, START + timedelta(seconds=64), 7, 1)]
 
 
+def test_a_file_written_long_before_it_lands_is_still_taken(spark, lake, landing):
+    write_tables(landing, responses=[response(2, [{"numeroPerdcomp": "2"}])])
+    jobs.stream_bronze_ingest(spark, str(landing), root=lake.root)
+    taken = set(landing.glob("responses.parquet/*"))
+    write_tables(landing, responses=[response(1, [{"numeroPerdcomp": "1"}])])
+    (late_file,) = set(landing.glob("responses.parquet/*")) - taken
+    os.utime(late_file, (86_400, 86_400))
+    assert jobs.stream_bronze_ingest(spark, str(landing), root=lake.root).count() == 2
+
+
 def test_a_table_of_one_file_can_be_streamed(spark, sample_dir):
     claims = latest_gold(Inputs(spark, sample_dir)["bronze_claims"])
     assert rows_of(jobs.stream_gold_upsert(spark, sample_dir).drop("sightings")) == rows_of(claims)
