@@ -155,6 +155,15 @@ def test_values_survive_the_database(spark):
     assert table.read().rdd.getNumPartitions() > 1
 
 
+def test_rows_of_one_taxpayer_and_load_date_are_fetched_in_parallel(spark):
+    loaded = F.lit(date(2025, 1, 1))
+    filed = F.date_sub(loaded, F.col("id").cast("int"))
+    table = JdbcTable(spark, Database.embedded(spark), "claims")
+    table.create(spark.range(400).select(loaded, F.lit(191), filed).toDF("loaded", "taxpayer", "filed"))
+    shares = [rows for _, rows in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 400 and max(shares) < 80
+
+
 def test_a_miscounted_staging_table_is_dropped_unpublished(spark, monkeypatch):
     database = Database.embedded(spark)
     table = JdbcTable(spark, database, "claims")
