@@ -138,7 +138,7 @@ def crawl_and_load(
     """Do the whole chain in one go: `service_fetch`, then bronze, silver, gold and publishing.
 
     `mode` is 'append' for a scheduled batch and usually 'replace' for a crawl of the whole history.
-    Run again with the same `run_id`, it repeats no call and no row. Returns the serving table.
+    Run again with the same `run_id`, it goes on where it stopped. Returns the serving table.
     """
     require_mode(mode)
     lake = Lake(spark, root)

@@ -2,7 +2,8 @@
 
 With tokens ordered from rare to common, two similar sets must agree on some of their first few
 tokens (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Only sets
-that do are compared, so a token that nearly every set holds brings no pairs together.
+that do are compared, so a token that nearly every set holds brings no pairs together. Equal sets
+are compared as one, so a crowd of copies costs no more than writing out its pairs.
 """
 
 from fractions import Fraction
@@ -29,21 +30,10 @@ def similar_pairs(members: DataFrame, threshold: float, signature_tokens: int =
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    ordered = materialize(_rare_tokens_first(members))
-    pairs = _candidates(ordered, ratio, signature_tokens)
-    for side in ("a", "b"):
-        members = ordered.select(F.col("id").alias(f"id_{side}"), F.col("tokens").alias(f"tokens_{side}"))
-        pairs = skew_join(pairs, members, [f"id_{side}"])
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("bigint")
-    measured = pairs.select(
-        "id_a",
-        "id_b",
-        shared.alias("shared"),
-        (F.size("tokens_a") + F.size("tokens_b") - shared).alias("combined"),
-        _needed_overlap(F.size("tokens_a"), F.size("tokens_b"), ratio).alias("needed"),
-    )
-    similar = measured.where(F.col("shared") >= F.col("needed")).drop("needed")
-    return similar.withColumn("similarity", F.col("shared") / F.col("combined"))
+    sets = materialize(_rare_tokens_first(members))
+    distinct = materialize(sets.groupBy("tokens", "size").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    pairs = _verified(_candidates(distinct, ratio, signature_tokens), distinct, ratio)
+    return _with_copies(pairs, sets, distinct).withColumn("similarity", F.col("shared") / F.col("combined"))
 
 
 def _rare_tokens_first(members: DataFrame) -> DataFrame:
@@ -95,6 +85,29 @@ def _signatures(ordered: DataFrame, least_overlap: Column, length: int) -> DataF
     return signed.select("id", "size", "signature", (length + F.col("size") - F.col("position")).alias("best_overlap"))
 
 
+def _verified(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The pairs that reach the threshold, with the sizes `shared` and `combined`."""
+    for side in ("a", "b"):
+        pairs = skew_join(pairs, sets.select("id", "tokens").toDF(f"id_{side}", f"tokens_{side}"), [f"id_{side}"])
+    size_a, size_b = F.size("tokens_a"), F.size("tokens_b")
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("bigint")
+    similar = pairs.where(shared >= _needed_overlap(size_a, size_b, ratio))
+    return similar.select("id_a", "id_b", shared.alias("shared"), (size_a + size_b - shared).alias("combined"))
+
+
+def _with_copies(pairs: DataFrame, sets: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Turn pairs of `distinct` sets into pairs of all `sets`, adding those among copies of one set."""
+    repeated = distinct.where(F.col("copies") > 1)
+    if repeated.isEmpty():
+        return pairs
+    copies = materialize(skew_join(sets.withColumnRenamed("id", "copy"), distinct, ["tokens"]).select("id", "copy"))
+    pairs = pairs.union(repeated.select("id", "id", "size", "size"))
+    for side in ("a", "b"):
+        pairs = fan_out_join(copies.toDF(f"id_{side}", side), pairs, f"id_{side}", spread_by=side)
+    once = pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("a") < F.col("b")))
+    return once.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "shared", "combined")
+
+
 def _needed_overlap(size_a: Column, size_b: Column, ratio: Fraction) -> Column:
     return _share_of(size_a + size_b, ratio / (1 + ratio))
 

@@ -122,3 +122,7 @@ def test_similar_pairs_are_exact_for_sets_of_every_size(spark, threshold, signat
 def test_a_crowd_of_equal_sets_is_paired_completely(spark):
     sets = [{"everyone", "crowd"}] * 300 + [{"everyone", f"own {index}"} for index in range(300)] + [{"everyone"}]
     assert_finds_all_similar_pairs(spark, sets, 0.5, 1)
+
+
+def test_a_crowd_of_nearly_equal_sets_is_paired_completely(spark):
+    assert_finds_all_similar_pairs(spark, [{"a", "b", "c", "d", f"own {index}"} for index in range(300)], 0.5, 1)
