@@ -8,7 +8,7 @@ from refundery.functions.ids import digits, has_digits
 from refundery.functions.outcomes import has_failed
 from refundery.operators.joins import skew_join
 from refundery.plans.bronze import bronze_records
-from refundery.plans.calls import FULL, SCHEDULED, runs_of_type, with_run
+from refundery.plans.calls import FULL, SCHEDULED, distinct_calls, runs_of_type, with_run
 from refundery.storage.scratch import materialize
 
 _TAXPAYER_DAY = ("tax_id", "data_transmissao")
@@ -72,10 +72,10 @@ def _covering_calls(runs: DataFrame, responses: DataFrame, claims: DataFrame) ->
 
     A call's short window is spelled out day by day, so that ranges are matched by equality.
     """
-    calls = responses.where(~has_failed()).select("response_id", "run_id", "tax_id")
+    calls = distinct_calls(responses.where(~has_failed()), "run_id", "tax_id")
     windows = with_run(calls, runs_of_type(runs, SCHEDULED), "data_inicial", "data_final")
     days = windows.where("data_inicial <= data_final").withColumn(
         "data_transmissao", F.explode(F.sequence("data_inicial", "data_final"))
     )
     covering = skew_join(days, claims.select(*_TAXPAYER_DAY).distinct(), _TAXPAYER_DAY)
-    return covering.groupBy(*_TAXPAYER_DAY).agg(F.count_distinct("response_id").alias("covering_calls"))
+    return covering.groupBy(*_TAXPAYER_DAY).agg(F.count("*").alias("covering_calls"))
