@@ -1,5 +1,7 @@
 """Small arrays built from a row's own columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def findings(label_name: str, value_name: str, **checks: tuple[Column, Column])
         for label, (condition, value) in checks.items()
     )
     return F.array_compact(F.array(*candidates))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once per row, even if `body` uses it for each element of an array."""
+    return F.transform(F.array(value), body)[0]

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from refundery.storage.scratch import materialize
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """Each key's greatest row, whole, with any further aggregates `totals` over all its rows.
@@ -48,3 +50,21 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     across_blocks = Window.partitionBy(*keys, inner_block).orderBy(*order)
     linked = marked.withColumn("previous", F.coalesce("previous", before.over(across_blocks)))
     return linked.drop("_block", "_followed")
+
+
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
+) -> DataFrame:
+    """Add `name`: the sum of `amount` over the key's earlier rows, 0 for its first row.
+
+    Rows are stored in consecutive blocks of even size, also inside a hot key. Each block sums its
+    own rows, and only one total per block meets those of the key's other blocks.
+    """
+    place = F.struct(*keys, F.spark_partition_id().alias("_block"))
+    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_place", place))
+    totals = blocks.groupBy("_place").agg(F.sum(amount).alias("_total"))
+    across_blocks = Window.partitionBy(*(F.col("_place")[key] for key in keys)).orderBy("_place._block")
+    starts = totals.select("_place", (F.sum("_total").over(across_blocks) - F.col("_total")).alias("_start"))
+    in_block = Window.partitionBy("_place").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.col("_start") + F.sum(amount).over(in_block) - amount
+    return blocks.join(starts, "_place").withColumn(name, before).drop("_place", "_start")

@@ -1,7 +1,9 @@
 """Session settings. Every job takes an existing session and leaves it running."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -50,6 +52,17 @@ def has_delta(spark: SparkSession) -> bool:
     return _DELTA_EXTENSION in (spark.conf.get("spark.sql.extensions", None) or "")
 
 
+def make_importable(spark: SparkSession) -> None:
+    """Let Python tasks import this package from where it lies, so that a checkout runs without installing it.
+
+    Executors on other machines need it installed, or passed in `--py-files`.
+    """
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if home not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
