@@ -92,7 +92,7 @@ def build_index(
     vectors: DataFrame,
     *,
     degree: int = 16,
-    beam: int = 80,
+    beam: int = 64,
     max_shard_rows: int = 50_000,
     key: str = "vec_id",
     vector: str = "embedding",

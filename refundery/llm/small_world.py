@@ -134,7 +134,9 @@ class Graph:
             part = by_count[first : first + BATCH]
             slots = self._slots(targets[part], layer)
             width = slots.shape[1]
-            links = _without_gaps(np.hstack([self.neighbours[slots], offers[part, :width]]))
+            links = np.sort(np.hstack([self.neighbours[slots], offers[part, :width]]), axis=1)
+            # Two nodes of one batch may have chosen each other already.
+            links = _without_gaps(np.where(np.diff(links, prepend=NO_NODE) == 0, NO_NODE, links))
             if links.shape[1] > width:
                 full = links[:, width] != NO_NODE
                 links[full, :width] = self._select(targets[part][full], links[full], width)
