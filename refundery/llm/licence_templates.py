@@ -77,13 +77,13 @@ as published by the Free Software Foundation, either version {version} of the Li
 any later version.
 """
 
-# SPDX id, name and version of the GNU licences.
+# SPDX id, name, version and date of the GNU licences.
 _GNU = (
-    ("GPL-2.0", "GNU General Public License", "2"),
-    ("GPL-3.0", "GNU General Public License", "3"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
 )
 
 # Short and long names of the Creative Commons licences.
@@ -105,11 +105,13 @@ _NAMES = (
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    *((spdx_id, f"the {name}, version {version}") for spdx_id, name, version in _GNU),
+    *((spdx_id, f"the {name}, version {version}") for spdx_id, name, version, _ in _GNU),
     *((f"CC-{short}-4.0", f"CC {short} 4.0") for short, _ in _CREATIVE_COMMONS),
     *((f"CC-{short}-4.0", f"a Creative Commons {name} 4.0 International License") for short, name in _CREATIVE_COMMONS),
 )
 
+_OPENINGS = ("This work is licensed under", "Released under", "")
+
 # Pairs of an SPDX id and one of its wordings.
 TEMPLATES = (
     ("MIT", MIT),
@@ -117,10 +119,12 @@ TEMPLATES = (
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
     ("Apache-2.0", APACHE_NOTICE),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("MPL-2.0", _MOZILLA_NOTICE),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (RIGHTS_RESERVED, "All rights reserved."),
-    *((spdx_id, _GNU_NOTICE.format(name=name, version=version)) for spdx_id, name, version in _GNU),
-    *((spdx_id, f"{opening} {name}.") for spdx_id, name in _NAMES for opening in ("This work is licensed under", "Released under", "")),
+    *((spdx_id, _GNU_NOTICE.format(name=name, version=version)) for spdx_id, name, version, _ in _GNU),
+    *((spdx_id, f"{name} Version {version}, {day}") for spdx_id, name, version, day in _GNU),
+    *((spdx_id, f"{opening} {name}.") for spdx_id, name in _NAMES for opening in _OPENINGS),
     *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in dict(_NAMES)),
 )
