@@ -5,6 +5,7 @@ Blocks of queries visit every shard, and the shards' best results are merged. A
 shard and one block, both of bounded size.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -13,12 +14,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refundery.llm.batches import enumerate_groups, offsets_of
 from refundery.llm.small_world import BATCH, NO_NODE, Graph
 from refundery.session import make_importable
+from refundery.storage.files import Location
 from refundery.storage.scratch import materialize
 
 _NODES = "shard int, dimensions int, node int, vec_ids array<long>, vector array<double>, neighbours array<int>"
@@ -30,7 +32,7 @@ _Finder = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[np.ndarray]]
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The graphs of all shards, as a table with one row per node that can be stored like any other.
+    """The graphs of all shards, as a table with one row per node.
 
     A node has the ids of all of its shard's equal vectors, and the links of all its layers in one
     flat array. Queries follow the same rules as indexed vectors; see `build_index`.
@@ -40,6 +42,18 @@ class VectorIndex:
     shards: int
     degree: int
 
+    def save(self, path: str) -> None:
+        """Store the index in a new folder."""
+        self.nodes.write.parquet(f"{path}/nodes")
+        settings = json.dumps({"shards": self.shards, "degree": self.degree})
+        Location(self.nodes.sparkSession, path).create_file("index.json", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        """The index that `save` stored."""
+        settings = json.loads(Location(spark, f"{path}/index.json").read_text())
+        return cls(spark.read.schema(_NODES).parquet(f"{path}/nodes"), **settings)
+
     def search(
         self,
         queries: DataFrame,
