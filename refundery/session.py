@@ -3,6 +3,8 @@
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,8 @@ _DELTA_CATALOG = "org.apache.spark.sql.delta.catalog.DeltaCatalog"
 def session_options(*, delta: bool = False, shuffle_partitions: int | None = None) -> dict[str, str]:
     """Recommended settings. Results do not depend on them, speed and memory use do.
 
-    `delta` stores silver and gold as Delta tables and needs the Delta jars on the class path.
+    `delta` stores silver and gold as Delta tables. `start_session` fetches the jars that match an
+    installed `delta-spark` package; without that package they must be on the class path.
     """
     options = {
         "spark.sql.adaptive.enabled": "true",
@@ -42,7 +45,11 @@ def start_session(
 ) -> SparkSession:
     """Get or create a session with the recommended settings, overridden by `options`."""
     settings = {**session_options(), **(options or {})}
-    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
+    if _DELTA_EXTENSION in settings.get("spark.sql.extensions", "") and find_spec("delta"):
+        packages = [name for name in settings.get("spark.jars.packages", "").split(",") if name]
+        builder = import_module("delta").configure_spark_with_delta_pip(builder, packages)
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel(log_level)
     return spark
 

@@ -1,5 +1,7 @@
 """Silver and gold as Delta tables, for sessions that have Delta Lake."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,11 @@ class DeltaTable:
 
     def version_of(self, load: LoadId) -> int | None:
         """The version that a load's latest step made, `None` if `load` has not been committed."""
-        if not self.exists():
-            return None
-        return self._history().where(F.col("userMetadata") == load.name).agg(F.max("version")).first()[0]
+        step, version = self._latest_of(load.name)
+        return version if step is not None and step >= load.step else None
+
+    def last_step(self, load_name: str) -> int | None:
+        return self._latest_of(load_name)[0]
 
     def read(self, version: int | None = None) -> DataFrame:
         if not self.exists():
@@ -46,8 +50,15 @@ class DeltaTable:
 
     def _write(self, rows: DataFrame, mode: str, load: LoadId | None, **options: str) -> None:
         if load is not None:
-            options.update(txnAppId=load.name, txnVersion=str(load.step), userMetadata=load.name)
+            options.update(txnAppId=load.name, txnVersion=str(load.step), userMetadata=json.dumps(load._asdict()))
         rows.write.format("delta").mode(mode).options(**options).save(self.path)
 
+    def _latest_of(self, load_name: str) -> tuple[int | None, int | None]:
+        if not self.exists():
+            return None, None
+        load = F.from_json("userMetadata", "name string, step bigint")
+        commits = self._history().where(load["name"] == load_name)
+        return tuple(commits.agg(F.max(load["step"]), F.max("version")).first())
+
     def _history(self) -> DataFrame:
         return self.spark.sql(f"DESCRIBE HISTORY delta.`{self.path.replace('`', '``')}`")

@@ -1,6 +1,8 @@
 """A path on any file system that Spark can reach, for the few small operations on metadata."""
 
 import uuid
+from collections import defaultdict
+from typing import ClassVar
 
 from pyspark.sql import SparkSession
 
@@ -27,9 +29,19 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """What the folder holds; nothing if it does not exist."""
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
+    def names(self, pattern: str = "*") -> list[str]:
+        """What the folder holds under names that match a glob pattern; nothing if it does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
+    def data_files(self) -> dict[str, int]:
+        """The names and sizes of the files in this folder that Spark's readers do not skip."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._entries("[^_.]*") if entry.isFile()}
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder another path, which must be free."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target.path)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -50,16 +62,35 @@ class Location:
             self._fs.delete(draft._path, False)
             raise FileExistsError(final.path)
 
+    def _entries(self, pattern: str) -> list:
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return list(self._fs.listStatus(self._path, matching)) if self.exists() else []
+
 
 class OwnFolder(Location):
-    """A new folder under a random name. It is the only kind of folder the library ever removes."""
+    """A new folder under a random name. The library removes no other kind, and none that another run made."""
+
+    _made: ClassVar[dict[str, dict[str, "OwnFolder"]]] = defaultdict(dict)
 
     def __init__(self, parent: Location, prefix: str = ""):
         self.name = prefix + uuid.uuid4().hex
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        self._siblings = self._made[parent.path]
+        self._siblings[self.name] = self
+
+    @classmethod
+    def made_in(cls, parent: Location) -> list["OwnFolder"]:
+        """The folders that this run has made in `parent` and not yet removed."""
+        return list(cls._made[parent.path].values())
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+        self._siblings.pop(self.name, None)
+
+    def remove_entry(self, name: str) -> None:
+        """Remove one of the files or folders that were written into this one."""
+        self._fs.delete((self / name)._path, True)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+        self._siblings.pop(self.name, None)

@@ -1,28 +1,41 @@
 """The storage root under which jobs keep their layers, reports, models and stream progress."""
 
+import uuid
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from refundery.session import has_delta
 from refundery.storage.delta import DeltaTable
+from refundery.storage.files import Location, OwnFolder
 from refundery.storage.scratch import scratch_folder
 from refundery.storage.versioned import PARQUET, FileFormat, VersionedTable
 
 LAYERS = ("bronze", "silver", "gold")
+DEFAULT_NAME = "claims"
 
 Layer = VersionedTable | DeltaTable
 
 
 class Lake:
-    """Tables under `root`. Without a root, a new folder in the shared scratch space is taken."""
+    """Tables under `root`. Without a root, a new folder in the shared scratch space is taken when needed."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else scratch_folder(spark).path
+        self._given_root = root
+
+    @cached_property
+    def root(self) -> str:
+        return self._given_root.rstrip("/") if self._given_root else scratch_folder(self.spark).path
+
+    def is_unused(self) -> bool:
+        """Whether it is known to be empty without looking: no root was given, and none has been taken yet."""
+        return not self._given_root and "root" not in vars(self)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def layer(self, layer: str, name: str = "claims") -> Layer:
+    def layer(self, layer: str, name: str = DEFAULT_NAME) -> Layer:
         """The table `<root>/<layer>/<name>`. Silver and gold are Delta if the session has it."""
         if layer not in LAYERS:
             raise ValueError(f"layer must be one of {LAYERS}, got {layer!r}")
@@ -37,7 +50,7 @@ class Lake:
         """The table `<root>/<name>`."""
         return VersionedTable(self.spark, self.path(name), file_format)
 
-    def save_layer(self, layer: str, rows: DataFrame, name: str = "claims") -> DataFrame:
+    def save_layer(self, layer: str, rows: DataFrame, name: str = DEFAULT_NAME) -> DataFrame:
         """Overwrite a layer and return its committed rows."""
         table = self.layer(layer, name)
         table.overwrite(rows)
@@ -48,3 +61,22 @@ class Lake:
         table = self.table(name, file_format)
         table.overwrite(rows)
         return table.read()
+
+    def export(self, kind: str, name: str, rows: DataFrame, file_format: FileFormat) -> DataFrame:
+        """Make the plain folder `<root>/<kind>/<name>` hold exactly `rows`, for any tool, and read them back.
+
+        The files are written beside it and swapped in whole. What it held before is kept under
+        `<root>/<kind>/_replaced`.
+        """
+        if not name or "/" in name or name.startswith((".", "_")):
+            raise ValueError(f"the name must be that of one visible folder, got {name!r}")
+        parent = Location(self.spark, self.path(kind))
+        draft, folder = OwnFolder(parent, "_draft-"), parent / name
+        try:
+            file_format.writer(rows).save(draft.path)
+            if folder.exists():
+                folder.move_to(parent / f"_replaced/{name}-{uuid.uuid4().hex}")
+            draft.move_to(folder)
+        finally:
+            draft.remove()
+        return file_format.read(self.spark, rows.schema, [folder.path])

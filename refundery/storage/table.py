@@ -17,7 +17,7 @@ class LoadId(NamedTuple):
     """Identifies a write, so that repeating it after a stop changes nothing.
 
     A table skips the write if it has committed the same `name` with this `step` or a later one.
-    Batch loads have a single step; a stream takes one per micro-batch.
+    A batch takes a step whenever further answers have landed for it, and a stream one per micro-batch.
     """
 
     name: str
@@ -33,6 +33,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The committed rows. Raises `MissingTableError` if the table does not exist."""
 
+    def last_step(self, load_name: str) -> int | None:
+        """The latest step that the table has taken of a load, `None` if it has taken none."""
+
     def create(self, rows: DataFrame, load: LoadId | None = None) -> None:
         """Start the table with `rows`. Raises `TableExistsError` if it exists."""
 

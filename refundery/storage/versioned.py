@@ -5,12 +5,16 @@ names the folders that make up the new version. Readers go by that file alone, s
 leftovers of earlier versions or of writes that stopped midway.
 """
 
+import hashlib
 import json
+import logging
+import math
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from refundery.storage.files import Location, OwnFolder
@@ -18,6 +22,8 @@ from refundery.storage.table import LoadId, MissingTableError, TableExistsError
 
 _PART = "part"
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. Nothing was changed, and the write can be repeated."""
@@ -31,6 +37,12 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.name).options(**self.write_options)
+
+    def read(self, spark: SparkSession, schema: T.StructType, paths: list[str]) -> DataFrame:
+        return spark.read.format(self.name).schema(schema).options(**self.read_options).load(paths)
+
 
 PARQUET = FileFormat()
 
@@ -75,22 +87,41 @@ class VersionedTable:
         head = self._head()
         return head.loads[load.name][1] if head.covers(load) else None
 
+    def last_step(self, load_name: str) -> int | None:
+        return self._head().loads.get(load_name, [None])[0]
+
     def folders(self) -> list[str]:
         """The folders that hold the current version, for tools that read the files directly."""
         return [self._resolve(folder) for folder in self._head().folders]
 
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The sizes of the data files in each folder of the current version."""
+        return {folder: list(Location(self.spark, folder).data_files().values()) for folder in self.folders()}
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Data folders that the latest versions do not need, and that can go while no job runs."""
-        current = self.version()
-        kept = range(max(current - keep_versions, 0) + 1, current + 1)
-        used = {folder.split("/")[0] for version in kept for folder in self._commit_at(version).folders}
-        return [self._resolve(name) for name in sorted(self._data.names()) if name not in used]
+        return [self._resolve(folder) for folder in self._unused(self._data.names(), keep_versions)]
+
+    def remove_own_leftovers(self, keep_versions: int = 2) -> None:
+        """Remove those of the `unused_folders` that this very run made. No other write may be under way."""
+        own = {folder.name: folder for folder in OwnFolder.made_in(self._data)}
+        for folder in self._unused(list(own), keep_versions):
+            name, _, part = folder.partition("/")
+            if part:
+                own[name].remove_entry(part)
+            else:
+                own[name].remove()
 
     def read(self, version: int | None = None) -> DataFrame:
         """One committed version, by default the current one."""
         commit = self._commit_at(self.version() if version is None else version)
         return self._scan(commit, commit.folders)
 
+    def read_parts(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of some parts, as `replace_parts` stored them. No other folder is opened."""
+        head = self._commit_at(self.version())
+        return self._scan(head, [folder for folder in head.folders if is_wanted(_part_of(folder))])
+
     def read_load(self, load: LoadId) -> DataFrame:
         """Only the rows that a load's latest step wrote."""
         version = self.version_of(load)
@@ -119,33 +150,48 @@ class VersionedTable:
         head = self._head()
         self._write(head, rows, kept=head.folders, load=load)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], load: LoadId | None = None) -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows by a function of themselves, unless another writer gets in between."""
         head = self._commit_at(self.version())
-        self._write(head, change(self._scan(head, head.folders)), kept=(), load=load)
+        self._write(head, change(self._scan(head, head.folders)), kept=())
 
-    def replace_parts(self, rows: DataFrame, part: Column, is_replaced: Callable[[str], bool]) -> None:
+    def replace_parts(
+        self, rows: DataFrame, part: Column, is_replaced: Callable[[str], bool], load: LoadId | None = None
+    ) -> None:
         """Store `rows` in a folder per value of `part`, in place of the parts that `is_replaced` picks.
 
         The files of all other parts are neither read nor written.
         """
         head = self._head()
-        if not all(f"/{_PART}=" in folder for folder in head.folders):
+        if not all(map(_part_of, head.folders)):
             raise ValueError(f"{self.path} was not written in parts")
-        kept = [folder for folder in head.folders if not is_replaced(folder.rpartition("=")[2])]
-        self._write(head, rows, kept, part=part)
+        self._write(head, rows, [folder for folder in head.folders if not is_replaced(_part_of(folder))], load, part)
+
+    def merge_folders(self, merged: Mapping[str, Sequence[int]], file_bytes: int) -> None:
+        """Rewrite some entries of `file_sizes` as files of about `file_bytes`. No row changes, and parts stay apart."""
+        head = self._head()
+        kept = [folder for folder in head.folders if self._resolve(folder) not in merged]
+        by_part = defaultdict(list)
+        for folder in sorted({*head.folders} - {*kept}):
+            by_part[_part_of(folder)].append(folder)
+
+        def write(target: OwnFolder) -> list[str]:
+            for part, folders in by_part.items():
+                files = math.ceil(sum(sum(merged[self._resolve(folder)]) for folder in folders) / file_bytes)
+                destination = target / f"{_PART}={part}" if part else target
+                self._format.writer(self._scan(head, folders).coalesce(max(files, 1))).save(destination.path)
+            return [f"{target.name}/{_PART}={part}" if part else target.name for part in by_part]
+
+        self._commit(replace(head, version=head.version + 1, folders=kept), f"v{head.version + 1}-", write)
 
     def write_files(self, rows: DataFrame, folder: OwnFolder, part: Column | None = None) -> list[str]:
         """The first half of every write. No reader sees these files until a commit names them."""
         if part is None:
-            writer = rows.write
-        else:
-            # Rebalancing splits a large part, and keeps each task from writing a sliver of every part.
-            writer = rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART)
-        writer.format(self._format.name).options(**self._format.write_options).save(folder.path)
-        if part is None:
+            self._format.writer(rows).save(folder.path)
             return [folder.name]
-        return [f"{folder.name}/{name}" for name in sorted(folder.names()) if name.startswith(f"{_PART}=")]
+        # Rebalancing splits a large part, and keeps each task from writing a sliver of every part.
+        self._format.writer(rows.withColumn(_PART, part).hint("rebalance", _PART)).partitionBy(_PART).save(folder.path)
+        return [f"{folder.name}/{name}" for name in folder.names(f"{_PART}=*")]
 
     def _write(
         self,
@@ -163,19 +209,50 @@ class VersionedTable:
                 raise ValueError(f"{self.path} holds {stored} and cannot take {offered}")
         version = head.version + 1
         loads = {**head.loads, load.name: (load.step, version)} if load else head.loads
-        folder = OwnFolder(self._data, prefix=f"v{version}-")
+        commit, prefix = _Commit(version, rows.schema.jsonValue(), kept, loads), f"v{version}-"
+        if load is not None and part is None:
+            prefix = f"load-{hashlib.sha256(json.dumps([load, commit.schema]).encode()).hexdigest()[:24]}-"
+            if finished := self._finished_attempt(prefix):
+                self._publish(replace(commit, folders=[*kept, finished]))
+                return
+        self._commit(commit, prefix, lambda folder: self.write_files(rows, folder, part))
+
+    def _finished_attempt(self, prefix: str) -> str | None:
+        """The folder of a load that was stopped between writing all its files and committing them."""
+        for name in self._data.names(f"{prefix}*"):
+            if (self._data / name / "_SUCCESS").exists():
+                return name
+            _log.warning("%s was left half-written by another run; it is never read", self._resolve(name))
+        return None
+
+    def _commit(self, commit: _Commit, prefix: str, write: Callable[[OwnFolder], list[str]]) -> None:
+        """Publish `commit` with the further folders that `write` fills."""
+        folder = OwnFolder(self._data, prefix)
         try:
-            written = self.write_files(rows, folder, part)
+            written = write(folder)
         except BaseException:
             folder.remove()
             raise
         try:
-            self._publish(_Commit(version, rows.schema.jsonValue(), [*kept, *written], loads))
+            self._publish(replace(commit, folders=[*commit.folders, *written]))
         except ConcurrentWriteError:
-            # After any other error the commit may have gone through, so the files have to stay.
-            folder.remove()
+            # The files must stay if another attempt at the same load may commit them, or after any other error.
+            if not prefix.startswith("load-"):
+                folder.remove()
             raise
 
+    def _unused(self, names: Sequence[str], keep_versions: int) -> Iterator[str]:
+        """Those of the folders `names`, or of the parts in them, that the latest versions do not need."""
+        current = self.version()
+        versions = range(max(current - max(keep_versions, 1), 0) + 1, current + 1)
+        used = {folder for version in versions for folder in self._commit_at(version).folders}
+        holding_parts = {folder.partition("/")[0] for folder in used}
+        for name in sorted({*names} - used):
+            if name in holding_parts:
+                yield from sorted({f"{name}/{part}" for part in (self._data / name).names(f"{_PART}=*")} - used)
+            else:
+                yield name
+
     def _publish(self, commit: _Commit) -> None:
         try:
             self._commits.create_file(_commit_file(commit.version), json.dumps(asdict(commit)))
@@ -197,12 +274,16 @@ class VersionedTable:
 
     def _scan(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
         schema = T.StructType.fromJson(commit.schema)
-        reader = self.spark.read.format(self._format.name).schema(schema).options(**self._format.read_options)
-        return reader.load([self._resolve(folder) for folder in folders])
+        return self._format.read(self.spark, schema, [self._resolve(folder) for folder in folders])
 
     def _resolve(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self._data.path}/{folder}"
 
 
+def _part_of(folder: str) -> str:
+    """The value of the part that a folder holds; empty for a folder of whole rows."""
+    return "" if ":/" in folder else folder.partition(f"/{_PART}=")[2]
+
+
 def _commit_file(version: int) -> str:
     return f"{version:010d}.json"

@@ -1,6 +1,7 @@
 """What every kind of table promises, and what only some do."""
 
 import csv
+import sys
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from refundery.plans.publish import publish
-from refundery.session import has_delta
+from refundery.session import has_delta, temporary_settings
+from refundery.storage.compaction import compact
 from refundery.storage.delta import DeltaTable
 from refundery.storage.files import Location, OwnFolder
 from refundery.storage.formats import SPREADSHEET_CSV
@@ -76,6 +78,49 @@ def test_a_repeated_load_is_taken_once(spark, table):
     for load in [LoadId("a"), LoadId("b"), LoadId("a"), LoadId("a", 1), LoadId("a")]:
         table.append(spark.range(1), load)
     assert ids_in(table) == [0, 0, 0]
+    assert [table.last_step(name) for name in "abc"] == [1, 0, None]
+
+
+def data_files(table) -> list[Path]:
+    return list(Path(table.path).rglob("*.parquet"))
+
+
+def test_compaction_merges_small_files_and_deletes_what_this_run_left(spark, lake):
+    table = lake.table("numbers")
+    for step in range(4):
+        table.append(spark.range(10, numPartitions=3), LoadId("monthly", step))
+    table.write_files(spark.range(5), OwnFolder(Location(spark, f"{table.path}/data")))
+    assert compact(table) == (12, 1, []) and len(data_files(table)) == 1
+    assert compact(table) == (1, 1, [])
+    for step in (3, 4):
+        table.append(spark.range(1), LoadId("monthly", step))
+    assert ids_in(table) == sorted([0, *range(10), *range(10), *range(10), *range(10)])
+
+
+def test_compaction_keeps_large_files_parts_and_whatever_others_wrote(spark, lake):
+    table = lake.table("numbers")
+    table.append(spark.range(100_000, numPartitions=1))
+    (large,) = table.folders()
+    table.append(spark.range(4, numPartitions=4))
+    foreign = Path(table.path, "data", "left-by-another-run")
+    spark.range(1).write.parquet(str(foreign))
+    assert compact(table, file_bytes=100_000) == (5, 2, [str(foreign)])
+    assert large in table.folders() and foreign.exists() and table.read().count() == 100_004
+
+    parted = lake.table("parted")
+    with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        parted.replace_parts(spark.range(6), F.col("id") % 2, lambda part: True)
+    assert compact(parted) == (6, 2, []) and rows_of(parted.read_parts("1".__eq__)) == [(1,), (3,), (5,)]
+
+
+def test_a_stop_during_compaction_leaves_every_row_readable(spark, lake, monkeypatch):
+    table = lake.table("numbers")
+    table.append(spark.range(3, numPartitions=3))
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Location, "create_file", lambda *_: sys.exit())
+        compact(table)
+    assert ids_in(table) == [0, 1, 2]
+    assert compact(table) == (3, 1, []) and ids_in(table) == [0, 1, 2]
 
 
 def test_versions_ignore_leftover_and_unfinished_files(spark, lake):
@@ -164,6 +209,16 @@ def test_rows_of_one_taxpayer_and_load_date_are_fetched_in_parallel(spark):
     assert sum(shares) == 400 and max(shares) < 80
 
 
+def test_a_named_column_splits_the_read_into_ranges(spark):
+    table = JdbcTable(spark, Database.embedded(spark), "claims", split_by="filed")
+    filed = F.when(F.col("id") > 0, F.date_add(F.lit(date(2024, 1, 1)), F.col("id").cast("int"))).alias("filed")
+    table.create(spark.range(0).select(filed))
+    assert table.read().isEmpty()
+    table.append(spark.range(400).select(filed))
+    shares = [rows for _, rows in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 400 and max(shares) < 60
+
+
 def test_a_miscounted_staging_table_is_dropped_unpublished(spark, monkeypatch):
     database = Database.embedded(spark)
     table = JdbcTable(spark, database, "claims")
@@ -205,10 +260,9 @@ awkward_text = st.none() | st.text(' ,;"\'\\#\n\r\tNaç\N{BOM}\N{GRINNING FACE}'
 @given(rows=st.lists(st.tuples(awkward_text, awkward_text, st.just("x"), awkward_text), min_size=60, max_size=120))
 def test_csv_exports_read_back_exactly_in_spark_and_elsewhere(spark, lake, rows):
     frame = spark.createDataFrame(rows, "a string, b string, c string, d string").coalesce(2)
-    assert rows_of(lake.save("export", frame, SPREADSHEET_CSV)) == in_order(rows)
-    (folder,) = lake.table("export").folders()
+    assert rows_of(lake.export("exports", "awkward", frame, SPREADSHEET_CSV)) == in_order(rows)
     elsewhere = []
-    for path in Path(folder).glob("*.csv"):
+    for path in Path(lake.path("exports/awkward")).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             header, *lines = csv.reader(file)
         assert header == frame.columns
