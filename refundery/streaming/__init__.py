@@ -2,6 +2,5 @@
 
 Responses can land days late and again at any time, and no result may change because of that. A
 watermark would drop such rows, and operator state without one would grow in the executors for
-ever. So these jobs keep what they must remember in tables, and each micro-batch reads back only
-the keys that it touches.
+ever. So each micro-batch is merged into stored tables, which always hold the current result as it is.
 """

@@ -4,10 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refundery.functions.outcomes import call_detail, is_error, is_refused
-from refundery.operators.joins import skew_join
+from refundery.operators.joins import skew_join, span_of
+from refundery.session import no_rows
 from refundery.storage.lake import Lake
 from refundery.storage.table import LoadId
-from refundery.streaming.micro_batches import RevisedGroups, run_stream, stored_rows, unseen_responses
+from refundery.storage.versioned import VersionedTable
+from refundery.streaming.micro_batches import (
+    TouchedKeys,
+    Transform,
+    append_batch,
+    run_stream,
+    stored_rows,
+    unseen_responses,
+)
 
 LATE_AFTER = "1 hour"
 TIMELY_WITHIN = "15 minutes"
@@ -26,9 +35,8 @@ def count_outcomes(responses: DataFrame, lake: Lake, every: str | None = None) -
     hourly_schema = _per_hour(_judged(responses)).schema
 
     def apply(batch: DataFrame, load: LoadId) -> None:
-        counted.append(unseen_responses(_judged(batch), counted), load)
-        calls = counted.read_load(load)
-        late.append(calls.dropna(subset="late").select("late.*"), load)
+        calls = append_batch(counted, unseen_responses(_judged(batch), counted), load)
+        append_batch(late, calls.dropna(subset="late").select("late.*"), load)
         counts = stored_rows(hourly, hourly_schema).unionByName(_per_hour(calls))
         hourly.overwrite(counts.groupBy("hour_start").sum().toDF(*counts.columns), load)
 
@@ -36,34 +44,18 @@ def count_outcomes(responses: DataFrame, lake: Lake, every: str | None = None) -
     return stored_rows(hourly, hourly_schema)
 
 
-def track_runs(runs: DataFrame, responses: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
+def track_runs(runs: DataFrame, responses: DataFrame, lake: Lake, parts: int, every: str | None = None) -> DataFrame:
     """Keep each started run's timely responses up to date, whichever of the two arrives first."""
     starts = runs.select("run_id", "file_name", "started_at")
     calls = responses.select("response_id", "run_id", "landed_at", is_error().alias("error"))
     events = starts.unionByName(calls, allowMissingColumns=True)
-    progress = RevisedGroups(
-        events=lake.table("streams/run_progress/events"),
-        log=lake.table("reports/run_progress"),
-        event_schema=events.schema,
-        group="run_id",
-        derive=run_progress,
-    )
-    run_stream(events, lake.path("streams/run_progress/progress"), progress.add, every)
-    return progress.read()
+    return _follow_runs(events, run_progress, lake.table("reports/run_progress"), lake, "run_progress", parts, every)
 
 
-def detect_bursts(responses: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
+def detect_bursts(responses: DataFrame, lake: Lake, parts: int, every: str | None = None) -> DataFrame:
     """Keep a table of each run's bursts of errors, which a late error may extend or join."""
     errors = responses.where(is_error()).select("response_id", "run_id", "fetched_at", is_refused().alias("refused"))
-    bursts = RevisedGroups(
-        events=lake.table("streams/failure_bursts/errors"),
-        log=lake.table("alerts/failure_bursts"),
-        event_schema=errors.schema,
-        group="run_id",
-        derive=error_bursts,
-    )
-    run_stream(errors, lake.path("streams/failure_bursts/progress"), bursts.add, every)
-    return bursts.read()
+    return _follow_runs(errors, error_bursts, lake.table("alerts/failure_bursts"), lake, "failure_bursts", parts, every)
 
 
 def run_progress(events: DataFrame) -> DataFrame:
@@ -106,6 +98,25 @@ def error_bursts(errors: DataFrame) -> DataFrame:
     return bursts.where(F.col("errors") >= MIN_BURST_ERRORS).drop("burst")
 
 
+def _follow_runs(
+    events: DataFrame, derive: Transform, results: VersionedTable, lake: Lake, name: str, parts: int, every: str | None
+) -> DataFrame:
+    """Keep all events, and derive the results of the runs that a micro-batch mentions afresh from theirs.
+
+    Run ids grow with time, so the files of earlier runs are skipped.
+    """
+    history = lake.table(f"streams/{name}/events")
+
+    def apply(batch: DataFrame, load: LoadId) -> None:
+        arrived = append_batch(history, batch, load)
+        in_reach = history.read().where(span_of(arrived, "run_id"))
+        of_same_runs = skew_join(in_reach, arrived.select("run_id").distinct(), ["run_id"], "left_semi")
+        TouchedKeys(arrived, "run_id", parts).replace_in(results, derive(of_same_runs), load)
+
+    run_stream(events, lake.path(f"streams/{name}/progress"), apply, every)
+    return stored_rows(results, derive(no_rows(lake.spark, events.schema)).schema)
+
+
 def _judged(responses: DataFrame) -> DataFrame:
     """What counting needs of a response. Only a `late` one is carried along whole."""
     is_late = F.col("landed_at") > F.col("fetched_at") + F.expr(f"INTERVAL {LATE_AFTER}")

@@ -7,56 +7,60 @@ from refundery.functions.ids import digits, has_digits
 from refundery.operators.groups import with_previous
 from refundery.operators.joins import skew_join
 from refundery.plans.bronze import bronze_records
+from refundery.session import no_rows
 from refundery.storage.lake import Lake
 from refundery.storage.table import LoadId
-from refundery.streaming.micro_batches import RevisedGroups, RunningTotals, run_stream, stored_rows, touched_by
+from refundery.streaming.micro_batches import TouchedKeys, append_batch, cached, run_stream, stored_rows
 
 _NUMBER = "numero_perdcomp"
 _ALERT_KEY = [_NUMBER, "tax_id"]
 
 
-def alert_new_claims(responses: DataFrame, known: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
+def alert_new_claims(
+    responses: DataFrame, known: DataFrame, lake: Lake, parts: int, every: str | None = None
+) -> DataFrame:
     """Announce each claim that is not among the `known` numbers, once per taxpayer it came for.
 
-    The alert table only ever grows. The result is kept beside it, and moves a claim's
-    `first_fetched_at` back when an earlier response lands late.
+    The alert table moves a claim's `first_fetched_at` back when an earlier response lands late. The
+    feed beside it only ever grows, for consumers that act on each alert once. The known numbers are
+    cleaned and stored once, when the stream meets its first micro-batch.
     """
     sightings = _sightings(responses).withColumnRenamed("fetched_at", "first_fetched_at")
-    known_numbers = known.select(digits(_NUMBER).alias(_NUMBER)).distinct()
-    alerts = lake.table("alerts/new_claims")
-    first_seen = RunningTotals(lake.table("streams/new_claims/first_seen"), sightings.schema, _earliest)
+    numbers = known.where(has_digits(_NUMBER)).select(digits(_NUMBER).alias(_NUMBER)).distinct()
+    alerts, feed = lake.table("alerts/new_claims"), lake.table("alerts/new_claim_feed")
+    known_numbers = lake.table("streams/new_claims/known")
+    version_at_start = known_numbers.version()
 
     def apply(batch: DataFrame, load: LoadId) -> None:
-        arrived = _earliest(batch).persist()
-        try:
-            familiar = touched_by(arrived, _NUMBER)(known_numbers)
-            unknown = first_seen.add(skew_join(arrived, familiar, [_NUMBER], "left_anti"), load)
-        finally:
-            arrived.unpersist()
-        announced = touched_by(unknown, _NUMBER)(stored_rows(alerts, sightings.schema))
-        alerts.append(unknown.join(announced, _ALERT_KEY, "left_anti"), load)
+        with cached(_earliest(batch)) as arrived:
+            claims = TouchedKeys(arrived, _NUMBER, parts)
+            if known_numbers.version() == version_at_start:
+                claims.store_whole(known_numbers, numbers)
+            unknown = skew_join(arrived, claims.rows_in(known_numbers, numbers.schema), [_NUMBER], "left_anti")
+            append_batch(feed, unknown.join(claims.rows_in(alerts, sightings.schema), _ALERT_KEY, "left_anti"), load)
+            claims.upsert(alerts, unknown, _earliest, load)
 
     run_stream(sightings, lake.path("streams/new_claims/progress"), apply, every)
-    return first_seen.read()
+    return stored_rows(alerts, sightings.schema)
 
 
-def log_status_changes(responses: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
+def log_status_changes(responses: DataFrame, lake: Lake, parts: int, every: str | None = None) -> DataFrame:
     """Keep a log of each claim's changes of status, corrected when a response lands out of order."""
     sightings = _sightings(responses, "situacao").drop("tax_id").dropna(subset="situacao")
-    changes = RevisedGroups(
-        events=lake.table("streams/status_changes/sightings"),
-        log=lake.table("alerts/status_changes"),
-        event_schema=sightings.schema,
-        group=_NUMBER,
-        derive=status_changes,
-    )
-    run_stream(sightings, lake.path("streams/status_changes/progress"), changes.add, every)
-    return changes.read()
+    history, log = lake.table("streams/status_changes/history"), lake.table("alerts/status_changes")
+
+    def apply(batch: DataFrame, load: LoadId) -> None:
+        with cached(_status_per_instant(batch)) as arrived:
+            claims = TouchedKeys(arrived, _NUMBER, parts)
+            claims.upsert(history, arrived, _status_per_instant, load)
+            claims.replace_in(log, status_changes(claims.rows_in(history, sightings.schema)), load)
 
+    run_stream(sightings, lake.path("streams/status_changes/progress"), apply, every)
+    return stored_rows(log, status_changes(no_rows(lake.spark, sightings.schema)).schema)
 
-def status_changes(sightings: DataFrame) -> DataFrame:
-    """The instants at which a claim's status differs from that of its previous instant."""
-    instants = sightings.groupBy(_NUMBER, "fetched_at").agg(F.max("situacao").alias("situacao"))
+
+def status_changes(instants: DataFrame) -> DataFrame:
+    """Of one status per claim and instant, those that differ from that of the claim's previous instant."""
     linked = with_previous(instants, [_NUMBER], ["fetched_at"], ["situacao"])
     return linked.where(F.col("previous.situacao") != F.col("situacao")).select(
         _NUMBER,
@@ -66,6 +70,10 @@ def status_changes(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _status_per_instant(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(_NUMBER, "fetched_at").agg(F.max("situacao").alias("situacao"))
+
+
 def _earliest(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*_ALERT_KEY).agg(F.min("first_fetched_at").alias("first_fetched_at"))
 

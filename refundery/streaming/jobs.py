@@ -1,7 +1,8 @@
 """Streaming jobs. They take the files that landed in `data_dir` since their last run under `root`.
 
 Each stops when those files are used up and returns its table, unless `every` names an interval at
-which to keep looking for more.
+which to keep looking for more. Tables that get updated are stored in `parts` parts by key, of which
+a micro-batch rewrites only those that it touches. Choose that number for the size they will reach.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refundery.sources.tables import Inputs
 from refundery.storage.lake import Lake
 from refundery.streaming import calls, claims, layers
+from refundery.streaming.micro_batches import DEFAULT_PARTS
 
 
 def stream_bronze_ingest(
@@ -22,14 +24,14 @@ def stream_bronze_ingest(
 
 
 def stream_gold_upsert(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None, parts: int = DEFAULT_PARTS
 ) -> DataFrame:
     """Append arriving bronze records to `silver/streamed`, and upsert them into `gold/streamed`.
 
     Returns a row per claim from its latest record, with the number of its `sightings`. An older
     record that arrives late is counted, but overwrites nothing.
     """
-    return layers.upsert_gold(Inputs(spark, data_dir).stream("bronze_claims"), Lake(spark, root), every)
+    return layers.upsert_gold(Inputs(spark, data_dir).stream("bronze_claims"), Lake(spark, root), parts, every)
 
 
 def stream_new_claim_alerts(
@@ -38,6 +40,7 @@ def stream_new_claim_alerts(
     *,
     root: str | None = None,
     every: str | None = None,
+    parts: int = DEFAULT_PARTS,
     known_dir: str | None = None,
 ) -> DataFrame:
     """Announce once each arriving claim that is not yet served or in bronze, in `alerts/new_claims`.
@@ -48,18 +51,18 @@ def stream_new_claim_alerts(
     tables = Inputs(spark, known_dir or data_dir)
     served, bronze = (tables[name].select("numero_perdcomp") for name in ("served_claims", "bronze_claims"))
     responses = Inputs(spark, data_dir).stream("responses")
-    return claims.alert_new_claims(responses, served.unionByName(bronze), Lake(spark, root), every)
+    return claims.alert_new_claims(responses, served.unionByName(bronze), Lake(spark, root), parts, every)
 
 
 def stream_status_changes(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None, parts: int = DEFAULT_PARTS
 ) -> DataFrame:
     """Keep `alerts/status_changes`, the log of claims' changes of status, up to date.
 
     A late response takes its place by the time it was fetched, and corrects what was logged.
     Returns a row per claim and change.
     """
-    return claims.log_status_changes(Inputs(spark, data_dir).stream("responses"), Lake(spark, root), every)
+    return claims.log_status_changes(Inputs(spark, data_dir).stream("responses"), Lake(spark, root), parts, every)
 
 
 def stream_outcome_windows(
@@ -73,22 +76,23 @@ def stream_outcome_windows(
 
 
 def stream_run_progress(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None, parts: int = DEFAULT_PARTS
 ) -> DataFrame:
     """Match started runs with landing responses, to flag runs that deliver nothing in time.
 
-    Returns per run the calls and errors that landed in its first 15 minutes; without any it is
-    `stalled`.
+    Returns `reports/run_progress`: per run the calls and errors that landed in its first 15
+    minutes. Without any it is `stalled`.
     """
     inputs = Inputs(spark, data_dir)
-    return calls.track_runs(inputs.stream("crawl_runs"), inputs.stream("responses"), Lake(spark, root), every)
+    return calls.track_runs(inputs.stream("crawl_runs"), inputs.stream("responses"), Lake(spark, root), parts, every)
 
 
 def stream_failure_bursts(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None, parts: int = DEFAULT_PARTS
 ) -> DataFrame:
     """Detect bursts of failing calls within a run while its responses arrive.
 
-    Returns each sequence of at least three errors that follow one another within 30 seconds.
+    Returns `alerts/failure_bursts`: each sequence of at least three errors that follow one another
+    within 30 seconds.
     """
-    return calls.detect_bursts(Inputs(spark, data_dir).stream("responses"), Lake(spark, root), every)
+    return calls.detect_bursts(Inputs(spark, data_dir).stream("responses"), Lake(spark, root), parts, every)

@@ -8,7 +8,7 @@ from refundery.plans.bronze import bronze_records, may_hold_records
 from refundery.plans.gold import SILVER_COLUMNS, refine
 from refundery.storage.lake import Lake
 from refundery.storage.table import LoadId
-from refundery.streaming.micro_batches import RunningTotals, run_stream, stored_rows, unseen_responses
+from refundery.streaming.micro_batches import TouchedKeys, append_batch, run_stream, stored_rows, unseen_responses
 
 
 def ingest_bronze(responses: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
@@ -17,23 +17,25 @@ def ingest_bronze(responses: DataFrame, lake: Lake, every: str | None = None) ->
     bronze = lake.table("bronze/streamed")
 
     def apply(batch: DataFrame, load: LoadId) -> None:
-        bronze.append(_records(unseen_responses(batch, bronze)), load)
+        append_batch(bronze, _records(unseen_responses(batch, bronze)), load)
 
     run_stream(answers, lake.path("streams/bronze_ingest/progress"), apply, every)
     return stored_rows(bronze, _records(answers).schema)
 
 
-def upsert_gold(bronze: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
-    """Append bronze records to silver, keep each claim's latest row in gold, and return gold."""
-    silver = lake.table("silver/streamed")
-    gold = RunningTotals(lake.table("gold/streamed"), _as_gold(bronze).schema, _latest_per_claim)
+def upsert_gold(bronze: DataFrame, lake: Lake, parts: int, every: str | None = None) -> DataFrame:
+    """Append bronze records to silver, keep each claim's latest row in gold, and return gold.
+
+    Stored gold also has the `record_id` of that row, by which a later micro-batch tells older from newer.
+    """
+    silver, gold = lake.table("silver/streamed"), lake.table("gold/streamed")
 
     def apply(batch: DataFrame, load: LoadId) -> None:
-        silver.append(batch, load)
-        gold.add(_as_gold(silver.read_load(load)), load)
+        claims = _as_gold(append_batch(silver, batch, load))
+        TouchedKeys(claims, "numero_perdcomp", parts).upsert(gold, claims, _latest_per_claim, load)
 
     run_stream(bronze, lake.path("streams/gold_upsert/progress"), apply, every)
-    return gold.read().drop("record_id")
+    return stored_rows(gold, _as_gold(bronze).schema).drop("record_id")
 
 
 def _records(answers: DataFrame) -> DataFrame:

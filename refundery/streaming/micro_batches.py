@@ -1,7 +1,8 @@
 """Running a stream into tables, so that a micro-batch takes effect once however often it is replayed."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,16 @@ from pyspark.sql import types as T
 
 from refundery.operators.joins import skew_join, span_of
 from refundery.session import no_rows
+from refundery.storage.compaction import limit_folders
 from refundery.storage.files import Location
 from refundery.storage.table import LoadId
 from refundery.storage.versioned import VersionedTable
 
-# Running totals are written out in combined form once they consist of this many additions.
-_COMBINE_AFTER = 32
+MAX_FOLDERS = 16
+DEFAULT_PARTS = 16
+
+# Readers that started on one of the last few versions of a table can finish.
+_READABLE_VERSIONS = 4
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -42,12 +47,22 @@ def stored_rows(table: VersionedTable, schema: T.StructType) -> DataFrame:
     return table.read() if table.exists() else no_rows(table.spark, schema)
 
 
-def touched_by(batch: DataFrame, key: str) -> Transform:
-    """A filter for the stored rows that share a `key` with the batch. For ids it skips older files."""
-    is_id = isinstance(batch.schema[key].dataType, T.IntegralType)
-    in_reach = span_of(batch, key) if is_id else F.lit(True)
-    keys = batch.select(key).distinct()
-    return lambda stored: skew_join(stored.where(in_reach), keys, [key], "left_semi")
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch's rows for the several writes that need them."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def append_batch(table: VersionedTable, rows: DataFrame, load: LoadId) -> DataFrame:
+    """Append a micro-batch once and return it as stored. The table never gets more than `MAX_FOLDERS` folders."""
+    if table.version_of(load) is None:
+        limit_folders(table, MAX_FOLDERS)
+        table.append(rows, load)
+        table.remove_own_leftovers(_READABLE_VERSIONS)
+    return table.read_load(load)
 
 
 def unseen_responses(batch: DataFrame, table: VersionedTable) -> DataFrame:
@@ -63,62 +78,47 @@ def unseen_responses(batch: DataFrame, table: VersionedTable) -> DataFrame:
     return distinct.join(seen, "response_id", "left_anti")
 
 
-class RunningTotals:
-    """A table of aggregates per key, updated at the cost of the update rather than of the table.
-
-    Micro-batches append partial results, and `combine` merges those of a key when the table is
-    read. It must give the same however its input was grouped or ordered.
-    """
-
-    def __init__(self, table: VersionedTable, schema: T.StructType, combine: Transform):
-        self._table = table
-        self._schema = schema
-        self._combine = combine
-
-    def add(self, rows: DataFrame, load: LoadId) -> DataFrame:
-        """Merge `rows` into the table, and return them as they were stored: one per key."""
-        if len(self._table.folders()) >= _COMBINE_AFTER:
-            self._table.rewrite(self._combine)
-        self._table.append(self._combine(rows), load)
-        return self._table.read_load(load)
-
-    def read(self) -> DataFrame:
-        return self._combine(stored_rows(self._table, self._schema))
-
-
-class RevisedGroups:
-    """Results that `derive` works out per `group` of events, and that a late event may overturn.
+class TouchedKeys:
+    """The values of `key` in a micro-batch, for merging it into tables that are stored in `parts` parts by that key.
 
-    All events are kept. A micro-batch derives the groups that it touches again, and logs only the
-    difference: a result with `weight` 1 when it starts to hold, and with -1 when it is withdrawn.
+    Only the parts that hold one of these keys are read or written. A table keeps the number of
+    parts that it started with.
     """
 
-    def __init__(
-        self, *, events: VersionedTable, log: VersionedTable, event_schema: T.StructType, group: str, derive: Transform
-    ):
-        self._events = events
-        self._log = log
-        self._group = group
-        self._derive = derive
-        self._changes = RunningTotals(log, self._holding(no_rows(log.spark, event_schema)).schema, _net_changes)
-
-    def add(self, batch: DataFrame, load: LoadId) -> None:
-        """Take in a micro-batch of events. `derive` must cope with events that came before."""
-        self._events.append(batch, load)
-        touched = touched_by(self._events.read_load(load), self._group)
-        changes = self._holding(touched(self._events.read()))
-        if self._log.exists():
-            changes = changes.unionByName(touched(self._log.read()).withColumn("weight", -F.col("weight")))
-        self._changes.add(changes, load)
-
-    def read(self) -> DataFrame:
-        """The results that hold now."""
-        return self._changes.read().drop("weight")
-
-    def _holding(self, events: DataFrame) -> DataFrame:
-        return self._derive(events).withColumn("weight", F.lit(1).cast("bigint"))
-
-
-def _net_changes(changes: DataFrame) -> DataFrame:
-    content = [name for name in changes.columns if name != "weight"]
-    return changes.groupBy(*content).agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0)
+    def __init__(self, batch: DataFrame, key: str, parts: int):
+        if parts < 1:
+            raise ValueError(f"parts must be at least 1, got {parts}")
+        self._key = key
+        self._keys = batch.select(key).distinct()
+        self._suffix = f"-of-{parts}"
+        self._part = F.concat(F.pmod(F.xxhash64(key), F.lit(parts)).cast("string"), F.lit(self._suffix))
+        self._touched = {part for (part,) in batch.select(self._part).distinct().collect()}
+
+    def rows_in(self, table: VersionedTable, schema: T.StructType) -> DataFrame:
+        """The table's rows with these keys."""
+        return self._stored(table, schema, "left_semi")
+
+    def replace_in(self, table: VersionedTable, rows: DataFrame, load: LoadId) -> None:
+        """Make `rows` all that the table holds for these keys: insert, update and delete in one commit."""
+        merged = rows.unionByName(self._stored(table, rows.schema, "left_anti"))
+        table.replace_parts(merged, self._part, self._is_touched, load)
+        table.remove_own_leftovers(_READABLE_VERSIONS)
+
+    def upsert(self, table: VersionedTable, rows: DataFrame, combine: Transform, load: LoadId) -> None:
+        """Store what `combine` makes of `rows` together with the table's rows for these keys."""
+        self.replace_in(table, combine(rows.unionByName(self.rows_in(table, rows.schema))), load)
+
+    def store_whole(self, table: VersionedTable, rows: DataFrame) -> None:
+        """Replace a table by `rows` of any keys, in the same parts, for `rows_in` to look them up."""
+        table.replace_parts(rows, self._part, lambda part: True)
+        table.remove_own_leftovers(keep_versions=1)
+
+    def _stored(self, table: VersionedTable, schema: T.StructType, how: str) -> DataFrame:
+        if not table.exists():
+            return no_rows(table.spark, schema)
+        return skew_join(table.read_parts(self._is_touched), self._keys, [self._key], how)
+
+    def _is_touched(self, part: str) -> bool:
+        if not part.endswith(self._suffix):
+            raise ValueError(f"the stream's tables were started with {part.rpartition('-')[2]} parts")
+        return part in self._touched

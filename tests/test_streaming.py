@@ -14,8 +14,8 @@ import pytest
 from refundery.plans.bronze import bronze_records
 from refundery.plans.claims import latest_gold
 from refundery.sources.tables import Inputs
+from refundery.storage.files import Location
 from refundery.storage.table import LoadId
-from refundery.storage.versioned import VersionedTable
 from refundery.streaming import jobs, micro_batches
 from tests.compare import in_order, rows_of
 from tests.tables import START, odd_tables, response, write_tables
@@ -63,21 +63,24 @@ def landing(tmp_path):
 
 @pytest.fixture
 def run_disturbed(spark, lake, landing, monkeypatch):
-    """Land all rows in three random waves. In the second, the job dies after each of its commits."""
-    append = VersionedTable.append
+    """Land all rows in three random waves. In the second, the job dies after each of its commits.
 
-    def append_then_die(table, rows, load=None):
-        before = table.version()
-        append(table, rows, load)
-        if table.version() > before:
+    After every wave, the stored table must hold just what the job returns.
+    """
+    create_file = Location.create_file
+
+    def commit_then_die(folder, name, text):
+        create_file(folder, name, text)
+        # The known numbers are stored anew at every start, so dying after that would never end.
+        if "/known/" not in folder.path:
             raise OSError("the job died")
 
-    def run(job) -> list[tuple]:
+    def run(job, table_name: str) -> list[tuple]:
         shuffled = {name: random.Random(6).sample(rows, len(rows)) for name, rows in TABLES.items()}
         deaths = 0
         for wave in range(3):
             write_tables(landing, **{name: rows[wave::3] for name, rows in shuffled.items()})
-            monkeypatch.setattr(VersionedTable, "append", append_then_die if wave == 1 else append)
+            monkeypatch.setattr(Location, "create_file", commit_then_die if wave == 1 else create_file)
             while True:
                 try:
                     result = job(spark, str(landing), root=lake.root)
@@ -85,6 +88,7 @@ def run_disturbed(spark, lake, landing, monkeypatch):
                 except Exception as error:
                     deaths += 1
                     assert "the job died" in str(error) and deaths < 5
+            assert rows_of(lake.table(table_name).read().drop("record_id")) == rows_of(result)
         assert deaths
         return rows_of(result)
 
@@ -92,13 +96,13 @@ def run_disturbed(spark, lake, landing, monkeypatch):
 
 
 def test_each_response_reaches_bronze_once(spark, run_disturbed, landing, lake):
-    found = run_disturbed(jobs.stream_bronze_ingest)
+    found = run_disturbed(jobs.stream_bronze_ingest, "bronze/streamed")
     at_once = bronze_records(Inputs(spark, str(landing))["responses"], keep=["fetched_at"])
     assert found == rows_of(at_once.select(*lake.table("bronze/streamed").read().columns))
 
 
 def test_gold_holds_the_latest_record_and_counts_all(spark, run_disturbed, landing, lake):
-    found = run_disturbed(jobs.stream_gold_upsert)
+    found = run_disturbed(jobs.stream_gold_upsert, "gold/streamed")
     bronze = Inputs(spark, str(landing))["bronze_claims"]
     counts = Counter(digits(record["numero_perdcomp"]) for record in TABLES["bronze_claims"])
     assert found == [(*row, counts[row[0]]) for row in rows_of(latest_gold(bronze))]
@@ -112,7 +116,7 @@ def test_hourly_outcomes_count_each_call_once(run_disturbed, lake):
         outcome = "late" if is_late(call) else "failed" if answer is FAILED else "data" if answer else "empty"
         hours[call["fetched_at"].replace(minute=0, second=0)][outcome] += 1
     expected = [(hour, *(count[name] for name in ("data", "empty", "failed", "late"))) for hour, count in hours.items()]
-    assert run_disturbed(jobs.stream_outcome_windows) == in_order(expected)
+    assert run_disturbed(jobs.stream_outcome_windows, "reports/hourly_outcomes") == in_order(expected)
     late = in_order(tuple(call.values()) for call in CALLS if is_late(call))
     assert rows_of(lake.table("quarantine/late_responses").read()) == late
 
@@ -124,9 +128,9 @@ def test_unknown_claims_are_announced_once(run_disturbed, lake, tmp_path):
         if number not in known:
             first.setdefault((number, call["tax_id"]), call["fetched_at"])
     known_dir = write_tables(tmp_path / "known", **TABLES)
-    found = run_disturbed(partial(jobs.stream_new_claim_alerts, known_dir=known_dir))
+    found = run_disturbed(partial(jobs.stream_new_claim_alerts, known_dir=known_dir), "alerts/new_claims")
     assert found == in_order((*key, instant) for key, instant in first.items())
-    assert rows_of(lake.table("alerts/new_claims").read().select("numero_perdcomp", "tax_id")) == in_order(first)
+    assert rows_of(lake.table("alerts/new_claim_feed").read().select("numero_perdcomp", "tax_id")) == in_order(first)
 
 
 def test_late_responses_correct_the_log_of_changes(run_disturbed):
@@ -140,7 +144,7 @@ def test_late_responses_correct_the_log_of_changes(run_disturbed):
         for (_, old), (instant, new) in pairwise(history.items())
         if old != new
     ]
-    assert expected and run_disturbed(jobs.stream_status_changes) == in_order(expected)
+    assert expected and run_disturbed(jobs.stream_status_changes, "alerts/status_changes") == in_order(expected)
 
 
 def test_runs_and_responses_match_whichever_lands_first(run_disturbed):
@@ -150,7 +154,7 @@ def test_runs_and_responses_match_whichever_lands_first(run_disturbed):
         timely = [call for call in own if timedelta() <= call["landed_at"] - run["started_at"] <= timedelta(minutes=15)]
         first = min((call["landed_at"] for call in timely), default=None)
         expected.append((run["run_id"], run["file_name"], len(timely), sum(map(is_error, timely)), first, not timely))
-    assert run_disturbed(jobs.stream_run_progress) == in_order(expected)
+    assert run_disturbed(jobs.stream_run_progress, "reports/run_progress") == in_order(expected)
 
 
 def test_bursts_do_not_depend_on_arrival(run_disturbed):
@@ -166,7 +170,7 @@ def test_bursts_do_not_depend_on_arrival(run_disturbed):
         for burst in own
         if len(burst) >= 3
     ]
-    assert expected and run_disturbed(jobs.stream_failure_bursts) == in_order(expected)
+    assert expected and run_disturbed(jobs.stream_failure_bursts, "alerts/failure_bursts") == in_order(expected)
 
 
 def test_a_late_error_joins_two_bursts(spark, lake, landing):
@@ -198,10 +202,23 @@ def test_an_empty_landing_folder_gives_an_empty_table(spark, landing):
     assert changes.isEmpty() and changes.columns == ["numero_perdcomp", "changed_at", "from_status", "to_status"]
 
 
-def test_combining_a_table_keeps_its_totals_and_its_memory_of_loads(spark, lake, monkeypatch):
-    monkeypatch.setattr(micro_batches, "_COMBINE_AFTER", 2)
-    table = lake.table("totals")
-    totals = micro_batches.RunningTotals(table, spark.range(0).schema, lambda rows: rows.groupBy().sum().toDF("id"))
-    for step in (0, 1, 1, 2, 3, 3):
-        assert rows_of(totals.add(spark.range(step + 1), LoadId("stream", step))) == [(sum(range(step + 1)),)]
-    assert rows_of(totals.read()) == [(10,)] and len(table.folders()) <= 2
+def test_a_micro_batch_rewrites_only_the_parts_that_it_touches(spark, lake, landing):
+    write_tables(landing, bronze_claims=TABLES["bronze_claims"])
+    jobs.stream_gold_upsert(spark, str(landing), root=lake.root)
+    before = set(lake.table("gold/streamed").folders())
+    write_tables(landing, bronze_claims=[{"record_id": 10**6, "batch_date": START.date(), "numero_perdcomp": "1"}])
+    with pytest.raises(Exception, match="started with 16 parts"):
+        jobs.stream_gold_upsert(spark, str(landing), root=lake.root, parts=4)
+    jobs.stream_gold_upsert(spark, str(landing), root=lake.root)
+    after = set(lake.table("gold/streamed").folders())
+    assert len(after - before) == 1 and 8 < len(after) <= 16
+
+
+def test_appending_micro_batches_keeps_few_folders_and_takes_each_once(spark, lake, monkeypatch):
+    monkeypatch.setattr(micro_batches, "MAX_FOLDERS", 3)
+    table = lake.table("events")
+    for step in (0, 1, 1, 2, 3, 3, 4, 5, 6, 7, 8, 8, 9):
+        batch = micro_batches.append_batch(table, spark.range(step, step + 1), LoadId("stream", step))
+        assert rows_of(batch) == [(step,)] and len(table.folders()) <= 3
+    assert rows_of(table.read()) == [(step,) for step in range(10)]
+    assert len(table.unused_folders(keep_versions=1)) <= 6
