@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from refundery.storage.scratch import materialize
 
-_BLOCK_ROWS = 256
+# Cells are dealt to tasks by a hash, which is even only if each task gets many.
+_CELLS_PER_TASK = 16
+_LEAST_CELL_ROWS = 64
 
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,23 +24,31 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return routed.join(other.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
 
 
-def fan_out_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner join in which a key may have many rows on both sides, so its result outgrows them.
+def fan_out_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may have many rows on either side or both, so its result outgrows them.
 
-    Adaptive execution goes by the size of the input and would leave such a key to one task. Here
-    a common key's `rows` are salted into blocks by the column `spread_by`, and only that key's
-    `partners` are copied to each block.
+    Adaptive execution goes by the size of the input and would leave such a key to one task. Here a
+    heavy key's result is cut into a grid of cells. Each side is salted along one axis and copied
+    along the other, and the grid is shaped so that as few rows as possible are copied.
     """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("_blocks"))
-    common = materialize(sizes.where(F.col("_blocks") > 1))
-    blocks = F.coalesce("_blocks", F.lit(1))
-
-    def placed(side: DataFrame, block: Column) -> DataFrame:
-        return spread(skew_join(side, common, [key], "left").withColumn("_block", block).drop("_blocks"), key, "_block")
-
-    salted = placed(rows, F.pmod(F.xxhash64(spread_by), blocks))
-    copied = placed(partners, F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return copied.join(salted, [key, "_block"]).drop("_block")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = rows.select(key, F.lit(True).alias("_own")).union(partners.select(key, F.lit(False))).dropna()
+    sizes = sides.groupBy(key).agg(F.count_if("_own").alias("_rows"), F.count_if(~F.col("_own")).alias("_partners"))
+    pairs = F.col("_rows").cast("double") * F.col("_partners")
+    common = materialize(sizes.where(pairs > _LEAST_CELL_ROWS))
+    cell_rows = F.greatest(common.select(F.sum(pairs)).scalar() / (tasks * _CELLS_PER_TASK), F.lit(_LEAST_CELL_ROWS))
+    cells = F.ceil(pairs / cell_rows)
+    height = F.least(F.ceil(F.col("_rows") / F.sqrt(cell_rows)), cells)
+    # At most `tasks * _CELLS_PER_TASK` keys can exceed one cell, so their grids are few enough to broadcast.
+    grids = common.where(cells > 1).select(key, height.alias("_height"), F.ceil(cells / height).alias("_width"))
+
+    def placed(side: DataFrame, salted: str, copied: str) -> DataFrame:
+        sized = side.join(F.broadcast(grids), key, "left").fillna(1, ["_height", "_width"])
+        salt, copies = F.pmod(F.xxhash64(*side.columns), F.col(salted)), F.sequence(F.lit(0), F.col(copied) - 1)
+        return spread(sized.withColumn(salted, salt).withColumn(copied, F.explode(copies)), key, "_height", "_width")
+
+    joined = placed(partners, "_width", "_height").join(placed(rows, "_height", "_width"), [key, "_height", "_width"])
+    return joined.drop("_height", "_width")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -6,16 +6,18 @@ that do are compared, so a token that nearly every set holds brings no pairs tog
 are compared as one, so a crowd of copies costs no more than writing out its pairs.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refundery.operators.groups import with_total_before
 from refundery.operators.joins import fan_out_join, skew_join, spread
 from refundery.storage.scratch import materialize
 
-# Larger sets are signed by single tokens, since their token combinations would be too many.
-_COMBINATION_SIZE_LIMIT = 96
+# A set is short if it can be similar to one of this many tokens. Both ways of comparing are exact.
+_SHORT_SET_TOKENS = 96
 
 
 def similar_pairs(members: DataFrame, threshold: float, signature_tokens: int = 1) -> DataFrame:
@@ -30,40 +32,61 @@ def similar_pairs(members: DataFrame, threshold: float, signature_tokens: int =
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    sets = materialize(_rare_tokens_first(members))
-    distinct = materialize(sets.groupBy("tokens", "size").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    pairs = _verified(_candidates(distinct, ratio, signature_tokens), distinct, ratio)
-    return _with_copies(pairs, sets, distinct).withColumn("similarity", F.col("shared") / F.col("combined"))
+    members = materialize(members.select("id", "token"))
+    # Two independent sums of hashes and the size tell equal sets without gathering any of them.
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "token")) for seed in (1, 2))).alias("digest")
+    sets = members.groupBy("id").agg(digest, F.count("*").alias("size"))
+    distinct = materialize(sets.groupBy("digest", "size").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    sized = skew_join(members, distinct.select("id", "size"), ["id"])
+    counted = skew_join(sized, members.groupBy("token").count(), ["token"])
+    is_short = _share_of(F.col("size"), ratio) <= _SHORT_SET_TOKENS
+    all_short, has_copies = distinct.agg(F.count_if(~is_short) == 0, F.max("copies") > 1).first()
+    pairs = _pairs_of_short_sets(counted.where(is_short), ratio, signature_tokens)
+    if not all_short:
+        pairs = pairs.unionByName(_pairs_with_a_long_set(counted.where(F.col("size") > _SHORT_SET_TOKENS), ratio))
+    if has_copies:
+        pairs = _with_copies(pairs, sets, distinct)
+    return pairs.withColumn("similarity", F.col("shared") / F.col("combined"))
+
+
+def _pairs_of_short_sets(counted: DataFrame, ratio: Fraction, signature_tokens: int) -> DataFrame:
+    """The similar pairs among sets short enough to be one array each."""
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    ordered = materialize(spread(counted, "id").groupBy("id", "size").agg(by_rarity.alias("tokens")))
+    pairs = _candidates(lambda overlap: _signatures(spread(ordered, "id"), overlap, signature_tokens), ratio)
+    for side in ("a", "b"):
+        pairs = skew_join(pairs, ordered.select("id", "tokens").toDF(f"id_{side}", f"tokens_{side}"), [f"id_{side}"])
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("bigint")
+    return _reaching(pairs.withColumn("shared", shared), ratio)
+
 
+def _pairs_with_a_long_set(counted: DataFrame, ratio: Fraction) -> DataFrame:
+    """The similar pairs whose larger set is not short. Sets of any size stay one row per token throughout."""
+    tokens = materialize(with_total_before(counted, ["id"], ["count", "token"], F.lit(1), "rarer"))
+    signed = tokens.withColumns({"signature": F.xxhash64("token"), "best_overlap": F.col("size") - F.col("rarer")})
+    candidates = _candidates(lambda overlap: signed.where(F.col("best_overlap") >= overlap), ratio)
+    pairs = materialize(candidates.where(_share_of(F.col("size_b"), ratio) > _SHORT_SET_TOKENS))
+    of_smaller = fan_out_join(pairs, tokens.select("id", "token").toDF("id_a", "token"), "id_a")
+    of_both = skew_join(of_smaller, tokens.select("id", "token").toDF("id_b", "token"), ["id_b", "token"])
+    return _reaching(of_both.groupBy(*pairs.columns).agg(F.count("*").alias("shared")), ratio)
 
-def _rare_tokens_first(members: DataFrame) -> DataFrame:
-    counted = spread(skew_join(members, members.groupBy("token").count(), ["token"]), "id")
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))
-    return counted.groupBy("id").agg(by_rarity["token"].alias("tokens"), F.count("*").alias("size"))
 
+def _candidates(signatures: Callable[[Column], DataFrame], ratio: Fraction) -> DataFrame:
+    """Pairs of a smaller set `a` and a larger `b` that share a signature early enough to still reach the threshold.
 
-def _candidates(ordered: DataFrame, ratio: Fraction, signature_tokens: int) -> DataFrame:
-    """Pairs that share a signature early enough in both sets to still reach the threshold."""
+    `signatures` gives those that a set needs for partners with at least a given overlap.
+    """
     size = F.col("size")
-    ordered = spread(ordered, "id")
-
-    def signatures(least_overlap: Column, least_partner: Column) -> DataFrame:
-        short = _signatures(ordered.where(least_partner <= _COMBINATION_SIZE_LIMIT), least_overlap, signature_tokens)
-        return short.unionByName(_signatures(ordered.where(size > _COMBINATION_SIZE_LIMIT), least_overlap, 1))
-
-    def packed(signed: DataFrame, name: str) -> DataFrame:
-        return signed.select("signature", F.struct("size", "id", "best_overlap").alias(name))
-
-    smaller = packed(signatures(_needed_overlap(size, size, ratio), size), "small")
-    larger = packed(signatures(_share_of(size, ratio), _share_of(size, ratio)), "large")
-    in_size_order = F.struct("small.size", "small.id") < F.struct("large.size", "large.id")
-    needed = _needed_overlap(F.col("small.size"), F.col("large.size"), ratio)
-    return (
-        fan_out_join(smaller, larger, "signature", spread_by="small.id")
-        .where((F.least("small.best_overlap", "large.best_overlap") >= needed) & in_size_order)
-        .select(F.least("small.id", "large.id").alias("id_a"), F.greatest("small.id", "large.id").alias("id_b"))
-        .distinct()
-    )
+
+    def side(name: str, least_overlap: Column) -> DataFrame:
+        columns = (F.col(column).alias(f"{column}_{name}") for column in ("id", "size", "best_overlap"))
+        return signatures(least_overlap).select("signature", *columns)
+
+    met = fan_out_join(side("a", _needed_overlap(size, size, ratio)), side("b", _share_of(size, ratio)), "signature")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    in_size_order = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
+    can_reach = F.least("best_overlap_a", "best_overlap_b") >= _needed_overlap(size_a, size_b, ratio)
+    return met.where(can_reach & in_size_order).select("id_a", "id_b", "size_a", "size_b").distinct()
 
 
 def _signatures(ordered: DataFrame, least_overlap: Column, length: int) -> DataFrame:
@@ -85,25 +108,24 @@ def _signatures(ordered: DataFrame, least_overlap: Column, length: int) -> DataF
     return signed.select("id", "size", "signature", (length + F.col("size") - F.col("position")).alias("best_overlap"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs that reach the threshold, with the sizes `shared` and `combined`."""
-    for side in ("a", "b"):
-        pairs = skew_join(pairs, sets.select("id", "tokens").toDF(f"id_{side}", f"tokens_{side}"), [f"id_{side}"])
-    size_a, size_b = F.size("tokens_a"), F.size("tokens_b")
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("bigint")
-    similar = pairs.where(shared >= _needed_overlap(size_a, size_b, ratio))
-    return similar.select("id_a", "id_b", shared.alias("shared"), (size_a + size_b - shared).alias("combined"))
+def _reaching(pairs: DataFrame, ratio: Fraction) -> DataFrame:
+    """The candidates whose `shared` tokens reach the threshold, the lesser id first, with the size `combined`."""
+    size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared")
+    return pairs.where(shared >= _needed_overlap(size_a, size_b, ratio)).select(
+        F.least("id_a", "id_b").alias("id_a"),
+        F.greatest("id_a", "id_b").alias("id_b"),
+        shared,
+        (size_a + size_b - shared).alias("combined"),
+    )
 
 
 def _with_copies(pairs: DataFrame, sets: DataFrame, distinct: DataFrame) -> DataFrame:
     """Turn pairs of `distinct` sets into pairs of all `sets`, adding those among copies of one set."""
-    repeated = distinct.where(F.col("copies") > 1)
-    if repeated.isEmpty():
-        return pairs
-    copies = materialize(skew_join(sets.withColumnRenamed("id", "copy"), distinct, ["tokens"]).select("id", "copy"))
-    pairs = pairs.union(repeated.select("id", "id", "size", "size"))
+    named = skew_join(sets.withColumnRenamed("id", "copy"), distinct, ["digest", "size"])
+    copies = materialize(named.select("id", "copy"))
+    pairs = pairs.union(distinct.where(F.col("copies") > 1).select("id", "id", "size", "size"))
     for side in ("a", "b"):
-        pairs = fan_out_join(copies.toDF(f"id_{side}", side), pairs, f"id_{side}", spread_by=side)
+        pairs = fan_out_join(copies.toDF(f"id_{side}", side), materialize(pairs), f"id_{side}")
     once = pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("a") < F.col("b")))
     return once.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "shared", "combined")
 

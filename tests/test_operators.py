@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refundery.operators.flatten import NameCollisionError, fields_behind, flatten
 from refundery.operators.graph import connected_components, trace_parents
-from refundery.operators.groups import greatest_per_key, top_per_key, with_previous
+from refundery.operators.groups import greatest_per_key, top_per_key, with_previous, with_total_before
 from refundery.operators.similarity import similar_pairs
 from refundery.schemas import SERVICE_RECORD
 from refundery.session import temporary_settings
@@ -54,6 +54,14 @@ def test_previous_rows_do_not_depend_on_the_blocks(spark, blocks):
         assert rows_of(linked.withColumn("previous", F.col("previous.id"))) == expected
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_totals_before_a_row_run_on_across_blocks(spark, keys):
+    rows = spark.range(600).select("id", F.nullif(F.pmod(F.hash("id"), F.lit(3)), F.lit(0)).alias("key"))
+    expected = rows.withColumn("before", F.sum("id").over(Window.partitionBy(*keys).orderBy("id")) - F.col("id"))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(with_total_before(rows, keys, ["id"], F.col("id"), "before")) == rows_of(expected)
+
+
 def walked(node: int, parents: dict[int, int | None]) -> tuple:
     path = {node: 0}
     last = node
@@ -111,7 +119,7 @@ def assert_finds_all_similar_pairs(spark, sets: list[set], threshold: float, sig
 def test_similar_pairs_are_exact_for_sets_of_every_size(spark, threshold, signature_tokens):
     draw = random.Random(4)
     sets = []
-    for size in [1, 2, 3, 4, 5, 9, 20, 40, 90, 96, 104, 130] * 2:
+    for size in [1, 2, 3, 4, 5, 9, 20, 40, 90, 96, 104, 130, 200, 260] * 2:
         base = draw.sample(range(400), size)
         for _ in range(8):
             kept = draw.sample(base, size - draw.randint(0, size // 5))
