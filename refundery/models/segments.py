@@ -1,10 +1,12 @@
 """Segments of taxpayers that claim a similar mix of credit types."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from refundery.operators.groups import with_total_before
 from refundery.operators.joins import skew_join
 from refundery.plans.claims import current_claims
 from refundery.storage.lake import Lake
@@ -12,9 +14,6 @@ from refundery.storage.scratch import materialize
 
 MIN_CLAIMS = 5
 
-# Centres are placed by this many of the commonest types. Means and distances use all types.
-_CLUSTERED_TYPES = 256
-
 # K-means can settle on a poor split, so the best of several starts is kept.
 _STARTS = 3
 
@@ -48,14 +47,23 @@ def _shares(served: DataFrame) -> DataFrame:
 
 
 def _assignments(shares: DataFrame, segments: int, seed: int) -> DataFrame:
-    by_use = shares.groupBy("tipo_credito").count().orderBy(F.desc("count"), "tipo_credito")
-    types = [row.tipo_credito for row in by_use.take(_CLUSTERED_TYPES)]
-    if not types:
+    """Cluster the mixes as sparse vectors over all credit types, however many there are."""
+    types = shares.select("tipo_credito").distinct()
+    dimensions = types.count()
+    if not dimensions:
         return shares.select("cnpj", F.lit(0).alias("segment"))
-    mix = F.array(*(F.sum(F.when(F.col("tipo_credito") == name, F.col("share")).otherwise(0.0)) for name in types))
-    mixes = materialize(shares.groupBy("cnpj").agg(array_to_vector(mix).alias("features")))
+    indexed = skew_join(shares, with_total_before(types, [], ["tipo_credito"], F.lit(1), "index"), ["tipo_credito"])
+    entries = F.sort_array(F.collect_list(F.struct("index", "share")))
+    mixes = materialize(indexed.groupBy("cnpj").agg(_sparse_vector(dimensions, entries).alias("features")))
     fits = (
         KMeans(k=segments, seed=seed + start, maxIter=100, predictionCol="segment").fit(mixes)
         for start in range(_STARTS)
     )
     return min(fits, key=lambda model: model.summary.trainingCost).transform(mixes).select("cnpj", "segment")
+
+
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """A sparse vector of `(index, share)` entries. Spark builds one without Python only by parsing its stored form."""
+    stored = {"type": F.lit(0), "size": F.lit(size), "indices": entries["index"], "values": entries["share"]}
+    vector = F.struct(*(value.alias(name) for name, value in stored.items()))
+    return F.from_json(F.to_json(F.array(vector)), ArrayType(VectorUDT()))[0]

@@ -120,6 +120,17 @@ def test_segments_are_tight_and_each_taxpayer_is_in_the_nearest(spark, data_dir,
         assert (found.distance**2).sum() <= 0.6 * ((mixes - mixes.mean()) ** 2).sum().sum()
 
 
+def test_segments_follow_credit_types_however_rare(spark, tmp_path):
+    common = [f"common {number}" for number in range(260)]
+    claims = [(cnpj, kind) for cnpj in range(60) for kind in [*common, *[f"rare {cnpj % 5}"] * (100 + cnpj)]]
+    served = [
+        {"numero_perdcomp": str(number), "cnpj": cnpj, "tipo_credito": kind, "data_processamento": date(2024, 1, 1)}
+        for number, (cnpj, kind) in enumerate(claims)
+    ]
+    found = jobs.taxpayer_segments(spark, write_tables(tmp_path, served_claims=served)).collect()
+    assert len({row.segment for row in found}) == len({(row.cnpj % 5, row.segment) for row in found}) == 5
+
+
 def test_the_forecast_beats_the_recent_daily_mean(spark, data_dir, lake):
     claims = exact(
         data_dir,
