@@ -23,10 +23,11 @@ def chains(bronze: DataFrame) -> DataFrame:
     )
 
 
-def families(bronze: DataFrame) -> DataFrame:
+def families(bronze: DataFrame, **details: Column) -> DataFrame:
     """Per family of linked claims: its size, and the document filed last, which is the one in force.
 
-    A claim names at most one other, so two claims are connected exactly if their chains end alike.
+    `details` are further columns of that document, as expressions over its latest record. A claim
+    names at most one other, so two claims are connected exactly if their chains end alike.
     """
     claims = materialize(
         _links(
@@ -34,6 +35,7 @@ def families(bronze: DataFrame) -> DataFrame:
             year_first_date("data_transmissao").alias("filed"),
             F.col("tipo_documento").eqNullSafe(CANCELLATION).alias("cancelled"),
             "credito_valor_centavos",
+            *(value.alias(name) for name, value in details.items()),
         )
     )
     amendments = follow_links(claims.dropna(subset="parent")).select("node", "anchor")
@@ -45,6 +47,7 @@ def families(bronze: DataFrame) -> DataFrame:
         F.col("node").alias("current_number"),
         "cancelled",
         F.when(F.col("cancelled"), 0).otherwise(F.col("credito_valor_centavos")).alias("credit_cents"),
+        *details,
     )
 
 

@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refundery.analytics.amendments import families
 from refundery.functions.ids import group_root, tax_id_or_null
-from refundery.plans.claims import latest_records, with_phase
+from refundery.plans.claims import with_phase
 
 
 def overdrawn(bronze: DataFrame, status_codes: DataFrame) -> DataFrame:
-    """Standing claims whose debits add up to more than their credit. No credit covers nothing."""
+    """Standing claims whose debits add up to more than their credit. One whose credit is unknown is left out."""
     no_cents = F.lit(0).cast("bigint")
     debits = F.aggregate("debitos.centavos", no_cents, lambda total, cents: total + F.coalesce(cents, no_cents))
-    claims = _standing_claims(bronze, status_codes, debits.alias("debit_cents"))
+    claims = _standing_claims(bronze, status_codes, debit_cents=debits).dropna(subset="credit_cents")
     excess = (F.col("debit_cents") - F.greatest("credit_cents", no_cents)).alias("excess_cents")
     balances = claims.select("numero_perdcomp", "tax_id", "phase", "credit_cents", "debit_cents", excess)
     return balances.where(F.col("excess_cents") > 0)
@@ -19,8 +20,8 @@ def overdrawn(bronze: DataFrame, status_codes: DataFrame) -> DataFrame:
 
 def flows(bronze: DataFrame, status_codes: DataFrame) -> DataFrame:
     """Per pair of different company groups, the standing claims by which one uses the other's credit."""
-    holder = group_root(tax_id_or_null("credito_detentor_ni")).alias("holder_group")
-    claims = _standing_claims(bronze, status_codes, holder).withColumn("filer_group", group_root("tax_id"))
+    holder = group_root(tax_id_or_null("credito_detentor_ni"))
+    claims = _standing_claims(bronze, status_codes, holder_group=holder).withColumn("filer_group", group_root("tax_id"))
     borrowed = claims.where((F.col("holder_group") != F.col("filer_group")) & (F.col("credit_cents") > 0))
     return borrowed.groupBy("holder_group", "filer_group").agg(
         F.count("*").alias("claims"),
@@ -29,9 +30,8 @@ def flows(bronze: DataFrame, status_codes: DataFrame) -> DataFrame:
     )
 
 
-def _standing_claims(bronze: DataFrame, status_codes: DataFrame, *columns: Column) -> DataFrame:
-    """The claims that have not been withdrawn, with `tax_id`, `credit_cents`, `phase` and `columns`."""
-    tax_id = tax_id_or_null("contribuinte_ni").alias("tax_id")
-    credit = F.col("credito_valor_centavos").alias("credit_cents")
-    claims = with_phase(latest_records(bronze, tax_id, credit, "situacao", *columns), status_codes)
-    return claims.where(F.col("phase") != "withdrawn")
+def _standing_claims(bronze: DataFrame, status_codes: DataFrame, **details: Column) -> DataFrame:
+    """Each filing's document in force, unless cancelled or withdrawn, with `tax_id`, `credit_cents` and `phase`."""
+    in_force = families(bronze, tax_id=tax_id_or_null("contribuinte_ni"), situacao=F.col("situacao"), **details)
+    claims = with_phase(in_force.withColumnRenamed("current_number", "numero_perdcomp"), status_codes)
+    return claims.where(~F.col("cancelled") & (F.col("phase") != "withdrawn"))

@@ -85,7 +85,8 @@ def offset_debits_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def overdrawn_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find claims that offset more debt than they have credit, which leaves the rest unpaid.
 
-    Withdrawn claims are left out. Returns each such claim with its credit, debits and excess.
+    Only documents in force count, unless they are withdrawn or their credit is unknown. Returns each
+    such claim with its credit, debits and excess.
     """
     inputs = Inputs(spark, data_dir)
     return credit_use.overdrawn(inputs["bronze_claims"], inputs["status_codes"])
@@ -94,8 +95,8 @@ def overdrawn_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whose credit each company group uses: the amounts behind the ties in `taxpayer_networks`.
 
-    Withdrawn claims are left out. Returns per holding and filing group the claims, those denied,
-    and their credit.
+    Only documents in force count, unless they are withdrawn, so an amended or cancelled claim adds
+    nothing. Returns per holding and filing group the claims, those denied, and their credit.
     """
     inputs = Inputs(spark, data_dir)
     return credit_use.flows(inputs["bronze_claims"], inputs["status_codes"])

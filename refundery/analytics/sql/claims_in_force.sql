@@ -1,13 +1,3 @@
-WITH RECURSIVE links AS (
-    SELECT number, parent AS other FROM latest_silver UNION SELECT parent, number FROM latest_silver
-),
-reach AS (
-    SELECT number, number AS origin FROM latest_silver
-    UNION
-    SELECT other, origin FROM reach JOIN links USING (number)
-)
-SELECT family_number, count(*) OVER (PARTITION BY family_number) AS documents, number AS current_number,
-    tipo_documento IS NOT DISTINCT FROM 'Pedido de Cancelamento' AS cancelled,
+SELECT family_number, documents, number AS current_number, cancelled,
     if(cancelled, 0, credito_valor_centavos) AS credit_cents
-FROM latest_silver JOIN (SELECT number, min(origin) AS family_number FROM reach GROUP BY number) USING (number)
-QUALIFY row_number() OVER (PARTITION BY family_number ORDER BY filed DESC NULLS LAST, number DESC) = 1
+FROM in_force

@@ -98,6 +98,21 @@ latest_silver AS (
     WHERE number IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY number ORDER BY batch_date DESC, record_id DESC) = 1
 ),
+-- The document filed last in each family of a filing with its amendments and cancellations.
+in_force AS (
+    WITH RECURSIVE links AS (
+        SELECT number, parent AS other FROM latest_silver UNION SELECT parent, number FROM latest_silver
+    ),
+    reach AS (
+        SELECT number, number AS origin FROM latest_silver
+        UNION
+        SELECT other, origin FROM reach JOIN links USING (number)
+    )
+    SELECT *, count(*) OVER (PARTITION BY family_number) AS documents,
+        tipo_documento IS NOT DISTINCT FROM 'Pedido de Cancelamento' AS cancelled
+    FROM latest_silver JOIN (SELECT number, min(origin) AS family_number FROM reach GROUP BY number) USING (number)
+    QUALIFY row_number() OVER (PARTITION BY family_number ORDER BY filed DESC NULLS LAST, number DESC) = 1
+),
 latest_gold AS (
     SELECT * EXCLUDE (record_id) FROM pending_gold
     QUALIFY row_number() OVER (PARTITION BY numero_perdcomp ORDER BY data_processamento DESC, record_id DESC) = 1
