@@ -1,6 +1,6 @@
 """Filing dates, the batch calendar, and instants. Nothing here depends on the session's zone."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,11 @@ def next_due_day(day: Column) -> Column:
     return F.date_add(day, F.when(is_due_day(F.date_add(day, 1)), 1).otherwise(2))
 
 
+def utc_now() -> Column:
+    """This instant as a zoneless timestamp in UTC, the same in every job that uses the column."""
+    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def to_micros(instant: Column) -> Column:
     """Microseconds since 1970 of a zoneless timestamp."""
     return F.call_function("div", instant - F.expr(_EPOCH), F.expr(_MICROSECOND))

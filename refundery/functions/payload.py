@@ -7,12 +7,13 @@ only the value that does not fit.
 
 import re
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refundery.functions.arrays import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Parsed after the text under test, and reached only if that was complete. No body can guess it.
@@ -50,7 +51,7 @@ def parse_exactly(text: Column, data_type: T.DataType) -> Column:
     def only_item(found: Column) -> Column:
         return F.when(found["rejected"].isNull() & found[_END] & (F.size(found["items"]) == 1), found["items"][0])
 
-    return _once(parsed, only_item)
+    return let(parsed, only_item)
 
 
 def parse_elements(body: Column) -> Column:
@@ -118,7 +119,7 @@ def _decode(value: Column, data_type: T.DataType) -> Column:
         def typed(members: Column) -> Column:
             return F.struct(*(_decode(members[f"~{f.name}"], f.dataType).alias(f.name) for f in data_type))
 
-        return F.when(value.startswith("{"), _once(F.from_json(value, as_text), typed))
+        return F.when(value.startswith("{"), let(F.from_json(value, as_text), typed))
     if isinstance(data_type, T.ArrayType):
         elements = F.when(value.startswith("["), F.from_json(value, "array<string>"))
         return F.transform(elements, lambda element: _decode(element, data_type.elementType))
@@ -134,8 +135,3 @@ def _decode(value: Column, data_type: T.DataType) -> Column:
 
 def _between(prefix: str, text: Column, suffix: str) -> Column:
     return F.concat(F.lit(prefix), text, F.lit(suffix))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly `value` once, however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]

@@ -36,7 +36,7 @@ def column_at(*keys: str) -> Column:
 
 def flatten(rows: DataFrame) -> DataFrame:
     """One snake_case column per leaf of the nested structs, in one projection. Arrays stay whole."""
-    paths = list(_leaf_paths(rows.schema))
+    paths = list(leaf_paths(rows.schema))
     collisions = name_collisions(".".join(path) for path in paths)
     if collisions:
         raise NameCollisionError(f"fields share a column name: {collisions}")
@@ -56,9 +56,10 @@ def fields_behind(schema: T.StructType, columns: Collection[str], parent: Path =
     return kept
 
 
-def _leaf_paths(schema: T.StructType, parent: Path = ()) -> Iterator[Path]:
+def leaf_paths(schema: T.StructType, parent: Path = ()) -> Iterator[Path]:
+    """The keys that lead to each field of a nested schema that is not itself a struct."""
     for field in schema:
         if isinstance(field.dataType, T.StructType):
-            yield from _leaf_paths(field.dataType, (*parent, field.name))
+            yield from leaf_paths(field.dataType, (*parent, field.name))
         else:
             yield (*parent, field.name)

@@ -1,6 +1,7 @@
 """Bronze: the records inside landed bodies, flat and uncleaned, read with a declared schema."""
 
 from collections.abc import Collection, Sequence
+from datetime import date
 from functools import cache
 
 from pyspark import SparkContext
@@ -13,12 +14,27 @@ from refundery.functions.payload import parse_records
 from refundery.operators.flatten import fields_behind, flatten
 from refundery.schemas import SERVICE_RECORD
 
+# What every stored bronze row has beside the record's own fields.
+ORIGIN_COLUMNS = ("response_id", "batch_date", "record_no", "record_id")
+
 
 def may_hold_records() -> Column:
     """Rules out errors and the commonest answer, the empty list, without parsing anything."""
     return (F.col("status") < FIRST_ERROR_STATUS) & (F.col("body") != "[]")
 
 
+def batch_bodies(responses: DataFrame, batch_date: date | None = None) -> DataFrame:
+    """The responses that may hold records, once each, with their `batch_date`: by default the day they were fetched."""
+    day = F.coalesce(F.lit(batch_date).cast("date"), F.col("fetched_at").cast("date")).alias("batch_date")
+    answers = responses.where(may_hold_records()).select("response_id", day, "status", "body")
+    return answers.dropDuplicates(["response_id"])
+
+
+def declared_bronze(bodies: DataFrame) -> DataFrame:
+    """Bronze as it is stored: the `ORIGIN_COLUMNS` and declared fields of every record in `batch_bodies`."""
+    return with_record_id(bronze_records(bodies, keep=["batch_date"], once=False))
+
+
 def bronze_records(
     responses: DataFrame,
     columns: Collection[str] | None = None,
@@ -36,7 +52,7 @@ def bronze_records(
     answers = responses.where(may_hold_records()).select("response_id", *keep, "body")
     if once:
         answers = answers.dropDuplicates(["response_id"])
-    parsed = _parsed_body(responses.sparkSession.sparkContext, wanted)
+    parsed = parsed_body(responses.sparkSession.sparkContext, wanted)
     records = answers.select("response_id", *keep, F.inline(parsed))
     return flatten(records.select("response_id", *keep, "record_no", "record.*"))
 
@@ -47,6 +63,6 @@ def with_record_id(records: DataFrame) -> DataFrame:
 
 
 @cache
-def _parsed_body(context: SparkContext, record_type: T.StructType) -> Column:
+def parsed_body(context: SparkContext, record_type: T.StructType) -> Column:
     """Building this large expression takes longer than a small batch, so each `context` does it once."""
     return parse_records(F.col("body"), record_type)

@@ -7,6 +7,7 @@ from refundery.operators.joins import skew_join, span_of
 
 SCHEDULED = "scheduled"
 FULL = "full"
+REPAIR = "repair"
 
 
 def distinct_calls(responses: DataFrame, *columns: Column | str) -> DataFrame:
@@ -18,7 +19,7 @@ def distinct_calls(responses: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def runs_of_type(runs: DataFrame, run_type: str) -> DataFrame:
-    """The runs that are `SCHEDULED`, or those that are `FULL`."""
+    """The runs of one type: `SCHEDULED` batches, `FULL` histories, or `REPAIR` runs over a worklist."""
     return runs.where(F.col("run_type") == run_type)
 
 

@@ -10,23 +10,22 @@ shape, and only one example of each shape is taken apart.
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refundery.functions.arrays import let
 from refundery.functions.payload import parse_elements, parse_exactly
 from refundery.functions.text import snake_case_value
-from refundery.operators.flatten import Path, flatten
-from refundery.plans.bronze import may_hold_records
-from refundery.schemas import SERVICE_RECORD
+from refundery.operators.flatten import NameCollisionError, Path, column_at, column_name, leaf_paths, name_collisions
+from refundery.plans.bronze import ORIGIN_COLUMNS, batch_bodies, declared_bronze, parsed_body, with_record_id
+from refundery.schemas import BRONZE_CLAIMS, SERVICE_RECORD
 from refundery.session import temporary_settings
 from refundery.storage.scratch import materialize
-from refundery.storage.table import Table
-
-# More paths than this mean that keys carry data, and a column for each would make no table.
-MAX_COLUMNS = 10_000
+from refundery.storage.table import LoadId, Table
 
 # The case of keys matters, a repeated key's last value counts, and storing a variant keeps its types.
 _JSON_AS_SENT = {
@@ -50,32 +49,53 @@ _ALL_MEMBERS = """
 _log = logging.getLogger(__name__)
 
 
-def build_inferred_bronze(responses: DataFrame, bronze: Table) -> DataFrame:
-    """Overwrite `bronze` with a row per record and a column per source path; list those columns.
+def build_inferred_bronze(bodies: DataFrame, bronze: Table) -> DataFrame:
+    """Overwrite `bronze` with a row per record of stored `batch_bodies` and a column per path; list those columns.
 
     A path of mixed types is stored as text. If paths collide on a column name, `bronze` is left
-    as it was, and the list marks them in `collides`.
+    as it was, and the list marks them in `collides`. The `ORIGIN_COLUMNS` come first, but for any
+    whose name a path takes.
     """
-    with temporary_settings(responses.sparkSession, _JSON_AS_SENT):
-        bodies = _bodies(responses)
+    with temporary_settings(bodies.sparkSession, _JSON_AS_SENT):
         columns = materialize(_columns(_leaves_by_shape(bodies)))
-        layout = columns.orderBy("source_path").take(MAX_COLUMNS + 1)
-        if len(layout) > MAX_COLUMNS:
-            raise ValueError(f"the records have more than {MAX_COLUMNS} fields; declare a schema instead")
+        layout = sorted(columns.collect())
         if colliding := [column.source_path for column in layout if column.collides]:
             _log.error("bronze was left as it was, because these paths share column names: %s", colliding)
         else:
-            bronze.overwrite(_flat_records(bodies, layout))
+            bronze.overwrite(_typed_records(bodies, layout) if layout else declared_bronze(bodies))
     return columns.select("source_path", "column_name", "filled_rows", "collides")
 
 
+def build_complete_bronze(bodies: DataFrame, bronze: Table, load: LoadId | None = None) -> None:
+    """Overwrite `bronze` with the `declared_bronze` of stored `batch_bodies`, plus a column per further source path.
+
+    Further values are kept as text, numbers and arrays as JSON. That loses nothing, and keeps a
+    column's type from changing between loads. If two columns would share a name, this raises
+    `NameCollisionError` and writes nothing.
+    """
+    declared = {".".join(path) for path in leaf_paths(SERVICE_RECORD)}
+    with temporary_settings(bodies.sparkSession, _JSON_AS_SENT):
+        layout = sorted(_columns(_leaves_by_shape(bodies)).where(~F.col("source_path").isin(*declared)).collect())
+        if collisions := name_collisions([*ORIGIN_COLUMNS, *declared, *(column.source_path for column in layout)]):
+            raise NameCollisionError(f"fields share a column name: {collisions}")
+        bronze.overwrite(_with_further_fields(bodies, layout) if layout else declared_bronze(bodies), load)
+
+
+def further_values(layer: DataFrame) -> DataFrame:
+    """`(response_id, record_no, column_name, field_value)` for every value in the undeclared columns of a layer."""
+    names = [name for name in layer.columns if name not in (*ORIGIN_COLUMNS, *BRONZE_CLAIMS.names)]
+    values = F.map_from_arrays(F.lit(names), F.array(*map(column_at, names))).cast("map<string, string>")
+    listed = layer.select("response_id", "record_no", F.explode(values).alias("column_name", "field_value"))
+    return listed.dropna(subset="field_value")
+
+
 def field_history(responses: DataFrame) -> DataFrame:
     """Per `source_path` and `json_type`: the `records` having it, and their first and last day.
 
     One more row, with a null path, gives the same for all records, even those without any field.
     """
     with temporary_settings(responses.sparkSession, _JSON_AS_SENT):
-        leaves = _leaves_by_shape(_bodies(responses))
+        leaves = _leaves_by_shape(batch_bodies(responses))
     typed = leaves.withColumn("json_type", _json_type(F.col("value"))).drop("keys", "value").distinct()
     return materialize(
         typed.groupBy("source_path", "json_type").agg(
@@ -86,22 +106,17 @@ def field_history(responses: DataFrame) -> DataFrame:
     )
 
 
-def _bodies(responses: DataFrame) -> DataFrame:
-    answers = responses.where(may_hold_records()).select("response_id", "fetched_at", "body")
-    return answers.dropDuplicates(["response_id"])
-
-
 def _leaves_by_shape(bodies: DataFrame) -> DataFrame:
     """A row per leaf of each shape, and one with a null path for the shape itself.
 
     Each has an example `value`, and the number and days of the `records` of that shape.
     """
-    day, element = F.col("fetched_at").cast("date"), F.explode(parse_elements(F.col("body")))
-    records = bodies.select(day.alias("day"), element.alias("record")).where(_is_object(F.col("record")))
+    element = F.explode(parse_elements(F.col("body")))
+    records = bodies.select("batch_date", element.alias("record")).where(_is_object(F.col("record")))
     shapes = records.groupBy(F.schema_of_variant("record").alias("shape")).agg(
         F.count("*").alias("records"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
+        F.min("batch_date").alias("first_day"),
+        F.max("batch_date").alias("last_day"),
         F.any_value("record").alias("example"),
     )
     stored = materialize(shapes.withColumn("shape", F.sha2("shape", 256)))
@@ -127,24 +142,45 @@ def _columns(leaves: DataFrame) -> DataFrame:
     return paths.withColumn("collides", F.count("*").over(Window.partitionBy("column_name")) > 1)
 
 
-def _flat_records(bodies: DataFrame, layout: Sequence[Row]) -> DataFrame:
+def _typed_records(bodies: DataFrame, layout: Sequence[Row]) -> DataFrame:
     """Parse the bodies again, now with a schema that fits every record, into the `layout`'s columns."""
     leaf_types = {tuple(keys): _column_type(column.value_type) for column in layout for keys in column.spellings}
-    record_type, body = _type_holding(leaf_types), F.col("body")
-    as_list = T.ArrayType(record_type)
+    record_type = _type_holding(leaf_types)
+    elements = bodies.select("response_id", "batch_date", F.posexplode(_elements(record_type)).alias("place", "record"))
+    records = with_record_id(elements.dropna(subset="record").withColumn("record_no", F.col("place") + 1))
+    taken = {column.column_name for column in layout}
+    origin = [name for name in ORIGIN_COLUMNS if name not in taken]
+    return records.select(*origin, *_values(F.col("record"), record_type, layout, leaf_types))
+
+
+def _with_further_fields(bodies: DataFrame, layout: Sequence[Row]) -> DataFrame:
+    paths = [tuple(keys) for column in layout for keys in column.spellings]
+    further_type = _type_holding(dict.fromkeys(paths, T.VariantType()))
+    declared = parsed_body(bodies.sparkSession.sparkContext, SERVICE_RECORD)
+
+    def paired(elements: Column) -> Column:
+        return F.transform(declared, lambda own: own.withField("further", F.get(elements, own["record_no"] - 1)))
+
+    records = with_record_id(bodies.select("response_id", "batch_date", F.inline(let(_elements(further_type), paired))))
+    fields = [column_at("record", *path).alias(column_name(".".join(path))) for path in leaf_paths(SERVICE_RECORD)]
+    further = _values(F.col("further"), further_type, layout, dict.fromkeys(paths, T.StringType()))
+    return records.select(*ORIGIN_COLUMNS, *fields, *further)
+
+
+def _elements(record_type: T.DataType) -> Column:
+    """The elements of the body, each in its place; null where one is no object."""
+    body, as_list = F.col("body"), T.ArrayType(record_type)
     # Going through variants is slower, and needed only for bodies that are not a plain list of objects.
     plain_list = F.when(body.startswith("["), parse_exactly(body, as_list))
-    parsed = F.coalesce(plain_list, parse_elements(body).try_cast(as_list))
-    records = bodies.select(F.explode(parsed).alias("record")).dropna()
-    if not layout:
-        # A table needs columns, so records without any field get the declared ones.
-        return flatten(records.select(F.lit(None).cast(SERVICE_RECORD).alias("record")).select("record.*"))
+    return F.coalesce(plain_list, parse_elements(body).try_cast(as_list))
 
-    def value_of(column: Row) -> Column:
-        values = (_leaf(F.col("record"), record_type, keys, leaf_types[tuple(keys)]) for keys in column.spellings)
-        return F.coalesce(*values).alias(column.column_name)
 
-    return records.select(*map(value_of, layout))
+def _values(
+    record: Column, record_type: T.DataType, layout: Sequence[Row], leaf_types: Mapping[Path, T.DataType]
+) -> Iterator[Column]:
+    for column in layout:
+        spelled = (_leaf(record, record_type, keys, leaf_types[tuple(keys)]) for keys in column.spellings)
+        yield reduce(F.coalesce, spelled).alias(column.column_name)
 
 
 def _type_holding(leaf_types: Mapping[Path, T.DataType]) -> T.DataType:
@@ -176,6 +212,7 @@ def _json_type(value: Column) -> Column:
     return F.when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind)).otherwise("number")
 
 
+@cache
 def _column_type(variant_schema: str) -> T.DataType:
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", variant_schema)
     return _storable(T.DataType.fromDDL(ddl))

@@ -5,16 +5,25 @@ from pyspark.sql import functions as F
 
 from refundery.schemas import GOLD
 from refundery.sources.tables import Inputs
-from refundery.storage.lake import Lake, Layer
+from refundery.storage.lake import DEFAULT_NAME, Lake, Layer
+from refundery.storage.table import MissingTableError
 from refundery.storage.versioned import VersionedTable
 
 _INPUT_TABLES = {"bronze": "bronze_claims", "silver": "bronze_claims", "gold": "served_claims"}
 
 
-def read_layer(inputs: Inputs, lake: Lake, layer: str) -> DataFrame:
-    """A layer as committed in the lake or, until it has been built there, as given in the inputs."""
-    table = lake.layer(layer)
-    return table.read() if table.exists() else inputs.as_stored(_INPUT_TABLES[layer])
+def read_layer(inputs: Inputs, lake: Lake, layer: str, name: str = DEFAULT_NAME) -> DataFrame:
+    """A layer as committed in the lake or, until it has been built there, as given in the inputs.
+
+    The inputs may be a storage root themselves. Their plain tables stand only for the layers of the
+    default name. Raises `MissingTableError` if the layer is nowhere.
+    """
+    for holder in (lake, Lake(inputs.spark, inputs.folder)):
+        if not holder.is_unused() and (table := holder.layer(layer, name)).exists():
+            return table.read()
+    if name != DEFAULT_NAME or _INPUT_TABLES[layer] not in inputs:
+        raise MissingTableError(f"{layer}/{name} has not been built")
+    return inputs.as_stored(_INPUT_TABLES[layer])
 
 
 def serving_table(inputs: Inputs, lake: Lake) -> VersionedTable:

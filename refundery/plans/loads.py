@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,27 +14,27 @@ from pyspark.sql import functions as F
 from refundery.functions.dates import batch_window
 from refundery.operators.groups import greatest_per_key
 from refundery.operators.joins import skew_join
-from refundery.plans.bronze import bronze_records, with_record_id
-from refundery.plans.calls import FULL, SCHEDULED, responses_to, runs_of_type, with_closed_windows
+from refundery.plans.bronze import declared_bronze, may_hold_records
+from refundery.plans.calls import FULL, SCHEDULED, runs_of_type, with_closed_windows
 from refundery.plans.gold import refine
+from refundery.plans.inferred import build_complete_bronze
 from refundery.plans.publish import publish
 from refundery.plans.reports import outcome_report, with_data_flag
 from refundery.sources.id_lists import listed_ids
 from refundery.storage.formats import JSON_LINES
-from refundery.storage.lake import Lake
+from refundery.storage.lake import LAYERS, Lake
 from refundery.storage.scratch import materialize
 from refundery.storage.table import LoadId, Table
+from refundery.storage.versioned import VersionedTable
 
 STAGES = ("bronze", "silver", "gold", "serving")
 
-_CALLS_PER_REPORT_PAGE = 100_000
+REPORT_PAGE_SIZE = 100_000
 
-# How each layer is made from the stored rows of the one before it, and bronze from the answers.
-_LAYER_BUILDS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "bronze": lambda answers: with_record_id(bronze_records(answers, keep=["batch_date"])),
-    "silver": lambda bronze: bronze,
-    "gold": lambda silver: refine(silver, F.col("batch_date")),
-}
+# Ten bytes or so each, which bounds the broadcast at a few dozen megabytes.
+_BROADCAST_RUN_IDS = 2_000_000
+
+_Result = TypeVar("_Result")
 
 _log = logging.getLogger(__name__)
 
@@ -43,12 +44,15 @@ class Load:
     """What to load, and how it changes the serving table.
 
     `wanted` picks responses by `run_id`, and by `tax_id` if it has that column too. Its `batch_date`
-    becomes the processing date of their records.
+    becomes the processing date of their records. Loads of the same `name` continue one another.
+    With `all_fields`, bronze and silver keep undeclared fields too.
     """
 
     wanted: DataFrame
     mode: str
-    id: LoadId
+    name: str
+    all_fields: bool = False
+    report_page_size: int = REPORT_PAGE_SIZE
 
 
 def full_history(id_files: DataFrame, runs: DataFrame) -> Load:
@@ -56,7 +60,7 @@ def full_history(id_files: DataFrame, runs: DataFrame) -> Load:
     full_runs = runs_of_type(runs, FULL).select("file_name", "started_at", "run_id", "batch_date")
     latest = greatest_per_key(full_runs, ["file_name"], ["started_at", "run_id"])
     wanted = skew_join(listed_ids(id_files), latest, ["file_name"]).select("run_id", "tax_id", "batch_date")
-    return Load(materialize(wanted), "replace", LoadId(f"full-{uuid.uuid4().hex}"))
+    return Load(materialize(wanted), "replace", f"full-{uuid.uuid4().hex}")
 
 
 def scheduled_window(runs: DataFrame, batch_date: date | None) -> Load:
@@ -72,12 +76,13 @@ def scheduled_batch(runs: DataFrame, batch_date: date | None) -> Load:
     return _scheduled(runs_of_type(runs, SCHEDULED).where(F.col("batch_date") == F.lit(batch_date)), batch_date)
 
 
-def single_run(runs: DataFrame, run_id: int, mode: str) -> Load:
-    """Publish the answers of one of the logged `runs`."""
-    run = runs.where(F.col("run_id") == run_id)
-    # The start tells runs of one number apart if several logs feed the same serving table.
-    name = f"run-{run_id}-{run.first().started_at.isoformat()}"
-    return Load(run.select("run_id", "batch_date"), mode, LoadId(name))
+def crawled(requests: DataFrame, mode: str) -> Load:
+    """Publish the answers to a crawl's `requests`. One that several id files share is loaded once."""
+    start = F.date_format(F.min("started_at"), "yyyyMMddHHmmssSSSSSS")
+    first_run, started_at = requests.agg(F.min("run_id"), start).first()
+    wanted = requests.groupBy("tax_id", "data_inicial", "data_final", "batch_date").agg(F.min("run_id").alias("run_id"))
+    # The start tells crawls of one number apart if several logs feed the same serving table.
+    return Load(materialize(wanted.select("run_id", "tax_id", "batch_date")), mode, f"crawl-{first_run}-{started_at}")
 
 
 def last_scheduled_batch(runs: DataFrame) -> date | None:
@@ -91,41 +96,95 @@ def run_load(
     """Report on a load's responses and take them through the `STAGES` up to and including `until`.
 
     Every stage reads what the one before it committed. A stage that fails is tried once more, and
-    then its error ends the load. Each commit records the load's id along with the rows, so running
-    the same load again skips the finished stages and never publishes a row twice.
+    then its error ends the load. Each commit records the load's name and step along with the rows,
+    so running the load again skips the finished stages and never publishes a row twice.
+
+    If further answers have landed by then, the load takes a new step: the layers are rebuilt from
+    all its answers, and the rows of those that the target has not had yet are appended.
 
     Returns the stored rows of each stage reached.
     """
     if until not in STAGES:
         raise ValueError(f"until must be one of {STAGES}, got {until!r}")
-    rows = responses_to(with_data_flag(responses), load.wanted)
-    reports = lake.table("reports/load_outcomes", JSON_LINES)
-    _with_one_retry("report", partial(reports.overwrite, outcome_report(rows, _CALLS_PER_REPORT_PAGE), load.id))
-
-    stored = {}
-    for stage, build in _LAYER_BUILDS.items():
+    taken, published = lake.table(f"loads/{load.name}"), target.last_step(load.name)
+    if published is not None and taken.version_of(LoadId(load.name, published)) is None:
+        raise ValueError(f"the target already holds {load.name}, but from another root than {lake.root}")
+    answers = _with_one_retry("answers", lambda: materialize(chosen_answers(responses, load.wanted)))
+    step = _take_new_answers(taken, answers, load.name)
+    report = outcome_report(answers, load.report_page_size)
+    _with_one_retry("report", partial(lake.export, "reports", "load_outcomes", report, JSON_LINES))
+
+    rows, stored = answers.where(may_hold_records()), {}
+    for stage in LAYERS:
         layer = lake.layer(stage)
-        if layer.version_of(load.id) is None:
-            _with_one_retry(stage, partial(layer.overwrite, build(rows), load.id))
+        if layer.version_of(step) is None:
+            _with_one_retry(stage, partial(_build_layer, stage, rows, layer, step, load.all_fields))
         else:
-            _log.info("stage %s of %s was finished earlier", stage, load.id.name)
-        rows = stored[stage] = layer.read(layer.version_of(load.id))
+            _log.info("stage %s of %s was finished earlier", stage, load.name)
+        rows = stored[stage] = layer.read(layer.version_of(step))
         if stage == until:
             return stored
 
-    _with_one_retry("serving", partial(publish, rows, target, load.mode, load.id))
+    if published != step.step:
+        if published is not None and load.mode == "append":
+            unpublished = taken.read().where(F.col("step") > published)
+            records = stored["silver"].join(unpublished, "response_id", "left_semi")
+            rows = materialize(refine(records, F.col("batch_date")))
+        _with_one_retry("serving", partial(publish, rows, target, load.mode, step))
     return {**stored, "serving": target.read()}
 
 
+def chosen_answers(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `wanted` responses, once each, with their `batch_date`, whether each `has_data`, and any body with records.
+
+    Bodies are shuffled only once. The choice is made on the ids alone, and joined in on the
+    partitioning that dropping the redeliveries leaves.
+    """
+    run_ids = wanted.select("run_id").distinct()
+    count, first, last = run_ids.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+    of_runs = responses.where(F.col("run_id").between(F.lit(first), F.lit(last)))
+    if count <= _BROADCAST_RUN_IDS:
+        of_runs = of_runs.join(F.broadcast(run_ids), "run_id", "left_semi")
+    keys = [name for name in wanted.columns if name in responses.columns]
+    chosen = skew_join(of_runs, wanted, keys).groupBy("response_id").agg(F.min("batch_date").alias("batch_date"))
+    body = F.when(may_hold_records(), F.col("body")).alias("body")
+    judged = with_data_flag(of_runs).select("response_id", "run_id", "tax_id", "fetched_at", "status", "has_data", body)
+    return judged.dropDuplicates(["response_id"]).join(chosen, "response_id")
+
+
+def _take_new_answers(taken: VersionedTable, answers: DataFrame, name: str) -> LoadId:
+    """Record the answers that no earlier step of the load took, if any, as its next step. Returns its latest step."""
+    last, new = taken.last_step(name), answers.select("response_id")
+    if last is not None:
+        new = new.join(taken.read(), "response_id", "left_anti")
+        if new.isEmpty():
+            return LoadId(name, last)
+    step = LoadId(name, 0 if last is None else last + 1)
+    taken.append(new.withColumn("step", F.lit(step.step)), step)
+    return step
+
+
+def _build_layer(stage: str, earlier: DataFrame, layer: Table, step: LoadId, all_fields: bool) -> None:
+    """Overwrite a layer from the stored rows of the one before it, or bronze from the answers."""
+    if stage == "gold":
+        layer.overwrite(refine(earlier, F.col("batch_date")), step)
+    elif stage == "silver":
+        layer.overwrite(earlier, step)
+    elif all_fields:
+        build_complete_bronze(earlier, layer, step)
+    else:
+        layer.overwrite(declared_bronze(earlier), step)
+
+
 def _scheduled(runs: DataFrame, batch_date: date | None) -> Load:
     # Stored, because Spark would take one batch's runs to be as many as the whole log holds.
     wanted = materialize(runs.select("run_id", F.lit(batch_date).cast("date").alias("batch_date")))
-    return Load(wanted, "append", LoadId(f"scheduled-{batch_date}"))
+    return Load(wanted, "append", f"scheduled-{batch_date}")
 
 
-def _with_one_retry(stage: str, action: Callable[[], object]) -> None:
+def _with_one_retry(stage: str, action: Callable[[], _Result]) -> _Result:
     try:
-        action()
+        return action()
     except Exception:
         _log.warning("stage %s failed; trying once more", stage, exc_info=True)
-        action()
+        return action()

@@ -54,6 +54,16 @@ RESPONSES = _struct(
     elapsed_ms=_INT,
 )
 
+RECORDED_REPLIES = _struct(
+    reply_id=_LONG,
+    tax_id=_TEXT,
+    data_inicial=_DATE,
+    data_final=_DATE,
+    status=_INT,
+    body=_TEXT,
+    elapsed_ms=_INT,
+)
+
 BRONZE_CLAIMS = _struct(
     record_id=_LONG,
     batch_date=_DATE,
@@ -85,6 +95,9 @@ GOLD = _struct(
 
 STATUS_CODES = _struct(situacao=_TEXT, phase=_TEXT)
 
+# What tells one request to the service from another.
+REQUEST = ("tax_id", "data_inicial", "data_final")
+
 GOLD_COLUMNS = tuple(GOLD.names)
 
 # What a gold row says about its claim: every column but the number and the load date.

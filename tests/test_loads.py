@@ -1,19 +1,22 @@
 """What the loads leave in storage, and how they cope with stops, reruns and changing input."""
 
+import sys
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from refundery.plans import jobs
+from refundery.plans.bronze import ORIGIN_COLUMNS
 from refundery.plans.gold import MissingColumnsError
 from refundery.plans.layers import snapshot_counts
 from refundery.plans.loads import STAGES
 from refundery.quality import jobs as quality
-from refundery.serving.jobs import publish_append
+from refundery.serving.jobs import gold_export_csv, publish_append
 from refundery.sources.tables import Inputs
-from refundery.storage.formats import JSON_LINES
+from refundery.storage.files import Location
 from refundery.storage.jdbc import Database, JdbcTable
 from refundery.storage.lake import LAYERS
 from refundery.storage.table import MissingTableError
@@ -60,7 +63,65 @@ def break_writes(monkeypatch, table_name: str, errors: list[BaseException]) -> N
 def test_a_load_stores_its_report_and_every_layer(spark, two_batches, lake):
     assert numbers(jobs.scheduled_window_load(spark, two_batches, root=lake.root)) == ["0", "2"]
     assert [numbers(lake.layer(layer).read()) for layer in LAYERS] == [["2", "N/D"], ["2", "N/D"], ["2"]]
-    assert rows_of(lake.table("reports/load_outcomes", JSON_LINES).read()) == [(2, 0, ["00000000000191"], ["other"])]
+    report = spark.read.json(lake.path("reports/load_outcomes"))
+    assert rows_of(report) == [(["00000000000191"], ["other"], 0, 2)]
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_rerun_adds_exactly_the_answers_that_landed_since(spark, two_batches, lake, in_database):
+    target = JdbcTable(spark, Database.embedded(spark), "claims") if in_database else lake.table("elsewhere")
+    load = partial(jobs.scheduled_window_load, spark, two_batches, target=target)
+    assert numbers(load(root=lake.root)) == ["2"]
+    late, retried = response(5, [{"numeroPerdcomp": "5"}], run_id=2), response(6, [{"numeroPerdcomp": "2"}], run_id=4)
+    redelivered = response(2, [{"numeroPerdcomp": "2"}, {"numeroPerdcomp": "N/D"}], run_id=2)
+    write_tables(
+        Path(two_batches), crawl_runs=[crawl_run(4, SECOND, attempt=2)], responses=[late, retried, redelivered]
+    )
+    for _ in range(2):
+        assert numbers(load(root=lake.root)) == numbers(lake.layer("gold").read()) == ["2", "2", "5"]
+    assert lake.layer("gold").version() == 2
+    with pytest.raises(ValueError, match="another root"):
+        load()
+
+
+def test_a_load_killed_before_its_commit_leaves_no_folder_behind(spark, two_batches, lake, monkeypatch):
+    jobs.scheduled_load_resume(spark, two_batches, root=lake.root, until="gold")
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Location, "create_file", lambda *_: sys.exit())
+        jobs.scheduled_load_resume(spark, two_batches, root=lake.root)
+    assert lake.serving().unused_folders() and numbers(lake.serving().read()) == ["0"]
+    jobs.scheduled_load_resume(spark, two_batches, root=lake.root)
+    assert not lake.serving().unused_folders() and numbers(lake.serving().read()) == ["0", "2"]
+
+
+def test_an_undeclared_key_reaches_silver_through_a_load(spark, two_batches, lake):
+    write_tables(Path(two_batches), responses=[response(5, [{"numeroPerdcomp": "5", "newKey": {"rate": 7}}], run_id=2)])
+    served = jobs.scheduled_window_load(spark, two_batches, root=lake.root, all_fields=True)
+    silver = lake.layer("silver").read().select("numero_perdcomp", "new_key_rate")
+    assert numbers(served) == ["0", "2", "5"] and rows_of(silver) == [("2", None), ("5", "7"), ("N/D", None)]
+
+
+def test_further_fields_keep_their_values_as_text_and_collisions_change_nothing(spark, lake, tmp_path):
+    first = {"situacao": "x", "Contribuinte": {"Nome": ""}, "rate": 1, "list": [1, "a", {"b": None}]}
+    first["both"] = {"in": True}
+    second = {"rate": 0.5, "list": [], "both": 'q"', "situacao": {"code": 10**20}, "never": None}
+    bodies = [[3, first, None, second, {"rate": {}}], {"rate": False}]
+    sound = write_tables(tmp_path / "sound", responses=[response(n, body) for n, body in enumerate(bodies)] * 2)
+    assert rows_of(jobs.all_fields_load(spark, sound, root=lake.root)) == [
+        (0, 2, "both_in", "true"),
+        (0, 2, "contribuinte__nome", ""),
+        (0, 2, "list", '[1,"a",{"b":null}]'),
+        (0, 2, "rate", "1"),
+        (0, 4, "both", 'q"'),
+        (0, 4, "list", "[]"),
+        (0, 4, "rate", "0.5"),
+        (0, 4, "situacao_code", str(10**20)),
+        (1, 1, "rate", "false"),
+    ]
+    assert lake.layer("silver").read().count() == 5
+    colliding = write_tables(tmp_path / "colliding", responses=[response(1, [{"Situacao": "x", "other": 1}])])
+    assert jobs.all_fields_load(spark, colliding, root=lake.root).isEmpty()
+    assert [lake.layer(layer).version() for layer in LAYERS] == [1, 1, 1]
 
 
 def test_loads_append_to_and_replace_a_database_table(spark, two_batches, lake):
@@ -133,6 +194,36 @@ def test_single_stages_chain_through_the_lake(spark, two_batches, lake):
     assert numbers(quality.layer_preview(spark, two_batches, root=lake.root, layer="bronze", limit=2)) == ["1", "2"]
 
 
+@pytest.mark.parametrize("build_bronze", [jobs.bronze_build, jobs.bronze_inferred_build, jobs.all_fields_load])
+def test_every_bronze_feeds_the_later_stages_and_other_jobs_with_defaults(spark, sample_dir, lake, build_bronze):
+    build_bronze(spark, sample_dir, root=lake.root)
+    jobs.silver_build(spark, lake.root, root=lake.root)
+    gold = jobs.gold_build(spark, lake.root, root=lake.root)
+    assert gold.select("data_processamento").dropna().distinct().count() == 1
+    assert not jobs.transmission_window_extract(spark, lake.root).isEmpty()
+
+
+def test_a_stage_whose_named_input_is_missing_is_an_error(spark, two_batches, lake):
+    with pytest.raises(MissingTableError, match="bronze/other"):
+        jobs.silver_build(spark, two_batches, root=lake.root, source="other")
+
+
+def test_exports_and_reports_hold_only_the_last_run_in_a_fixed_folder(spark, two_batches, odd_dir, lake):
+    for data_dir in (odd_dir, two_batches):
+        gold_export_csv(spark, data_dir, root=lake.root, name="for finance")
+        jobs.outcome_report_json(spark, data_dir, root=lake.root)
+    everything = spark.read.option("recursiveFileLookup", True)
+    assert numbers(everything.csv(lake.path("exports/for finance"), header=True)) == ["0"]
+    assert rows_of(everything.json(lake.path("reports/run_outcomes")).select("run_id")) == [(1,), (2,), (3,)]
+    with pytest.raises(ValueError, match="one visible folder"):
+        gold_export_csv(spark, two_batches, root=lake.root, name="../gold")
+
+
+def test_looking_at_a_layer_needs_no_scratch_space(spark, odd_dir, monkeypatch):
+    monkeypatch.delattr("refundery.storage.lake.scratch_folder")
+    assert quality.layer_preview(spark, odd_dir).count() == 20
+
+
 def test_gold_names_the_columns_that_silver_lacks(spark, odd_dir, lake):
     lake.save_layer("silver", Inputs(spark, odd_dir)["bronze_claims"].drop("situacao", "contribuinte_ni"))
     with pytest.raises(MissingColumnsError, match="lacks situacao, contribuinte_ni"):
@@ -149,11 +240,22 @@ def inferred_bronze(spark, lake, folder, *bodies) -> list[tuple]:
     return rows_of(jobs.bronze_inferred_build(spark, data_dir, root=lake.root))
 
 
+def inferred_fields(lake):
+    return lake.layer("bronze").read().drop(*ORIGIN_COLUMNS)
+
+
+def test_inferred_bronze_takes_any_number_of_paths(spark, lake, tmp_path):
+    columns = inferred_bronze(spark, lake, tmp_path, {f"k{number}": number for number in range(10_100)})
+    assert len(columns) == 10_100 and rows_of(lake.layer("bronze").read().select("k10099")) == [(10_099,)]
+
+
 def test_inferred_bronze_types_every_path(spark, lake, tmp_path):
     first = {"mixedType": 1, "flag": True, "both": {"inner": 2}, "list": [{"a b": 1}], "x.y": [], "rate": 1}
     second = {"mixedType": "a", "both": "text", "list": [{"c": {}}, None], "never": None, "rate": 0.5}
     inferred_bronze(spark, lake, tmp_path, [first, second, None, 3], '{"flag": 1, "flag": false}')
-    bronze = lake.layer("bronze").read()
+    places = rows_of(lake.layer("bronze").read().select("response_id", "record_no"))
+    assert places == [(0, 1), (0, 2), (1, 1)]
+    bronze = inferred_fields(lake)
     assert bronze.dtypes == [
         ("both", "string"),
         ("both_inner", "bigint"),
@@ -182,14 +284,14 @@ def test_inferred_bronze_takes_any_key_at_any_depth(spark, lake, tmp_path):
     columns = inferred_bronze(spark, lake, tmp_path, [record], record)
     assert [(filled, collides) for _, _, filled, collides in columns] == [(2, False)] * 5
     expected = {"a_b": 1, "ab": 2, "_".join("k" * 12): "bottom", "q`'\"?_": 5, "x_y": 4}
-    assert lake.layer("bronze").read().toArrow().to_pylist() == [expected] * 2
+    assert inferred_fields(lake).toArrow().to_pylist() == [expected] * 2
 
 
 def test_colliding_paths_leave_bronze_unchanged(spark, lake, tmp_path):
     inferred_bronze(spark, lake, tmp_path / "sound", [{"a": 1}])
     columns = inferred_bronze(spark, lake, tmp_path / "colliding", [{"aB": 1, "a": {"b": 2}, "a.b": 3, "c": 4}])
     assert columns == [("a.b", "a_b", 1, True), ("aB", "a_b", 1, True), ("c", "c", 1, False)]
-    assert rows_of(lake.layer("bronze").read()) == [(1,)]
+    assert rows_of(inferred_fields(lake)) == [(1,)]
 
 
 def test_inferred_and_declared_bronze_agree(spark, sample_dir, lake):

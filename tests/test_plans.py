@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from refundery.catalog import JOBS
@@ -14,7 +14,8 @@ from refundery.operators.joins import fan_out_join, skew_join
 from refundery.plans.bronze import bronze_records
 from refundery.plans.calls import responses_to
 from refundery.plans.gold import SILVER_COLUMNS, refine
-from refundery.plans.reports import outcome_report, with_data_flag
+from refundery.plans.loads import chosen_answers, full_history
+from refundery.schemas import GOLD_COLUMNS
 from refundery.session import temporary_settings
 from refundery.sources.tables import Inputs
 from tests.compare import executed_plan, rows_of
@@ -78,10 +79,30 @@ def test_a_load_pushes_its_range_of_runs_to_the_scan(spark, inputs):
     assert "GreaterThanOrEqual(run_id,40), LessThanOrEqual(run_id,42)" in plan
 
 
-def test_a_loads_report_shuffles_no_body(inputs, as_if_large):
-    answers = responses_to(with_data_flag(inputs["responses"]), inputs["crawl_runs"].select("run_id"))
-    above_the_join, join, _ = executed_plan(outcome_report(answers)).partition("SortMergeJoin")
-    assert join and "body" not in above_the_join
+def test_a_load_shuffles_bodies_once_and_only_those_of_its_runs(inputs, as_if_large):
+    wanted = full_history(inputs["id_files"], inputs["crawl_runs"]).wanted
+    answers = chosen_answers(inputs["responses"], wanted)
+    plan = answers._sc._jvm.PythonSQLUtils.explainString(answers._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]: \[(.*)\]", plan)
+    assert len([columns for width, columns in shuffled if int(width) > 4 or "body" in columns]) == 1
+    assert "BroadcastHashJoin LeftSemi" in plan
+
+
+@pytest.mark.parametrize("job", ["full_history_load", "bronze_inferred_build", "all_fields_load"])
+def test_the_responses_feed_a_single_write(spark, sample_dir, monkeypatch, job):
+    save, parquet, scans = DataFrameWriter.save, DataFrameWriter.parquet, []
+
+    def watched(write):
+        def watching(writer, *arguments, **options):
+            scans.append(any("responses.parquet" in file for file in writer._df.inputFiles()))
+            write(writer, *arguments, **options)
+
+        return watching
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched(save))
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched(parquet))
+    JOBS[job](spark, sample_dir)
+    assert sum(scans) == 1
 
 
 @pytest.mark.parametrize(
@@ -90,7 +111,7 @@ def test_a_loads_report_shuffles_no_body(inputs, as_if_large):
         ("silver_distinct_numbers", {"numero_perdcomp"}),
         ("outage_episodes", {"response_id", "status", "fetched_at"}),
         ("status_transitions", {"numero_perdcomp", "situacao", "data_processamento"}),
-        ("audit_sample", {"numero_perdcomp", "tipo_documento", "tipo_credito", "situacao", "data_processamento"}),
+        ("audit_sample", {*GOLD_COLUMNS[:4], "data_processamento", "phase"}),
         ("layer_inspect", set()),
     ],
 )
@@ -111,9 +132,18 @@ def test_a_hot_key_is_split_even_in_a_join_with_its_own_totals(skewed, as_if_lar
 
 def test_a_key_that_is_common_on_both_sides_is_joined_in_many_tasks(spark, skewed, as_if_large):
     partners = spark.createDataFrame([(0, "a"), (0, "b"), (0, "c"), (1, "d"), (None, "e")], "key bigint, name string")
-    joined = fan_out_join(skewed, partners, "key", spread_by="id")
-    assert rows_of(joined) == rows_of(partners.join(skewed, "key"))
-    assert largest_share(joined) < 0.1
+    for sides in ((skewed, partners), (partners, skewed)):
+        joined = fan_out_join(*sides, "key")
+        assert rows_of(joined) == rows_of(sides[1].join(sides[0], "key"))
+        assert largest_share(joined) < 0.1
+
+
+def test_a_short_file_with_a_third_of_the_runs_is_spread_over_the_tasks(spark, as_if_large):
+    name = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 300).alias("file")
+    runs = spark.range(900).select("id", name)
+    ids = spark.range(3600).select(F.col("id") % 300, F.hash("id"))
+    requests = fan_out_join(ids.toDF("file", "tax_id"), runs, "file")
+    assert requests.count() == 900 * 12 and largest_share(requests) < 0.1
 
 
 def test_no_task_orders_a_whole_hot_key(skewed, as_if_large):
