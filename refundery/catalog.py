@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +14,17 @@ from refundery.quality import jobs as quality
 from refundery.serving import jobs as serving
 from refundery.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in (crawl, plans, serving, quality, analytics, streaming, models)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+Job = Callable[..., DataFrame]
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(crawl, plans, serving, quality, analytics, streaming, models)

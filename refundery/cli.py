@@ -7,13 +7,13 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from refundery.catalog import JOBS
+from refundery.catalog import JOBS, Job
 from refundery.session import session_options, start_session
 from refundery.sources.service import Service
 from refundery.storage.jdbc import Database, JdbcTable
@@ -22,24 +22,25 @@ from refundery.storage.jdbc import Database, JdbcTable
 _CREDENTIALS = {"user": "PGUSER", "password": "PGPASSWORD"}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then show the start of its result or add the whole of it to `--output`."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Run one of the `jobs`, then show the start of its result or add the whole of it to `--output`."""
+    arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("refundery").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in arguments.conf)
     spark = start_session(f"refundery-{arguments.job}", {**session_options(delta=arguments.delta), **settings})
-    result = JOBS[arguments.job](spark, arguments.data_dir, **_job_options(spark, arguments))
+    job = jobs[arguments.job]
+    result = job(spark, arguments.data_dir, **_job_options(spark, job, arguments))
     if arguments.output:
         result.write.mode("append").parquet(arguments.output)
     elif arguments.show:
         result.show(arguments.show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="refundery", description="Load, check and analyse tax claims on Spark.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="refundery", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -48,13 +49,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
         command.add_argument("--delta", action="store_true", help="keep silver and gold as Delta tables")
-        for parameter in _keyword_parameters(name):
+        for parameter in _keyword_parameters(job):
             _add_option(command, parameter)
     return parser
 
 
-def _keyword_parameters(job: str) -> list[inspect.Parameter]:
-    parameters = inspect.signature(JOBS[job]).parameters.values()
+def _keyword_parameters(job: Job) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
@@ -65,9 +66,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--schema", default="public")
         command.add_argument("--table", default="claims")
         command.add_argument("--connections", type=int, default=Database.connections)
+        command.add_argument("--split-by", help="indexed number or date column by whose ranges the table is read")
     elif parameter.name == "service":
-        command.add_argument("--service-url", required=True, help="address that ids are appended to")
-        command.add_argument("--app-version", required=True, help="version to send along with each call")
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--service-url", help="address that ids are appended to")
+        source.add_argument("--replay", action="store_true", help="answer from the table recorded_replies instead")
+        command.add_argument("--app-version", help="version to send along with each call")
         command.add_argument("--callers", type=int, default=Service.callers, help="calls in flight at once")
         command.add_argument("--calls-per-shift", type=int, default=Service.calls_per_shift)
     elif parameter.annotation is bool:
@@ -81,14 +85,16 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=convert, required=required, default=parameter.default)
 
 
-def _job_options(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, object]:
-    options = {parameter.name: vars(arguments).get(parameter.name) for parameter in _keyword_parameters(arguments.job)}
-    if "service" in options:
+def _job_options(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> dict[str, object]:
+    options = {parameter.name: vars(arguments).get(parameter.name) for parameter in _keyword_parameters(job)}
+    if "service" in options and arguments.service_url:
+        if not arguments.app_version:
+            raise SystemExit("--service-url needs --app-version")
         options["service"] = Service(
             arguments.service_url, arguments.app_version, arguments.callers, arguments.calls_per_shift
         )
     if "target" in options and arguments.jdbc_url:
         credentials = {key: os.environ[variable] for key, variable in _CREDENTIALS.items() if variable in os.environ}
         database = Database(arguments.jdbc_url, credentials, arguments.connections)
-        options["target"] = JdbcTable(spark, database, arguments.table, arguments.schema)
+        options["target"] = JdbcTable(spark, database, arguments.table, arguments.schema, arguments.split_by)
     return options

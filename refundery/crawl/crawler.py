@@ -1,101 +1,111 @@
-"""A crawl: log a run, call the service once for every listed id, and land the answers.
+"""A crawl: plan the requests, log their runs, call the service once for each, and land the answers.
 
-Runs and answers land as the tables `crawl_runs` and `responses` of an input folder, so loads,
-reports and streams can be pointed at that folder, even while the crawl goes on.
+Runs and answers land as the tables `crawl_runs` and `responses` of a storage root, so loads,
+reports and streams can be pointed at it, even while the crawl goes on. A crawl has one run for each
+id file and date window, and is named after the first of them.
 """
 
 import logging
-import math
-from datetime import UTC, date, datetime, timedelta
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refundery.functions.dates import WINDOW_DAYS
-from refundery.plans.calls import FULL, SCHEDULED
-from refundery.schemas import CRAWL_RUNS
-from refundery.sources.id_lists import listed_ids
-from refundery.sources.service import Service, fetch
+from refundery.crawl.worklists import next_batch_date
+from refundery.functions.dates import batch_window, utc_now
+from refundery.operators.groups import with_total_before
+from refundery.operators.joins import skew_join, span_of
+from refundery.plans.calls import FULL, REPAIR, SCHEDULED
+from refundery.schemas import CRAWL_RUNS, REQUEST
+from refundery.sources.id_lists import find_id_files, listed_ids
+from refundery.sources.service import RecordedService, Service
 from refundery.sources.tables import Inputs
-from refundery.storage.scratch import materialize
-
-# What the log names as the file of a run that crawls several id files together.
-MERGED_FILES = "(merged)"
+from refundery.storage.lake import Lake
 
 # A response id is its run id followed by this many bits that number the run's calls.
 _CALL_BITS = 32
 
-_log = logging.getLogger(__name__)
-
+# A run's calls are numbered within this many queues, so that no task has to order a whole long run.
+_QUEUES = 1024
 
-def next_run_id(landing: Inputs) -> int:
-    """The number after that of the last logged run."""
-    return (landing.so_far("crawl_runs").agg(F.max("run_id")).first()[0] or 0) + 1
+_RUN = ["file_name", "data_inicial", "data_final"]
 
+_log = logging.getLogger(__name__)
 
-def open_run(
-    landing: Inputs,
-    id_files: DataFrame,
-    service: Service,
-    *,
-    batch_date: date,
-    since: date | None = None,
-    run_id: int | None = None,
-) -> Row:
-    """Log a run and return its log entry. A `run_id` that is already logged is resumed as logged.
 
-    The run is a full one if it reaches back to `since`, and otherwise asks for the batch's window.
+@dataclass(frozen=True)
+class Order:
+    """What to crawl: the id lists that `find_id_files` finds, or the requests of a stored `worklist`."""
+
+    id_paths: Sequence[str] = ()
+    ids: Sequence[str] = ()
+    worklist: str | None = None
+    batch_date: date | None = None
+    since: date | None = None
+
+    def requests(self, inputs: Inputs, lake: Lake) -> DataFrame:
+        """Each file's requests, with the `run_type` and `batch_date` to log them under."""
+        batch_date = self.batch_date or next_batch_date(inputs.so_far("crawl_runs"))
+        first_day, last_day = batch_window(F.lit(batch_date).cast("date"))
+        if self.worklist:
+            worklist = lake.table(f"worklists/{self.worklist}").read()
+            listed = worklist.withColumn("file_name", F.lit(f"({self.worklist})"))
+            run_type, window = REPAIR, [F.col(day).cast("date") for day in REQUEST[1:]]
+        else:
+            listed = listed_ids(find_id_files(inputs, self.id_paths, self.ids))
+            run_type = FULL if self.since else SCHEDULED
+            window = [F.lit(self.since) if self.since else first_day, last_day]
+        if batch_date is None and not listed.isEmpty():
+            raise ValueError("no batch has been scheduled yet, so batch_date must be given")
+        requests = listed.select("file_name", "tax_id", *window, F.lit(run_type), last_day)
+        return requests.toDF("file_name", *REQUEST, "run_type", "batch_date")
+
+
+def open_crawl(inputs: Inputs, lake: Lake, order: Order, app_version: str | None, run_id: int | None) -> DataFrame:
+    """Store a crawl's plan and log its runs. Returns the plan: each request with its run's entry and its `response_id`.
+
+    Runs are numbered from `run_id`, by default from the next free number. If that run is logged
+    already, its crawl is resumed as it was planned, whatever the `order` says.
     """
-    if run_id is None:
-        run_id = next_run_id(landing)
-    elif logged := landing.so_far("crawl_runs").where(F.col("run_id") == run_id).first():
-        return logged
-    if not 0 <= run_id < 2 ** (63 - _CALL_BITS):
-        raise ValueError(f"run_id must fit {63 - _CALL_BITS} bits, got {run_id}")
-    first_file, last_file = id_files.agg(F.min("file_name"), F.max("file_name")).first()
-    run = Row(
-        run_id=run_id,
-        file_name=first_file if first_file and first_file == last_file else MERGED_FILES,
-        run_type=FULL if since else SCHEDULED,
-        batch_date=batch_date,
-        attempt=1,
-        data_inicial=since or batch_date - timedelta(days=WINDOW_DAYS),
-        data_final=batch_date,
-        versao_app=service.app_version,
-        started_at=datetime.now(UTC).replace(tzinfo=None),
-    )
-    entry = (F.lit(str(run[field.name])).cast(field.dataType).alias(field.name) for field in CRAWL_RUNS)
-    landing.land("crawl_runs", landing.spark.range(1, numPartitions=1).select(*entry))
-    return run
-
-
-def crawl(landing: Inputs, id_files: DataFrame, service: Service, run: Row) -> DataFrame:
-    """Call for every listed id that the run has no response for yet; return all its responses.
-
+    landing = Inputs(lake.spark, lake.root)
+    logged = landing.so_far("crawl_runs")
+    free_id = (logged.agg(F.max("run_id")).first()[0] or 0) + 1
+    run_id = free_id if run_id is None else run_id
+    plan = lake.table(f"crawls/{run_id}")
+    if not 0 < run_id < 2 ** (63 - _CALL_BITS) or (run_id < free_id and not plan.exists()):
+        raise ValueError(f"run_id must name an earlier crawl of this root, or be {free_id} or more and fit 31 bits")
+    if run_id >= free_id:
+        entry = {"attempt": F.lit(1), "versao_app": F.lit(app_version).cast("string"), "started_at": utc_now()}
+        plan.overwrite(_numbered(order.requests(inputs, lake), run_id).withColumns(entry))
+    landing.land("crawl_runs", plan.read().select(*CRAWL_RUNS.names).distinct().join(logged, "run_id", "left_anti"))
+    _log.info("crawl %d is logged; pass that as run_id to resume it", run_id)
+    return plan.read()
+
+
+def crawl(lake: Lake, plan: DataFrame, service: Service | RecordedService) -> DataFrame:
+    """Make the planned calls that have no response yet, and return all responses of the crawl.
+
+    A request that several id files share is made once, and its answer lands for each of their runs.
     A crawl can take days, so it works in shifts, each of which lands before the next begins. A lost
     executor repeats its calls of one shift, and a stopped crawl goes on where it was.
     """
-
-    def landed() -> DataFrame:
-        return landing.so_far("responses").where(F.col("run_id") == run.run_id)
-
-    pending = materialize(listed_ids(id_files).select("tax_id").distinct().join(landed(), "tax_id", "left_anti"))
-    shifts = math.ceil(pending.count() / (service.callers * service.calls_per_shift))
-    if shifts:
-        last_id = landed().agg(F.max("response_id")).first()[0] or run.run_id << _CALL_BITS
-        requests = materialize(_numbered_requests(pending, run, last_id + 1, shifts * service.callers))
-        for shift in range(shifts):
-            queues = F.col("queue").between(shift * service.callers, (shift + 1) * service.callers - 1)
-            landing.land("responses", fetch(requests.where(queues), service))
-            _log.info("run %d has landed shift %d of %d", run.run_id, shift + 1, shifts)
-    return landed()
-
-
-def _numbered_requests(ids: DataFrame, run: Row, first_id: int, queues: int) -> DataFrame:
-    """Deal the ids into short queues and number them there, which needs no global order."""
-    place = F.row_number().over(Window.partitionBy("queue").orderBy("tax_id")).cast("bigint") - 1
-    return ids.withColumn("queue", F.pmod(F.xxhash64("tax_id"), F.lit(queues))).select(
-        "*",
-        (first_id + F.col("queue") + queues * place).alias("response_id"),
-        *(F.lit(run[name]).alias(name) for name in ("run_id", "data_inicial", "data_final")),
-    )
+    landing, own_runs = Inputs(lake.spark, lake.root), span_of(plan, "run_id")
+    pending = plan.join(landing.so_far("responses").where(own_runs), "response_id", "left_anti")
+    shifts = service.shifts_for(pending.select(*REQUEST).distinct())
+    for shift in range(shifts):
+        due = pending.where(F.pmod(F.xxhash64(*REQUEST), F.lit(shifts)) == shift)
+        answered = skew_join(due, service.answer(due.select(*REQUEST).distinct()), REQUEST)
+        landing.land("responses", answered.withColumn("landed_at", F.greatest("fetched_at", utc_now())))
+        _log.info("shift %d of %d has landed", shift + 1, shifts)
+    return landing.so_far("responses").where(own_runs)
+
+
+def _numbered(requests: DataFrame, first_run_id: int) -> DataFrame:
+    runs = with_total_before(requests.select(*_RUN).distinct(), [], _RUN, F.lit(1), "earlier_runs")
+    placed = skew_join(requests, runs, _RUN).withColumn("run_id", first_run_id + F.col("earlier_runs"))
+    queue = F.pmod(F.xxhash64("tax_id"), F.lit(_QUEUES))
+    place = F.row_number().over(Window.partitionBy("run_id", queue).orderBy("tax_id")).cast("bigint") - 1
+    response_id = F.shiftleft("run_id", _CALL_BITS) + _QUEUES * place + queue
+    return placed.withColumn("response_id", response_id).drop("earlier_runs")

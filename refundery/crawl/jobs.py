@@ -5,6 +5,7 @@ single ids in `ids`. A call has failed if it brought no answer, an error status,
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from refundery.plans.layers import serving_table
 from refundery.plans.publish import require_mode
 from refundery.sources.id_lists import find_id_files, id_lines, listed_ids
 from refundery.sources.landing import read_response_lines
-from refundery.sources.service import Service
+from refundery.sources.service import RecordedService, Service
 from refundery.sources.tables import Inputs
 from refundery.storage.formats import TEXT_LINES
 from refundery.storage.lake import Lake
@@ -90,7 +91,7 @@ def service_fetch(
     spark: SparkSession,
     data_dir: str,
     *,
-    service: Service,
+    service: Service | None = None,
     root: str | None = None,
     id_paths: Sequence[str] = (),
     ids: Sequence[str] = (),
@@ -99,32 +100,24 @@ def service_fetch(
     since: date | None = None,
     run_id: int | None = None,
 ) -> DataFrame:
-    """Call the service once for every listed id, and land each answer or failure in the root.
+    """Call the service once for every listed id and date window, and land each answer or failure in the root.
 
     The calls ask for the two days up to `batch_date`, by default the next batch due, or for
-    everything from `since` to then. A stored `worklist`, 'retries' or 'catch_up', takes the place
-    of the id files and of `since`. Naming the `run_id` of a stopped crawl resumes it. Returns the
-    run's responses.
+    everything from `since` to then. A stored `worklist`, 'retries' or 'catch_up', brings its own ids
+    and windows instead. Without a `service`, the table `recorded_replies` answers. Naming the first
+    `run_id` of a stopped crawl resumes it. Returns the responses: one per id file and request.
     """
     inputs, lake = Inputs(spark, data_dir), Lake(spark, root)
-    batch_date = batch_date or worklists.next_batch_date(inputs.so_far("crawl_runs"))
-    if batch_date is None:
-        raise ValueError("no batch has been scheduled yet, so batch_date must be given")
-    if worklist:
-        id_files, first_day = worklists.as_id_file(lake.table(f"worklists/{worklist}").read(), f"({worklist})")
-        since = since or first_day or batch_date
-    else:
-        id_files = find_id_files(inputs, id_paths, ids)
-    landing = Inputs(spark, lake.root)
-    run = crawler.open_run(landing, id_files, service, batch_date=batch_date, since=since, run_id=run_id)
-    return crawler.crawl(landing, id_files, service, run)
+    service = service or RecordedService(inputs["recorded_replies"])
+    order = crawler.Order(id_paths, ids, worklist, batch_date, since)
+    return crawler.crawl(lake, crawler.open_crawl(inputs, lake, order, service.app_version, run_id), service)
 
 
 def crawl_and_load(
     spark: SparkSession,
     data_dir: str,
     *,
-    service: Service,
+    service: Service | None = None,
     root: str | None = None,
     id_paths: Sequence[str] = (),
     ids: Sequence[str] = (),
@@ -134,6 +127,7 @@ def crawl_and_load(
     run_id: int | None = None,
     target: Table | None = None,
     mode: str = "append",
+    all_fields: bool = False,
 ) -> DataFrame:
     """Do the whole chain in one go: `service_fetch`, then bronze, silver, gold and publishing.
 
@@ -141,25 +135,15 @@ def crawl_and_load(
     Run again with the same `run_id`, it goes on where it stopped. Returns the serving table.
     """
     require_mode(mode)
-    lake = Lake(spark, root)
-    landing = Inputs(spark, lake.root)
-    run_id = crawler.next_run_id(landing) if run_id is None else run_id
-    responses = service_fetch(
-        spark,
-        data_dir,
-        service=service,
-        root=lake.root,
-        id_paths=id_paths,
-        ids=ids,
-        worklist=worklist,
-        batch_date=batch_date,
-        since=since,
-        run_id=run_id,
-    )
+    inputs, lake = Inputs(spark, data_dir), Lake(spark, root)
+    service = service or RecordedService(inputs["recorded_replies"])
+    order = crawler.Order(id_paths, ids, worklist, batch_date, since)
+    plan = crawler.open_crawl(inputs, lake, order, service.app_version, run_id)
+    responses = crawler.crawl(lake, plan, service)
     if mode == "replace" and responses.where(~has_failed()).isEmpty():
-        raise RuntimeError(f"no call of run {run_id} succeeded, so the serving table was not replaced")
-    load = loads.single_run(landing["crawl_runs"], run_id, mode)
-    return loads.run_load(load, responses, lake, target or serving_table(Inputs(spark, data_dir), lake))["serving"]
+        raise RuntimeError("no call of the crawl succeeded, so the serving table was not replaced")
+    load = replace(loads.crawled(plan, mode), all_fields=all_fields)
+    return loads.run_load(load, responses, lake, target or serving_table(inputs, lake))["serving"]
 
 
 def landing_scan(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:

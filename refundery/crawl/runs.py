@@ -5,12 +5,12 @@ from statistics import mean
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refundery.crawl.worklists import REQUEST
 from refundery.functions.dates import floor_div, to_micros
 from refundery.functions.outcomes import call_detail, has_failed, is_refused
 from refundery.operators.groups import greatest_per_key
 from refundery.operators.joins import fan_out_join, skew_join
 from refundery.plans.calls import distinct_calls, with_run
+from refundery.schemas import REQUEST
 from refundery.sources.id_lists import listed_ids
 from refundery.sources.service import PAUSE_SECONDS
 
@@ -19,7 +19,7 @@ _MEAN_PAUSE_MS = int(1000 * mean(PAUSE_SECONDS))
 
 def outcomes_per_id(id_files: DataFrame, runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per run and id of its file: the `detail` and `outcome` of the run's last call for that id."""
-    requests = fan_out_join(listed_ids(id_files), runs.select("file_name", "run_id"), "file_name", spread_by="tax_id")
+    requests = fan_out_join(listed_ids(id_files), runs.select("file_name", "run_id"), "file_name")
     calls = responses.select("run_id", "tax_id", "fetched_at", "response_id", call_detail().alias("detail"))
     last_calls = greatest_per_key(calls, ["run_id", "tax_id"], ["fetched_at", "response_id"])
     return requests.join(last_calls, ["run_id", "tax_id"], "left").select(

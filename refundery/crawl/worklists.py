@@ -11,9 +11,9 @@ from refundery.functions.outcomes import has_failed
 from refundery.operators.groups import greatest_per_key
 from refundery.plans.calls import SCHEDULED, distinct_calls, runs_of_type, with_run
 from refundery.plans.claims import current_claims, with_phase
+from refundery.schemas import REQUEST
 from refundery.sources.id_lists import listed_ids
 
-REQUEST = ("tax_id", "data_inicial", "data_final")
 STALE_AFTER_DAYS = 30
 
 
@@ -82,9 +82,3 @@ def catch_up_requests(gaps: DataFrame, stale: DataFrame) -> DataFrame:
         F.sum("stale_claims").alias("stale_claims"),
     )
     return requests.fillna(0)
-
-
-def as_id_file(requests: DataFrame, file_name: str) -> tuple[DataFrame, date | None]:
-    """A worklist's ids in the form of an id file, and the first day that any request asks for."""
-    first_day = requests.agg(F.min("data_inicial").cast("date")).first()[0]
-    return requests.select(F.lit(file_name).alias("file_name"), F.col("tax_id").alias("content")), first_day

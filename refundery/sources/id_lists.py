@@ -14,9 +14,9 @@ from refundery.functions.ids import normalize_id
 from refundery.functions.text import has_content, strip
 from refundery.schemas import ID_FILES
 from refundery.sources.tables import Inputs
+from refundery.storage.scratch import materialize
 
-# A longer file is read line by line, by as many tasks as its size calls for.
-_WHOLE_FILE_BYTES = 16 * 2**20
+_MARK = "\N{BYTE ORDER MARK}"
 
 
 def find_id_files(inputs: Inputs, id_paths: Sequence[str] = (), ids: Sequence[str] = ()) -> DataFrame:
@@ -32,16 +32,24 @@ def find_id_files(inputs: Inputs, id_paths: Sequence[str] = (), ids: Sequence[st
 def read_id_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Id lists from UTF-8 files, folders or patterns on any file system.
 
-    Spark's line reader drops a file's byte order mark. Files of ordinary size are read whole, so
-    that their first line arrives as it was written.
+    Files are read by lines, a long one by many tasks. Spark's line reader drops a file's byte order
+    mark, so the mark is put back wherever the lines fall short of the file's size by just its bytes.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    is_long = F.col("_metadata.file_size") > _WHOLE_FILE_BYTES
     # Spark reports the name percent-encoded, but leaves a plus sign as it is.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    columns = file_name.alias("file_name"), F.col("value").alias("content")
-    whole = spark.read.text(paths, wholetext=True).where(~is_long).select(*columns)
-    return whole.unionByName(spark.read.text(paths, lineSep="\n").where(is_long).select(*columns))
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    text = spark.read.text(paths, lineSep="\n")
+    lines = materialize(text.select(file_name, "_metadata.file_path", "_metadata.file_size", place, "value"))
+    # Counting a line break after every line is one too many if the last line has none.
+    dropped = F.max("file_size") - F.sum(F.octet_length("value") + 1)
+    mark_bytes = len(_MARK.encode())
+    firsts = lines.groupBy("file_path").agg(F.min("place").alias("place"), dropped.alias("dropped"))
+    marks = firsts.where(F.col("dropped").between(mark_bytes - 1, mark_bytes)).withColumn("mark", F.lit(_MARK))
+    restored = lines.join(marks, "place", "left").select("file_name", F.concat_ws("", "mark", "value").alias("content"))
+    # A file that holds nothing but the mark gives the line reader no line at all.
+    as_short = spark.read.format("binaryFile").load(paths).where(F.col("length") == mark_bytes)
+    return restored.union(as_short.where(F.col("content") == _MARK.encode()).select(file_name, F.lit(_MARK)))
 
 
 def id_file_of(spark: SparkSession, ids: Iterable[str], file_name: str = "caller") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from refundery.functions.payload import parse_exactly
 from refundery.schemas import RESPONSES
+from refundery.storage.scratch import materialize
 
 _ALWAYS_FILLED = ("response_id", "run_id", "tax_id", "fetched_at", "landed_at")
 _LINE_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -29,9 +30,16 @@ def response_line() -> Column:
 def read_response_lines(spark: SparkSession, folder: str) -> LandedLines:
     """Read a landing folder. A line that is not one whole response gives no row, not even a part."""
     lines = spark.read.text(folder, lineSep="\n")
-    # Unpacking a list of at most one response parses each line once; a row filter would do it twice.
-    found = F.filter(F.array(parse_exactly(F.col("value"), RESPONSES)), _is_complete)
-    return LandedLines(lines.select(F.inline(found)), lines.where(F.size(found) == 0))
+
+    def sorted_out(response: Column) -> Column:
+        is_whole = _is_complete(response)
+        return F.struct(F.when(is_whole, response).alias("response"), F.when(~is_whole, F.col("value")).alias("value"))
+
+    # Each line is parsed once and stored on its side, so that reading either side reads only that.
+    parsed = F.array(parse_exactly(F.col("value"), RESPONSES))
+    sides = materialize(lines.select(F.inline(F.transform(parsed, sorted_out))))
+    responses = sides.select("response.*").dropna(subset="response_id")
+    return LandedLines(responses, sides.select("value").dropna())
 
 
 def _is_complete(response: Column) -> Column:

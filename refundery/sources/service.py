@@ -1,11 +1,11 @@
-"""Calling the remote claims service from Spark tasks.
+"""Calling the remote claims service from Spark tasks, or replaying its recorded replies.
 
 The service sets the pace, not the cluster: a fixed number of callers each make one call at a
 time and pause in between. Answers are kept as they come; judging them is left to later steps.
 """
 
+import math
 import random
-import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -17,11 +17,15 @@ from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from refundery.schemas import RESPONSES
+from refundery.functions.dates import utc_now
+from refundery.operators.groups import greatest_per_key
+from refundery.schemas import RECORDED_REPLIES, REQUEST, RESPONSES
+from refundery.session import make_importable
+from refundery.storage.scratch import materialize
 
 # What the service tolerates: the longest wait for an answer, and the range of pauses, in seconds.
 TIMEOUT_SECONDS = 20
@@ -30,6 +34,8 @@ PAUSE_SECONDS = (1, 3)
 # Few enough that a batch of the longest answers fits in memory.
 _ANSWERS_PER_BATCH = 64
 
+_ANSWERS = StructType([*RECORDED_REPLIES[1:], RESPONSES["fetched_at"]])
+
 # Takes a URL, headers and a timeout. Returns status and body, or raises OSError without an answer.
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str]]
 
@@ -69,23 +75,42 @@ class Service:
         except (OSError, HTTPException, LookupError):
             return None, None
 
+    def shifts_for(self, requests: DataFrame) -> int:
+        """Into how many shifts the calls for distinct `requests` must be divided."""
+        return math.ceil(requests.count() / (self.callers * self.calls_per_shift))
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Each request with its call's `status`, `body`, `fetched_at` and `elapsed_ms`, stored so it is made once."""
+        make_importable(requests.sparkSession)
+        arrow_schema = to_arrow_schema(_ANSWERS)
+
+        def call_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
+                    answers = [_call(self, request) for request in batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()]
+                    yield pa.RecordBatch.from_pylist(answers, arrow_schema)
+
+        return materialize(requests.repartition(self.callers).mapInArrow(call_in_turn, _ANSWERS))
 
-def fetch(requests: DataFrame, service: Service) -> DataFrame:
-    """The response to each request: `(response_id, run_id, tax_id, data_inicial, data_final)`.
 
-    Every action on the result calls the service again, so write it once and read what was written.
+@dataclass(frozen=True)
+class RecordedService:
+    """Replays what the service once replied, to rehearse a crawl or to repeat one without pressing the service.
+
+    A request gets its latest recording. One that was never recorded gets no answer, like a call that timed out.
     """
-    arrow_schema = to_arrow_schema(RESPONSES)
 
-    def call_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                answers = [_call(service, request) for request in batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()]
-                yield pa.RecordBatch.from_pylist(answers, arrow_schema)
+    replies: DataFrame
+    app_version: str | None = None
+
+    def shifts_for(self, requests: DataFrame) -> int:
+        """One: a join is quick, and Spark repeats whatever part of it is lost."""
+        return 1
 
-    # The tasks carry this module with them, so executors need not have the library installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return requests.repartition(service.callers).mapInArrow(call_in_turn, RESPONSES)
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Each request with the `status`, `body` and `elapsed_ms` recorded for it, fetched now."""
+        latest = greatest_per_key(self.replies, REQUEST, ["reply_id"]).drop("reply_id")
+        return requests.join(latest, list(REQUEST), "left").withColumn("fetched_at", utc_now())
 
 
 def _call(service: Service, request: Mapping[str, Any]) -> dict[str, Any]:
@@ -95,4 +120,4 @@ def _call(service: Service, request: Mapping[str, Any]) -> dict[str, Any]:
     elapsed_ms = int((time.monotonic() - began) * 1000)
     now = datetime.now(UTC).replace(tzinfo=None)
     time.sleep(random.uniform(*service.pause_seconds))
-    return {**request, "status": status, "body": body, "fetched_at": now, "landed_at": now, "elapsed_ms": elapsed_ms}
+    return {**request, "status": status, "body": body, "fetched_at": now, "elapsed_ms": elapsed_ms}

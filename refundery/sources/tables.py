@@ -14,6 +14,7 @@ SCHEMAS = {
     "id_files": schemas.ID_FILES,
     "crawl_runs": schemas.CRAWL_RUNS,
     "responses": schemas.RESPONSES,
+    "recorded_replies": schemas.RECORDED_REPLIES,
     "bronze_claims": schemas.BRONZE_CLAIMS,
     "served_claims": schemas.GOLD,
     "status_codes": schemas.STATUS_CODES,

@@ -10,14 +10,15 @@ from urllib.error import HTTPError
 import pytest
 
 from refundery.analytics.jobs import amendment_chains, monthly_filings_rollup
-from refundery.crawl import crawler, jobs
+from refundery.crawl import jobs
 from refundery.plans.jobs import full_history_load
-from refundery.sources import id_lists, service
+from refundery.sources import service
 from refundery.sources.id_lists import listed_ids
 from refundery.sources.landing import response_line
 from refundery.sources.service import Service
 from refundery.sources.tables import Inputs
-from tests.compare import in_order, rows_of
+from refundery.sql import with_shared
+from tests.compare import duck, in_order, rows_of
 from tests.tables import crawl_run, response, write_tables
 
 
@@ -36,13 +37,21 @@ def test_files_and_given_ids_are_stripped_and_tagged(spark, empty_dir, tmp_path)
     assert rows_of(lines) == in_order(expected)
 
 
-def test_long_files_are_read_by_lines_with_the_same_ids(spark, tmp_path, monkeypatch):
-    (tmp_path / "short.txt").write_bytes(b"1\n2")
-    (tmp_path / "long.txt").write_bytes(b"3\r\n\n4\r5\n" * 10)
-    read_whole = rows_of(listed_ids(id_lists.read_id_files(spark, str(tmp_path))))
-    monkeypatch.setattr(id_lists, "_WHOLE_FILE_BYTES", 10)
-    files = id_lists.read_id_files(spark, str(tmp_path))
-    assert files.count() == 31 and rows_of(listed_ids(files)) == read_whole
+def test_files_of_every_size_keep_their_byte_order_mark(spark, empty_dir, tmp_path):
+    filler = (" " * 2**20 + "\n") * 17
+    contents = {
+        "long.txt": f"\N{BOM}12\n{filler}34\n",
+        "long_unmarked.txt": f"12\n{filler}34",
+        "short.txt": "\N{BOM}12\n34",
+        "mark_and_break.txt": "\N{BOM}\n\N{BOM}5\n",
+        "only_mark.txt": "\N{BOM}",
+        "three.txt": "123",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    lines = jobs.id_list_scan(spark, empty_dir, id_paths=[str(tmp_path)]).drop("provider")
+    expected = [(name, line) for name, content in contents.items() for line in content.split()]
+    assert rows_of(lines) == in_order(expected)
 
 
 def test_rejected_ids_are_stored_with_their_verdict(spark, odd_dir, lake):
@@ -78,9 +87,12 @@ def echoing_service(**settings) -> Service:
 def test_every_listed_id_is_called_once_and_every_outcome_landed(spark, odd_dir, lake):
     options = {"service": echoing_service(callers=3), "run_id": 5, "root": lake.root, "batch_date": date(2025, 3, 1)}
     landed = jobs.service_fetch(spark, odd_dir, **options).collect()
-    listed = {row.tax_id for row in listed_ids(Inputs(spark, odd_dir)["id_files"]).collect()}
+    listed = rows_of(listed_ids(Inputs(spark, odd_dir)["id_files"]).drop("listings"))
+    files = dict(rows_of(Inputs(spark, lake.root)["crawl_runs"].select("run_id", "file_name")))
     answers = {row.tax_id: row for row in landed}
-    assert set(answers) == listed and len({row.response_id for row in landed}) == len(landed) == len(listed)
+    assert min(files) == 5 and in_order((files[row.run_id], row.tax_id) for row in landed) == listed
+    assert len({row.response_id for row in landed}) == len(landed)
+    assert len({(row.tax_id, row.fetched_at) for row in landed}) == len(answers)
     assert json.loads(answers["00000000000191"].body) == {
         "numeroPerdcomp": "https://claims.invalid/ni/00000000000191?dataInicial=2025-02-27&dataFinal=2025-03-01",
         "versao_app": '"9.9"',
@@ -102,9 +114,9 @@ def test_a_caller_pauses_between_its_calls(spark, empty_dir):
 def test_a_stopped_crawl_keeps_its_shifts_and_calls_only_the_rest(spark, tmp_path, lake, monkeypatch):
     ids = [str(number) for number in range(30)]
     options = {"service": echoing_service(callers=2, calls_per_shift=5), "ids": ids, "root": lake.root, "run_id": 1}
-    shifts = iter([crawler.fetch])
+    shifts = iter([Service.answer])
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(crawler, "fetch", lambda *arguments: next(shifts)(*arguments))
+        patch.setattr(Service, "answer", lambda *arguments: next(shifts)(*arguments))
         jobs.service_fetch(spark, str(tmp_path), batch_date=date(2025, 3, 1), **options)
     first_shift = set(rows_of(Inputs(spark, lake.root)["responses"]))
 
@@ -130,6 +142,54 @@ def test_a_crawl_reaches_the_serving_table_once_and_feeds_the_other_jobs(spark,
     assert rows_of(amendment_chains(spark, lake.root)) == [(served[0][0], served[0][0], 0, "complete")]
 
 
+def test_a_crawl_of_several_files_keeps_its_rows_through_a_full_history_load(spark, tmp_path, lake):
+    (tmp_path / "a.txt").write_text("1\n3\n")
+    (tmp_path / "b.txt").write_text("3\n4\n")
+    options = {"id_paths": [str(tmp_path / "*.txt")], "root": lake.root}
+    dates = {"batch_date": date(2025, 3, 1), "since": date(2010, 1, 1)}
+    crawled = rows_of(
+        jobs.crawl_and_load(spark, lake.root, service=echoing_service(), mode="replace", **dates, **options)
+    )
+    assert len(crawled) == 3 and set(rows_of(full_history_load(spark, lake.root, **options))) == set(crawled)
+
+
+def test_retries_ask_for_their_own_windows_and_empty_the_worklist(spark, tmp_path):
+    runs = [crawl_run(1, date(2025, 3, 1)), crawl_run(2, date(2025, 3, 9))]
+    root = write_tables(tmp_path, crawl_runs=runs, responses=[response(1, status=503), response(2, "<", run_id=2)])
+    assert jobs.retry_worklist(spark, root, root=root).count() == 2
+    landed = jobs.service_fetch(spark, root, root=root, service=echoing_service(), worklist="retries")
+    asked = sorted(json.loads(row.body)["numeroPerdcomp"].partition("?")[2] for row in landed.collect())
+    assert asked == ["dataInicial=2025-02-27&dataFinal=2025-03-01", "dataInicial=2025-03-07&dataFinal=2025-03-09"]
+    assert rows_of(Inputs(spark, root)["crawl_runs"].where("run_id > 2").select("run_type")) == [("repair",)] * 2
+    assert jobs.retry_worklist(spark, root, root=root).isEmpty()
+
+
+def test_a_replay_answers_with_the_latest_recording_of_the_very_request(spark, tmp_path):
+    def reply(reply_id: int, tax_id: int, last_day: int, body: str) -> dict:
+        window = {"data_inicial": date(2025, 3, 1), "data_final": date(2025, 3, last_day)}
+        return {"reply_id": reply_id, "tax_id": f"{tax_id:014d}", "status": 200, "body": body, **window}
+
+    replies = [reply(2, 1, 3, "latest"), reply(1, 1, 3, "older"), reply(3, 1, 2, "shorter"), reply(4, 2, 5, "longer")]
+    data_dir = write_tables(tmp_path, recorded_replies=replies)
+    landed = jobs.service_fetch(spark, data_dir, ids=["1", "2"], batch_date=date(2025, 3, 3))
+    assert rows_of(landed.select("tax_id", "status", "body")) == [
+        (f"{1:014d}", 200, "latest"), (f"{2:014d}", None, None)
+    ]
+
+
+def test_a_replayed_chain_serves_exactly_the_recorded_claims_of_the_listed_ids(spark, sample_dir):
+    recorded = """SELECT status, body FROM recorded_replies
+        WHERE tax_id IN (SELECT tax_id FROM listed) AND data_inicial = '2025-04-01' AND data_final = '2025-04-03'
+        QUALIFY row_number() OVER (PARTITION BY tax_id ORDER BY reply_id DESC) = 1"""
+    numbers = f"""SELECT regexp_replace(unnest(
+            json_extract_string(if(json_type(body) = 'OBJECT', '[' || body || ']', body), '$[*].numeroPerdcomp')
+        ), '[^0-9]', '', 'g') FROM ({recorded}) WHERE status < 400 AND json_valid(body)"""
+    fetched = [row for row in duck(sample_dir).sql(with_shared(numbers)).fetchall() if row[0]]
+    old = duck(sample_dir).sql("SELECT numero_perdcomp FROM served_claims").fetchall()
+    served = jobs.crawl_and_load(spark, sample_dir)
+    assert fetched and rows_of(served.select("numero_perdcomp")) == in_order(old + fetched)
+
+
 def test_crawling_the_catch_up_worklist_closes_the_gaps(spark, tmp_path):
     runs = [crawl_run(1, date(2025, 3, 1)), crawl_run(2, date(2025, 3, 9))]
     responses = [response(1, status=503), response(2, run_id=2), response(3, run_id=2, tax_id="00000000000005")]
