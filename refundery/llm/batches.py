@@ -124,7 +124,7 @@ class SegmentRewriter:
 
 
 def cut_segments(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before the positions `cuts` of their flat bytes. Returns the segments and each text's offset in them."""
+    """Cut texts before the positions `cuts` of their flat bytes. Returns the segments and each text's offset."""
     data, offsets = flat(texts)
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[cuts] = is_bound[offsets] = True

@@ -27,7 +27,6 @@ from refundery.llm.batches import (
     TextFunction,
     byte_set,
     chunks,
-    cut_segments,
     enumerate_groups,
     flat,
     from_flat,
@@ -228,7 +227,7 @@ def _literal(characters: np.ndarray) -> np.ndarray:
 
 
 def _has_several_paths(characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Whether each lattice can be read in more than one way. One without a letter is a number or signs, not a disguise."""
+    """Whether each lattice can be read in several ways. One without a letter is a number or signs, no disguise."""
     symbols = _symbols(characters)
     is_letter, is_separator = (symbols != _BOUNDARY) & (symbols != _DIGIT), symbols == _BOUNDARY
     resumes_word = ~is_separator & np.roll(is_separator, 1)

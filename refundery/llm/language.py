@@ -143,7 +143,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, *, languages: Sequence[str] = (), min_score: float = 0.4, text: str = "text"
+    documents: DataFrame,
+    model: LanguageModel,
+    *,
+    languages: Sequence[str] = (),
+    min_score: float = 0.4,
+    text: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of `languages`, by default any learned one, with `min_score`."""
     found = model.identify(text)

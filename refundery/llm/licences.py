@@ -102,13 +102,13 @@ def _term_frequencies(rows: DataFrame, text: str) -> DataFrame:
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """`(template, licence, term, rarity, unit_weight)`. Rarity is 1 for a term of no licence and near 0 for one of all."""
+    """`(template, licence, term, rarity, unit_weight)`. Rarity falls from 1 the more licences use a term."""
     licences, wordings = zip(*templates, strict=True)
-    given = spark.createDataFrame(pa.table({"template": range(len(templates)), "licence": licences, "wording": wordings}))
+    given = pa.table({"template": range(len(templates)), "licence": licences, "wording": wordings})
     total = len(set(licences)) + 1
     licences_with_term = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
     rarity = F.ln(total / licences_with_term) / F.ln(F.lit(total))
-    terms = _term_frequencies(given.coalesce(1), "wording").withColumn("rarity", rarity)
+    terms = _term_frequencies(spark.createDataFrame(given).coalesce(1), "wording").withColumn("rarity", rarity)
     weight = F.col("frequency") * F.col("rarity")
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
     return materialize(terms.select("template", "licence", "term", "rarity", (weight / norm).alias("unit_weight")))
@@ -116,7 +116,8 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
 
 def _declarations(rows: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
     """`(row, licence, similarity)` for the rows with a passage that matches a template."""
-    passages = rows.select("row", F.explode("passages").alias("wording")).withColumn("passage", F.unhex(F.md5("wording")))
+    listed = rows.select("row", F.explode("passages").alias("wording"))
+    passages = listed.withColumn("passage", F.unhex(F.md5("wording")))
     terms = _term_frequencies(passages.drop("row").dropDuplicates(["passage"]), "wording")
     # The vectors come from the caller's list of templates, so their size does not depend on the files.
     rated = terms.join(F.broadcast(vectors.select("term", "rarity").distinct()), "term", "left")
@@ -131,7 +132,8 @@ def _declarations(rows: DataFrame, vectors: DataFrame, min_similarity: float) ->
     )
     weakness = F.struct(F.col("match.licence") == RIGHTS_RESERVED, -F.col("match.evidence"), "match")
     found = skew_join(passages.select("row", "passage"), nearest, ["passage"])
-    return found.groupBy("row").agg(F.min_by("match", weakness).alias("match")).select("row", "match.licence", "match.similarity")
+    strongest = found.groupBy("row").agg(F.min_by("match", weakness).alias("match"))
+    return strongest.select("row", "match.licence", "match.similarity")
 
 
 def _inheritance(own: DataFrame) -> DataFrame:

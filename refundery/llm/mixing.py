@@ -25,14 +25,16 @@ _TOLERANCE = 1e-5
 _MAX_NEWTON_STEPS = 80
 
 
-def measure_documents(documents: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+def measure_documents(
+    documents: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text"
+) -> DataFrame:
     """A stored `(doc_id, source, size)` for every row. The size is the text's number of words, 0 for null."""
     size = F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
     return materialize(documents.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), size.alias("size")))
 
 
 def repeating_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """`(source, weight)` that gives the sources, in code-point order with null last, the weights of `pattern` in turn."""
+    """`(source, weight)` with the weights of `pattern` in turn, for the sources in code-point order and null last."""
     sources = sizes.select("source").distinct().withColumn("unnamed", F.col("source").isNull())
     placed = with_total_before(sources, [], ["unnamed", "source"], F.lit(1), "place")
     weight = F.get(F.lit([float(value) for value in pattern]), (F.col("place") % len(pattern)).cast("int"))
@@ -140,7 +142,8 @@ def _round_to_copies(rated: DataFrame) -> DataFrame:
     rate = F.round("rate", 9)
     fraction = rate - F.floor(rate)
     turn = F.coalesce(F.try_divide(draw * (1 - fraction), (1 - draw) * fraction), F.lit(math.inf))
-    floored = rated.withColumns({"rate": rate, "whole": F.floor(rate), "turn": turn, "row": F.monotonically_increasing_id()})
+    numbered = rated.withColumn("row", F.monotonically_increasing_id())
+    floored = numbered.withColumns({"rate": rate, "whole": F.floor(rate), "turn": turn})
     queue = with_total_before(floored, ["group"], ["turn", "doc_id", "size", "row"], size, "ahead")
     rooms = queue.groupBy("group").agg((F.max("target") - F.sum(F.col("whole") * size)).alias("room"))
     placed = skew_join(queue, materialize(rooms), ["group"])

@@ -73,7 +73,9 @@ class VectorIndex:
         finder = partial(_walk_graph, wanted=2 * k + 1, degree=self.degree, beam=beam)
         return self._nearest(_usable(queries, key, vector), k, block_rows, finder)
 
-    def recall(self, queries: DataFrame, found: DataFrame, k: int, *, key: str = "vec_id", vector: str = "embedding") -> float:
+    def recall(
+        self, queries: DataFrame, found: DataFrame, k: int, *, key: str = "vec_id", vector: str = "embedding"
+    ) -> float:
         """The share of the queries' true `k` nearest, by brute force, that `found` holds; 1 if there are none."""
         truth = self._nearest(_usable(queries, key, vector), k, 50_000, partial(_scan_shard, wanted=2 * k + 1))
         hits = found.select("query_id", "vec_id", F.lit(True).alias("hit"))

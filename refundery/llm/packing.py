@@ -58,7 +58,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_pieces: int = 3) -> DataFr
     sequence_id = F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))
     offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
     placed = numbered.join(slots, (F.col("length") == F.col("slot_length")) & in_run, "left")
-    return placed.select(F.col("row").withField("sequence_id", sequence_id).withField("offset", offset).alias("row")).select("row.*")
+    row = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
+    return placed.select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

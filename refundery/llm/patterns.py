@@ -15,7 +15,7 @@ import numpy as np
 
 
 class Layout(NamedTuple):
-    """`repeats` sequences with `free` room left, each holding for every `(length, count)` of `slots` that many pieces."""
+    """`repeats` sequences with `free` room left, each with `count` pieces for every `(length, count)` of `slots`."""
 
     free: int
     slots: tuple[tuple[int, int], ...]
@@ -25,7 +25,9 @@ class Layout(NamedTuple):
         return Layout(self.free - length * count, (*self.slots, (length, count)), repeats)
 
 
-def plan_layouts(histogram: Mapping[int, int], capacity: int, max_pieces: int = 3, max_classes: int = 512) -> list[Layout]:
+def plan_layouts(
+    histogram: Mapping[int, int], capacity: int, max_pieces: int = 3, max_classes: int = 512
+) -> list[Layout]:
     """Layouts with exactly one slot for each piece that `histogram` counts by length, from 1 to `capacity`.
 
     A pattern has up to `max_pieces` pieces. To keep patterns few, lengths are rounded up into at most

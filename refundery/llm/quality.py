@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refundery.llm.batches import ASCII_SPACE, byte_set, chunks, enumerate_groups, flat, map_texts, offsets_of, starts_run
+from refundery.llm.batches import (
+    ASCII_SPACE,
+    byte_set,
+    chunks,
+    enumerate_groups,
+    flat,
+    map_texts,
+    offsets_of,
+    starts_run,
+)
 from refundery.llm.training import collect_examples, draw_examples, minimise, sigmoid
 
 # Kinds of bytes. All other ASCII bytes are symbols, the last kind.

@@ -86,7 +86,7 @@ def write_token_files(
     written = materialize(ordered.mapInArrow(partial(_write_shard, store, vocabulary, level), _INDEX))
     # There is one total for each shuffle partition, however many documents there are.
     totals = written.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
-    shard_starts = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before"))
+    shard_starts = totals.withColumn("before", F.sum("total").over(Window.orderBy("shard")) - F.col("total"))
     index = written.join(F.broadcast(shard_starts), "shard").withColumn("start", F.col("before") + F.col("start"))
     index.select(*written.columns).write.parquet(f"{path}/index")
     manifest = {
@@ -127,10 +127,13 @@ def _file(uri: str, name: str) -> tuple[FileSystem, str]:
 
 def _recoded(ids: pa.Array, old_type: np.dtype | str, new_type: np.dtype | str) -> pa.Array:
     data, offsets = flat(ids)
-    return from_flat(data.view(old_type).astype(new_type), offsets // np.dtype(old_type).itemsize * np.dtype(new_type).itemsize)
+    values = data.view(old_type).astype(new_type)
+    return from_flat(values, offsets // np.dtype(old_type).itemsize * values.itemsize)
 
 
-def _sample_ids(rows: DataFrame, vocabulary: Vocabulary, id_type: str, max_documents: int, max_bytes: int) -> list[bytes]:
+def _sample_ids(
+    rows: DataFrame, vocabulary: Vocabulary, id_type: str, max_documents: int, max_bytes: int
+) -> list[bytes]:
     drawn = draw_examples(rows, rows.select("doc_id", F.lit(0).alias("label")), max_documents, "doc_id", "text")
     encoded = materialize(drawn.select("turn", vocabulary.encode("text").alias("ids")))
     ids = collect_examples(encoded, F.length("ids"), max_bytes)["ids"].combine_chunks()
@@ -199,8 +202,8 @@ def _read_frames(store: _Format, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 places = offsets_of(part["n_bytes"].to_numpy())
                 frames = from_flat(file.read_at(places[-1], part["offset"][0].as_py()), places).to_pylist()
                 ids = _recoded(pa.array(map(decompressor.decompress, frames), pa.binary()), store.id_type, ID_TYPE)
-                n_tokens = np.diff(flat(ids)[1]) // ID_TYPE.itemsize
-                yield pa.record_batch({"doc_id": part["doc_id"], "start": part["start"], "n_tokens": n_tokens, "ids": ids})
+                n_tokens = pa.array(np.diff(flat(ids)[1]) // ID_TYPE.itemsize)
+                yield part.select(["doc_id", "start"]).append_column("n_tokens", n_tokens).append_column("ids", ids)
 
 
 def _adjacent(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

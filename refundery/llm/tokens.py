@@ -97,7 +97,7 @@ class _Encoder:
         segments, _ = cut_segments(probe, self._cuts(probe))
 
         def words(texts: pa.Array) -> list[str]:
-            normal = (normalizer.normalize_str(text) if normalizer else text for text in texts.cast(pa.string()).to_pylist())
+            normal = map(normalizer.normalize_str if normalizer else str, texts.cast(pa.string()).to_pylist())
             return [word for text in normal for word, _ in splitter.pre_tokenize_str(text)]
 
         same_ids = np.array_equal(flat(self._encode_each(segments))[0], flat(self._encode_each(probe))[0])
@@ -106,7 +106,8 @@ class _Encoder:
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
         for rows in slices(pc.binary_length(texts).to_numpy(), _ENCODED_BYTES_AT_ONCE):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].cast(pa.string()).to_pylist(), add_special_tokens=False)
+            strings = texts[rows].cast(pa.string()).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             ids = [encoding.ids for encoding in encodings]
             offsets = offsets_of(np.fromiter(map(len, ids), np.int64)) * ID_TYPE.itemsize
             parts.append(from_flat(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets))
