@@ -110,7 +110,7 @@ def _likely_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
     # Long texts hold more of all words, so chance goes by words rather than by texts.
     chance = worded.agg(F.try_divide(F.sum(toxic * size), F.sum(size))).first()[0]
     if not chance or chance == 1:
-        return []
+        return {}
 
     totals = [F.sum(name).alias(name) for name in ("in_toxic", "in_clean", "toxic_weight", "weight")]
     uses = worded.withColumns({"in_toxic": toxic, "in_clean": 1 - toxic, "toxic_weight": toxic * F.col("weight")})
