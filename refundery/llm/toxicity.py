@@ -77,9 +77,10 @@ def fit_toxicity(
     counts = count_grams(documents, text)
     drawn = draw_examples(documents, labels, max_documents, key, text)
     # Copies of a text are one piece of evidence, or all their rare words would look like cues.
-    distinct = spread(drawn, "text").groupBy("text", (F.col("label") == 1).alias("toxic"))
-    unique = distinct.agg(F.min("turn").alias("turn"), F.min("weight").alias("weight"))
-    examples = materialize(unique.withColumn("text", CharacterModel.from_counts(counts).restore("text")))
+    firsts = drawn.groupBy(F.xxhash64("text"), "label").agg(F.min("turn").alias("turn")).select("turn")
+    distinct = spread(drawn.join(F.broadcast(firsts), "turn", "semi"), "turn")
+    restored = CharacterModel.from_counts(counts).restore("text")
+    examples = materialize(distinct.withColumns({"text": restored, "toxic": F.col("label") == 1}))
     evidence = _likely_cues(examples, max_cues)
     found = map_texts("text", "array<struct<cue: int, count: int>>", lambda: _cue_finder(list(evidence)))
     sample = examples.select("turn", "toxic", "weight", found.alias("found")).toArrow().sort_by("turn")
