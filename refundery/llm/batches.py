@@ -14,10 +14,18 @@ from refundery.session import make_importable
 ASCII_SPACE = b" \t\n\v\f\r"
 
 _CHUNK_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextFunction = Callable[[pa.Array], pa.Array]
 
 
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Let tasks import the library, and have Spark send them a chunk at a time unless the session sets a size."""
+    make_importable(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _CHUNK_BYTES)
+
+
 def text_or_empty(text: Column | str) -> Column:
     """Text as tasks receive it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -25,7 +33,7 @@ def text_or_empty(text: Column | str) -> Column:
 
 def map_texts(text: Column | str, result_type: str, prepare: Callable[[], TextFunction]) -> Column:
     """A column with one value per text. Each task calls `prepare` once, and its result for every chunk."""
-    make_importable(SparkSession.active())
+    prepare_text_tasks(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -32,11 +32,11 @@ from refundery.llm.batches import (
     from_flat,
     map_texts,
     offsets_of,
+    prepare_text_tasks,
     slices,
     starts_run,
     text_or_empty,
 )
-from refundery.session import make_importable
 
 # The letters that leetspeak writes with each digit or sign.
 LEETSPEAK = {
@@ -154,7 +154,7 @@ def count_grams(documents: DataFrame, text: str = "text") -> np.ndarray:
 
     Each task adds up its own counts, and there are never more than 32 ** 4 different ones.
     """
-    make_importable(documents.sparkSession)
+    prepare_text_tasks(documents.sparkSession)
     per_task = documents.select(text_or_empty(text)).mapInArrow(_count_in_task, "gram int, count long")
     totals = per_task.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(_CONTEXTS * _SYMBOLS)

@@ -27,10 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refundery.llm.batches import flat, from_flat, offsets_of, runs, slices, text_or_empty
+from refundery.llm.batches import flat, from_flat, offsets_of, prepare_text_tasks, runs, slices, text_or_empty
 from refundery.llm.tokens import ID_TYPE, Vocabulary
 from refundery.llm.training import collect_examples, draw_examples
-from refundery.session import make_importable
 from refundery.storage.files import Location
 from refundery.storage.scratch import materialize
 
@@ -74,7 +73,7 @@ def write_token_files(
     spark, folder = documents.sparkSession, Location(documents.sparkSession, path)
     if folder.exists():
         raise FileExistsError(path)
-    make_importable(spark)
+    prepare_text_tasks(spark)
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
     id_type = "<u2" if vocabulary.greatest_id() < 2**16 else "<u4"
     samples = _sample_ids(rows, vocabulary, id_type, sample_documents, 100 * dictionary_bytes)
@@ -104,7 +103,7 @@ def read_token_files(spark: SparkSession, path: str, where: Column | None = None
     `where` picks documents by the index, and only their frames are read. A dictionary or shard that
     does not belong to the store, or a damaged frame, raises an error.
     """
-    make_importable(spark)
+    prepare_text_tasks(spark)
     folder = Location(spark, path)
     manifest = json.loads((folder / "manifest.json").read_text())
     files, dictionary_path = _file(folder.uri(), "dictionary.zstd")
