@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from refundery.llm.batches import flat, from_flat, offsets_of, prepare_text_tasks, runs, slices, text_or_empty
 from refundery.llm.tokens import ID_TYPE, Vocabulary
-from refundery.llm.training import collect_examples, draw_examples
+from refundery.llm.training import collect_examples, uniform
 from refundery.storage.files import Location
 from refundery.storage.scratch import materialize
 
@@ -133,7 +133,10 @@ def _recoded(ids: pa.Array, old_type: np.dtype | str, new_type: np.dtype | str)
 def _sample_ids(
     rows: DataFrame, vocabulary: Vocabulary, id_type: str, max_documents: int, max_bytes: int
 ) -> list[bytes]:
-    drawn = draw_examples(rows, rows.select("doc_id", F.lit(0).alias("label")), max_documents, "doc_id", "text")
+    order = [uniform("doc_id"), "doc_id"]
+    chosen = rows.select("doc_id").distinct().orderBy(*order).limit(max_documents)
+    turns = chosen.withColumn("turn", F.row_number().over(Window.orderBy(*order)))
+    drawn = rows.join(F.broadcast(turns), "doc_id").groupBy("turn").agg(F.min("text").alias("text"))
     encoded = materialize(drawn.select("turn", vocabulary.encode("text").alias("ids")))
     ids = collect_examples(encoded, F.length("ids"), max_bytes)["ids"].combine_chunks()
     return _recoded(ids, ID_TYPE, id_type).to_pylist()
