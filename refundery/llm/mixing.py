@@ -57,7 +57,9 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, *, share: float = 1.0, max
         raise ValueError(f"share must be at least 0 and max_copies at least 1, got {share} and {max_copies}")
     # Unlike a null, a struct that holds a null joins with its equal.
     group = F.struct("source").alias("group")
-    rows = sizes.select("doc_id", group, F.greatest("size", F.lit(0)).cast("long").alias("size"))
+    size = F.greatest("size", F.lit(0)).cast("long").alias("size")
+    # The numbers that tell repeated rows apart are stored, or a repeated task might hand out others.
+    rows = materialize(sizes.select("doc_id", group, size, F.monotonically_increasing_id().alias("row")))
     histogram = materialize(rows.groupBy("group", "size").count())
     targets = _targets(histogram, weights.select(group, "weight"), share, max_copies)
     tilts = _solve_dual(histogram.where(F.col("size") > 0), targets, max_copies)
@@ -142,11 +144,10 @@ def _round_to_copies(rated: DataFrame) -> DataFrame:
     rate = F.round("rate", 9)
     fraction = rate - F.floor(rate)
     turn = F.coalesce(F.try_divide(draw * (1 - fraction), (1 - draw) * fraction), F.lit(math.inf))
-    numbered = rated.withColumn("row", F.monotonically_increasing_id())
-    floored = numbered.withColumns({"rate": rate, "whole": F.floor(rate), "turn": turn})
+    floored = rated.withColumns({"rate": rate, "whole": F.floor(rate), "turn": turn})
     queue = with_total_before(floored, ["group"], ["turn", "doc_id", "size", "row"], size, "ahead")
-    rooms = queue.groupBy("group").agg((F.max("target") - F.sum(F.col("whole") * size)).alias("room"))
-    placed = skew_join(queue, materialize(rooms), ["group"])
+    rooms = floored.groupBy("group").agg((F.max("target") - F.sum(F.col("whole") * size)).alias("room"))
+    placed = materialize(skew_join(queue.drop("turn", "row"), materialize(rooms), ["group"]))
     is_open = F.col("rate") > F.col("whole")
     fits = is_open & (F.col("ahead") + size <= F.col("room"))
     gaps = placed.groupBy("group").agg((F.max("room") - F.sum(F.when(fits, size).otherwise(0))).alias("gap"))
