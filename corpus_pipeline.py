@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--root ROOT]
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return rows of `documents` unchanged, whatever columns they have, and no
@@ -18,7 +18,8 @@ from refundery.llm.simhash import drop_near_duplicates
 from refundery.llm.toxicity import drop_toxic
 from refundery.session import start_session
 from refundery.sources.tables import Inputs
-from refundery.storage.scratch import materialize
+from refundery.storage.lake import Lake
+from refundery.storage.scratch import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +58,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to shared scratch space and read back."""
-    docs = Inputs(spark, sf_dir).as_stored("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet, all or nothing, and read back.
+
+    Under a storage `root` the results stay as `corpus/<stage>`, and running again with that root skips
+    the stages that it holds. Without one they go to shared scratch space until the application ends.
+    """
+    scratch = None if root else scratch_folder(spark)
+    lake, docs = Lake(spark, root or scratch.path), Inputs(spark, sf_dir).as_stored("documents")
+    for name, stage in STAGES:
+        result = lake.table(f"corpus/{name}")
+        if not result.exists():
+            result.create(stage(spark, docs, sf_dir))
+        docs = result.read()
+    if scratch:
+        scratch.remove_at_exit()
     return docs
 
 
@@ -69,5 +80,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="new Parquet folder for the placed pieces")
+    parser.add_argument("--root", help="folder for the results of the stages, from which a stopped run resumes")
     arguments = parser.parse_args()
-    run(start_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)
+    run(start_session("corpus-pipeline"), arguments.data_dir, arguments.root).write.parquet(arguments.output_dir)
