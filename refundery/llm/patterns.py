@@ -31,7 +31,7 @@ def plan_layouts(
     """Layouts with exactly one slot for each piece that `histogram` counts by length, from 1 to `capacity`.
 
     A pattern has up to `max_pieces` pieces. To keep patterns few, lengths are rounded up into at most
-    `max_classes` classes; the room that this leaves is open to leftover pieces.
+    `max_classes` classes. The room that this leaves goes to a pattern's last piece or to leftovers.
     """
     width = -(-capacity // max_classes)
     classes, left = capacity // width, Counter(histogram)
@@ -109,11 +109,16 @@ def _without(inverse: np.ndarray, index: int) -> np.ndarray:
 
 
 def _fill_pattern(lengths: list[range], repeats: int, left: Counter, capacity: int) -> list[Layout]:
-    """Take pieces from `left` for up to `repeats` sequences with one piece from each range of `lengths`."""
+    """Take pieces from `left` for up to `repeats` sequences with one piece from each range of `lengths`.
+
+    The last piece may be longer than its range, by as much as the others fall short of theirs.
+    """
     layouts = []
     while repeats:
         chosen = Counter()
         for choices in lengths:
+            if chosen.total() == len(lengths) - 1:
+                choices = range(capacity - sum(chosen.elements()), choices.stop, -1)
             length = next((length for length in choices if left[length] > chosen[length]), None)
             if length is None:
                 return layouts
