@@ -80,13 +80,14 @@ def fit_toxicity(
     firsts = drawn.groupBy(F.xxhash64("text"), "label").agg(F.min("turn").alias("turn")).select("turn")
     distinct = spread(drawn.join(F.broadcast(firsts), "turn", "semi"), "turn")
     restored = CharacterModel.from_counts(counts).restore("text")
-    examples = materialize(distinct.withColumns({"text": restored, "toxic": F.col("label") == 1}))
+    examples = materialize(distinct.withColumns({"text": restored, "toxic": F.col("label").cast("int") == 1}))
     evidence = _likely_cues(examples, max_cues)
     found = map_texts("text", "array<struct<cue: int, count: int>>", lambda: _cue_finder(list(evidence)))
     sample = examples.select("turn", "toxic", "weight", found.alias("found")).toArrow().sort_by("turn")
     weights, bias = _regress(sample, np.array(list(evidence.values())))
     cues = {cue: weight for cue, weight in zip(evidence, weights.tolist()) if weight > 0}
-    cue_counts = word_grams(pa.array(list(cues), pa.string()), np.array([evidence[cue] * cue.endswith(" ") for cue in cues]))
+    whole_words = np.array([evidence[cue] if cue.endswith(" ") else 0 for cue in cues])
+    cue_counts = word_grams(pa.array(list(cues), pa.string()), whole_words)
     favoured = counts + cue_counts * _CUE_SHARE * counts.sum() / max(cue_counts.sum(), 1)
     return ToxicityModel(CharacterModel.from_counts(favoured), cues, bias)
 
@@ -127,8 +128,9 @@ def _likely_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
     evidence = surprise("in_toxic", chance) + surprise("in_clean", 1 - chance)
     is_enriched = F.col("in_toxic") * (1 - chance) > F.col("in_clean") * chance
     is_precise = F.col("toxic_weight") >= _MIN_PRECISION * F.col("weight")
-    likely = counted.where(is_enriched & is_precise & (evidence >= _MIN_EVIDENCE)).select("cue", evidence.alias("evidence"))
-    return {" " + cue: nats for cue, nats in likely.orderBy(F.desc("evidence"), "cue").limit(max_cues).collect()}
+    likely = counted.where(is_enriched & is_precise & (evidence >= _MIN_EVIDENCE))
+    best = likely.select("cue", evidence.alias("evidence")).orderBy(F.desc("evidence"), "cue").limit(max_cues)
+    return {" " + cue: nats for cue, nats in best.collect()}
 
 
 def _cue_finder(cues: list[str]) -> TextFunction:
@@ -164,7 +166,8 @@ def _regress(sample: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]
         weights.clip(min=0, out=weights)
         predicted = sigmoid(bias + np.bincount(rows, weights[cues] * strengths, len(sample)))
         errors = (predicted - is_toxic) * importance / importance.mean()
-        return [np.bincount(cues, errors[rows] * strengths, len(weights)) + penalties * weights, errors.sum(keepdims=True)]
+        by_weight = np.bincount(cues, errors[rows] * strengths, len(weights))
+        return [by_weight + penalties * weights, errors.sum(keepdims=True)]
 
     minimise([weights, bias], gradients, steps=400, rate=0.2)
     return weights, float(bias[0])

@@ -1,12 +1,15 @@
-"""Small corpora for the tests. All texts, words and insults in here are made up for the tests."""
+"""Small corpora, and plain versions of what is computed from a text. All words are made up for the tests."""
 
 import random
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 SYLLABLES = {
     "north": ["sk", "jo", "vik", "en", "hå", "gr", "und", "fj"],
@@ -56,3 +59,19 @@ def odd_rows(long_words: int = 70_000) -> list[tuple[int | None, str | None]]:
         (None, prose(draw)),
         (2**62, " ".join(words(draw, long_words))),
     ]
+
+
+def plain_simhash(text: str | None) -> int:
+    parts = (text or "").encode().lower().split()
+    shingles = [b" ".join(parts[start : start + 3]) for start in range(max(len(parts) - 2, 1))] if parts else []
+    digits = [f"{xxhash.xxh64(shingle, seed=42).intdigest():064b}" for shingle in shingles]
+    unsigned = int("0" + "".join("01"[2 * column.count("1") > len(column)] for column in zip(*digits)), 2)
+    return signed(unsigned)
+
+
+def signed(value: int) -> int:
+    return (value + 2**63) % 2**64 - 2**63
+
+
+def plain_ids(tokenizer: Tokenizer, text: str | None, end_id: int) -> bytes:
+    return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id], "<u4").tobytes()

@@ -1,21 +1,25 @@
 """The jobs on the sample tables, and the pipeline on a made-up corpus with planted cases."""
 
 import random
+import zlib
 from collections import Counter
 from importlib.resources import files
+from itertools import accumulate
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from refundery import cli
 from refundery.catalog import jobs_in
 from refundery.llm import jobs
+from refundery.llm.tokens import Vocabulary
 from refundery.storage.scratch import materialize
 from tests.compare import rows_of
-from tests.llm.corpus import SYLLABLES, frame, prose, with_clashes
+from tests.llm.corpus import SYLLABLES, frame, odd_rows, plain_ids, plain_simhash, prose, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
@@ -64,6 +68,28 @@ def write_corpus(spark, folder: Path, documents: list[tuple], labels: list[tuple
     return str(folder)
 
 
+def test_digests_of_odd_documents_equal_those_of_plain_python(spark, tmp_path):
+    texts = {doc_id: text for doc_id, text in odd_rows(3000) if doc_id is not None}
+    folder = write_corpus(spark, tmp_path, [(*row, None, None) for row in texts.items()], [])
+    fingerprints = dict(rows_of(jobs.simhash_groups(spark, folder).select("doc_id", "fingerprint")))
+    assert fingerprints == {doc_id: f"{plain_simhash(text) % 2**64:016x}" for doc_id, text in texts.items()}
+
+    def encoded(file_name: str, end_id: int) -> dict[int, bytes]:
+        tokenizer = Tokenizer.from_str(Vocabulary.load(file_name, end_id).definition)
+        return {doc_id: plain_ids(tokenizer, texts[doc_id], end_id) for doc_id in sorted(texts)}
+
+    whole = encoded("byte_bpe_50k.json", 2)
+    starts = accumulate((len(ids) // 4 for ids in whole.values()), initial=0)
+    exported = [(doc_id, start, len(ids) // 4, zlib.crc32(ids)) for (doc_id, ids), start in zip(whole.items(), starts)]
+    assert sorted(rows_of(jobs.token_export(spark, folder))) == exported
+    pieces = [
+        (doc_id, at // 4, zlib.crc32(ids[at : at + 4 * 2048]))
+        for doc_id, ids in encoded("word_bpe_49k.json", 0).items()
+        for at in range(0, len(ids), 4 * 2048)
+    ]
+    assert sorted(rows_of(jobs.packed_pieces(spark, folder).select("doc_id", "start", "ids_crc32"))) == pieces
+
+
 def test_each_stage_removes_its_planted_cases_and_keeps_the_rest(spark, tmp_path):
     draw = random.Random(0)
     languages = list(SYLLABLES) * 60
@@ -98,6 +124,9 @@ def test_each_stage_removes_its_planted_cases_and_keeps_the_rest(spark, tmp_path
     assert ids(row for row in results["packing"] if row.piece == 0) == ids(results["mixing"])
 
 
-def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
-    packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
+def test_an_empty_corpus_passes_through_and_finished_stages_are_not_run_again(spark, tmp_path, lake, monkeypatch):
+    folder = write_corpus(spark, tmp_path, [], [])
+    packed = corpus_pipeline.run(spark, folder, lake.root)
     assert packed.isEmpty() and packed.columns[-2:] == ["sequence_id", "offset"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert corpus_pipeline.run(spark, folder, lake.root).columns == packed.columns

@@ -4,25 +4,12 @@ import random
 from itertools import combinations
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from refundery.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from refundery.session import temporary_settings
 from tests.compare import in_order, rows_of
-from tests.llm.corpus import CLASHING, frame, odd_rows, with_clashes, words
-
-
-def plain_simhash(text: str | None) -> int:
-    parts = (text or "").encode().lower().split()
-    shingles = [b" ".join(parts[start : start + 3]) for start in range(max(len(parts) - 2, 1))] if parts else []
-    digits = [f"{xxhash.xxh64(shingle, seed=42).intdigest():064b}" for shingle in shingles]
-    unsigned = int("0" + "".join("01"[2 * column.count("1") > len(column)] for column in zip(*digits)), 2)
-    return signed(unsigned)
-
-
-def signed(value: int) -> int:
-    return (value + 2**63) % 2**64 - 2**63
+from tests.llm.corpus import CLASHING, frame, odd_rows, plain_simhash, signed, with_clashes, words
 
 
 def close_pairs(fingerprints, distance: int) -> list[tuple[int, int]]:

@@ -21,13 +21,9 @@ from refundery.llm.token_files import read_token_files, write_token_files
 from refundery.llm.tokens import Vocabulary
 from refundery.session import temporary_settings
 from tests.compare import in_order, rows_of
-from tests.llm.corpus import frame, odd_rows, prose, with_clashes, words
+from tests.llm.corpus import frame, odd_rows, plain_ids, prose, with_clashes, words
 
-AWKWARD = [*"aZé7'.!_<| \n\r\t\x1c\x85\xa0̸́ 　Σİ語", "'s", "'ll", "<|endoftext|>", "<|startoftext|>"]
-
-
-def plain_ids(tokenizer: Tokenizer, text: str | None, end_id: int) -> bytes:
-    return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id], "<u4").tobytes()
+AWKWARD = [*"aZé7'.!_<| \n\r\t\x1c\x85\xa0\u0301\u0338\u2003\u3000Σİ語", "'s", "'ll", "<|endoftext|>", "<|startoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
