@@ -7,6 +7,7 @@ only the value that does not fit.
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ _GAP = r"[ \t\r\n]*+"
 _ZERO = r"-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?"
 _EMPTY = rf'\A{_GAP}(?:\[{_GAP}\]|\{{{_GAP}\}}|""|null|false|{_ZERO}){_GAP}\z'
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_MARKED_STRING_LITERAL = r'"~((?:[^"\\]++|\\.)*+)"'
+_DECIMAL = r"-?\d++[.eE][\d.eE+-]*+"
+_UP_TO_A_DECIMAL = rf'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-])*+)({_DECIMAL})'
+_MARKED_LITERAL = r'(")~((?:[^"\\]++|\\.)*+)"|"#([^"]*+)"'
 
 
 def is_json(text: Column) -> Column:
@@ -79,8 +82,9 @@ def parse_records(body: Column, record_type: T.StructType) -> Column:
         is_record = element.isNull() | element.startswith("{")
         return F.when(is_record, numbered(_decode(element, record_type), index))
 
-    well_shaped = F.when(body.startswith("["), parse_exactly(body, T.ArrayType(record_type)))
-    elements = F.from_json(_mark_strings(_as_json_array(body)), "array<string>")
+    is_plain = body.startswith("[") & ~_may_put_a_decimal_in_text(body, record_type)
+    well_shaped = F.when(is_plain, parse_exactly(body, T.ArrayType(record_type)))
+    elements = F.from_json(_mark_literals(_as_json_array(body)), "array<string>")
     return F.coalesce(
         F.transform(well_shaped, numbered),
         F.filter(F.transform(elements, numbered_if_record), lambda record: record.isNotNull()),
@@ -106,9 +110,29 @@ def _as_json_array(body: Column) -> Column:
     return F.when(is_json(body), listed)
 
 
-def _mark_strings(json_text: Column) -> Column:
-    """Start every string with `~`, so that once unquoted `"12"` still differs from `12`."""
-    return F.regexp_replace(json_text, _STRING_LITERAL, '"~$1"')
+def _may_put_a_decimal_in_text(body: Column, record_type: T.StructType) -> Column:
+    """Whether a string field might get a number such as `1.50`, which Spark's parser would respell as `1.5`."""
+    keys = "|".join(map(re.escape, sorted(set(_text_keys(record_type)))))
+    has_decimal = body.rlike(rf"[:,\[]{_GAP}{_DECIMAL}{_GAP}[,\]}}]")
+    return has_decimal & body.rlike(rf'"(?:{keys})"{_GAP}:{_GAP}(?:{_DECIMAL}|[\[{{])')
+
+
+def _text_keys(data_type: T.DataType, key: str = "") -> Iterator[str]:
+    if isinstance(data_type, T.StructType):
+        for field in data_type:
+            yield from _text_keys(field.dataType, field.name)
+    elif isinstance(data_type, T.ArrayType):
+        yield from _text_keys(data_type.elementType, key)
+    elif isinstance(data_type, T.StringType):
+        yield key
+
+
+def _mark_literals(json_text: Column) -> Column:
+    """Start every string with `~`, so that once unquoted `"12"` still differs from `12`.
+
+    Decimal numbers become strings that start with `#`, and so keep their spelling.
+    """
+    return F.regexp_replace(F.regexp_replace(json_text, _STRING_LITERAL, '"~$1"'), _UP_TO_A_DECIMAL, '$1"#$2"')
 
 
 def _decode(value: Column, data_type: T.DataType) -> Column:
@@ -124,12 +148,13 @@ def _decode(value: Column, data_type: T.DataType) -> Column:
         elements = F.when(value.startswith("["), F.from_json(value, "array<string>"))
         return F.transform(elements, lambda element: _decode(element, data_type.elementType))
     if isinstance(data_type, T.NumericType):
-        return value.try_cast(data_type)
+        return F.ltrim(value, F.lit("#")).try_cast(data_type)
     if isinstance(data_type, T.BooleanType):
         return F.when(value.isin("true", "false"), value == "true")
     string = F.when(value.startswith("~"), F.substr(value, F.lit(2)))
     if isinstance(data_type, T.StringType):
-        return string.otherwise(F.regexp_replace(value, _MARKED_STRING_LITERAL, '"$1"'))
+        spelled = string.when(value.startswith("#"), F.substr(value, F.lit(2)))
+        return spelled.otherwise(F.regexp_replace(value, _MARKED_LITERAL, "$1$2$1$3"))
     return string.try_cast(data_type)
 
 

@@ -110,6 +110,13 @@ def test_records_lose_only_what_does_not_fit(spark, bodies):
         assert records == expected_records(body), body
 
 
+def test_numbers_in_string_fields_keep_their_spelling(spark):
+    values = ["1.50", "1e3", "-0.10E-2", '[2.50,"1.50",7]', '{"a":0.12345678901234567890}']
+    bodies = [f'[{{"rate": 1.0, "tipoCredito": "#1.50", "situacao": {value}}}]' for value in values]
+    found = evaluate(spark, lambda body: parse_records(body, SERVICE_RECORD)[0]["record"], bodies)
+    assert [(record["tipoCredito"], record["situacao"]) for record in found] == [("#1.50", value) for value in values]
+
+
 def test_the_status_is_judged_before_the_body(spark):
     calls = [
         (None, "[1]", "transport_error"),
