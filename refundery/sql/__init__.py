@@ -18,5 +18,7 @@ def with_shared(select: str) -> str:
 
 def statement_of(job: Callable[..., DataFrame]) -> str | None:
     """The complete statement of a job, `None` if SQL cannot state what it returns."""
-    file = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return with_shared(file.read_text(encoding="utf-8")) if file.is_file() else None
+    package = job.__module__.rpartition(".")[0]
+    if package and (file := files(package) / "sql" / f"{job.__name__}.sql").is_file():
+        return with_shared(file.read_text(encoding="utf-8"))
+    return None

@@ -10,6 +10,7 @@ from refundery.storage.lake import Lake
 from refundery.storage.table import LoadId
 from refundery.storage.versioned import VersionedTable
 from refundery.streaming.micro_batches import (
+    READABLE_VERSIONS,
     TouchedKeys,
     Transform,
     append_batch,
@@ -39,6 +40,7 @@ def count_outcomes(responses: DataFrame, lake: Lake, every: str | None = None) -
         append_batch(late, calls.dropna(subset="late").select("late.*"), load)
         counts = stored_rows(hourly, hourly_schema).unionByName(_per_hour(calls))
         hourly.overwrite(counts.groupBy("hour_start").sum().toDF(*counts.columns), load)
+        hourly.remove_own_leftovers(READABLE_VERSIONS)
 
     run_stream(responses, lake.path("streams/outcome_windows/progress"), apply, every)
     return stored_rows(hourly, hourly_schema)

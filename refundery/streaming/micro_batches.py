@@ -19,7 +19,7 @@ MAX_FOLDERS = 16
 DEFAULT_PARTS = 16
 
 # Readers that started on one of the last few versions of a table can finish.
-_READABLE_VERSIONS = 4
+READABLE_VERSIONS = 4
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -61,7 +61,7 @@ def append_batch(table: VersionedTable, rows: DataFrame, load: LoadId) -> DataFr
     if table.version_of(load) is None:
         limit_folders(table, MAX_FOLDERS)
         table.append(rows, load)
-        table.remove_own_leftovers(_READABLE_VERSIONS)
+        table.remove_own_leftovers(READABLE_VERSIONS)
     return table.read_load(load)
 
 
@@ -102,7 +102,7 @@ class TouchedKeys:
         """Make `rows` all that the table holds for these keys: insert, update and delete in one commit."""
         merged = rows.unionByName(self._stored(table, rows.schema, "left_anti"))
         table.replace_parts(merged, self._part, self._is_touched, load)
-        table.remove_own_leftovers(_READABLE_VERSIONS)
+        table.remove_own_leftovers(READABLE_VERSIONS)
 
     def upsert(self, table: VersionedTable, rows: DataFrame, combine: Transform, load: LoadId) -> None:
         """Store what `combine` makes of `rows` together with the table's rows for these keys."""
