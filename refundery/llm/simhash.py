@@ -4,9 +4,10 @@ Fingerprints at most `d` bits apart differ in at most `d` of their 8 bytes, so t
 `8 - d` positional bytes. The index lists fingerprints by position and byte. Within a list, the
 shared bytes of each pair are tallied, and only pairs that reach this minimum have their bits compared.
 
-A list for a single byte holds 1/256 of the corpus, so long lists are split by one more positional
-byte at a time. That loses no pair, because the `k`-th byte that a close pair shares is always among
-the first `k + d` positions. A list that fixes `8 - d` bytes cannot exceed `256 ** d` fingerprints.
+A list for a single byte would hold 1/256 of the corpus. So lists are keyed by two positional bytes,
+and one that is still long is split by two more. That loses no pair, because the `k`-th byte that a
+close pair shares is always among the first `k + d` positions. A list that fixes `8 - d` bytes cannot
+exceed `256 ** d` fingerprints.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from refundery.session import make_importable
 from refundery.storage.scratch import materialize
 
 _BYTES = 8
+_BYTES_PER_SPLIT = 2
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_535
 
@@ -113,13 +115,12 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 def _byte_index(fingerprints: DataFrame, max_distance: int, list_size: int) -> DataFrame:
     """Postings `(list, fingerprint)`, such that every close pair meets in at least one list."""
-    count, deepest = fingerprints.count(), _BYTES - max_distance
+    deepest = _BYTES - max_distance
     postings = fingerprints.select("fingerprint", F.lit(-1).alias("position"), F.lit(0).cast("long").alias("mask"))
     short_lists = []
     for depth in range(1, deepest + 1):
         postings = _with_next_byte(postings, last_position=depth - 1 + max_distance)
-        # While even the average list is too long, all are split without counting them.
-        if depth == deepest or count > list_size * 256**depth:
+        if depth == deepest or depth % _BYTES_PER_SPLIT:
             continue
         long_lists = materialize(postings.groupBy("list").count().where(F.col("count") > list_size).select("list"))
         if long_lists.isEmpty():
