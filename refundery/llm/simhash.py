@@ -75,7 +75,9 @@ def drop_near_duplicates(
 
     Rows with a null id go. Of several rows with the same id, the one with the least text stays.
     """
-    groups = near_duplicate_groups(documents, shingle_words=shingle_words, max_distance=max_distance, key=key, text=text)
+    groups = near_duplicate_groups(
+        documents, shingle_words=shingle_words, max_distance=max_distance, key=key, text=text
+    )
     leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
     ids = groups.groupBy("doc_id").agg(leads.alias("leads"), F.count("*").alias("rows"))
     unwanted = materialize(ids.where(~F.col("leads") | (F.col("rows") > 1)))
