@@ -26,9 +26,10 @@ def session_options(*, delta: bool = False, shuffle_partitions: int | None = Non
         # A body can reach a megabyte, and the reader holds a whole batch of them at once.
         "spark.sql.parquet.columnarReaderBatchSize": "1024",
         "spark.sql.session.timeZone": "UTC",
-        # Jobs run many short stages. These keep them from compiling the same code over and over.
+        # Jobs run many short stages. These keep them from compiling and describing the same plans over and over.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
