@@ -19,7 +19,7 @@ from refundery.plans.calls import FULL, SCHEDULED, runs_of_type, with_closed_win
 from refundery.plans.gold import refine
 from refundery.plans.inferred import build_complete_bronze
 from refundery.plans.publish import publish
-from refundery.plans.reports import outcome_report, with_data_flag
+from refundery.plans.reports import outcome_report, reported_columns
 from refundery.sources.id_lists import listed_ids
 from refundery.storage.formats import JSON_LINES
 from refundery.storage.lake import LAYERS, Lake
@@ -44,13 +44,13 @@ class Load:
     """What to load, and how it changes the serving table.
 
     `wanted` picks responses by `run_id`, and by `tax_id` if it has that column too. Its `batch_date`
-    becomes the processing date of their records. Loads of the same `name` continue one another.
-    With `all_fields`, bronze and silver keep undeclared fields too.
+    becomes the processing date of their records. Loads of the same `name` continue one another, and
+    one without a name starts afresh. With `all_fields`, bronze and silver keep undeclared fields too.
     """
 
     wanted: DataFrame
     mode: str
-    name: str
+    name: str | None = None
     all_fields: bool = False
     report_page_size: int = REPORT_PAGE_SIZE
 
@@ -60,7 +60,7 @@ def full_history(id_files: DataFrame, runs: DataFrame) -> Load:
     full_runs = runs_of_type(runs, FULL).select("file_name", "started_at", "run_id", "batch_date")
     latest = greatest_per_key(full_runs, ["file_name"], ["started_at", "run_id"])
     wanted = skew_join(listed_ids(id_files), latest, ["file_name"]).select("run_id", "tax_id", "batch_date")
-    return Load(materialize(wanted), "replace", f"full-{uuid.uuid4().hex}")
+    return Load(materialize(wanted), "replace")
 
 
 def scheduled_window(runs: DataFrame, batch_date: date | None) -> Load:
@@ -106,11 +106,12 @@ def run_load(
     """
     if until not in STAGES:
         raise ValueError(f"until must be one of {STAGES}, got {until!r}")
-    taken, published = lake.table(f"loads/{load.name}"), target.last_step(load.name)
-    if published is not None and taken.version_of(LoadId(load.name, published)) is None:
-        raise ValueError(f"the target already holds {load.name}, but from another root than {lake.root}")
+    name = load.name or f"once-{uuid.uuid4().hex}"
+    taken, published = lake.table(f"loads/{name}"), target.last_step(name)
+    if published is not None and taken.version_of(LoadId(name, published)) is None:
+        raise ValueError(f"the target already holds {name}, but from another root than {lake.root}")
     answers = _with_one_retry("answers", lambda: materialize(chosen_answers(responses, load.wanted)))
-    step = _take_new_answers(taken, answers, load.name)
+    step = _take_new_answers(taken, answers, name) if load.name else LoadId(name)
     report = outcome_report(answers, load.report_page_size)
     _with_one_retry("report", partial(lake.export, "reports", "load_outcomes", report, JSON_LINES))
 
@@ -120,7 +121,7 @@ def run_load(
         if layer.version_of(step) is None:
             _with_one_retry(stage, partial(_build_layer, stage, rows, layer, step, load.all_fields))
         else:
-            _log.info("stage %s of %s was finished earlier", stage, load.name)
+            _log.info("stage %s of %s was finished earlier", stage, name)
         rows = stored[stage] = layer.read(layer.version_of(step))
         if stage == until:
             return stored
@@ -140,15 +141,14 @@ def chosen_answers(responses: DataFrame, wanted: DataFrame) -> DataFrame:
     Bodies are shuffled only once. The choice is made on the ids alone, and joined in on the
     partitioning that dropping the redeliveries leaves.
     """
-    run_ids = wanted.select("run_id").distinct()
-    count, first, last = run_ids.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+    count, first, last = wanted.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
     of_runs = responses.where(F.col("run_id").between(F.lit(first), F.lit(last)))
-    if count <= _BROADCAST_RUN_IDS:
-        of_runs = of_runs.join(F.broadcast(run_ids), "run_id", "left_semi")
+    if count and min(count, last - first + 1) <= _BROADCAST_RUN_IDS:
+        of_runs = of_runs.join(F.broadcast(wanted.select("run_id").distinct()), "run_id", "left_semi")
     keys = [name for name in wanted.columns if name in responses.columns]
     chosen = skew_join(of_runs, wanted, keys).groupBy("response_id").agg(F.min("batch_date").alias("batch_date"))
     body = F.when(may_hold_records(), F.col("body")).alias("body")
-    judged = with_data_flag(of_runs).select("response_id", "run_id", "tax_id", "fetched_at", "status", "has_data", body)
+    judged = of_runs.select("response_id", *reported_columns(), "status", body)
     return judged.dropDuplicates(["response_id"]).join(chosen, "response_id")
 
 

@@ -5,22 +5,20 @@ from pyspark.sql import functions as F
 
 from refundery.functions.dates import floor_div
 from refundery.functions.outcomes import has_data
-from refundery.plans.calls import distinct_calls
 
 
-def with_data_flag(responses: DataFrame) -> DataFrame:
-    """Add `has_data`. Done before any join, this lets a report leave the bodies behind at the scan."""
-    return responses.withColumn("has_data", has_data())
+def reported_columns() -> list[Column | str]:
+    """What a report needs of a response beside its id. The body is judged at the scan and left behind."""
+    return ["run_id", "tax_id", "fetched_at", has_data().alias("has_data")]
 
 
-def outcome_report(flagged: DataFrame, page_size: int | None = None) -> DataFrame:
+def outcome_report(calls: DataFrame, page_size: int | None = None) -> DataFrame:
     """Per run, the ids of its calls with and without data, each list in the order of the calls.
 
-    `flagged` are responses `with_data_flag`. A run's report is a single value. With a `page_size`
-    it is cut by response id into objects of at most that many calls, told apart by `page`, so that
-    a run of any length can be reported.
+    `calls` has the `reported_columns` once per `response_id`. A run's report is a single value. With
+    a `page_size` it is cut by response id into objects of at most that many calls, told apart by
+    `page`, so that a run of any length can be reported.
     """
-    calls = distinct_calls(flagged, "run_id", "tax_id", "fetched_at", "has_data")
     pages = [] if page_size is None else [floor_div(F.col("response_id"), page_size).alias("page")]
 
     def ids_where(chosen: Column) -> Column:
