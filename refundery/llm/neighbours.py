@@ -23,7 +23,7 @@ from refundery.session import make_importable
 from refundery.storage.files import Location
 from refundery.storage.scratch import materialize
 
-_NODES = "shard int, dimensions int, node int, vec_ids array<long>, vector array<double>, neighbours array<int>"
+_NODES = "shard int, dimensions int, node int, vec_ids array<long>, vector {vector_type}, neighbours array<int>"
 _MATCHES = "query_id long, vec_id long, score double"
 
 # Takes a shard's nodes, its vectors and the queries; yields candidate nodes for one batch of queries at a time.
@@ -52,7 +52,7 @@ class VectorIndex:
     def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
         """The index that `save` stored."""
         settings = json.loads(Location(spark, f"{path}/index.json").read_text())
-        return cls(spark.read.schema(_NODES).parquet(f"{path}/nodes"), **settings)
+        return cls(spark.read.parquet(f"{path}/nodes"), **settings)
 
     def search(
         self,
@@ -130,12 +130,16 @@ def build_index(
     def build(rows: pa.Table) -> pa.Table:
         return _build_shard(rows, degree, beam)
 
-    nodes = dealt.repartitionById(shards, "shard").groupBy("shard", "dimensions").applyInArrow(build, _NODES)
+    schema = _NODES.format(vector_type=dict(dealt.dtypes)["vector"])
+    nodes = dealt.repartitionById(shards, "shard").groupBy("shard", "dimensions").applyInArrow(build, schema)
     return VectorIndex(materialize(nodes), shards, degree)
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    typed = rows.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
+    """The rows that take part, once per id. Single precision is kept, as it halves what is shuffled and stored."""
+    typed = rows.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
+    if dict(typed.dtypes)["vector"] != "array<float>":
+        typed = typed.withColumn("vector", F.col("vector").cast("array<double>"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = typed.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("dimensions", F.size("vector"))
@@ -194,8 +198,8 @@ def _best_in_shard(nodes: pa.Table, block: pa.Table, k: int, finder: _Finder) ->
     if not len(nodes) or not len(block):
         return schema.empty_table()
     nodes, block = nodes.sort_by("node"), block.sort_by("vec_id")
-    vectors, queries, query_ids = _matrix(nodes), _matrix(block), block["vec_id"].to_numpy()
-    members = nodes["vec_ids"].combine_chunks()
+    vectors, queries = _matrix(nodes).astype(np.float64), _matrix(block).astype(np.float64)
+    members, query_ids = nodes["vec_ids"].combine_chunks(), block["vec_id"].to_numpy()
     ids, sizes = members.flatten().to_numpy(), members.value_lengths().to_numpy()
     first_ids, matches, done = offsets_of(sizes), [], 0
     for candidates in finder(nodes, vectors, queries):

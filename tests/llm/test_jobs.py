@@ -8,6 +8,8 @@ from itertools import accumulate
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -44,6 +46,21 @@ def test_classifiers_are_accurate_on_their_held_out_fold(spark, sample_dir, job,
     assert held_out_accuracy(spark, sample_dir, job(spark, sample_dir), table, label, predicted) >= least
 
 
+def test_neighbours_of_the_sample_embeddings_are_those_of_brute_force(spark, sample_dir):
+    table = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pydict()
+    vectors = dict(zip(table["vec_id"], map(np.array, table["embedding"])))
+    found = jobs.nearest_neighbours(spark, sample_dir).collect()
+    assert Counter(row.query_id for row in found) == {vec_id: 20 for vec_id in vectors if vec_id % 20 == 0}
+    hits = 0
+    for row in found:
+        scores = {
+            vec_id: vector @ vectors[row.query_id] for vec_id, vector in vectors.items() if vec_id != row.query_id
+        }
+        assert row.score == pytest.approx(scores[row.vec_id], rel=1e-12)
+        hits += scores[row.vec_id] >= sorted(scores.values())[-20]
+    assert hits >= 0.98 * len(found)
+
+
 def test_the_mix_has_the_targets_that_sql_gives_and_comes_near_them(spark, sample_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")

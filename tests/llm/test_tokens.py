@@ -3,8 +3,10 @@
 import hashlib
 import json
 import random
+from functools import partial
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from refundery.llm import token_files
 from refundery.llm.batches import SegmentRewriter, flat
 from refundery.llm.token_files import read_token_files, write_token_files
 from refundery.llm.tokens import Vocabulary
@@ -108,6 +111,19 @@ def test_one_document_needs_only_its_frame_and_the_dictionary(spark, store, rows
     assert shard[:32].hex() == hashlib.sha256(dictionary).hexdigest() == manifest["dictionary_sha256"]
 
 
+def test_a_lost_task_leaves_no_shard_and_a_repeated_one_writes_the_same(tmp_path, vocabulary, monkeypatch):
+    monkeypatch.setattr(token_files.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 7))
+    layout = token_files._Format(tmp_path.as_uri(), b"any dictionary", "<u2")
+    token_files._create(layout)
+    batches = [pa.record_batch({"doc_id": [doc_id], "text": ["some text"]}) for doc_id in range(3)]
+    attempt = partial(token_files._write_shard, layout, vocabulary, 3)
+
+    next(attempt(iter(batches)))
+    assert not list(tmp_path.glob("shards/*.bin"))
+    first, second = ((list(attempt(iter(batches))), (tmp_path / "shards/000007.bin").read_bytes()) for _ in range(2))
+    assert first == second
+
+
 def test_a_store_is_never_overwritten(spark, store, vocabulary):
     with pytest.raises(FileExistsError):
         write_token_files(frame(spark, []), vocabulary, str(store))
