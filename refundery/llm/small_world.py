@@ -14,6 +14,7 @@ NO_NODE = -1
 BATCH = 256
 
 _EXPANDED_PER_STEP = 4
+_EXPANDED = 1
 
 
 @dataclass(frozen=True)
@@ -63,30 +64,29 @@ class Graph:
 
     def _walk(self, queries: np.ndarray, entries: np.ndarray, layer: int, beam: int) -> np.ndarray:
         """Beam search in one layer: expand the best unexpanded nodes until the `beam` best are all expanded."""
-        found = np.full((len(queries), beam), NO_NODE)
-        found[:, 0] = entries
-        nodes, scores, is_open = found.copy(), self._scores(queries, found), found != NO_NODE
-        active = np.arange(len(queries))
-        # The extra last column is where NO_NODE points.
-        seen = np.zeros((len(queries), len(self.vectors) + 1), bool)
-        seen[active, entries] = True
+        found = _pack(np.full((len(queries), beam), NO_NODE), np.full((len(queries), beam), -np.inf, np.float32))
+        found[:, :1] = _pack(entries[:, None], self._scores(queries, entries[:, None]))
+        # Each query has a mark per node, after one that NO_NODE points to.
+        seen = np.zeros(len(queries) * (len(self.vectors) + 1), bool)
+        first_marks, active = np.arange(1, len(seen), len(self.vectors) + 1), np.arange(len(queries))
+        seen[first_marks + entries] = True
         while len(active):
-            rows, reached = np.arange(len(active)), []
+            beams, rows, reached = found[active], np.arange(len(active)), []
+            is_open = beams & _EXPANDED == 0
             for _ in range(min(beam, _EXPANDED_PER_STEP)):
-                best = np.where(is_open, scores, -np.inf).argmax(axis=1)
-                linked = self.neighbours[self._slots(nodes[rows, best].clip(0), layer)]
-                linked[~is_open[rows, best][:, None] | seen[active[:, None], linked]] = NO_NODE
-                seen[active[:, None], linked], is_open[rows, best] = True, False
-                reached.append(linked)
+                # A beam with no open node expands its best again, and finds all of its links seen.
+                best = is_open.argmax(axis=1)
+                is_open[rows, best] = False
+                beams[rows, best] |= _EXPANDED
+                linked = self.neighbours.take(self._slots(_nodes_of(beams[rows, best]), layer))
+                marks = first_marks[active, None] + linked
+                reached.append(np.where(seen.take(marks), NO_NODE, linked))
+                seen[marks] = True
             fresh = _without_gaps(np.hstack(reached))
-            nodes, is_open = np.hstack([nodes, fresh]), np.hstack([is_open, fresh != NO_NODE])
-            scores = np.hstack([scores, self._scores(queries[active], fresh)])
-            kept = np.argsort(-scores, axis=1)[:, :beam] + rows[:, None] * scores.shape[1]
-            found[active] = nodes.take(kept)
-            goes_on = is_open.take(kept).any(axis=1)
-            nodes, scores, is_open = (values.take(kept[goes_on]) for values in (nodes, scores, is_open))
-            active = active[goes_on]
-        return found
+            merged = np.hstack([beams, _pack(fresh, self._scores(queries[active], fresh))])
+            found[active] = beams = np.sort(merged, axis=1)[:, :beam]
+            active = active[(beams & _EXPANDED == 0).any(axis=1)]
+        return _nodes_of(found)
 
     def _insert(self, nodes: np.ndarray, beam: int) -> None:
         entries = np.zeros(len(nodes), np.int64)
@@ -143,6 +143,18 @@ class Graph:
             self.neighbours[slots[:, : links.shape[1]]] = links[:, :width]
 
 
+def _pack(nodes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Beam entries as integers that sort nearest first: the score, then the node, then the `_EXPANDED` bit."""
+    bits = (-scores).view(np.int32)
+    # Floats compare like their bits once those of the negative ones are reversed.
+    distances = bits ^ (bits >> 31 & 0x7FFFFFFF)
+    return distances.astype(np.int64) << 32 | ((nodes + 1) << 1 | (nodes == NO_NODE))
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return ((entries & 0xFFFFFFFF) >> 1) - 1
+
+
 def _without_gaps(nodes: np.ndarray) -> np.ndarray:
     """Each row's nodes moved to its front, in as few columns as that takes."""
     return np.sort(nodes, axis=1)[:, ::-1][:, : (nodes != NO_NODE).sum(axis=1).max()]
