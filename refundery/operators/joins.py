@@ -36,9 +36,9 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     sizes = sides.groupBy(key).agg(F.count_if("_own").alias("_rows"), F.count_if(~F.col("_own")).alias("_partners"))
     pairs = F.col("_rows").cast("double") * F.col("_partners")
     common = materialize(sizes.where(pairs > _LEAST_CELL_ROWS))
-    cell_rows = F.greatest(common.select(F.sum(pairs)).scalar() / (tasks * _CELLS_PER_TASK), F.lit(_LEAST_CELL_ROWS))
+    cell_rows = max((common.agg(F.sum(pairs)).first()[0] or 0) / (tasks * _CELLS_PER_TASK), _LEAST_CELL_ROWS)
     cells = F.ceil(pairs / cell_rows)
-    height = F.least(F.ceil(F.col("_rows") / F.sqrt(cell_rows)), cells)
+    height = F.least(F.ceil(F.col("_rows") / cell_rows**0.5), cells)
     # At most `tasks * _CELLS_PER_TASK` keys can exceed one cell, so their grids are few enough to broadcast.
     grids = common.where(cells > 1).select(key, height.alias("_height"), F.ceil(cells / height).alias("_width"))
 
