@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refundery.llm import recipe
 from refundery.llm.language import keep_identified
 from refundery.llm.mixing import repeat_documents
+from refundery.llm.packing import assemble_sequences, pack_pieces
 from refundery.llm.simhash import drop_near_duplicates
 from refundery.llm.toxicity import drop_toxic
 from refundery.session import start_session
@@ -45,8 +46,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, each copy apart, its place in a training sequence."""
-    return recipe.packing_plan(docs)
+    """Give every piece of every row, each copy apart, its token ids and its place in a training sequence."""
+    return pack_pieces(recipe.training_pieces(docs), recipe.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -79,7 +80,8 @@ def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output_dir", help="new Parquet folder for the placed pieces")
+    parser.add_argument("output_dir", help="new Parquet folder for the training sequences")
     parser.add_argument("--root", help="folder for the results of the stages, from which a stopped run resumes")
     arguments = parser.parse_args()
-    run(start_session("corpus-pipeline"), arguments.data_dir, arguments.root).write.parquet(arguments.output_dir)
+    placed = run(start_session("corpus-pipeline"), arguments.data_dir, arguments.root)
+    assemble_sequences(placed).write.parquet(arguments.output_dir)

@@ -7,6 +7,7 @@ from refundery.llm import recipe
 from refundery.llm.language import identify_languages
 from refundery.llm.licences import scan_licences
 from refundery.llm.neighbours import build_index
+from refundery.llm.packing import pack_pieces
 from refundery.llm.quality import score_quality
 from refundery.llm.simhash import near_duplicate_groups
 from refundery.llm.sketches import BottomK
@@ -51,8 +52,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return recipe.packing_plan(_table(spark, data_dir, "documents"), tokenizer_dir)
+    """The place of every piece of every document in the training sequences. A checksum stands for its ids."""
+    pieces = recipe.training_pieces(_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"), recipe.SEQUENCE_TOKENS)
 
 
 def file_licences(spark: SparkSession, data_dir: str, *, table: str = "files") -> DataFrame:

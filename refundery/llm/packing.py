@@ -1,7 +1,8 @@
 """Packing tokenized documents into as few training sequences as possible, cutting only those that must be cut.
 
 The plan is made from the histogram of lengths (see `patterns`). Pieces then find their places by
-themselves: the n-th piece of a length takes the n-th slot of that length.
+themselves: the n-th piece of a length takes the n-th slot of that length. Only a few numbers per
+piece take part in that; its ids are stored once and joined to the finished places.
 """
 
 from collections import Counter
@@ -48,18 +49,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_pieces: int = 3) -> DataFr
     """
     length = F.col("length").cast("long").alias("length")
     rows = materialize(pieces.select(length, F.monotonically_increasing_id().alias("copy"), F.struct("*").alias("row")))
-    histogram = dict(rows.where(F.col("length").between(1, capacity)).groupBy("length").count().collect())
-    plan = _slot_runs(plan_layouts(histogram, capacity, max_pieces))
-    slots = pieces.sparkSession.createDataFrame(plan)
-    slots = F.broadcast(slots) if len(plan) <= _BROADCAST_SLOTS else slots
-    numbered = with_total_before(rows, ["length"], ["row.doc_id", "row.piece", "copy"], F.lit(1), "number")
-    in_run = (F.col("number") >= F.col("first_number")) & (F.col("number") < F.col("end_number"))
-    place = F.col("number") - F.col("first_number")
-    sequence_id = F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))
-    offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
-    placed = numbered.join(slots, (F.col("length") == F.col("slot_length")) & in_run, "left")
-    row = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
-    return placed.select(row.alias("row")).select("row.*")
+    placeable = rows.where(F.col("length").between(1, capacity)).select("length", "row.doc_id", "row.piece", "copy")
+    histogram = dict(placeable.groupBy("length").count().collect())
+    places = materialize(_take_slots(placeable, plan_layouts(histogram, capacity, max_pieces)))
+    row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return rows.join(places, "copy", "left").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -70,6 +64,21 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", F.col("pieces.offset").alias("offsets"), ids.alias("ids"))
 
 
+def _take_slots(pieces: DataFrame, layouts: list[Layout]) -> DataFrame:
+    """`(copy, sequence_id, offset)` for the pieces that `layouts` were planned for."""
+    plan = _slot_runs(layouts)
+    slots = pieces.sparkSession.createDataFrame(plan)
+    slots = F.broadcast(slots) if len(plan) <= _BROADCAST_SLOTS else slots
+    numbered = with_total_before(pieces, ["length"], ["doc_id", "piece", "copy"], F.lit(1), "number")
+    in_run = (F.col("number") >= F.col("first_number")) & (F.col("number") < F.col("end_number"))
+    place = F.col("number") - F.col("first_number")
+    return numbered.join(slots, (F.col("length") == F.col("slot_length")) & in_run).select(
+        "copy",
+        (F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))).alias("sequence_id"),
+        (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
+    )
+
+
 def _slot_runs(layouts: list[Layout]) -> pa.Table:
     """One row per length and layout: which pieces of that length it takes, by number, and where they go."""
     runs, taken, first_sequence = [], Counter(), 0

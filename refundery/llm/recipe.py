@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from refundery.llm.language import LanguageModel, fit_languages
 from refundery.llm.mixing import measure_documents, mix_sources, repeating_weights
-from refundery.llm.packing import cut_pieces, pack_pieces
+from refundery.llm.packing import cut_pieces
 from refundery.llm.quality import QualityModel, fit_quality
 from refundery.llm.tokens import Vocabulary
 from refundery.llm.toxicity import ToxicityModel, fit_toxicity
@@ -50,7 +50,7 @@ def weighted_mix(documents: DataFrame) -> DataFrame:
     return mix_sources(sizes, repeating_weights(sizes, SOURCE_WEIGHTS), share=1.0, max_copies=MAX_COPIES)
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each piece's place in a training sequence, with a checksum that stands for its ids."""
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' ids in pieces that fit a training sequence, each with a checksum."""
     pieces = cut_pieces(documents, Vocabulary.load("word_bpe_49k.json", 0, tokenizer_dir), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -18,6 +18,7 @@ import corpus_pipeline
 from refundery import cli
 from refundery.catalog import jobs_in
 from refundery.llm import jobs
+from refundery.llm.packing import assemble_sequences
 from refundery.llm.tokens import Vocabulary
 from refundery.storage.scratch import materialize
 from tests.compare import rows_of
@@ -140,6 +141,14 @@ def test_each_stage_removes_its_planted_cases_and_keeps_the_rest(spark, tmp_path
     assert taken == pytest.approx({"b": full, "hot": (total - full) * 2 / 3, None: (total - full) / 3}, rel=0.03)
     assert ids(row for row in results["packing"] if row.piece == 0) == ids(results["mixing"])
 
+    tokenizer = Tokenizer.from_str(Vocabulary.load("word_bpe_49k.json", 0).definition)
+    encoded = {row.doc_id: plain_ids(tokenizer, row.text, 0) for row in results["near_dedup"]}
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(docs).collect()}
+    assert sum(map(len, sequences.values())) == sum(len(encoded[row.doc_id]) for row in results["mixing"])
+    for row in results["packing"]:
+        wanted = encoded[row.doc_id][4 * row.start : 4 * (row.start + row.length)]
+        assert sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)] == wanted
+
 
 def test_an_empty_corpus_passes_through_and_finished_stages_are_not_run_again(spark, tmp_path, lake, monkeypatch):
     folder = write_corpus(spark, tmp_path, [], [])
