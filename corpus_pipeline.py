@@ -31,7 +31,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the languages that the documents name."""
+    """Drop texts that are null, have no letter, are mostly in an unlearned script, or have no clear language."""
     return keep_identified(docs, recipe.language_model(docs))
 
 

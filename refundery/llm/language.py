@@ -3,6 +3,9 @@
 Filters of several widths slide over a fixed-length window of UTF-8 bytes, each keeps its greatest
 response, and a softmax turns those into language probabilities. A text is covered by overlapping
 windows, and its language is the likeliest one in their mean, weighted by length.
+
+A softmax gives even a script that it has never seen to some language, often with confidence. So the
+score counts only for the share of a text's letters that are in the scripts of the training texts.
 """
 
 from collections.abc import Sequence
@@ -19,6 +22,15 @@ from refundery.llm.training import collect_examples, draw_examples, minimise
 
 UNDETERMINED = "und"
 
+# The Unicode scripts in wide use, in the order of their code points.
+SCRIPTS = """
+Latin Greek Cyrillic Armenian Hebrew Arabic Thaana Devanagari Bengali Gurmukhi Gujarati Oriya Tamil Telugu Kannada
+Malayalam Sinhala Thai Lao Tibetan Myanmar Georgian Hangul Ethiopic Khmer Mongolian Hiragana Katakana Han
+""".split()
+
+# A script is learned if this share of any one language's examples use it. A stray quotation is not enough.
+_LEAST_SCRIPT_USE = 0.1
+
 _LETTER = r"\p{L}"
 _WINDOWS_AT_ONCE = 64
 _TRAINING_BATCH = 96
@@ -33,6 +45,7 @@ class LanguageModel:
     filters: Sequence[np.ndarray]
     output: np.ndarray
     bias: np.ndarray
+    unlearned_scripts: Sequence[str] = ()
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the text's `language` and of its probability, `score`."""
@@ -40,13 +53,24 @@ class LanguageModel:
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        readable = np.flatnonzero(_has_letter(texts))
+        readable = np.flatnonzero(_holds(texts, _LETTER))
         if self.languages and len(readable):
             probabilities = self._text_probabilities(texts.take(readable))
             languages[readable] = np.array(self.languages, object)[probabilities.argmax(axis=1)]
-            scores[readable] = probabilities.max(axis=1).clip(0, 1)
+            scores[readable] = probabilities.max(axis=1).clip(0, 1) * self._learned_shares(texts.take(readable))
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["language", "score"])
 
+    def _learned_shares(self, texts: pa.Array) -> np.ndarray:
+        """The share of each text's letters that are in no unlearned script."""
+        shares = np.ones(len(texts))
+        if self.unlearned_scripts:
+            unlearned = _run_in(self.unlearned_scripts)
+            mixed = np.flatnonzero(_holds(texts, unlearned))
+            letters = pc.replace_substring_regex(texts.take(mixed), f"[^{_LETTER}]+", "")
+            learned = pc.replace_substring_regex(letters, unlearned, "")
+            shares[mixed] = pc.utf8_length(learned).to_numpy() / pc.utf8_length(letters).to_numpy()
+        return shares
+
     def _text_probabilities(self, texts: pa.Array) -> np.ndarray:
         data, offsets = _input_bytes(texts)
         stride = self.window - max(map(len, self.filters)) + 1
@@ -107,15 +131,16 @@ def fit_languages(
     examples = draw_examples(documents, labels, max_documents, key, text)
     sample = collect_examples(examples.where(F.col("text").rlike(_LETTER)), F.octet_length("text"), max_bytes)
     languages, classes = np.unique(np.array(sample["label"].to_pylist(), str), return_inverse=True)
-    random = np.random.default_rng(0)
+    texts, random = sample["text"].combine_chunks(), np.random.default_rng(0)
     model = LanguageModel(
         languages.tolist(),
         window,
         [random.normal(0, 0.1, (width, 256, filters)).astype(np.float32) for width in widths],
         random.normal(0, 0.1, (filters * len(widths), len(languages))).astype(np.float32),
         np.zeros(len(languages), np.float32),
+        _unlearned_scripts(texts, classes),
     )
-    data, offsets = _input_bytes(sample["text"].combine_chunks())
+    data, offsets = _input_bytes(texts)
     # Languages are drawn by the root of their frequency, so rare ones are learned and common ones stay the default.
     frequencies = np.bincount(classes, sample["weight"].to_numpy())
     chances = (np.sqrt(frequencies) / np.sqrt(frequencies).sum() / np.bincount(classes))[classes]
@@ -136,6 +161,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     """Every row, repeated ones too, with `lang_pred` and its `score` from 0 to 1 in place of any such columns.
 
     The whole text counts, however long. A null text or one without a letter is `und` with score 0.
+    One wholly in unlearned scripts gets the nearest learned language, also with score 0.
     Of equally likely languages the first in code-point order wins.
     """
     found = model.identify(text)
@@ -155,8 +181,17 @@ def keep_identified(
     return documents.where(found["language"].isin(list(languages or model.languages)) & (found["score"] >= min_score))
 
 
-def _has_letter(texts: pa.Array) -> np.ndarray:
-    return pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+def _unlearned_scripts(texts: pa.Array, classes: np.ndarray) -> list[str]:
+    enough = _LEAST_SCRIPT_USE * np.bincount(classes)
+    return [script for script in SCRIPTS if (np.bincount(classes, _holds(texts, _run_in([script]))) < enough).all()]
+
+
+def _run_in(scripts: Sequence[str]) -> str:
+    return "[" + "".join(rf"\p{{{script}}}" for script in scripts) + "]+"
+
+
+def _holds(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
 
 
 def _input_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -116,6 +116,7 @@ def test_each_stage_removes_its_planted_cases_and_keeps_the_rest(spark, tmp_path
     toxic = [(200 + n, f"{prose(draw)} nitwit", "south", "b") for n in range(40)]
     disguised = [(300, f"{prose(draw)} n 1 t w 1 t", "south", "b")]
     unreadable = [(400, None, "south", "b"), (401, "", None, None), (402, "1234 ++", "east", "b")]
+    unreadable += [(403, "καλι μερα λογο " * 20, None, "b")]
     copies = [clean[0], (500, clean[1][1], "south", "b"), (501, clean[1][1].replace(" ", "  "), "south", "b")]
     copies += [(None, prose(draw), "south", "b")]
     labels = [(row[0], 0) for row in clean] + [(row[0], 1) for row in toxic]

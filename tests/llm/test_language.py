@@ -17,6 +17,7 @@ def model(spark) -> LanguageModel:
     draw = random.Random(0)
     rows = [(n, prose(draw, 3, language), language) for n, language in enumerate(["south"] * 80 + list(SYLLABLES) * 10)]
     rows += [rows[0], (200, None, "silent"), (201, "12 34", "digits"), (202, "unnamed", None), (None, "lost", "lost")]
+    rows += [(203, f"{prose(draw)} λ", "south")]
     labelled = frame(spark, rows, SCHEMA)
     return fit_languages(labelled, labelled, steps=150)
 
@@ -64,6 +65,17 @@ def test_odd_rows_are_judged_by_their_whole_text_or_undetermined(spark, model):
     assert by_id[9] == ("east", pytest.approx(0.8, abs=0.08))
 
 
+def test_letters_of_unlearned_scripts_lower_the_score_by_their_share(spark, model):
+    known = prose(random.Random(3), 20)
+    letters = sum(map(str.isalpha, known))
+    texts = ["καλι μερα λογο " * 9, "語のテ" * 40, "किता मेरो", f"{known} “ρο” \N{GRINNING FACE}", known + " λο" * letters]
+    documents = frame(spark, enumerate(texts))
+    found = sorted(identify_languages(documents, model).collect())
+    assert all(row.lang_pred in model.languages for row in found)
+    assert [row.score for row in found[:3]] == [0, 0, 0] and found[3].score > 0.9 and 0 < found[4].score <= 1 / 3
+    assert [row.doc_id for row in keep_identified(documents, model).collect()] == [3]
+
+
 def test_only_wanted_languages_stay_and_rows_are_unchanged(spark, model):
     documents = with_clashes(frame(spark, [row for row in odd_rows(10) if row[0] not in (3, 4)]))
     kept = keep_identified(documents, model)
