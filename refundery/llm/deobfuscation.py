@@ -5,8 +5,9 @@ repeat, or a gap inside a word. Those readings form a lattice, each with a cost
 disguise is. Viterbi finds the path that is cheapest together with a character 4-gram model of the
 corpus, so `1d10t`, `i.d.i.o.t` and `idiooot` come back as one word while `book` and `2024` stay.
 
-White space may vanish only between characters that stand alone. Elsewhere it ends a word and resets
-the model, so a text falls into short spans, each decoded once however often it occurs.
+White space may vanish between characters that stand alone, as in `i. d. i. o. t`, and where the model
+finds the letters around it far likelier as one word, as in `id iot`. Elsewhere it ends a word and
+resets the model, so a text falls into short spans, each decoded once however often it occurs.
 """
 
 import string
@@ -65,18 +66,19 @@ _STRETCHING = 0.5
 _SIGN_AS_NOTHING = 1.5
 _SPACING_AS_BOUNDARY = 2.5
 _LEETSPEAK_AS_BOUNDARY = 4.0
+_SPLITTING = 8.0
 
 # The model's 32 symbols: the word boundary, a to z, any digit, and four classes of other letters.
 _SYMBOLS, _ORDER = 32, 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 _BOUNDARY, _DIGIT, _OTHER_LETTERS = 0, 27, 28
 
-_NOTHING, _SPACE = 0, ord(" ")
+_NOTHING, _SPACE, _ANY_SIGN = 0, ord(" "), ord("_")
+_WIDEST_SPACING = 3
 _LONGEST_LATTICE = 128
 _LATTICE_CHARACTERS_AT_ONCE = 200_000
 
 _IS_SPACE = byte_set(ASCII_SPACE)
-_IS_ALPHANUMERIC = byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,35 @@ class CharacterModel:
     def restorer(self) -> TextFunction:
         """A function for use in a task that gives each text's restored words, each followed by a space."""
         rewrite = SegmentRewriter(self._restore_spans)
-        return lambda texts: rewrite(*_spans(texts)).view(pa.string())
+        return lambda texts: rewrite(*self._spans(texts)).view(pa.string())
+
+    def _spans(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts with a margin, and the positions of the white space that surely ends a word."""
+        padded = pc.binary_join_element_wise(texts.cast(pa.string()), " " * (_WIDEST_SPACING + 1), "")
+        symbols = _symbols(_fold(padded))
+        data, _ = flat(padded)
+        starts = _character_starts(data)
+        is_space = _IS_SPACE[data[starts]]
+        is_space[_spaces_between_lone_characters(is_space, symbols != _BOUNDARY)] = False
+        spaces = np.flatnonzero(is_space)
+        return padded, starts[spaces[self._savings_without(symbols, spaces) <= _SPLITTING]]
+
+    def _savings_without(self, symbols: np.ndarray, spaces: np.ndarray) -> np.ndarray:
+        """The nats that the model would save if each of the `spaces` were absent; 0 unless it parts two words."""
+        joined, apart = np.zeros((2, len(spaces)), np.int32)
+        in_word = np.ones(len(spaces), bool)
+        for back in range(1, _ORDER):
+            earlier = symbols[spaces - back]
+            in_word &= earlier != _BOUNDARY
+            joined += (earlier * in_word) * np.int32(_SYMBOLS ** (back - 1))
+        in_word = (joined != 0) & (symbols.take(spaces + 1, mode="clip") != _BOUNDARY)
+        savings = self.costs[joined * _SYMBOLS + _BOUNDARY] * in_word
+        for ahead in range(1, _ORDER):
+            later = symbols.take(spaces + ahead, mode="clip")
+            joined, apart = joined % _CONTEXTS * _SYMBOLS + later, apart * _SYMBOLS + later
+            savings += (self.costs[apart] - self.costs[joined]) * in_word
+            in_word &= later != _BOUNDARY
+        return savings
 
     def _restore_spans(self, spans: pa.Array) -> pa.Array:
         characters, sizes, first_lattices = _lattices(spans)
@@ -183,15 +213,17 @@ def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"gram": seen.astype(np.int32), "count": counts[seen].astype(np.int64)})
 
 
-def _spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts with a margin, and the positions of the white space that surely ends a word."""
-    padded = pc.binary_join_element_wise(texts.cast(pa.string()), "  ", "")
-    data, _ = flat(padded)
-    starts = _character_starts(data)
-    first_bytes = data[starts]
-    is_space, in_word = _IS_SPACE.take(first_bytes), _IS_ALPHANUMERIC.take(first_bytes)
+def _spaces_between_lone_characters(is_space: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+    """The positions of short runs of white space from a lone character, or the sign after it, to the next one."""
     stands_alone = ~(is_space | np.roll(in_word, 1) | np.roll(in_word, -1))
-    return padded, starts[is_space & ~(np.roll(stands_alone, 1) & np.roll(stands_alone, -1))]
+    ends = np.flatnonzero(stands_alone & np.roll(is_space, 1))
+    positions = []
+    for width in range(1, _WIDEST_SPACING + 1):
+        before = ends - width - 1
+        is_spacing = ~is_space[before] & (stands_alone[before] | stands_alone[before - 1])
+        positions += [ends[is_spacing] - back for back in range(1, width + 1)]
+        ends = ends[is_space[before]]
+    return np.concatenate(positions)
 
 
 def _character_starts(utf8: np.ndarray) -> np.ndarray:
@@ -201,8 +233,12 @@ def _character_starts(utf8: np.ndarray) -> np.ndarray:
 def _characters(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The folded code points of the spans, with a space after each, and how many each span has."""
     closed = pc.binary_join_element_wise(spans.cast(pa.string()), " ", "")
-    code_points = np.frombuffer(flat(closed)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
-    return _folded().take(code_points, mode="clip"), pc.utf8_length(closed).to_numpy()
+    return _fold(closed), pc.utf8_length(closed).to_numpy()
+
+
+def _fold(texts: pa.Array) -> np.ndarray:
+    code_points = np.frombuffer(flat(texts)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+    return _folded().take(code_points, mode="clip")
 
 
 def _lattices(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -249,13 +285,26 @@ def _readings(characters: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
     prices[is_separator, -1] = _SIGN_AS_NOTHING
     is_inner = is_separator & ~np.roll(is_separator, 1) & ~np.roll(is_separator, -1)
     prices[is_inner & (readings[:, 1] != _NOTHING), 0] = _LEETSPEAK_AS_BOUNDARY
-    is_spacing = is_inner & np.roll(is_separator, 2) & np.roll(is_separator, -2)
-    prices[is_spacing, 0], prices[is_spacing, -1] = _SPACING_AS_BOUNDARY, 0
+    prices[is_inner & (characters == _SPACE), -1] = _SPLITTING
     prices[repeats & (np.roll(repeats, 1) | np.roll(repeats, -1)), -1] = _STRETCHING
+    spacing = _letter_spacing(is_separator, offsets)
+    prices[spacing, 0], prices[spacing, -1] = _SPACING_AS_BOUNDARY, 0
     prices[offsets[:-1], -1] = prices[offsets[1:] - 1, -1] = np.inf
     return readings, prices
 
 
+def _letter_spacing(is_separator: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The positions in gaps between two lone letters of a lattice. A gap wider than the next one parts words."""
+    letters = np.flatnonzero(~is_separator)
+    is_lone = is_separator[letters - 1] & is_separator[letters + 1]
+    is_gap = is_lone[:-1] & is_lone[1:] & (np.diff(np.searchsorted(offsets, letters, "right")) == 0)
+    widths = np.diff(letters) - 1
+    beside = np.pad(np.where(is_gap, widths, _LONGEST_LATTICE), 1, constant_values=_LONGEST_LATTICE)
+    narrowest = np.flatnonzero(is_gap & (widths <= beside[:-2]) & (widths <= beside[2:]))
+    gaps, places = enumerate_groups(widths[narrowest])
+    return letters[narrowest[gaps]] + 1 + places
+
+
 def _cheapest_per_state(states: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The index of the least total of each state, the earliest among equals."""
     order = np.argsort(states, kind="stable")
@@ -280,13 +329,13 @@ def _symbol_table() -> np.ndarray:
 
 @cache
 def _folded() -> np.ndarray:
-    """For each code point its plain lower-case form, nothing if it is invisible, a space if it is a foreign sign."""
+    """For each code point its plain lower-case form, nothing if it is invisible, one sign for all foreign ones."""
 
     def fold(character: str) -> int:
         if unicodedata.category(character) == "Cf":
             return _NOTHING
         if not (character.isascii() or unicodedata.category(character)[0] in "LMN"):
-            return _SPACE
+            return _SPACE if character.isspace() else _ANY_SIGN
         return max(ord(unicodedata.normalize("NFKC", character).lower()[0]), _SPACE)
 
     return np.array([fold(chr(code)) for code in range(0x20000)], np.uint32)
