@@ -7,6 +7,8 @@ is enough to recognise their full text too.
 # A reservation of rights is no licence, and yields to any licence in the same file.
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+SPDX_TAG = "SPDX-License-Identifier:"
+
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -57,6 +59,19 @@ OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER T
 OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
 """
 
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors
+be held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications,
+and to alter it and redistribute it freely, subject to the following restrictions:
+The origin of this software must not be misrepresented; you must not claim that you wrote the original
+software. If you use this software in a product, an acknowledgment in the product documentation would be
+appreciated but is not required.
+Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+original software.
+This notice may not be removed or altered from any source distribution.
+"""
+
 APACHE_NOTICE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -79,13 +94,21 @@ any later version.
 
 # SPDX id, name, version and date of the GNU licences.
 _GNU = (
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
     ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
     ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
     ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
 )
 
+# The same for the GNU licences of documents, which have no notice for programs.
+_GNU_DOCUMENTATION = (
+    ("GFDL-1.2", "GNU Free Documentation License", "1.2", "November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License", "1.3", "3 November 2008"),
+)
+
 # Short and long names of the Creative Commons licences.
 _CREATIVE_COMMONS = (
     ("BY", "Attribution"),
@@ -96,6 +119,14 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
 
+# Their versions, and how titles write them.
+_CREATIVE_COMMONS_VERSIONS = {
+    "2.0": "2.0 Generic",
+    "2.5": "2.5 Generic",
+    "3.0": "3.0 Unported",
+    "4.0": "4.0 International",
+}
+
 # How each licence is named in a title or a sentence.
 _NAMES = (
     ("MIT", "the MIT License"),
@@ -103,11 +134,26 @@ _NAMES = (
     ("BSD-2-Clause", "the BSD 2-Clause License"),
     ("BSD-3-Clause", "the BSD 3-Clause License"),
     ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("Zlib", "the zlib License"),
+    ("BSL-1.0", "the Boost Software License, Version 1.0"),
+    ("PSF-2.0", "the Python Software Foundation License Version 2"),
+    ("Artistic-1.0", "the Artistic License"),
+    ("Artistic-2.0", "the Artistic License 2.0"),
+    ("EPL-1.0", "the Eclipse Public License v 1.0"),
+    ("EPL-2.0", "the Eclipse Public License v 2.0"),
+    ("CDDL-1.0", "the Common Development and Distribution License (CDDL) Version 1.0"),
+    ("EUPL-1.2", "the European Union Public Licence v. 1.2"),
+    ("OFL-1.1", "the SIL Open Font License, Version 1.1"),
+    ("MPL-1.1", "the Mozilla Public License, Version 1.1"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    *((spdx_id, f"the {name}, version {version}") for spdx_id, name, version, _ in _GNU),
-    *((f"CC-{short}-4.0", f"CC {short} 4.0") for short, _ in _CREATIVE_COMMONS),
-    *((f"CC-{short}-4.0", f"a Creative Commons {name} 4.0 International License") for short, name in _CREATIVE_COMMONS),
+    *((spdx_id, f"the {name}, version {version}") for spdx_id, name, version, _ in _GNU + _GNU_DOCUMENTATION),
+    *(
+        (f"CC-{short}-{version}", wording)
+        for short, name in _CREATIVE_COMMONS
+        for version, title in _CREATIVE_COMMONS_VERSIONS.items()
+        for wording in (f"CC {short} {version}", f"a Creative Commons {name} {title} License")
+    ),
 )
 
 _OPENINGS = ("This work is licensed under", "Released under", "")
@@ -116,6 +162,7 @@ _OPENINGS = ("This work is licensed under", "Released under", "")
 TEMPLATES = (
     ("MIT", MIT),
     ("ISC", _ISC),
+    ("Zlib", _ZLIB),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
     ("Apache-2.0", APACHE_NOTICE),
@@ -124,7 +171,7 @@ TEMPLATES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (RIGHTS_RESERVED, "All rights reserved."),
     *((spdx_id, _GNU_NOTICE.format(name=name, version=version)) for spdx_id, name, version, _ in _GNU),
-    *((spdx_id, f"{name} Version {version}, {day}") for spdx_id, name, version, day in _GNU),
+    *((spdx_id, f"{name} Version {version}, {day}") for spdx_id, name, version, day in _GNU + _GNU_DOCUMENTATION),
     *((spdx_id, f"{opening} {name}.") for spdx_id, name in _NAMES for opening in _OPENINGS),
-    *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in dict(_NAMES)),
+    *((spdx_id, f"{SPDX_TAG} {spdx_id}") for spdx_id in (*dict(_NAMES), "Unlicense")),
 )

@@ -1,9 +1,10 @@
 """Finding each file's licence, in built-in Spark functions only.
 
 The passages that might declare one are a licence file as a whole, the comment at the head of any
-other file, and every paragraph or sentence with legal wording, wherever it stands. Each distinct
-passage is compared with the templates by the cosine of sparse TF-IDF vectors, through a join on
-their terms. A file that declares nothing inherits from the licence file in the nearest folder above it.
+other file, each licence of an SPDX tag, and every paragraph or sentence with legal wording, wherever
+it stands. Each distinct passage is compared with the templates by the cosine of sparse TF-IDF vectors,
+through a join on their terms. A file that declares nothing inherits from the licence files in the
+nearest folder above it.
 
 Term rarity is measured over the templates' licences, so a file's result never depends on unrelated files.
 """
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refundery.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES
+from refundery.llm.licence_templates import RIGHTS_RESERVED, SPDX_TAG, TEMPLATES
 from refundery.operators.joins import skew_join
 from refundery.storage.scratch import materialize
 
@@ -27,8 +28,13 @@ _HEAD_COMMENT = r"\A\uFEFF?(?:\s*+(?:(?:#|//|--|;|%)[^\n]*+|(?s:/\*.*?\*/|<!--.*
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"\n|[.!?]\s++(?=\p{Lu})"
 _TERM = r"\p{L}++\d*+|\d++(?:\.[1-9]\d*+)?"
-# A version's `.0`, and the holder named after a copyright sign, say nothing about the licence.
-_NOISE = r"(?<=\d)\.0\b|(?:copyright\s*+(?:\(c\)|©|\d{4})|©)[^.\n]*+"
+_TAGGED = SPDX_TAG + r"([\w .+()-]++)"
+_TAG_OPERATOR = r"(?i)\s(?:or|and|with)\s"
+# A version's `.0` and `-or-later`, and the holder named after a copyright sign, do not say which licence it is.
+_NOISE = r"(?<=\d)(?:\.0|-only|-or-later)\b|(?:copyright\s*+(?:\(c\)|©|\d{4})|©)[^.\n]*+"
+
+# Parts of one licence resemble its relatives, so a further licence in a file must match nearly word for word.
+_FURTHER_SIMILARITY = 0.93
 
 
 def scan_licences(
@@ -47,6 +53,7 @@ def scan_licences(
     - `similarity`: the cosine of the deciding passage and template, at least `min_similarity`
     - `basis`: 'own' or 'inherited'
     - `declared_in`: the path of the file that declares it
+    - `licences`: `licence` and all others that the file, or the licence files it inherits from, hold; sorted
 
     Of several matches in a file the one with the most evidence wins, and of several licence files in
     a folder the best match. Ties go to the least id and path. A null or empty text declares nothing,
@@ -68,9 +75,9 @@ def scan_licences(
     )
     declared = _declarations(rows, _template_vectors(files.sparkSession, templates), min_similarity)
     unrecognised = F.when(F.col("is_licence_file"), UNRECOGNISED)
-    own = materialize(
-        rows.drop("passages").join(declared, "row", "left").withColumn("licence", F.coalesce("licence", unrecognised))
-    )
+    judged = rows.drop("passages").join(declared, "row", "left")
+    licence = F.coalesce("licence", unrecognised)
+    own = materialize(judged.withColumns({"licence": licence, "licences": F.coalesce("licences", F.array(licence))}))
     declares = F.col("licence").isNotNull()
     finding = F.when(declares, _finding()).otherwise(F.col("inherited"))
     return skew_join(own, _inheritance(own), ["folder"], "left").select(
@@ -80,16 +87,20 @@ def scan_licences(
         finding["similarity"].alias("similarity"),
         F.when(declares, "own").when(F.col("inherited").isNotNull(), "inherited").alias("basis"),
         finding["path"].alias("declared_in"),
+        finding["licences"].alias("licences"),
     )
 
 
 def _finding() -> Column:
-    return F.struct("licence", "path", "similarity")
+    return F.struct("licence", "path", "similarity", "licences")
 
 
 def _passages(text: Column, is_licence_file: Column) -> Column:
     head = F.when(is_licence_file, text).otherwise(F.regexp_extract(text, _HEAD_COMMENT, 0))
-    candidates = F.concat(F.array(head), F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
+    expressions = F.array_join(F.regexp_extract_all(text, F.lit(_TAGGED)), " AND ")
+    tags = F.transform(F.split(expressions, _TAG_OPERATOR), lambda name: F.concat(F.lit(SPDX_TAG), name))
+    tagged = F.when(text.contains(SPDX_TAG), tags).otherwise(F.array())
+    candidates = F.concat(F.array(head), tagged, F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
     legal = F.array_distinct(F.filter(candidates, lambda passage: passage.rlike(_LEGAL_WORDING)))
     return F.when(text.rlike(_LEGAL_WORDING), legal).when(is_licence_file, F.array(text))
 
@@ -115,7 +126,7 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
 
 
 def _declarations(rows: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
-    """`(row, licence, similarity)` for the rows with a passage that matches a template."""
+    """`(row, licence, similarity, licences)` for the rows with a passage that matches a template."""
     listed = rows.select("row", F.explode("passages").alias("wording"))
     passages = listed.withColumn("passage", F.unhex(F.md5("wording")))
     terms = _term_frequencies(passages.drop("row").dropDuplicates(["passage"]), "wording")
@@ -132,15 +143,20 @@ def _declarations(rows: DataFrame, vectors: DataFrame, min_similarity: float) ->
     )
     weakness = F.struct(F.col("match.licence") == RIGHTS_RESERVED, -F.col("match.evidence"), "match")
     found = skew_join(passages.select("row", "passage"), nearest, ["passage"])
-    strongest = found.groupBy("row").agg(F.min_by("match", weakness).alias("match"))
-    return strongest.select("row", "match.licence", "match.similarity")
+    is_sure = (F.col("match.similarity") >= _FURTHER_SIMILARITY) & (F.col("match.licence") != RIGHTS_RESERVED)
+    sure = F.collect_set(F.when(is_sure, F.col("match.licence")))
+    strongest = found.groupBy("row").agg(F.min_by("match", weakness).alias("best"), sure.alias("sure"))
+    licences = F.sort_array(F.array_union(F.array("best.licence"), "sure"))
+    return strongest.select("row", "best.licence", "best.similarity", licences.alias("licences"))
 
 
 def _inheritance(own: DataFrame) -> DataFrame:
     """`(folder, inherited)`: the finding of the nearest licence file in or above each folder that has one."""
     preference = F.struct(F.col("licence") == RIGHTS_RESERVED, -F.coalesce("similarity", F.lit(0.0)), "licence", "path")
-    governing = own.where("is_licence_file").groupBy(F.col("folder").alias("ancestor"))
+    named = own.where("is_licence_file").withColumn("named", F.explode("licences"))
+    finding = F.min_by(_finding(), preference).withField("licences", F.sort_array(F.collect_set("named")))
+    governing = named.groupBy(F.col("folder").alias("ancestor")).agg(finding.alias("finding"))
     ancestors = F.transform(F.sequence(F.lit(0), F.size("folder")), lambda depth: F.slice("folder", 1, depth))
     folders = own.select("folder").dropna().distinct().withColumn("ancestor", F.explode(ancestors))
-    governed = skew_join(folders, governing.agg(F.min_by(_finding(), preference).alias("finding")), ["ancestor"])
+    governed = skew_join(folders, governing, ["ancestor"])
     return governed.groupBy("folder").agg(F.max_by("finding", F.size("ancestor")).alias("inherited"))

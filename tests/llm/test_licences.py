@@ -59,6 +59,26 @@ def test_files_declare_or_inherit_from_the_nearest_licence_file(spark):
     assert "Python" not in executed_plan(scanned)
 
 
+def test_all_licences_of_a_file_or_folder_are_listed_with_their_versions(spark):
+    bsd = next(text for name, text in TEMPLATES if name == "BSD-3-Clause")
+    cases = [
+        ("dual/LICENSE-MIT", MIT, ["MIT"]),
+        ("dual/LICENSE-APACHE", APACHE_NOTICE, ["Apache-2.0"]),
+        ("dual/LICENSE-OTHER", "Ask Zorblat first.", ["NOASSERTION"]),
+        ("dual/src/lib.rs", None, ["Apache-2.0", "MIT", "NOASSERTION"]),
+        ("dual/src/tag.rs", "// SPDX-License-Identifier: (ISC OR Apache-2.0)\nfn f() {}", ["Apache-2.0", "ISC"]),
+        ("bundle/LICENSE", f"All rights reserved.\n{bsd}\n\nThe folder vendor:\n{MIT}", ["BSD-3-Clause", "MIT"]),
+        ("tags/later.c", "/* SPDX-License-Identifier: GPL-2.0-or-later WITH Zorblat-exception */", ["GPL-2.0"]),
+        ("tags/only.c", "// SPDX-License-Identifier: LGPL-2.1-only", ["LGPL-2.1"]),
+        ("pages/old", "Licensed under CC BY-SA 3.0.", ["CC-BY-SA-3.0"]),
+        ("pages/older", "Released under the GNU General Public License, version 1.", ["GPL-1.0"]),
+        ("pages/plain", "Nothing legal.", None),
+    ]
+    files = frame(spark, [(n, path, text) for n, (path, text, _) in enumerate(cases)], SCHEMA)
+    found = {row.path: row.licences for row in scan_licences(files.withColumn("licences", F.lit(1))).collect()}
+    assert found == {path: licences for path, _, licences in cases}
+
+
 def test_every_template_is_recognised_as_its_own_licence(spark):
     files = frame(spark, [(n, f"{n}/LICENSE", text) for n, (_, text) in enumerate(TEMPLATES)], SCHEMA)
     found = sorted(rows_of(scan_licences(files).select("doc_id", "licence")))
