@@ -159,9 +159,10 @@ def _take_new_answers(taken: VersionedTable, answers: DataFrame, name: str) -> L
         new = new.join(taken.read(), "response_id", "left_anti")
         if new.isEmpty():
             return LoadId(name, last)
-    step = LoadId(name, 0 if last is None else last + 1)
+    step, was_stopped = LoadId(name, 0 if last is None else last + 1), bool(taken.unused_folders())
     taken.append(new.withColumn("step", F.lit(step.step)), step)
-    return step
+    # The files of a stopped attempt are committed as they are, and lack the answers that have landed since.
+    return _take_new_answers(taken, answers, name) if was_stopped else step
 
 
 def _build_layer(stage: str, earlier: DataFrame, layer: Table, step: LoadId, all_fields: bool) -> None:

@@ -94,6 +94,23 @@ def test_a_load_killed_before_its_commit_leaves_no_folder_behind(spark, two_batc
     assert not lake.serving().unused_folders() and numbers(lake.serving().read()) == ["0", "2"]
 
 
+@pytest.mark.parametrize("table_name", ["loads", *STAGES])
+def test_an_answer_that_lands_while_a_load_is_down_is_published_once(spark, two_batches, lake, monkeypatch, table_name):
+    load, create_file = partial(jobs.scheduled_window_load, spark, two_batches, root=lake.root), Location.create_file
+
+    def commit_unless_killed(folder, name, text):
+        if folder.path.startswith(lake.path(table_name)) and f"scheduled-{SECOND}" in text:
+            sys.exit()
+        create_file(folder, name, text)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Location, "create_file", commit_unless_killed)
+        load()
+    write_tables(Path(two_batches), responses=[response(5, [{"numeroPerdcomp": "5"}], run_id=2)])
+    for _ in range(2):
+        assert numbers(load()) == ["0", "2", "5"]
+
+
 def test_an_undeclared_key_reaches_silver_through_a_load(spark, two_batches, lake):
     write_tables(Path(two_batches), responses=[response(5, [{"numeroPerdcomp": "5", "newKey": {"rate": 7}}], run_id=2)])
     served = jobs.scheduled_window_load(spark, two_batches, root=lake.root, all_fields=True)
