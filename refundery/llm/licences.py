@@ -1,14 +1,16 @@
 """Finding each file's licence, in built-in Spark functions only.
 
-The passages that might declare one are a licence file as a whole, the comment at the head of any
-other file, each licence of an SPDX tag, and every paragraph or sentence with legal wording, wherever
-it stands. Each distinct passage is compared with the templates by the cosine of sparse TF-IDF vectors,
-through a join on their terms. A file that declares nothing inherits from the licence files in the
-nearest folder above it.
+A licence file is judged as a whole. In any file with legal wording, the passages that might declare
+one are also every paragraph, each licence of an SPDX tag, each stretch from a long template's first
+words to its last, and the head comment, sentences and runs of paragraphs that hold such wording.
+Each distinct passage is compared with the templates by the cosine of sparse TF-IDF vectors, through
+a join on their terms. A file that declares nothing inherits from the licence files in the nearest
+folder above it.
 
 Term rarity is measured over the templates' licences, so a file's result never depends on unrelated files.
 """
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -36,6 +38,9 @@ _NOISE = r"(?<=\d)(?:\.0|-only|-or-later)\b|(?:copyright\s*+(?:\(c\)|©|\d{4})|
 # Parts of one licence resemble its relatives, so a further licence in a file must match nearly word for word.
 _FURTHER_SIMILARITY = 0.93
 
+# A template of so many words spans lines, and is also looked for by the few words at either end.
+_LONG_TEMPLATE_WORDS, _END_WORDS = 20, 4
+
 
 def scan_licences(
     files: DataFrame,
@@ -70,10 +75,11 @@ def scan_licences(
             "path",
             F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("folder"),
             is_licence_file.alias("is_licence_file"),
-            _passages(F.col("text"), is_licence_file).alias("passages"),
+            _passages(F.col("text"), is_licence_file, templates).alias("passages"),
         )
     )
-    declared = _declarations(rows, _template_vectors(files.sparkSession, templates), min_similarity)
+    reach = max(len(_words(wording)) for _, wording in templates)
+    declared = _declarations(rows, _template_vectors(files.sparkSession, templates), min_similarity, reach)
     unrecognised = F.when(F.col("is_licence_file"), UNRECOGNISED)
     judged = rows.drop("passages").join(declared, "row", "left")
     licence = F.coalesce("licence", unrecognised)
@@ -95,20 +101,62 @@ def _finding() -> Column:
     return F.struct("licence", "path", "similarity", "licences")
 
 
-def _passages(text: Column, is_licence_file: Column) -> Column:
+def _passages(text: Column, is_licence_file: Column, templates: Sequence[tuple[str, str]]) -> Column:
+    """A text's `paragraphs` in order, and its `other` passages; null if it can declare nothing."""
     head = F.when(is_licence_file, text).otherwise(F.regexp_extract(text, _HEAD_COMMENT, 0))
     expressions = F.array_join(F.regexp_extract_all(text, F.lit(_TAGGED)), " AND ")
     tags = F.transform(F.split(expressions, _TAG_OPERATOR), lambda name: F.concat(F.lit(SPDX_TAG), name))
     tagged = F.when(text.contains(SPDX_TAG), tags).otherwise(F.array())
-    candidates = F.concat(F.array(head), tagged, F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
-    legal = F.array_distinct(F.filter(candidates, lambda passage: passage.rlike(_LEGAL_WORDING)))
-    return F.when(text.rlike(_LEGAL_WORDING), legal).when(is_licence_file, F.array(text))
+    candidates = F.concat(F.array(head), tagged, F.split(text, _SENTENCE_BREAK))
+    legal = F.filter(candidates, lambda passage: passage.rlike(_LEGAL_WORDING))
+    quoted = (F.regexp_extract_all(text, F.lit(pattern)) for pattern in _quotation_patterns(templates))
+    other = F.array_distinct(F.concat(legal, *quoted))
+    in_parts = F.struct(F.split(text, _PARAGRAPH_BREAK).alias("paragraphs"), other.alias("other"))
+    whole = F.struct(F.array().alias("paragraphs"), F.array(text).alias("other"))
+    return F.when(text.rlike(_LEGAL_WORDING), in_parts).when(is_licence_file, whole)
+
+
+def _quotation_patterns(templates: Sequence[tuple[str, str]]) -> list[str]:
+    """Patterns that pick out the long templates even where no blank line parts them from the text around."""
+    lengths = {}
+    for _, wording in templates:
+        if len(words := _words(wording)) >= _LONG_TEMPLATE_WORDS:
+            ends = tuple(r"[^\p{L}\p{N}]++".join(end) for end in (words[:_END_WORDS], words[-_END_WORDS:]))
+            lengths[ends] = max(lengths.get(ends, 0), len(wording))
+    # Indents and comment marks lengthen a quotation. Looking ahead keeps a false start from hiding a true one.
+    return [f"(?isu)(?=({first}.{{0,{3 * length}}}?{last}))" for (first, last), length in lengths.items()]
+
+
+def _words(wording: str) -> list[str]:
+    return re.findall(r"[^\W_]+", wording)
+
+
+def _paragraph_runs(rows: DataFrame, reach: int) -> DataFrame:
+    """`(row, wording, run)` for every paragraph, and every run of several that holds legal wording.
+
+    A run grows until it has more than `reach` terms. `run` tells how many of the file's terms precede
+    its `first` and `last` paragraphs, and is null for a single one.
+    """
+    paragraphs = rows.select("row", F.posexplode("passages.paragraphs").alias("place", "paragraph"))
+    sized = paragraphs.withColumn("terms", F.size(_terms("paragraph"))).where(F.col("terms") > 0)
+    in_file = Window.partitionBy("row")
+    placed = sized.withColumn("start", F.sum("terms").over(in_file.orderBy("place")) - F.col("terms"))
+    ahead = F.collect_list(F.struct("start", "paragraph")).over(in_file.orderBy("start").rangeBetween(0, reach))
+    reached = placed.select("row", F.col("start").alias("first"), F.sort_array(ahead).alias("ahead"))
+    runs = reached.select("*", F.posexplode("ahead.start").alias("added", "last"))
+    wording = F.array_join(F.slice("ahead.paragraph", 1, F.col("added") + 1), "\n\n")
+    run = F.when(F.col("added") > 0, F.struct("first", "last"))
+    worded = runs.select("row", wording.alias("wording"), run.alias("run"))
+    return worded.where(F.col("run").isNull() | F.col("wording").rlike(_LEGAL_WORDING))
+
+
+def _terms(text: str) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), _NOISE, " "), F.lit(_TERM), 0)
 
 
 def _term_frequencies(rows: DataFrame, text: str) -> DataFrame:
     """The other columns with each `term` of a text and its `frequency`, which grows with the logarithm of its count."""
-    terms = F.regexp_extract_all(F.regexp_replace(F.lower(text), _NOISE, " "), F.lit(_TERM), 0)
-    listed = rows.withColumn("term", F.explode(terms)).drop(text)
+    listed = rows.withColumn("term", F.explode(_terms(text))).drop(text)
     return listed.groupBy(*listed.columns).agg((1 + F.ln(F.count("*"))).alias("frequency"))
 
 
@@ -125,11 +173,12 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     return materialize(terms.select("template", "licence", "term", "rarity", (weight / norm).alias("unit_weight")))
 
 
-def _declarations(rows: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+def _declarations(rows: DataFrame, vectors: DataFrame, min_similarity: float, reach: int) -> DataFrame:
     """`(row, licence, similarity, licences)` for the rows with a passage that matches a template."""
-    listed = rows.select("row", F.explode("passages").alias("wording"))
+    other = rows.select("row", F.explode("passages.other").alias("wording"))
+    listed = _paragraph_runs(rows, reach).unionByName(other, allowMissingColumns=True)
     passages = listed.withColumn("passage", F.unhex(F.md5("wording")))
-    terms = _term_frequencies(passages.drop("row").dropDuplicates(["passage"]), "wording")
+    terms = _term_frequencies(passages.drop("row", "run").dropDuplicates(["passage"]), "wording")
     # The vectors come from the caller's list of templates, so their size does not depend on the files.
     rated = terms.join(F.broadcast(vectors.select("term", "rarity").distinct()), "term", "left")
     weighted = rated.select("passage", "term", (F.col("frequency") * F.coalesce("rarity", F.lit(1.0))).alias("weight"))
@@ -142,14 +191,36 @@ def _declarations(rows: DataFrame, vectors: DataFrame, min_similarity: float) ->
         F.min_by(match, F.struct(-F.col("similarity"), "licence", "template")).alias("match")
     )
     weakness = F.struct(F.col("match.licence") == RIGHTS_RESERVED, -F.col("match.evidence"), "match")
-    found = skew_join(passages.select("row", "passage"), nearest, ["passage"])
+    found = _closest_runs(skew_join(passages.select("row", "run", "passage"), nearest, ["passage"]), reach)
     is_sure = (F.col("match.similarity") >= _FURTHER_SIMILARITY) & (F.col("match.licence") != RIGHTS_RESERVED)
-    sure = F.collect_set(F.when(is_sure, F.col("match.licence")))
+    sure = F.collect_set(F.when(is_sure & ~F.col("is_borrowed"), F.col("match.licence")))
     strongest = found.groupBy("row").agg(F.min_by("match", weakness).alias("best"), sure.alias("sure"))
     licences = F.sort_array(F.array_union(F.array("best.licence"), "sure"))
     return strongest.select("row", "best.licence", "best.similarity", licences.alias("licences"))
 
 
+def _closest_runs(found: DataFrame, reach: int) -> DataFrame:
+    """The matches, without the runs that overlap a run closer to the same licence.
+
+    A run `is_borrowed` if it overlaps a sure match of another licence with more evidence. The end of
+    one BSD text of three clauses and the start of the next have just the words of one with two.
+    """
+    run, match = F.col("run"), F.col("match")
+    nearby = Window.partitionBy("row").orderBy(run["first"]).rangeBetween(-reach, reach)
+    near = F.collect_list(F.when(run.isNotNull(), F.struct("run.*", "match.*"))).over(nearby)
+    rivals = F.filter("near", lambda rival: (rival["first"] <= run["last"]) & (rival["last"] >= run["first"]))
+
+    def is_closer(rival: Column) -> Column:
+        return (rival["licence"] == match["licence"]) & (rival["similarity"] > match["similarity"])
+
+    def is_owner(rival: Column) -> Column:
+        is_stronger = (rival["similarity"] >= _FURTHER_SIMILARITY) & (rival["evidence"] > match["evidence"])
+        return (rival["licence"] != match["licence"]) & is_stronger
+
+    closest = found.withColumn("near", near).where(~F.exists(rivals, is_closer))
+    return closest.select("row", "match", F.exists(rivals, is_owner).alias("is_borrowed"))
+
+
 def _inheritance(own: DataFrame) -> DataFrame:
     """`(folder, inherited)`: the finding of the nearest licence file in or above each folder that has one."""
     preference = F.struct(F.col("licence") == RIGHTS_RESERVED, -F.coalesce("similarity", F.lit(0.0)), "licence", "path")

@@ -21,6 +21,11 @@ def commented(text: str, mark: str) -> str:
     return textwrap.indent(textwrap.fill(text, 60), mark)
 
 
+def in_paragraphs(licence: str) -> str:
+    wording = next(text for name, text in TEMPLATES if name == licence)
+    return re.sub(r"(?<=[.:])\n", "\n\n", wording.strip())
+
+
 def test_files_declare_or_inherit_from_the_nearest_licence_file(spark):
     bsd = next(text for name, text in TEMPLATES if name == "BSD-3-Clause")
     holder, long_text = "Copyright (c) 2031 Zorblat Quux\n", prose(random.Random(0), 8000)
@@ -79,6 +84,34 @@ def test_all_licences_of_a_file_or_folder_are_listed_with_their_versions(spark):
     assert found == {path: licences for path, _, licences in cases}
 
 
+def test_a_licence_of_several_paragraphs_is_found_wherever_it_stands(spark):
+    holder, filler = "Copyright (c) 2031 Zorblat Quux\nAll rights reserved.\n\n", prose(random.Random(2), 60)
+    cases = []
+    for licence in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib"):
+        text = in_paragraphs(licence)
+        comment = textwrap.indent(holder + text, "# ", lambda line: True)
+        layouts = {
+            "plain": holder + text,
+            "amid_paragraphs": f"{filler}\n\n{text}\n\n{filler}",
+            "amid_lines": f"{filler}\n{text}\n{filler}".replace("\n\n", "\n"),
+            "before_docstring": f'{comment}\n\n"""{filler}"""\n',
+            "against_docstring": f'{comment}\n"""{filler}"""\n'.replace("\n", "\r\n"),
+            "without_last_word": f"{filler}\n\n{text.rpartition(' ')[0]}\n\n{filler}",
+        }
+        cases += [(f"a/{licence}/{layout}", body, licence) for layout, body in layouts.items()]
+    cases.append(("a/LICENSE", APACHE_NOTICE, "Apache-2.0"))
+    scanned = scan_licences(frame(spark, [(n, path, text) for n, (path, text, _) in enumerate(cases)], SCHEMA))
+    found = {row.path: (row.licences, row.basis, row.similarity > 0.95) for row in scanned.collect()}
+    assert found == {path: ([licence], "own", True) for path, _, licence in cases}
+
+
+def test_licences_that_follow_each_other_are_neither_lost_nor_blended(spark):
+    bundles = [["BSD-3-Clause"] * 2, ["BSD-2-Clause", "BSD-3-Clause"], ["BSD-2-Clause", "Zlib", "ISC", "MIT"]]
+    files = [(n, "NOTICE", "\n\n".join(map(in_paragraphs, bundle))) for n, bundle in enumerate(bundles)]
+    found = {row.doc_id: row.licences for row in scan_licences(frame(spark, files, SCHEMA)).collect()}
+    assert found == {n: sorted(set(bundle)) for n, bundle in enumerate(bundles)}
+
+
 def test_every_template_is_recognised_as_its_own_licence(spark):
     files = frame(spark, [(n, f"{n}/LICENSE", text) for n, (_, text) in enumerate(TEMPLATES)], SCHEMA)
     found = sorted(rows_of(scan_licences(files).select("doc_id", "licence")))
