@@ -64,13 +64,12 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_documents: int = 20_000,
-    max_cues: int = 1000,
     key: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
     """Learn from `labels`, which has `key` and a `label` of 1 for toxic or 0 for clean.
 
-    The character model is counted over all documents. The cues, `max_cues` at most, are learned from a
+    The character model is counted over all documents. All cues with enough evidence are learned from a
     repeatable sample of at most `max_documents` whole texts, which stay on the executors. See
     `draw_examples` for null and repeated labels. With no labels at all, no text is toxic.
     """
@@ -81,7 +80,7 @@ def fit_toxicity(
     distinct = spread(drawn.join(F.broadcast(firsts), "turn", "semi"), "turn")
     restored = CharacterModel.from_counts(counts).restore("text")
     examples = materialize(distinct.withColumns({"text": restored, "toxic": F.col("label").cast("int") == 1}))
-    evidence = _likely_cues(examples, max_cues)
+    evidence = _likely_cues(examples)
     found = map_texts("text", "array<struct<cue: int, count: int>>", lambda: _cue_finder(list(evidence)))
     sample = examples.select("turn", "toxic", "weight", found.alias("found")).toArrow().sort_by("turn")
     weights, bias = _regress(sample, np.array(list(evidence.values())))
@@ -105,8 +104,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, *, threshold: float =
     return documents.where(model.score(text) < threshold)
 
 
-def _likely_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
-    """The best candidates, with the log likelihood ratio against their being so common in toxic texts by chance."""
+def _likely_cues(examples: DataFrame) -> dict[str, float]:
+    """Every likely cue, with the log likelihood ratio against their being so common in toxic texts by chance."""
     worded = examples.select("toxic", "weight", F.array_distinct(F.split("text", " ")).alias("words"))
     toxic, size = F.col("toxic").cast("int"), F.size("words")
     # Long texts hold more of all words, so chance goes by words rather than by texts.
@@ -129,8 +128,7 @@ def _likely_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
     is_enriched = F.col("in_toxic") * (1 - chance) > F.col("in_clean") * chance
     is_precise = F.col("toxic_weight") >= _MIN_PRECISION * F.col("weight")
     likely = counted.where(is_enriched & is_precise & (evidence >= _MIN_EVIDENCE))
-    best = likely.select("cue", evidence.alias("evidence")).orderBy(F.desc("evidence"), "cue").limit(max_cues)
-    return {" " + cue: nats for cue, nats in best.collect()}
+    return {" " + cue: nats for cue, nats in sorted(likely.select("cue", evidence.alias("evidence")).collect())}
 
 
 def _cue_finder(cues: list[str]) -> TextFunction:
