@@ -75,7 +75,6 @@ _BOUNDARY, _DIGIT, _OTHER_LETTERS = 0, 27, 28
 
 _NOTHING, _SPACE, _ANY_SIGN = 0, ord(" "), ord("_")
 _WIDEST_SPACING = 3
-_LONGEST_LATTICE = 128
 _LATTICE_CHARACTERS_AT_ONCE = 200_000
 
 _IS_SPACE = byte_set(ASCII_SPACE)
@@ -152,11 +151,11 @@ class CharacterModel:
         return from_flat(encoded, byte_offsets[np.searchsorted(kept, offsets[first_lattices])])
 
     def _viterbi(self, readings: np.ndarray, prices: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The reading of each character on its lattice's cheapest path, for many lattices in lockstep."""
-        offsets, symbols, allowed = offsets_of(sizes), _symbols(readings), np.isfinite(prices)
-        positions, contexts, totals = offsets[:-1], np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.float32)
-        is_last, trail = np.zeros(len(readings), bool), []
-        is_last[offsets[1:] - 1] = True
+        """The reading of each character on its lattice's cheapest path, for all sections of lattices in lockstep."""
+        symbols, allowed = _symbols(readings), np.isfinite(prices)
+        positions, contexts = _sections(symbols[:, 0], ~allowed[:, 1:].any(axis=1), sizes)
+        totals, is_last, trail = np.zeros(len(positions)), np.zeros(len(readings), bool), []
+        is_last[positions - 1] = True
         alive = np.arange(len(positions))
         while len(alive):
             parents, options = np.nonzero(allowed[positions[alive]])
@@ -172,7 +171,7 @@ class CharacterModel:
             alive = np.flatnonzero(~is_last[at[best]])
         chosen, on_path = readings[:, 0].copy(), np.empty(0, np.int64)
         for at, reading, parents in reversed(trail):
-            # Every lattice ends in a boundary, where its paths have merged into one.
+            # Every section ends where its paths have merged into one.
             on_path = np.concatenate([on_path, np.flatnonzero(is_last[at])])
             chosen[at[on_path]] = reading[on_path]
             on_path = parents[on_path]
@@ -244,18 +243,33 @@ def _fold(texts: pa.Array) -> np.ndarray:
 def _lattices(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The characters to decode, the size of each lattice, and each span's offset among the lattices.
 
-    Invisible characters go, and so do repeats beyond the third of anything but a digit. A span that
-    is still too long becomes several lattices. Every lattice ends in a space.
+    Invisible characters go, and so do repeats beyond the third of anything but a digit. What is left
+    of a span, if anything, is one lattice however long it is. Every lattice ends in a space.
     """
     characters, sizes = _characters(spans)
     repeats = ~starts_run(characters) & (_symbols(characters) != _DIGIT)
     is_kept = (characters != _NOTHING) & ~(repeats & np.roll(repeats, 1) & np.roll(repeats, 2))
     is_kept[offsets_of(sizes)[1:] - 1] = False
     sizes = np.diff(offsets_of(is_kept)[offsets_of(sizes)])
-    counts = -(-sizes // _LONGEST_LATTICE)
-    owners, places = enumerate_groups(counts)
-    lengths = np.minimum(sizes[owners] - places * _LONGEST_LATTICE, _LONGEST_LATTICE)
-    return np.insert(characters[is_kept], np.cumsum(lengths), _SPACE), lengths + 1, offsets_of(counts)
+    lengths = sizes[sizes > 0]
+    return np.insert(characters[is_kept], np.cumsum(lengths), _SPACE), lengths + 1, offsets_of(sizes > 0)
+
+
+def _sections(symbols: np.ndarray, is_certain: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that all paths reach in the same context, and that context.
+
+    These are the start of each lattice, and whatever follows three characters with only one reading.
+    The cheapest paths from each to the next make up the cheapest path of the whole.
+    """
+    is_start = np.logical_and.reduce([np.roll(is_certain, back) for back in range(1, _ORDER)])
+    is_start[offsets_of(sizes)[:-1]] = True
+    starts = np.flatnonzero(is_start)
+    contexts, in_word = np.zeros(len(starts), np.int64), np.ones(len(starts), bool)
+    for back in range(1, _ORDER):
+        earlier = symbols.take(starts - back, mode="wrap")
+        in_word &= earlier != _BOUNDARY
+        contexts += (earlier * in_word) * np.int64(_SYMBOLS ** (back - 1))
+    return starts, contexts
 
 
 def _literal(characters: np.ndarray) -> np.ndarray:
@@ -299,7 +313,7 @@ def _letter_spacing(is_separator: np.ndarray, offsets: np.ndarray) -> np.ndarray
     is_lone = is_separator[letters - 1] & is_separator[letters + 1]
     is_gap = is_lone[:-1] & is_lone[1:] & (np.diff(np.searchsorted(offsets, letters, "right")) == 0)
     widths = np.diff(letters) - 1
-    beside = np.pad(np.where(is_gap, widths, _LONGEST_LATTICE), 1, constant_values=_LONGEST_LATTICE)
+    beside = np.pad(np.where(is_gap, widths, len(is_separator)), 1, constant_values=len(is_separator))
     narrowest = np.flatnonzero(is_gap & (widths <= beside[:-2]) & (widths <= beside[2:]))
     gaps, places = enumerate_groups(widths[narrowest])
     return letters[narrowest[gaps]] + 1 + places
