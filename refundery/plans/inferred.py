@@ -21,6 +21,7 @@ from refundery.functions.arrays import let
 from refundery.functions.payload import parse_elements, parse_exactly
 from refundery.functions.text import snake_case_value
 from refundery.operators.flatten import NameCollisionError, Path, column_at, column_name, leaf_paths, name_collisions
+from refundery.operators.joins import spread
 from refundery.plans.bronze import ORIGIN_COLUMNS, batch_bodies, declared_bronze, parsed_body, with_record_id
 from refundery.schemas import BRONZE_CLAIMS, SERVICE_RECORD
 from refundery.session import temporary_settings
@@ -95,7 +96,8 @@ def field_history(responses: DataFrame) -> DataFrame:
     One more row, with a null path, gives the same for all records, even those without any field.
     """
     with temporary_settings(responses.sparkSession, _JSON_AS_SENT):
-        leaves = _leaves_by_shape(batch_bodies(responses))
+        # Dropping redeliveries sorts a task's bodies, which are many times their stored size.
+        leaves = _leaves_by_shape(batch_bodies(spread(responses, "response_id")))
     typed = leaves.withColumn("json_type", _json_type(F.col("value"))).drop("keys", "value").distinct()
     return materialize(
         typed.groupBy("source_path", "json_type").agg(
@@ -111,19 +113,37 @@ def _leaves_by_shape(bodies: DataFrame) -> DataFrame:
 
     Each has an example `value`, and the number and days of the `records` of that shape.
     """
-    element = F.explode(parse_elements(F.col("body")))
-    records = bodies.select("batch_date", element.alias("record")).where(_is_object(F.col("record")))
-    shapes = records.groupBy(F.schema_of_variant("record").alias("shape")).agg(
+    members = bodies.sparkSession.sql(_ALL_MEMBERS, shapes=_shapes(bodies))
+    is_record, value = F.size("keys") == 0, F.col("value")
+    leaves = members.where(is_record | ~(_is_object(value) | F.is_variant_null(value)))
+    return leaves.withColumn("source_path", F.when(~is_record, F.array_join("keys", ".")))
+
+
+def _shapes(bodies: DataFrame) -> DataFrame:
+    """Per `shape`: the number and days of its `records`, and one of them as an `example`.
+
+    An aggregate that keeps a record sorts all of its input. So the count keeps only the id of each
+    shape's first response, and those responses are parsed again for the examples.
+    """
+    records, digest = _shaped_records(bodies), F.sha2("shape", 256)
+    counts = records.groupBy("shape").agg(
         F.count("*").alias("records"),
         F.min("batch_date").alias("first_day"),
         F.max("batch_date").alias("last_day"),
-        F.any_value("record").alias("example"),
+        F.min("response_id").alias("first_response"),
     )
-    stored = materialize(shapes.withColumn("shape", F.sha2("shape", 256)))
-    members = records.sparkSession.sql(_ALL_MEMBERS, shapes=stored)
-    is_record, value = F.size("keys") == 0, F.col("value")
-    leaves = members.where(is_record | ~(_is_object(value) | F.is_variant_null(value)))
-    return leaves.withColumn("source_path", F.when(~is_record, F.array_join("keys", ".")))
+    shapes = materialize(counts.withColumn("shape", digest))
+    is_first = F.col("response_id").eqNullSafe(F.col("first_response"))
+    firsts = _shaped_records(bodies.join(shapes, is_first, "left_semi")).withColumn("shape", digest)
+    examples = firsts.join(shapes, "shape").where(is_first).dropDuplicates(["shape"])
+    return materialize(examples.select("shape", "records", "first_day", "last_day", F.col("record").alias("example")))
+
+
+def _shaped_records(bodies: DataFrame) -> DataFrame:
+    """Every `record` of the bodies as a variant, with its keys and types spelled out as its `shape`."""
+    element = F.explode(parse_elements(F.col("body")))
+    records = bodies.select("response_id", "batch_date", element.alias("record")).where(_is_object(F.col("record")))
+    return records.withColumn("shape", F.schema_of_variant("record"))
 
 
 def _columns(leaves: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from refundery.catalog import JOBS
 from refundery.operators.groups import greatest_per_key, top_per_key, with_previous
 from refundery.operators.joins import fan_out_join, skew_join
+from refundery.plans import inferred
 from refundery.plans.bronze import bronze_records
 from refundery.plans.calls import responses_to
 from refundery.plans.gold import SILVER_COLUMNS, refine
@@ -18,7 +19,9 @@ from refundery.plans.loads import chosen_answers, full_history
 from refundery.schemas import GOLD_COLUMNS
 from refundery.session import temporary_settings
 from refundery.sources.tables import Inputs
+from refundery.storage.scratch import materialize
 from tests.compare import executed_plan, rows_of
+from tests.tables import response, write_tables
 
 ROWS = 90_000
 
@@ -48,6 +51,28 @@ def skewed(spark) -> DataFrame:
     return spark.range(ROWS, numPartitions=16).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
 
 
+@pytest.fixture
+def several_shapes(tmp_path) -> str:
+    """Shapes that recur within and across responses, one of which came twice and one without an id."""
+    repeated = response(2, [{"a": 3}, {"b": {"c": "x"}}, {"b": {"c": "y"}}])
+    responses = [response(1, [{"a": 1}, {"a": 2}, {"a": "1"}]), repeated, repeated, response(None, {"d": True})]
+    return write_tables(tmp_path, responses=responses)
+
+
+@pytest.fixture
+def parsing_plans(monkeypatch) -> list[list[str]]:
+    """Fills with the plans that look for fields in bodies, each as its steps after and before the parsing."""
+    plans = []
+
+    def watching(rows: DataFrame) -> DataFrame:
+        if "body" in columns_read(plan := executed_plan(rows)):
+            plans.append(plan.split("Generate explode", 1))
+        return materialize(rows)
+
+    monkeypatch.setattr(inferred, "materialize", watching)
+    return plans
+
+
 def columns_read(plan: str) -> set[str]:
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     return {name for columns in scans for name in re.findall(r"(\w+)#", columns)}
@@ -105,6 +130,24 @@ def test_the_responses_feed_a_single_write(spark, sample_dir, monkeypatch, job):
     assert sum(scans) == 1
 
 
+@pytest.mark.parametrize("job", ["schema_drift", "bronze_inferred_build", "all_fields_load"])
+def test_only_the_records_that_serve_as_examples_are_sorted(spark, several_shapes, parsing_plans, job):
+    JOBS[job](spark, several_shapes)
+    [of_all_records] = [after for after, before in parsing_plans if "LeftSemi" not in before]
+    assert not re.search("Sort|ObjectHashAggregate", of_all_records)
+
+
+def test_drift_sorts_bodies_only_once_they_are_spread_over_all_tasks(spark, several_shapes, parsing_plans):
+    JOBS["schema_drift"](spark, several_shapes)
+    shuffled, scanned = parsing_plans[0][1].split("Exchange")
+    assert "Sort" not in scanned and "coalesced" not in shuffled
+
+
+def test_each_shape_counts_its_records_once_without_a_broadcast(spark, several_shapes, as_if_large):
+    drift = JOBS["schema_drift"](spark, several_shapes).select("source_path", "json_type", "records")
+    assert rows_of(drift) == [("a", "number", 3), ("a", "string", 1), ("b.c", "string", 2), ("d", "boolean", 1)]
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
