@@ -86,8 +86,11 @@ class _Encoder:
 
     def _cuts(self, texts: pa.Array) -> np.ndarray:
         """Where a new word starts: at the last white space before something else, and at a sign after a letter."""
-        data, _ = flat(texts)
-        spaces = np.flatnonzero(_IS_SPACE.take(data[:-1]))
+        data, offsets = flat(texts)
+        is_space = _IS_SPACE.take(data)
+        # No word starts at the white space that ends a text, as the next byte belongs to another text.
+        is_space[offsets[offsets > 0] - 1] = False
+        spaces = np.flatnonzero(is_space)
         signs = np.flatnonzero(self._ends_word.take(data))
         return np.concatenate([spaces[~_MAY_BE_SPACE[data[spaces + 1]]], signs[_IS_LETTER[data[signs - 1]]]])
 

@@ -44,6 +44,14 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(encoders, texts):
     assert encode(pa.array(texts)).to_pylist() == [plain_ids(tokenizer, text, 9) for text in texts]
 
 
+def test_trailing_white_space_is_encoded_regardless_of_the_next_text(encoders):
+    encode, tokenizer = encoders
+    texts = ["", "\n\n", "a", "end.\n\n", "", "b\n\n", ".", "c\n\n", ""]
+    expected = [plain_ids(tokenizer, text, 9) for text in texts]
+    for first in range(len(texts)):
+        assert encode(pa.array(texts)[first:]).to_pylist() == expected[first:]
+
+
 def test_a_tokenizer_that_keeps_signs_with_their_word_gets_whole_texts():
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "end": 1, "end.": 2, ".": 3}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
